@@ -76,9 +76,10 @@ def fit_codes(store_days: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def day_features(store_days: DataFrame, stores: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Every trading day once, with its inputs. Lags count trading days, so closures are skipped."""
+    """Every trading day once, with its inputs. Lags count trading days and are 0 before a store's first."""
     lagged = with_lags(_trading_days(store_days).distinct(), ["sale_date", "day_id"], LAGS, ["store_id"])
-    return _with_inputs(lagged, stores, codebook).select("day_id", "store_id", "sale_date", *INPUTS, TARGET)
+    inputs = _with_inputs(lagged.fillna(0, list(LAGS)), stores, codebook)
+    return inputs.select("day_id", "store_id", "sale_date", *INPUTS, TARGET)
 
 
 def train(data: StoreData, boosting: Boosting = BOOSTING) -> ModelBundle:

@@ -1,6 +1,6 @@
 WITH judged AS (
     SELECT *, CASE
-        WHEN coalesce(payload, '') ~ '\s*' THEN 'blank'
+        WHEN regexp_full_match(coalesce(payload, ''), '\s*') THEN 'blank'
         WHEN NOT json_valid(payload) THEN 'invalid_json'
         WHEN strings = 4 AND quoted = 0 AND quantity > 0 AND price > 0 AND holiday IN (0, 1)
             AND temperature IS NOT NULL THEN 'ok'
