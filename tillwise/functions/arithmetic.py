@@ -46,6 +46,14 @@ def sample_deviation(value: Column | str) -> Column:
     return F.when(is_constant(value) & (F.count(value) > 1), 0.0).otherwise(F.stddev_samp(value))
 
 
-def most_frequent(word: Column | str) -> Column:
-    """Aggregate: the commonest non-null word, ties to the smallest. It keeps one counter per word."""
-    return F.mode(word, deterministic=True)
+def pooled_mean(total: str, count: str) -> Column:
+    """Aggregate over partial totals: the mean of the values behind them, null without any."""
+    return F.try_divide(F.sum(total), F.sum(count))
+
+
+def most_frequent(word: str, count: str) -> Column:
+    """Aggregate over one row per word: the non-null word with the highest count, ties to the smallest.
+
+    Spark's ``mode`` needs no counts, but keeps and ships a hash table per group, which is far slower.
+    """
+    return F.min(F.when(F.col(word).isNotNull(), F.struct(-F.col(count), word)))[word]

@@ -1,12 +1,14 @@
-"""Typed values out of untrusted JSON text.
+"""Typed values out of untrusted JSON text. No input makes these expressions fail.
 
-Documents are parsed into Spark's ``variant`` type, which, unlike a struct, still tells an absent key
-from a null, ``5`` from ``"5"`` and ``5`` from ``5.0``. No input makes these expressions fail.
+``with_document`` parses each object once into a map from key to text, which tells an absent key from a
+null and ``5`` from ``5.0``. The other functions read that document. Only the question whether a value was
+written in quotes takes a second, slower look at the text, so they ask it last.
 """
 
 from __future__ import annotations
 
 import operator
+import secrets
 import sys
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -14,8 +16,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DOCUMENT_COLUMNS = _FIELDS, _SOURCE = "_fields", "_source"
+
+_OBJECT = "map<string,string>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = secrets.token_hex(8)
+
 _INTEGER_TEXT = r"\A-?\d+\z"
 _DECIMAL_TEXT = r"\A-?\d+(\.\d+)?\z"
+_EXPONENT_TEXT = r"\A-?\d+(\.\d+)?[eE][+-]?\d+\z"
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -29,68 +38,83 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_document(rows: DataFrame, text_column: str) -> DataFrame:
-    """Add ``document``: the one complete JSON value in ``text_column``, or null.
+    """Add the ``DOCUMENT_COLUMNS`` for the JSON object in ``text_column``, in place of any earlier ones."""
+    # Nothing can follow an object whose first closing brace ends the text, which spares most rows the seal.
+    is_flat = F.octet_length(F.substring_index(text_column, "}", 1)) + 1 == F.octet_length(text_column)
+    fields = F.when(is_flat, F.from_json(text_column, _OBJECT, _STRICT)).otherwise(_parse_whole(text_column, _OBJECT))
+    return with_computed(rows.drop(*DOCUMENT_COLUMNS), **{_FIELDS: fields}).withColumn(_SOURCE, F.col(text_column))
 
-    Spark's parser stops after the first value and ignores the rest. Parsing ``[text, seal]`` with a seal
-    that the text cannot predict shows in the same pass that nothing followed.
-    """
-    seal = F.xxhash64(text_column)
-    sealed = F.concat(F.lit("["), F.col(text_column), F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = with_computed(rows, _pair=F.try_parse_json(sealed))
-    is_whole = F.try_variant_get("_pair", "$[1]", "bigint") == seal
-    return with_computed(parsed, document=F.when(is_whole, F.variant_get("_pair", "$[0]", "variant"))).drop("_pair")
+
+def is_json(text_column: str) -> Column:
+    """Whether the text is one complete JSON value of any kind. Never null."""
+    return _parse_whole(text_column, "variant").isNotNull()
 
 
-def field(path: str, document: Column | str = "document") -> Column:
-    """The value at a dotted path: SQL null if the key is absent, a JSON null if it holds null."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
+def array_objects(text_column: str) -> Column:
+    """The elements of a JSON array as text for ``with_document``; null if the text is no array."""
+    return F.zip_with(
+        _parse_whole(text_column, "array<string>"),
+        F.from_json(text_column, "array<variant>", _STRICT),
+        lambda content, value: F.when(~_is_quoted(value), content),
+    )
 
 
-def has_keys(keys: Iterable[str], document: Column | str = "document") -> Column:
+def is_object() -> Column:
+    """Whether the document is a JSON object. Never null."""
+    return F.col(_FIELDS).isNotNull()
+
+
+def has_keys(keys: Iterable[str]) -> Column:
     """Whether all the keys are present, whatever they hold."""
-    return reduce(operator.and_, (field(key, document).isNotNull() for key in keys))
+    return reduce(operator.and_, (F.map_contains_key(_FIELDS, key) for key in keys))
 
 
-def read_or_default(key: str, read: Callable[[Column], Column], default: Column) -> Column:
-    """``read`` of the key's value, or ``default`` if the key is absent. A null value is not absent."""
-    return F.when(field(key).isNull(), default).otherwise(read(field(key)))
+def quoted_keys() -> Column:
+    """The keys whose values are JSON strings."""
+    values = F.from_json(_SOURCE, "map<string,variant>", _STRICT)
+    return F.filter(F.map_entries(values), lambda entry: _is_quoted(entry["value"]))["key"]
 
 
-def is_object(value: Column | str = "document") -> Column:
-    """Whether the value is a JSON object. Never null."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+def text(key: str) -> Column:
+    """A string's content, or the JSON text of any other value; null for a null or an absent key."""
+    return F.col(_FIELDS)[key]
 
 
-def elements(value: Column | str = "document") -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def unquoted(key: str) -> Column:
+    """The JSON text of a value that is not a string, such as ``true`` or a nested object; else null."""
+    return F.when(~_is_quoted(F.try_variant_get(F.try_parse_json(_SOURCE), f"$.{key}", "variant")), text(key))
 
 
-def is_string(value: Column) -> Column:
-    """Whether the value is written in quotes. Never null."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+def number(key: str) -> Column:
+    """A finite JSON number, or a string that holds only a plain decimal, as a double; else null."""
+    written = text(key)
+    value = written.try_cast("double")
+    return F.when(
+        F.abs(value) <= sys.float_info.max,
+        F.when(written.rlike(_DECIMAL_TEXT), value).when(written.rlike(_EXPONENT_TEXT), unquoted(key).cast("double")),
+    )
 
 
-def is_true(value: Column) -> Column:
-    """Whether the value is the JSON literal ``true``. Never null."""
-    return F.to_json(value).eqNullSafe("true")
+def integer(key: str) -> Column:
+    """A number written without fraction or exponent that fits 64 bits, quoted or not; else null."""
+    return F.when(text(key).rlike(_INTEGER_TEXT), text(key).try_cast("bigint"))
 
 
-def text(value: Column) -> Column:
-    """A string's content, or the JSON text of any other value; null for a null."""
-    return value.try_cast("string")
+def read_or_default(key: str, read: Callable[[str], Column], default: Column) -> Column:
+    """``read`` of the key, or ``default`` if the key is absent. A null value is not absent."""
+    return F.when(has_keys([key]), read(key)).otherwise(default)
 
 
-def number(value: Column) -> Column:
-    """A finite JSON number, or a string that holds only a plain decimal, as a double; else null."""
-    kind = F.schema_of_variant(value)
-    is_numeric = F.when(kind == "STRING", text(value).rlike(_DECIMAL_TEXT)).otherwise(kind != "BOOLEAN")
-    result = value.try_cast("double")
-    return F.when((F.abs(result) <= sys.float_info.max) & is_numeric, result)
+def _parse_whole(text_column: str, data_type: str) -> Column:
+    """The text as one value of ``data_type``, or null.
 
+    Spark's parser stops after the first value and ignores the rest. So the text is followed by a seal
+    that it cannot predict, and counts only if the parser reaches the seal right after one value.
+    """
+    sealed = F.concat(F.lit('{"value":'), F.col(text_column), F.lit(f',"{_SEAL}":null}}'))
+    parsed = F.array(F.from_json(sealed, f"map<string,{data_type}>", _STRICT))
+    return F.get(F.filter(parsed, lambda entries: F.map_keys(entries) == F.lit(["value", _SEAL])), 0)["value"]
 
-def integer(value: Column) -> Column:
-    """A number written without fraction or exponent that fits 64 bits, quoted or not; else null."""
-    kind = F.schema_of_variant(value)
-    is_whole = (kind == "BIGINT") | ((kind == "STRING") & text(value).rlike(_INTEGER_TEXT))
-    return F.when(is_whole, value.try_cast("bigint"))
+
+def _is_quoted(value: Column) -> Column:
+    return F.schema_of_variant(value).eqNullSafe("STRING")

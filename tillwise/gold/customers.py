@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import cents, most_frequent
+from tillwise.functions.arithmetic import cents, most_frequent, pooled_mean
 from tillwise.operators.joins import join_null_safe
 from tillwise.operators.ordering import value_ladder
 from tillwise.session import checkpoint
@@ -40,25 +40,33 @@ def customer_summary(
 
 
 def _habits(transactions: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("event_time", "txn_id", "customer_segment", "store_id"))
-    return (
-        transactions.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            latest["customer_segment"].alias("customer_segment"),
-            latest["store_id"].alias("store_id"),
-            cents(F.sum("revenue")).alias("total_spent"),
-            F.count("*").alias("total_orders"),
-            F.avg("revenue").alias("avg_order_value"),
-            F.sum("units_sold").alias("total_items"),
-            F.to_date(F.min("event_time")).alias("first_purchase_date"),
-            F.to_date(F.max("event_time")).alias("last_purchase_date"),
-            F.count_distinct("product_id").alias("unique_products_bought"),
-            F.count_distinct("category").alias("unique_categories"),
-            F.count_distinct("store_id").alias("stores_visited"),
-            most_frequent("payment_method").alias("preferred_payment"),
-        )
+    """One row per customer. The distinct counts run apart, on narrow rows, and join without a new shuffle."""
+    purchases = transactions.where(F.col("customer_id").isNotNull())
+    per_payment = purchases.groupBy("customer_id", "payment_method").agg(
+        F.count("*").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("units_sold").alias("units"),
+        F.min("event_time").alias("first_time"),
+        F.max(F.struct("event_time", "txn_id", "customer_segment", "store_id")).alias("latest"),
     )
+    latest = F.max("latest")
+    totals = per_payment.groupBy("customer_id").agg(
+        latest["customer_segment"].alias("customer_segment"),
+        latest["store_id"].alias("store_id"),
+        cents(F.sum("revenue")).alias("total_spent"),
+        F.sum("orders").alias("total_orders"),
+        pooled_mean("revenue", "orders").alias("avg_order_value"),
+        F.sum("units").alias("total_items"),
+        F.to_date(F.min("first_time")).alias("first_purchase_date"),
+        F.to_date(latest["event_time"]).alias("last_purchase_date"),
+        most_frequent("payment_method", "orders").alias("preferred_payment"),
+    )
+    variety = purchases.groupBy("customer_id").agg(
+        F.count_distinct("product_id").alias("unique_products_bought"),
+        F.count_distinct("category").alias("unique_categories"),
+        F.count_distinct("store_id").alias("stores_visited"),
+    )
+    return totals.join(variety, "customer_id")
 
 
 def _with_ranks(customers: DataFrame) -> DataFrame:

@@ -6,32 +6,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import clock
-from tillwise.functions.arithmetic import cents, most_frequent, or_zero
+from tillwise.functions.arithmetic import cents, most_frequent, or_zero, pooled_mean
+from tillwise.operators.joins import join_null_safe
 from tillwise.operators.ordering import with_rank
 from tillwise.session import checkpoint
 from tillwise.sources.schemas import UNLISTED_CATEGORY
 
+_HOUR_KEYS = ("hour_timestamp", "store_id", "category")
+
+
+def hourly_totals(transactions: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue, weather and discounts per hour, store and category, with the store's region."""
+    per_weather = _by_hour(transactions).groupBy(*_HOUR_KEYS, "weather").agg(
+        F.count("*").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("units_sold").alias("units"),
+        F.sum("temperature").alias("degrees"),
+        F.count("temperature").alias("readings"),
+        F.max("holiday").alias("holiday"),
+        F.sum("discount").alias("coupon_rates"),
+        F.count("discount").alias("coupons"),
+        F.sum(F.col("revenue") * or_zero("discount")).alias("discounted"),
+    )
+    totals = per_weather.groupBy(*_HOUR_KEYS).agg(
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("orders").alias("order_count"),
+        pooled_mean("revenue", "orders").alias("avg_order_value"),
+        F.sum("units").alias("total_quantity"),
+        pooled_mean("degrees", "readings").alias("avg_temperature"),
+        most_frequent("weather", "orders").alias("dominant_weather"),
+        F.max("holiday").alias("is_holiday"),
+        pooled_mean("coupon_rates", "coupons").alias("avg_discount"),
+        F.sum("discounted").alias("total_discount_amount"),
+    )
+    return totals.join(stores.select("store_id", "region"), "store_id", "left")
+
 
 def hourly_summary(transactions: DataFrame, stores: DataFrame) -> DataFrame:
-    """Revenue, customers, weather and discounts per hour, store and category."""
-    revenue, customers = F.sum("revenue"), F.count_distinct("customer_id")
-    hours = transactions.groupBy(
-        clock.window_start("event_time", clock.HOUR).alias("hour_timestamp"), "store_id", "category"
-    ).agg(
-        revenue.alias("total_revenue"),
-        F.count("*").alias("order_count"),
-        F.avg("revenue").alias("avg_order_value"),
-        F.sum("units_sold").alias("total_quantity"),
+    """The hourly totals with the numbers of different products and customers behind them."""
+    # Counted apart, since each distinct count copies every row together with all the totals beside it.
+    variety = _by_hour(transactions).groupBy(*_HOUR_KEYS).agg(
         F.count_distinct("product_id").alias("unique_products"),
-        customers.alias("unique_customers"),
-        F.avg("temperature").alias("avg_temperature"),
-        most_frequent("weather").alias("dominant_weather"),
-        F.max("holiday").alias("is_holiday"),
-        F.avg("discount").alias("avg_discount"),
-        F.sum(F.col("revenue") * or_zero("discount")).alias("total_discount_amount"),
-        F.try_divide(revenue, customers).alias("revenue_per_customer"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
+    return join_null_safe(hourly_totals(transactions, stores), variety, _HOUR_KEYS).select(
+        *("hour_timestamp", "store_id", "region", "category", "total_revenue", "order_count"),
+        *("avg_order_value", "total_quantity", "unique_products", "unique_customers", "avg_temperature"),
+        *("dominant_weather", "is_holiday", "avg_discount", "total_discount_amount"),
+        F.try_divide("total_revenue", "unique_customers").alias("revenue_per_customer"),
     )
-    return hours.join(stores, "store_id", "left").select("hour_timestamp", "store_id", "region", *hours.columns[2:])
 
 
 def product_summary(transactions: DataFrame, products: DataFrame) -> DataFrame:
@@ -103,6 +126,10 @@ def similarity_distribution(bin_table: DataFrame) -> DataFrame:
     return _with_bin_shares(bins)
 
 
+def _by_hour(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("hour_timestamp", clock.window_start("event_time", clock.HOUR))
+
+
 def _with_bin_shares(bins: DataFrame, *within: str) -> DataFrame:
     count = F.col("txn_count")
     all_bins = F.sum(count).over(Window.partitionBy(*within))

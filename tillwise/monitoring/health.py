@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import json_values
 from tillwise.functions.arithmetic import or_zero
-from tillwise.functions.json_values import field, number
+from tillwise.functions.json_values import number
 from tillwise.monitoring.forecast_drift import MAE_THRESHOLD
 from tillwise.monitoring.history import DRIFT_DETECTED, DRIFT_OK, MODEL_PROMOTED, RETRAIN_COMPLETED
 
@@ -58,16 +58,20 @@ def _newest(events: DataFrame, count: int) -> DataFrame:
 
 def _latest_report(events: DataFrame) -> Column:
     checks = json_values.with_document(events.where(F.col("event_type").isin(DRIFT_OK, DRIFT_DETECTED)), "details")
+    latest = _newest(checks.where(json_values.is_object()), 1).select(
+        F.coalesce(number("threshold_mae"), F.lit(MAE_THRESHOLD)).alias("threshold"),
+        json_values.unquoted("metrics").alias("metrics"),
+    )
     report = F.struct(
-        or_zero(json_values.integer(field("metrics.n_samples"))).alias("n_samples"),
-        or_zero(number(field("metrics.mae"))).alias("mae"),
-        or_zero(number(field("metrics.mape"))).alias("mape"),
-        F.coalesce(number(field("threshold_mae")), F.lit(MAE_THRESHOLD)).alias("threshold"),
+        or_zero(json_values.integer("n_samples")).alias("n_samples"),
+        or_zero(number("mae")).alias("mae"),
+        or_zero(number("mape")).alias("mape"),
+        "threshold",
     )
-    return _newest(checks.where(json_values.is_object()), 1).select(report).scalar()
+    return json_values.with_document(latest, "metrics").select(report).scalar()
 
 
 def _recent_rejections(events: DataFrame, limits: HealthLimits) -> Column:
     runs = _newest(events.where(F.col("event_type") == RETRAIN_COMPLETED), limits.rejections_in_a_row)
-    was_rejected = json_values.text(field("decision")) == "REJECT"
+    was_rejected = json_values.text("decision") == "REJECT"
     return json_values.with_document(runs, "details").select(F.count_if(was_rejected)).scalar()

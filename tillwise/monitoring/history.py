@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import clock, json_values
 from tillwise.functions.arithmetic import or_zero
-from tillwise.functions.json_values import field, number
+from tillwise.functions.json_values import number
 from tillwise.operators.ordering import with_lags
 from tillwise.operators.recency import AsOf, recent
 from tillwise.session import checkpoint
@@ -46,13 +46,13 @@ def event_summary(events: DataFrame, period: timedelta = clock.WEEK, as_of: AsOf
 
 
 def completed_runs(events: DataFrame) -> DataFrame:
-    """The events that close a retraining run, with their details as ``document``."""
+    """The events that close a retraining run, with their details as the document."""
     return json_values.with_document(events.where(F.col("event_type") == RETRAIN_COMPLETED), "details")
 
 
 def revenue_r2() -> Column:
     """A run record's R2 of the revenue model, under either generation's name."""
-    return F.coalesce(number(field("revenue_r2")), number(field("new_r2")))
+    return F.coalesce(number("revenue_r2"), number("new_r2"))
 
 
 def latest_per_version(runs: DataFrame, time_column: str = "event_time") -> DataFrame:
@@ -68,19 +68,19 @@ def latest_per_version(runs: DataFrame, time_column: str = "event_time") -> Data
 
 def run_records(events: DataFrame) -> DataFrame:
     """Both generations of run records in one shape. A time without a zone is the chain's local time."""
-    decision = json_values.text(field("decision"))
-    implied = F.when(json_values.is_true(field("promoted")), "PROMOTE").otherwise("HOLD")
+    decision = json_values.text("decision")
+    implied = F.when(json_values.unquoted("promoted") == "true", "PROMOTE").otherwise("HOLD")
     return (
         completed_runs(events)
         .where(json_values.is_object())
         .select(
             "monitor_id",
-            json_values.text(field("run_id")).alias("run_id"),
-            clock.parse_time(json_values.text(field("timestamp")), clock.LOCAL_OFFSET).alias("run_time"),
+            json_values.text("run_id").alias("run_id"),
+            clock.parse_time(json_values.text("timestamp"), clock.LOCAL_OFFSET).alias("run_time"),
             F.when(decision != "", decision).otherwise(implied).alias("decision"),
             revenue_r2().alias("revenue_r2"),
-            number(field("quantity_r2")).alias("quantity_r2"),
-            number(field("duration_sec")).alias("duration_sec"),
+            number("quantity_r2").alias("quantity_r2"),
+            number("duration_sec").alias("duration_sec"),
         )
     )
 
@@ -109,7 +109,7 @@ def retrain_status(events: DataFrame) -> DataFrame:
 
 def version_comparison(events: DataFrame) -> DataFrame:
     """Each model version against its predecessor, metric by metric. A tie goes to the predecessor."""
-    metrics = F.array(*(number(field(name)) for name in COMPARED_METRICS)).alias("metrics")
+    metrics = F.array(*(number(name) for name in COMPARED_METRICS)).alias("metrics")
     runs = completed_runs(events).where(json_values.is_object())
     versions = latest_per_version(runs.select("model_version", "event_time", "monitor_id", metrics))
     lags = {"version_a": ("model_version", 1), "earlier_metrics": ("metrics", 1)}

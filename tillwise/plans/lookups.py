@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import most_frequent
+from tillwise.functions.arithmetic import most_frequent, pooled_mean
 from tillwise.session import run_together
 from tillwise.sources.schemas import UNLISTED_CATEGORY
 from tillwise.sources.text_files import replace_json
@@ -25,9 +25,12 @@ _LISTING_NAMES = {
 
 def sold_products(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """One row per product that was ever sold, with its usual category and its mean price."""
-    sold = transactions.groupBy("product_id").agg(
-        F.coalesce(most_frequent("category"), F.lit(UNLISTED_CATEGORY)).alias("category"),
-        F.avg("unit_price").alias("base_price"),
+    per_category = transactions.groupBy("product_id", "category").agg(
+        F.count("*").alias("orders"), F.sum("unit_price").alias("price_total")
+    )
+    sold = per_category.groupBy("product_id").agg(
+        F.coalesce(most_frequent("category", "orders"), F.lit(UNLISTED_CATEGORY)).alias("category"),
+        pooled_mean("price_total", "orders").alias("base_price"),
     )
     return sold.join(products.select("product_id", "product_name"), "product_id", "left").select(
         "product_id",

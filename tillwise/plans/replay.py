@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import json_values
-from tillwise.functions.json_values import field
 from tillwise.session import across_cores, cached, run_together
 from tillwise.sources.outputs import replace_table
 from tillwise.sources.text_files import read_lines
@@ -30,19 +29,21 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def check_lines(messages: DataFrame) -> DataFrame:
     """Add each line's fields and its ``status``: ``blank``, ``invalid_json``, ``invalid_schema`` or ``ok``."""
     rules = [
-        *(json_values.is_string(field(key)) for key in TEXT_KEYS),
-        *(F.col(key).isNotNull() & ~json_values.is_string(field(key)) for key in NUMBER_KEYS),
+        *(F.array_contains("quoted", key) for key in TEXT_KEYS),
+        *(F.col(key).isNotNull() & ~F.array_contains("quoted", key) for key in NUMBER_KEYS),
         F.col("holiday").isin(0, 1),
         F.col("quantity") > 0,
         F.col("price") > 0,
     ]
     is_blank = F.col("payload").isNull() | ~F.col("payload").rlike(r"(?U)\S")
     status = (
-        F.when(F.col("document").isNull(), F.when(is_blank, "blank").otherwise("invalid_json"))
-        .when(reduce(operator.and_, rules), "ok")
-        .otherwise("invalid_schema")
+        F.when(reduce(operator.and_, rules), "ok")
+        .when(is_blank, "blank")
+        .when(json_values.is_json("payload"), "invalid_schema")
+        .otherwise("invalid_json")
     )
-    parsed = with_fields(messages, [*TEXT_KEYS, *NUMBER_KEYS]).withColumnRenamed("timestamp", "event_ts")
+    fields = with_fields(messages, [*TEXT_KEYS, *NUMBER_KEYS]).withColumnRenamed("timestamp", "event_ts")
+    parsed = json_values.with_computed(fields, quoted=json_values.quoted_keys())
     return parsed.select(*messages.columns, status.alias("status"), *_SALE)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import clock, display
@@ -17,6 +17,9 @@ from tillwise.reports.calendar import growth_between_days
 REVENUE_TARGET = 1_000_000
 THROUGHPUT_DAYS = 30
 
+_TAKINGS = ("order_total", "units_sold", "revenue", "latest_day", "previous_day", "on_holidays", "on_other_days")
+_CUSTOMER_COUNTS = ("distinct_customers", "active_customers")
+
 
 @dataclass(frozen=True)
 class Filters:
@@ -46,17 +49,22 @@ def measures(
     transactions: DataFrame, stores: DataFrame, filters: Filters = Filters(), as_of: AsOf = None
 ) -> DataFrame:
     """One row of the core measures under ``filters``. The latest day is that of the unfiltered table."""
-    visits = _visits(filters.apply(transactions, stores), resolve_as_of(transactions, as_of))
-    return _totals(visits.groupBy()).select(*_measures())
+    selected = filters.apply(transactions, stores)
+    takings = _takings(selected, resolve_as_of(transactions, as_of))
+    parts = takings.unionByName(_visits(selected).agg(*_customer_counts()), allowMissingColumns=True)
+    return parts.agg(*_added_up(*_TAKINGS, *_CUSTOMER_COUNTS)).select(*_measures())
 
 
 def measures_for_every_choice(transactions: DataFrame, stores: DataFrame, as_of: AsOf = None) -> DataFrame:
     """The core measures for each choice of one or all regions and one or all categories; null means all."""
-    visits = _visits(transactions, resolve_as_of(transactions, as_of)).join(stores, "store_id", "left")
-    # Unknown stores and missing categories count towards "all", but nobody can select them.
-    is_choice = [(F.grouping(name) == 1) | F.col(name).isNotNull() for name in ("region", "category")]
-    totals = _totals(visits.cube("region", "category"), (is_choice[0] & is_choice[1]).alias("is_choice"))
-    return totals.where("is_choice").select("region", "category", *_measures())
+    takings = _per_choice(_takings(transactions, resolve_as_of(transactions, as_of)), stores, _added_up(*_TAKINGS))
+    customers = _per_choice(_visits(transactions), stores, _customer_counts())
+    return (
+        takings.unionByName(customers, allowMissingColumns=True)
+        .groupBy("region", "category")
+        .agg(*_added_up(*_TAKINGS, *_CUSTOMER_COUNTS))
+        .select("region", "category", *_measures())
+    )
 
 
 def cards(hourly: DataFrame, now: Column) -> DataFrame:
@@ -79,46 +87,54 @@ def cards(hourly: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def _visits(transactions: DataFrame, now: Column) -> DataFrame:
-    """Additive totals per store, category and customer, with the number of hours in which they met."""
+def _takings(transactions: DataFrame, now: Column) -> DataFrame:
+    """The totals that add up, per store and category."""
     days_back = F.datediff(F.to_date(now), F.to_date("event_time"))
-    return transactions.groupBy("store_id", "category", "customer_id").agg(
-        F.count("*").alias("orders"),
-        F.sum("units_sold").alias("units"),
-        F.count_distinct(clock.window_start("event_time", clock.HOUR)).alias("hours"),
-        F.sum("revenue").alias("revenue_total"),
-        sum_if(days_back == 0, "revenue").alias("revenue_latest_day"),
-        sum_if(days_back == 1, "revenue").alias("revenue_previous_day"),
-        sum_if(F.col("holiday") == 1, "revenue").alias("revenue_holiday"),
-        sum_if(F.col("holiday") == 0, "revenue").alias("revenue_ordinary"),
+    return transactions.groupBy("store_id", "category").agg(
+        F.count("*").alias("order_total"),
+        F.sum("units_sold").alias("units_sold"),
+        F.sum("revenue").alias("revenue"),
+        sum_if(days_back == 0, "revenue").alias("latest_day"),
+        sum_if(days_back == 1, "revenue").alias("previous_day"),
+        sum_if(F.col("holiday") == 1, "revenue").alias("on_holidays"),
+        sum_if(F.col("holiday") == 0, "revenue").alias("on_other_days"),
     )
 
 
-def _totals(visits: GroupedData, *extra: Column) -> DataFrame:
-    amounts = ["revenue_total", "revenue_latest_day", "revenue_previous_day", "revenue_holiday", "revenue_ordinary"]
-    return visits.agg(
-        *(cents(or_zero(F.sum(name))).alias(name) for name in amounts),
-        or_zero(F.sum("orders")).alias("order_total"),
-        or_zero(F.sum("units")).alias("units_sold"),
-        F.count_distinct("customer_id").alias("distinct_customers"),
-        sum_if(F.col("customer_id").isNotNull(), "hours").alias("active_customers"),
-        *extra,
-    )
+def _visits(transactions: DataFrame) -> DataFrame:
+    """One row per customer, store, category and hour in which they met."""
+    known = transactions.where(F.col("customer_id").isNotNull())
+    return known.select("customer_id", "store_id", "category", clock.window_start("event_time", clock.HOUR)).distinct()
+
+
+def _customer_counts() -> list[Column]:
+    return [F.count_distinct("customer_id").alias("distinct_customers"), F.count("*").alias("active_customers")]
+
+
+def _added_up(*totals: str) -> list[Column]:
+    return [or_zero(F.sum(name)).alias(name) for name in totals]
+
+
+def _per_choice(rows: DataFrame, stores: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    # Unknown stores and missing categories count towards "all", but nobody can select them.
+    region, category = ((F.grouping(name) == 1) | F.col(name).isNotNull() for name in ("region", "category"))
+    choices = rows.join(stores, "store_id", "left").cube("region", "category")
+    return choices.agg(*aggregates, (region & category).alias("is_choice")).where("is_choice")
 
 
 def _measures() -> list[Column | str]:
-    revenue = F.col("revenue_total")
+    revenue, latest_day, previous_day = cents("revenue"), cents("latest_day"), cents("previous_day")
     return [
-        "revenue_total",
+        revenue.alias("revenue_total"),
         "order_total",
         "units_sold",
         or_zero(F.try_divide(revenue, F.col("order_total"))).alias("avg_order_value"),
         "distinct_customers",
         "active_customers",
         or_zero(F.try_divide(revenue, F.col("active_customers"))).alias("revenue_per_customer"),
-        "revenue_latest_day",
-        "revenue_previous_day",
-        growth_between_days(F.col("revenue_latest_day"), F.col("revenue_previous_day")).alias("dod_growth"),
-        relative_change(F.col("revenue_holiday"), F.col("revenue_ordinary")).alias("holiday_uplift"),
+        latest_day.alias("revenue_latest_day"),
+        previous_day.alias("revenue_previous_day"),
+        growth_between_days(latest_day, previous_day).alias("dod_growth"),
+        relative_change(cents("on_holidays"), cents("on_other_days")).alias("holiday_uplift"),
         (revenue / REVENUE_TARGET).alias("revenue_vs_target"),
     ]

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions import clock
-from tillwise.gold.sales import hourly_summary
+from tillwise.gold.sales import hourly_totals
 from tillwise.operators.recency import resolve_as_of, time_span
 from tillwise.operators.sampling import exact_sample
 from tillwise.reports import alerts, calendar, customers, dashboard, forecasts, ingestion, promotions, regions, sales
@@ -241,7 +241,7 @@ def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Formatted revenue, trend, discount, holiday and throughput cards per region."""
     tables = Tables(spark, folder)
     transactions = tables.transactions
-    return dashboard.cards(hourly_summary(transactions, tables.stores), resolve_as_of(transactions))
+    return dashboard.cards(hourly_totals(transactions, tables.stores), resolve_as_of(transactions))
 
 
 def promotion_tagging(spark: SparkSession, folder: str) -> DataFrame:

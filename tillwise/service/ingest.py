@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import clock, json_values
 from tillwise.functions.arithmetic import cents, exact
-from tillwise.session import run_together
+from tillwise.session import across_cores, run_together
 from tillwise.sources.outputs import OutputTable, by_day
 from tillwise.streaming.revisions import append_batch
 from tillwise.streaming.runs import StreamRun
@@ -51,12 +51,12 @@ def check_events(requests: DataFrame) -> DataFrame:
     """
     events = json_values.with_computed(
         _unpack(requests),
-        store_id=json_values.text(json_values.field("store_id")),
-        product_id=json_values.text(json_values.field("product_id")),
-        units_sold=json_values.integer(json_values.field("quantity")),
-        revenue=json_values.number(json_values.field("revenue")),
+        store_id=json_values.text("store_id"),
+        product_id=json_values.text("product_id"),
+        units_sold=json_values.integer("quantity"),
+        revenue=json_values.number("revenue"),
         event_time=json_values.read_or_default(
-            "event_time", lambda value: clock.parse_time(json_values.text(value)), F.col("received_at")
+            "event_time", lambda key: clock.parse_time(json_values.text(key)), F.col("received_at")
         ),
         category=json_values.read_or_default("category", json_values.text, F.lit("Unknown")),
     )
@@ -103,7 +103,7 @@ def start_ingest(requests: DataFrame, run: StreamRun) -> StreamingQuery:
     output = IngestOutput(spark, run.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = append_batch(output.verdicts, check_events(batch), batch_id)
+        verdicts = append_batch(output.verdicts, check_events(across_cores(batch)), batch_id)
         writes = [
             (output.transactions, verdicts.where(F.col("status") == STORED)),
             (output.receipts, receipts(verdicts)),
@@ -111,14 +111,18 @@ def start_ingest(requests: DataFrame, run: StreamRun) -> StreamingQuery:
         ]
         run_together(spark, [partial(append_batch, table, rows, batch_id) for table, rows in writes])
 
-    return run.each_batch(requests.select("request_id", "received_at", "endpoint", "payload"), handle)
+    return run.each_batch(_posted(requests), handle)
+
+
+def _posted(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("endpoint") == ENDPOINT).select("request_id", "received_at", "endpoint", "payload")
 
 
 def _unpack(requests: DataFrame) -> DataFrame:
-    posted = json_values.with_document(requests.where(F.col("endpoint") == ENDPOINT), "payload")
-    batches = json_values.with_computed(
-        posted, events=F.when(json_values.is_object(), F.array("document")).otherwise(json_values.elements())
-    )
+    is_single = F.col("payload").rlike(r"\A\s*\{") & json_values.is_json("payload")
+    sent = F.when(is_single, F.array("payload")).otherwise(json_values.array_objects("payload"))
     usable = F.when(F.array_size("events") <= MOST_EVENTS, F.col("events"))
-    events = batches.select("request_id", "received_at", F.posexplode_outer(usable).alias("event_index", "document"))
-    return events.fillna({"event_index": -1})
+    events = json_values.with_computed(_posted(requests), events=sent).select(
+        "request_id", "received_at", F.posexplode_outer(usable).alias("event_index", "event")
+    )
+    return json_values.with_document(events.fillna({"event_index": -1}), "event")

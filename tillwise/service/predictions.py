@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import json_values
-from tillwise.functions.json_values import field, read_or_default
+from tillwise.functions.json_values import has_keys, read_or_default
+from tillwise.session import across_cores
 
 ENDPOINT = "/api/predict"
 
@@ -26,12 +27,14 @@ DEFAULT_CATEGORY = "Unknown"
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """The prediction requests with their ``document``, ``is_valid`` and all their ``errors`` in one text."""
-    parsed = json_values.with_document(requests.where(F.col("endpoint") == ENDPOINT), "payload")
-    missing = [F.when(field(key).isNull(), f"Missing required field: {key}") for key in REQUIRED_KEYS]
+    """The prediction requests with their document, ``is_valid`` and all their ``errors`` in one text."""
+    asked = requests.where(F.col("endpoint") == ENDPOINT).select("request_id", "received_at", "payload")
+    documents = json_values.with_document(across_cores(asked), "payload")
+    parsed = json_values.with_computed(documents, quoted=json_values.quoted_keys())
+    missing = [F.when(~has_keys([key]), f"Missing required field: {key}") for key in REQUIRED_KEYS]
     errors = (
         F.when(~json_values.is_object(), "Request body must be a JSON object")
-        .when(~json_values.has_keys(REQUIRED_KEYS), F.concat_ws("; ", *missing))
+        .when(~has_keys(REQUIRED_KEYS), F.concat_ws("; ", *missing))
         .otherwise(F.concat_ws("; ", *_value_errors()))
     )
     is_valid = F.col("errors") == ""
@@ -45,14 +48,14 @@ def model_inputs(valid_requests: DataFrame, products: DataFrame) -> DataFrame:
     flags = ("is_weekend", "is_rainy", "holiday")
     listed_category = F.coalesce("category", F.lit(DEFAULT_CATEGORY))
     return (
-        valid_requests.withColumn("product_id", json_values.text(field("product_id")))
+        valid_requests.withColumn("product_id", json_values.text("product_id"))
         .join(products.select("product_id", "category"), "product_id", "left")
         .select(
             "request_id",
-            json_values.integer(field("hour")).alias("sale_hour"),
+            json_values.integer("hour").alias("sale_hour"),
             read_or_default("day_of_month", json_values.integer, F.day("received_at")).alias("day_of_month"),
-            json_values.integer(field("month")).alias("sale_month"),
-            json_values.text(field("store_id")).alias("store_id"),
+            json_values.integer("month").alias("sale_month"),
+            json_values.text("store_id").alias("store_id"),
             "product_id",
             read_or_default("category", json_values.text, listed_category).alias("category"),
             read_or_default("temperature", json_values.number, F.lit(DEFAULT_TEMPERATURE)).alias("temperature"),
@@ -71,7 +74,7 @@ def _value_errors() -> list[Column]:
     temperature = read_or_default("temperature", json_values.number, F.lit(DEFAULT_TEMPERATURE))
     errors.append(F.when(temperature.isNull(), "temperature must be a number"))
     for key in ("store_id", "product_id"):
-        text = json_values.text(field(key))
-        is_wrong = text.isNotNull() & (~json_values.is_string(field(key)) | (F.length(text) > LONGEST_ID))
+        text = json_values.text(key)
+        is_wrong = text.isNotNull() & (~F.array_contains("quoted", key) | (F.length(text) > LONGEST_ID))
         errors.append(F.when(is_wrong, f"{key} must be a string (max {LONGEST_ID} chars)"))
     return errors

@@ -16,14 +16,16 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results depend on these, so they are also applied to sessions that the caller built.
+# The jobs depend on these, so they are also applied to sessions that the caller built.
 REQUIRED_SETTINGS = {
     # Dates, hours and windows are UTC throughout.
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 timestamps carry no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON object that repeats a key is still an object; its last value counts.
+    # A JSON object that repeats a key is still an object.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM only interprets longer methods, which makes the long validation rules several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 RECOMMENDED_SETTINGS = {
@@ -47,7 +49,7 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a running session."""
+    """Apply the settings that the jobs depend on to a running session."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
@@ -81,9 +83,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows before costly parsing, if their source has fewer partitions than there are cores."""
+    """Spread rows before costly parsing, if their source has fewer partitions than there are cores.
+
+    Adaptive execution sizes the pieces, so a small batch does not turn into a task per core of the cluster.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.hint("rebalance") if rows.rdd.getNumPartitions() < cores else rows
 
 
 @contextmanager

@@ -33,7 +33,11 @@ def column_names(schema: str) -> list[str]:
 
 @dataclass(frozen=True)
 class OutputTable:
-    """A table at ``path``. ``partition_by`` names folder levels and the text each row is filed under."""
+    """A table at ``path``. ``partition_by`` names folder levels and the text each row is filed under.
+
+    Writing shuffles nothing: each task writes a file per folder that it has rows for. Rows that are spread
+    over many folders should be partitioned by range first.
+    """
 
     spark: SparkSession
     path: str
@@ -97,11 +101,8 @@ class OutputTable:
         return ", ".join([self.schema, *(f"{name} string" for name in folder_columns)])
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.select(*column_names(self.schema))
-        if self.partition_by:
-            # Gives few files per folder, while adaptive execution splits a folder that is too big for a task.
-            rows = rows.withColumns(dict(self.partition_by)).hint("rebalance", *self.partition_by)
-        rows.write.save(folder, self.file_format, partitionBy=list(self.partition_by), **self.options)
+        filed = rows.select(*column_names(self.schema), *(by.alias(name) for name, by in self.partition_by.items()))
+        filed.write.save(folder, self.file_format, partitionBy=list(self.partition_by), **self.options)
 
 
 def by_day(time_column: str) -> dict[str, Column]:

@@ -6,18 +6,19 @@ Their rows share one log: ``kind`` tells sales, readings and ticks apart, and ``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import partial, reduce
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwise.functions import clock
-from tillwise.functions.arithmetic import most_frequent, wide_sum
+from tillwise.functions.arithmetic import most_frequent, pooled_mean, wide_sum
 from tillwise.operators.joins import join_following, with_following_totals
-from tillwise.session import across_cores, cached
-from tillwise.streaming.messages import read_sales, read_ticks, read_weather
+from tillwise.session import across_cores
+from tillwise.streaming.messages import read_ticks, read_weather, with_fields
 from tillwise.streaming.revisions import BatchLog, View
 from tillwise.streaming.runs import StreamRun
 
@@ -25,13 +26,9 @@ REACH = clock.QUARTER_HOUR
 SALE, READING, TICK = "sale", "reading", "tick"
 
 _SALE_FIELDS = ("event_time", "store_id", "quantity", "price")
-_MARKET_FACTS = """
-    kind string, moment timestamp, store_id string, quantity bigint, price double, temperature double,
-    weather string, symbol string
-"""
-_REGIONAL_FACTS = """
-    kind string, moment timestamp, store_id string, region string, event_id bigint, revenue double,
-    temperature double, weather string
+_FACT_SCHEMA = """
+    kind string, moment timestamp, event_id bigint, store_id string, region string, quantity bigint, price double,
+    temperature double, weather string, symbol string
 """
 
 
@@ -46,20 +43,41 @@ def signal() -> Column:
     )
 
 
-def market_facts(messages: DataFrame, weather_events: DataFrame, stock_events: DataFrame) -> DataFrame:
-    """Sales, store readings and ticks as one table. Ticks have no store, as they concern all stores."""
-    sales = read_sales(messages, _SALE_FIELDS).select(*_fact(SALE, "event_time"), "store_id", "quantity", "price")
+def market_context(weather_events: DataFrame, stock_events: DataFrame) -> DataFrame:
+    """Store readings and ticks as facts. Ticks have no store, as they concern all stores."""
     readings = read_weather(weather_events).dropna(subset="store_id")
     ticks = read_ticks(stock_events).withColumnsRenamed({"stock_price": "price", "stock_symbol": "symbol"})
-    return _unite(
-        [
-            sales,
-            readings.select(*_fact(READING, "weather_time"), "store_id", "temperature", "weather"),
-            ticks.select(*_fact(TICK, "stock_time"), "price", "symbol"),
-        ]
+    return readings.select(*_fact(READING, "weather_time"), "store_id", "temperature", "weather").unionByName(
+        ticks.select(*_fact(TICK, "stock_time"), "price", "symbol"), allowMissingColumns=True
     )
 
 
+def regional_context(weather_events: DataFrame, stores: DataFrame) -> DataFrame:
+    """The readings whose station is named after a region, as facts without a store."""
+    readings = read_weather(weather_events).withColumn("region", F.col("store_id"))
+    regional = readings.join(stores.select("region").distinct(), "region", "semi")
+    return regional.select(*_fact(READING, "weather_time"), "region", "temperature", "weather")
+
+
+def unite(messages: DataFrame, context: DataFrame) -> DataFrame:
+    """One stream of raw sales messages and ready facts, for ``to_facts``."""
+    packed = context.select(F.struct("*").alias("context"))
+    return messages.select("event_id", "payload").unionByName(packed, allowMissingColumns=True)
+
+
+def to_facts(united: DataFrame) -> DataFrame:
+    """Turn the readable messages into facts and pass the ready facts on, in one pass."""
+    context = united.schema["context"].dataType.names
+    of_sale = {"kind": F.lit(SALE), "moment": F.col("event_time")}
+    of_sale |= {name: F.col(name) for name in ("event_id", "store_id", "quantity", "price")}
+    columns = []
+    for column in StructType.fromDDL(_FACT_SCHEMA):
+        own = of_sale.get(column.name, F.lit(None).cast(column.dataType))
+        columns.append((F.coalesce(f"context.{column.name}", own) if column.name in context else own).alias(column.name))
+    is_sale = reduce(operator.and_, (F.col(name).isNotNull() for name in _SALE_FIELDS))
+    return with_fields(united, _SALE_FIELDS).where(is_sale | F.col("context").isNotNull()).select(*columns)
+
+
 def multiplied_correlation(facts: DataFrame) -> DataFrame:
     """Figures per window, store and weather over all combinations of a sale, a reading and a tick.
 
@@ -104,8 +122,13 @@ def single_count_correlation(facts: DataFrame) -> DataFrame:
     sales = _of_kind(facts, SALE).groupBy(*keys).agg(*_sale_totals())
     weather = (
         _of_kind(facts, READING)
+        .groupBy(*keys, "weather")
+        .agg(F.count("*").alias("readings"), F.sum("temperature").alias("degrees"), F.count("temperature").alias("known"))
         .groupBy(*keys)
-        .agg(most_frequent("weather").alias("weather"), F.avg("temperature").alias("avg_temperature"))
+        .agg(
+            most_frequent("weather", "readings").alias("weather"),
+            pooled_mean("degrees", "known").alias("avg_temperature"),
+        )
     )
     market = _of_kind(facts, TICK).groupBy("window_end").agg(F.avg("price").alias("avg_stock_price"))
     return (
@@ -121,23 +144,14 @@ def single_count_correlation(facts: DataFrame) -> DataFrame:
     )
 
 
-def regional_facts(messages: DataFrame, weather_events: DataFrame, stores: DataFrame) -> DataFrame:
-    """Sales with their region, and the readings whose station is named after a region."""
-    sales = read_sales(messages, _SALE_FIELDS).join(stores.select("store_id", "region"), "store_id", "left")
-    readings = read_weather(weather_events).withColumn("region", F.col("store_id"))
-    regional = readings.join(stores.select("region").distinct(), "region", "semi")
-    return _unite(
-        [
-            sales.select(*_fact(SALE, "event_time"), "store_id", "region", "event_id", "revenue"),
-            regional.select(*_fact(READING, "weather_time"), "region", "temperature", "weather"),
-        ]
-    )
-
-
-def regional_weather(facts: DataFrame) -> DataFrame:
+def regional_weather(facts: DataFrame, stores: DataFrame) -> DataFrame:
     """Each sale with every reading of its region in the 15 minutes after it, or once with none."""
     facts = facts.withColumns({"sales_time": F.col("moment"), "weather_time": F.col("moment")})
-    sales = _of_kind(facts, SALE).select("event_id", "store_id", "region", "sales_time", "revenue")
+    sales = (
+        _of_kind(facts, SALE)
+        .select("event_id", "store_id", "sales_time", (F.col("quantity") * F.col("price")).alias("revenue"))
+        .join(stores.select("store_id", "region"), "store_id", "left")
+    )
     readings = _of_kind(facts, READING).select("region", "weather_time", "temperature", "weather")
     return join_following(sales, readings, ["region"], "sales_time", "weather_time", REACH)
 
@@ -185,29 +199,21 @@ def start_correlation(
     messages: DataFrame, weather_events: DataFrame, stock_events: DataFrame, run: StreamRun, view: View = MULTIPLIED
 ) -> StreamingQuery:
     """Keep ``MULTIPLIED`` or ``SINGLE_COUNT`` up to date from the three streams."""
-    streams = {SALE: messages, READING: weather_events, TICK: stock_events}
-    return _start(view, streams, market_facts, _MARKET_FACTS, run)
+    return _start(view, unite(messages, market_context(weather_events, stock_events)), run)
 
 
 def start_regional_weather(
     messages: DataFrame, weather_events: DataFrame, stores: DataFrame, run: StreamRun
 ) -> StreamingQuery:
     """Keep ``REGIONAL_WEATHER`` up to date from the sales and weather streams."""
-    streams = {SALE: messages, READING: weather_events}
-    return _start(REGIONAL_WEATHER, streams, partial(regional_facts, stores=stores), _REGIONAL_FACTS, run)
+    return _start(REGIONAL_WEATHER, unite(messages, regional_context(weather_events, stores)), run, stores)
 
 
-def _start(
-    view: View, streams: Mapping[str, DataFrame], to_facts: Callable[..., DataFrame], schema: str, run: StreamRun
-) -> StreamingQuery:
-    united = _unite(stream.withColumn("kind", F.lit(kind)) for kind, stream in streams.items())
-    log = BatchLog(united.sparkSession, f"{run.output}/facts", schema, "moment")
+def _start(view: View, united: DataFrame, run: StreamRun, *dimensions: DataFrame) -> StreamingQuery:
+    log = BatchLog(united.sparkSession, f"{run.output}/facts", _FACT_SCHEMA, "moment")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(across_cores(batch)) as rows:
-            parts = [_of_kind(rows, kind).select(*stream.columns) for kind, stream in streams.items()]
-            arrivals = log.append(to_facts(*parts), batch_id)
-        view.refresh(run.output, log, arrivals, batch_id)
+        view.refresh(run.output, log, log.append(to_facts(across_cores(batch)), batch_id), batch_id, *dimensions)
 
     return run.each_batch(united, handle)
 
@@ -260,7 +266,3 @@ def _fact(kind: str, time_column: str) -> list[Column]:
 
 def _of_kind(facts: DataFrame, kind: str) -> DataFrame:
     return facts.where(F.col("kind") == kind)
-
-
-def _unite(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda united, part: united.unionByName(part, allowMissingColumns=True), parts)

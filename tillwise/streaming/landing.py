@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.session import across_cores
 from tillwise.sources import schemas
+from tillwise.sources.outputs import OutputTable
 from tillwise.sources.tables import read_table
 from tillwise.streaming.messages import read_sales, read_ticks, read_weather
+from tillwise.streaming.revisions import append_batch
 from tillwise.streaming.runs import StreamRun
 
 ARCHIVE_FLUSH_SECONDS = 300
@@ -60,9 +63,9 @@ def start_tick_store(stock_events: DataFrame, run: StreamRun) -> StreamingQuery:
     return run.append_files(read_ticks(stock_events))
 
 
-def start_high_value_alerts(messages: DataFrame, run: StreamRun, above: float = HIGH_VALUE) -> StreamingQuery:
-    """Append an alert for every sale worth more than ``above``."""
-    alerts = (
+def high_value_alerts(messages: DataFrame, above: float = HIGH_VALUE) -> DataFrame:
+    """An alert for every sale worth more than ``above``."""
+    return (
         read_sales(messages)
         .where(F.col("revenue") > above)
         .select(
@@ -74,4 +77,18 @@ def start_high_value_alerts(messages: DataFrame, run: StreamRun, above: float =
             F.col("revenue").alias("alert_value"),
         )
     )
-    return run.append_files(alerts)
+
+
+def high_value_table(spark: SparkSession, output: str) -> OutputTable:
+    """The alerts that ``start_high_value_alerts`` writes."""
+    return OutputTable(spark, f"{output}/alerts", HIGH_VALUE_SCHEMA)
+
+
+def start_high_value_alerts(messages: DataFrame, run: StreamRun, above: float = HIGH_VALUE) -> StreamingQuery:
+    """Append the high-value alerts of the sales stream to their table."""
+    table = high_value_table(messages.sparkSession, run.output)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_batch(table, high_value_alerts(across_cores(batch), above), batch_id)
+
+    return run.each_batch(messages.select("event_id", "payload"), handle)

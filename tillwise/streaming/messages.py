@@ -28,7 +28,7 @@ _READERS = {
 
 
 def with_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the payload as ``document`` and the named fields, each null unless readable.
+    """Add the payload's document and the named fields, each null unless readable.
 
     ``timestamp`` is the message's time as text, and ``event_time`` the instant it stands for.
     """
@@ -44,7 +44,7 @@ def read_sales(
         with_fields(messages, [*required, *optional])
         .dropna(subset=list(required))
         .withColumn("revenue", F.col("quantity") * F.col("price"))
-        .drop("payload", "document")
+        .drop("payload", *json_values.DOCUMENT_COLUMNS)
     )
 
 
@@ -78,4 +78,4 @@ def read_ticks(stock_events: DataFrame) -> DataFrame:
 def _read(name: str) -> Column:
     if name == "event_time":
         return clock.parse_time(_read("timestamp"))
-    return _READERS[name](json_values.field(name))
+    return _READERS[name](name)

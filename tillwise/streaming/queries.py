@@ -117,7 +117,7 @@ def stock_stream_store_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each sale worth more than 1000."""
     output = _drain(landing.start_high_value_alerts, Tables(spark, folder).stream("sales_events"))
-    return read_table(spark, output, landing.HIGH_VALUE_SCHEMA)
+    return landing.high_value_table(spark, output).read()
 
 
 def stream_spike_dip_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,7 +82,7 @@ def start_sessions(transactions: DataFrame, run: StreamRun, gap: timedelta = SES
     sessions = session_table(spark, run.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = log.append(session_pieces(batch, gap), batch_id)
+        arrivals = log.append(session_pieces(batch, gap).repartitionByRange("first_time", "customer_id"), batch_id)
         if batch_id == 0:
             sessions.publish(assemble_sessions(arrivals, gap), None, batch_id)
             return

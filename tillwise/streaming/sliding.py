@@ -86,7 +86,8 @@ def _start(view: View, transactions: DataFrame, run: StreamRun, limit: float) ->
     log = BatchLog(transactions.sparkSession, f"{run.output}/minute_totals", _MINUTE_SCHEMA, "minute_end")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        view.refresh(run.output, log, log.append(minute_totals(batch), batch_id), batch_id, limit)
+        arrivals = log.append(minute_totals(batch).repartitionByRange("minute_end", "store_id"), batch_id)
+        view.refresh(run.output, log, arrivals, batch_id, limit)
 
     return run.each_batch(transactions.select("event_time", "store_id", "revenue"), handle)
 

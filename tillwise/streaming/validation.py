@@ -69,7 +69,7 @@ def check_messages(messages: DataFrame, stores: DataFrame, products: DataFrame)
         timed.join(known_stores, "store_id", "left")
         .join(known_products, "product_id", "left")
         .withColumn("reason", reason)
-        .drop("document", "is_known_store", "is_known_product")
+        .drop(*json_values.DOCUMENT_COLUMNS, "is_known_store", "is_known_product")
     )
 
 
