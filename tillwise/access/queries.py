@@ -35,6 +35,14 @@ def rls_store_list_visibility(spark: SparkSession, folder: str) -> DataFrame:
     return row_security.store_list_overview(tables.grants, tables.transactions)
 
 
+def visible_sales(spark: SparkSession, folder: str, user_email: str, by_store_list: bool = False) -> DataFrame:
+    """The transactions that one user may see, by their roles and regions or by their lists of stores."""
+    tables = Tables(spark, folder)
+    if by_store_list:
+        return row_security.facts_by_store_list(tables.transactions, tables.grants, user_email)
+    return row_security.facts_by_region(tables.transactions, tables.stores, tables.grants, user_email)
+
+
 def rls_role_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals per store for each region's fixed role."""
     tables = Tables(spark, folder)

@@ -1,23 +1,31 @@
-"""The model jobs with their default settings, run on a folder of tables and writing to the shared folder."""
+"""The model jobs, run on a folder of tables.
+
+``models`` is the folder of saved model versions. Training jobs save there; the jobs that use a model load
+its current version from there, and without one they first train their own. Whatever has no location of its
+own goes to a new place in the shared folder.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.ml import demand, evaluation, features, retraining, scoring, store_sales
-from tillwise.ml.learners import NotEnoughDataError
+from tillwise.ml import demand, evaluation, features, model_store, retraining, scoring, store_sales
+from tillwise.ml.learners import Boosting, NotEnoughDataError
 from tillwise.ml.model_store import ModelBundle
-from tillwise.session import scratch_folder, shared_folder
-from tillwise.sources import folders, schemas
+from tillwise.session import scratch_folder
+from tillwise.sources import schemas
 from tillwise.sources.outputs import OutputTable, empty_table, replace_table
-from tillwise.sources.tables import Tables, read_table, require_columns
+from tillwise.sources.tables import Tables, read_table
 from tillwise.sources.text_files import replace_json
 
-Query = Callable[[SparkSession, str], DataFrame]
+logger = logging.getLogger(__name__)
+
+Query = Callable[..., DataFrame]
 
 
 def _empty_without_data(schema: str) -> Callable[[Query], Query]:
@@ -25,10 +33,11 @@ def _empty_without_data(schema: str) -> Callable[[Query], Query]:
 
     def decorate(query: Query) -> Query:
         @wraps(query)
-        def guarded(spark: SparkSession, folder: str) -> DataFrame:
+        def guarded(spark: SparkSession, *arguments, **options) -> DataFrame:
             try:
-                return query(spark, folder)
-            except NotEnoughDataError:
+                return query(spark, *arguments, **options)
+            except NotEnoughDataError as error:
+                logger.warning("%s has no result: %s", query.__name__, error)
                 return empty_table(spark, schema)
 
         return guarded
@@ -36,66 +45,69 @@ def _empty_without_data(schema: str) -> Callable[[Query], Query]:
     return decorate
 
 
-def _training_source(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions under their own schema, so that a missing column fails instead of reading as null."""
-    stored = read_table(spark, Tables(spark, folder).path("sales_transactions"))
-    return require_columns(stored, features.SOURCE_COLUMNS).select(*features.SOURCE_COLUMNS)
-
-
-def _model_folder(transactions: DataFrame) -> str:
-    """Where this application keeps the demand models of exactly these transactions."""
-    fingerprint = transactions.select(F.hex(F.bit_xor(F.xxhash64(*transactions.columns)))).first()[0]
-    return f"{shared_folder(transactions.sparkSession)}/demand-models-{fingerprint}"
-
-
-def _saved_models(transactions: DataFrame, least_rows: int = demand.LEAST_TRANSACTIONS) -> ModelBundle:
-    """Load what the training job saved for these transactions, running it first if it has not run."""
-    spark, model_folder = transactions.sparkSession, _model_folder(transactions)
-    if transactions.count() < least_rows or not folders.latest_version(spark, model_folder):
-        demand.train(demand.DemandData.of(transactions, least_rows)).save(model_folder)
-    return ModelBundle.load(spark, model_folder)
-
-
-def demand_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The model inputs and targets of every transaction. The fitted codes are stored for scoring."""
+def demand_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The model inputs and targets of every transaction. The fitted codes are kept at ``output``."""
     transactions = _training_source(spark, folder)
-    codebook = replace_table(features.fit_codes(transactions), scratch_folder(spark, "demand-codebook"))
+    codebook = replace_table(features.fit_codes(transactions), output or scratch_folder(spark, "demand-codebook"))
     return features.transaction_features(transactions, codebook)
 
 
 @_empty_without_data(
     "txn_id bigint, revenue double, units_sold bigint, predicted_revenue double, predicted_quantity double"
 )
-def demand_training_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save both demand models, and return what the reloaded ones predict for held-out sales."""
-    transactions = _training_source(spark, folder)
-    data, model_folder = demand.DemandData.of(transactions, demand.LEAST_TRANSACTIONS), _model_folder(transactions)
-    demand.train(data).save(model_folder)
-    predictions = ModelBundle.load(spark, model_folder).predict(data.held_out)
+def demand_training_job(
+    spark: SparkSession,
+    folder: str,
+    models: str | None = None,
+    source: str | None = None,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Train and save both demand models, and return what the reloaded ones predict for held-out sales.
+
+    ``source`` names a Parquet table or CSV files to learn from in place of the folder's transactions.
+    """
+    data = demand.DemandData.of(_training_source(spark, folder, source), demand.LEAST_TRANSACTIONS)
+    predictions = _save_and_reload(demand.train(data, boosting), models).predict(data.held_out)
     return predictions.select(
         "txn_id", "revenue", F.col("quantity").alias("units_sold"), "predicted_revenue", "predicted_quantity"
     )
 
 
-def batch_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer the logged prediction requests with the saved models."""
-    tables, models = Tables(spark, folder), _saved_models(_training_source(spark, folder), least_rows=1)
-    output = scratch_folder(spark, "scoring")
-    return scoring.score_requests(tables.requests, tables.products, models, output).drop("model_version")
+def batch_scoring_job(
+    spark: SparkSession, folder: str, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Answer the logged prediction requests with the saved models, with 95% intervals."""
+    tables, saved = Tables(spark, folder), _demand_models(spark, folder, models, least_rows=1)
+    answers = scoring.score_requests(tables.requests, tables.products, saved, output or scratch_folder(spark, "scoring"))
+    return answers.drop("model_version")
 
 
-def forecast_24h_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast the next 24 hours with the saved models and append them to a forecast table."""
-    tables, transactions = Tables(spark, folder), _training_source(spark, folder)
-    rows = scoring.forecast(transactions, tables.stores, tables.products, _saved_models(transactions, least_rows=1))
-    table = OutputTable(spark, scratch_folder(spark, "forecasts"), schemas.SALES_FORECASTS)
+def forecast_24h_job(
+    spark: SparkSession, folder: str, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Forecast the next 24 hours with the saved models and append them to the forecast table at ``output``."""
+    tables, saved = Tables(spark, folder), _demand_models(spark, folder, models, least_rows=1)
+    rows = scoring.forecast(tables.transactions, tables.stores, tables.products, saved)
+    table = OutputTable(spark, output or scratch_folder(spark, "forecasts"), schemas.SALES_FORECASTS)
     return scoring.append_forecast(rows, table).drop("forecast_id", "product_id", "created_at")
 
 
-def retrain_and_promote_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain, and report how the new models compare with the linear baseline."""
-    output = scratch_folder(spark, "retraining")
-    return retraining.retrain_and_promote(_training_source(spark, folder), f"{output}/models", output)
+def retrain_and_promote_job(
+    spark: SparkSession,
+    folder: str,
+    models: str | None = None,
+    output: str | None = None,
+    boosting: Boosting = retraining.RETRAINING,
+) -> DataFrame:
+    """Retrain, compare with the linear baseline, and make the new models current if both are as good."""
+    output = output or scratch_folder(spark, "retraining")
+    transactions = _training_source(spark, folder)
+    return retraining.retrain_and_promote(transactions, models or f"{output}/models", output, boosting)
+
+
+def roll_back_models(spark: SparkSession, models: str, version: int) -> None:
+    """Make an earlier version of the saved models current again."""
+    model_store.roll_back(spark, models, version)
 
 
 def model_comparison(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -105,25 +117,25 @@ def model_comparison(spark: SparkSession, folder: str, output: str | None = None
     return _write_ranking(ranking, output or scratch_folder(spark, "model-comparison"))
 
 
-def model_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue model's errors on each of five folds."""
-    return evaluation.cross_validate(demand.DemandData.of(_training_source(spark, folder)))
+def model_cross_validation(spark: SparkSession, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """The revenue model's errors on each of five folds, which show how stable its accuracy is."""
+    return evaluation.cross_validate(demand.DemandData.of(_training_source(spark, folder)), boosting)
 
 
 @_empty_without_data("target string, feature string, importance double, importance_rank int, is_top5 boolean")
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Which inputs drive the two demand models."""
-    return evaluation.importances(_saved_models(_training_source(spark, folder)))
+    return evaluation.importances(_demand_models(spark, folder, models))
 
 
 @_empty_without_data(
     "breakdown string, bucket int, row_count bigint, mean_residual double, mae double, min_residual double, "
     "max_residual double"
 )
-def residual_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+def residual_diagnostics(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """The revenue model's held-out errors by hour and as a histogram."""
-    transactions = _training_source(spark, folder)
-    return evaluation.residual_breakdowns(demand.held_out_predictions(transactions, _saved_models(transactions)))
+    saved = _demand_models(spark, folder, models, targets=("revenue",))
+    return evaluation.residual_breakdowns(demand.held_out_predictions(_training_source(spark, folder), saved))
 
 
 def lasso_revenue_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,32 +151,65 @@ def store_day_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @_empty_without_data("day_id bigint, store_id string, sale_date date, daily_sales bigint, predicted_sales double")
-def store_sales_training_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save the store-takings model, and return its predictions for the latest year."""
+def store_sales_training_job(
+    spark: SparkSession, folder: str, models: str | None = None, boosting: Boosting = store_sales.BOOSTING
+) -> DataFrame:
+    """Train and save the store-takings model, and return its predictions for the latest year.
+
+    History and profiles may lie in the folder as ``store_days.csv`` and ``stores.csv``.
+    """
     tables = Tables(spark, folder)
     data = store_sales.StoreData.of(tables.store_days, tables.stores)
-    model = store_sales.train(data).save(scratch_folder(spark, "store-model"))
+    model = store_sales.train(data, boosting).save(models or scratch_folder(spark, "store-model"))
     return model.predict(data.validation).select("day_id", "store_id", "sale_date", "daily_sales", "predicted_sales")
 
 
-def store_sales_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn from all known days, then predict the planned ones with the saved model and write them as CSV."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "store-scoring")
+def store_sales_scoring_job(
+    spark: SparkSession, folder: str, models: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Predict the takings of the planned days with the saved model and write them as CSV."""
+    tables = Tables(spark, folder)
     store_days, stores = tables.store_days, tables.stores
-    store_sales.train(store_sales.StoreData.of(store_days, stores, validate=False)).save(f"{output}/model")
-    model = ModelBundle.load(spark, f"{output}/model")
-    return store_sales.export_planned_days(store_days, stores, model, f"{output}/csv")
+    if models:
+        model = ModelBundle.load(spark, models)
+    else:
+        model = _save_and_reload(store_sales.train(store_sales.StoreData.of(store_days, stores, validate=False)))
+    return store_sales.export_planned_days(store_days, stores, model, output or scratch_folder(spark, "planned-days"))
 
 
 @_empty_without_data(
     "model_name string, test_rows bigint, mae double, rmse double, r2 double, mape double, mae_rank int, "
     "mae_score double"
 )
-def store_sales_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def store_sales_model_comparison(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rank six kinds of store-takings model on the latest year."""
     tables = Tables(spark, folder)
     ranking = store_sales.compare(store_sales.StoreData.of(tables.store_days, tables.stores))
-    return _write_ranking(ranking, scratch_folder(spark, "store-model-comparison"))
+    return _write_ranking(ranking, output or scratch_folder(spark, "store-model-comparison"))
+
+
+def _training_source(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    path = source or Tables(spark, folder).path("sales_transactions")
+    return read_table(spark, path, schemas.SALES_TRANSACTIONS, required=features.SOURCE_COLUMNS)
+
+
+def _demand_models(
+    spark: SparkSession,
+    folder: str,
+    models: str | None,
+    least_rows: int = demand.LEAST_TRANSACTIONS,
+    targets: tuple[str, ...] = features.TARGETS,
+) -> ModelBundle:
+    if models:
+        return ModelBundle.load(spark, models)
+    data = demand.DemandData.of(_training_source(spark, folder), least_rows)
+    return _save_and_reload(demand.train(data, targets=targets))
+
+
+def _save_and_reload(bundle: ModelBundle, models: str | None = None) -> ModelBundle:
+    spark = bundle.codebook.sparkSession
+    models = models or scratch_folder(spark, "models")
+    return ModelBundle.load(spark, models, bundle.save(models).version)
 
 
 def _write_ranking(ranking: DataFrame, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import clock, json_values
@@ -16,7 +16,7 @@ from tillwise.functions.arithmetic import or_zero
 from tillwise.functions.json_values import number
 from tillwise.operators.ordering import with_lags
 from tillwise.operators.recency import AsOf, recent
-from tillwise.session import checkpoint
+from tillwise.session import checkpoint, prepare
 
 DRIFT_OK, DRIFT_DETECTED = "drift_check_ok", "drift_detected"
 RETRAIN_COMPLETED, MODEL_PROMOTED, MONITOR_ERROR = "retrain_completed", "model_promoted", "monitor_error"
@@ -45,6 +45,12 @@ def event_summary(events: DataFrame, period: timedelta = clock.WEEK, as_of: AsOf
     )
 
 
+def read_run_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read one file with a JSON array of run records as events, numbered by their place in it."""
+    records = F.posexplode(json_values.array_objects("value")).alias("monitor_id", "details")
+    return prepare(spark).read.text(path, wholetext=True).select(records, F.lit(RETRAIN_COMPLETED).alias("event_type"))
+
+
 def completed_runs(events: DataFrame) -> DataFrame:
     """The events that close a retraining run, with their details as the document."""
     return json_values.with_document(events.where(F.col("event_type") == RETRAIN_COMPLETED), "details")

@@ -1,12 +1,15 @@
-"""The monitors with their default settings, run on a folder of tables.
+"""The monitors, run on a folder of tables.
 
 Jobs write to ``output``; without one they write to a new place in the shared folder.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.ml.retraining import retrain_and_promote
 from tillwise.monitoring import data_drift, forecast_drift, health, history, registry, shadow
 from tillwise.reports.forecasts import product_accuracy
 from tillwise.session import scratch_folder
@@ -14,14 +17,18 @@ from tillwise.sources.tables import Tables
 from tillwise.sources.text_files import replace_json
 
 
-def monitoring_summary_7d(spark: SparkSession, folder: str) -> DataFrame:
+def monitoring_summary_7d(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The last seven days of the monitoring log per event type."""
-    return history.event_summary(Tables(spark, folder).monitoring_events)
+    return history.event_summary(Tables(spark, folder).monitoring_events, as_of=as_of)
+
 
+def retrain_history(spark: SparkSession, folder: str, run_file: str | None = None) -> DataFrame:
+    """All retraining runs, each beside the one before it.
 
-def retrain_history(spark: SparkSession, folder: str) -> DataFrame:
-    """All retraining runs, each beside the one before it."""
-    return history.run_history(Tables(spark, folder).monitoring_events)
+    ``run_file`` names a JSON array of run records to read in place of the monitoring log.
+    """
+    events = history.read_run_file(spark, run_file) if run_file else Tables(spark, folder).monitoring_events
+    return history.run_history(events)
 
 
 def retrain_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +47,11 @@ def model_registry_job(spark: SparkSession, folder: str, output: str | None = No
     return registry.register_versions(Tables(spark, folder).monitoring_events, table).drop("monitor_id")
 
 
+def promote_version(spark: SparkSession, output: str, model_version: str) -> DataFrame:
+    """Put a version of the registry at ``output`` into production by hand, and archive the holder."""
+    return registry.promote(registry.registry_table(spark, output), model_version).drop("monitor_id")
+
+
 def forecast_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The production model's figures beside the total and accuracy of the forecasts."""
     tables = Tables(spark, folder)
@@ -47,25 +59,42 @@ def forecast_cards(spark: SparkSession, folder: str) -> DataFrame:
     return registry.forecast_cards(versions, product_accuracy(tables.forecasts, tables.transactions))
 
 
-def model_health_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def model_health_job(
+    spark: SparkSession, folder: str, output: str | None = None, limits: health.HealthLimits = health.HealthLimits()
+) -> DataFrame:
     """Judge the live model and write the health report."""
-    verdict = health.assess_health(Tables(spark, folder).monitoring_events)
+    verdict = health.assess_health(Tables(spark, folder).monitoring_events, limits)
     return replace_json(verdict, output or scratch_folder(spark, "health-report"))
 
 
-def drift_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the last 24 hours of forecasts for drift, and report and log the finding."""
-    return forecast_drift.monitor_drift(Tables(spark, folder), scratch_folder(spark, "drift-monitor"))
+def drift_monitor_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    policy: forecast_drift.DriftPolicy = forecast_drift.DriftPolicy(),
+    dry_run: bool = False,
+    models: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Check the recent forecasts for drift, and report and log the finding.
+
+    Given the folder of saved ``models``, a finding of drift also retrains them, except in a dry run.
+    """
+    tables, output = Tables(spark, folder), output or scratch_folder(spark, "drift-monitor")
+    report = forecast_drift.monitor_drift(tables, output, policy, dry_run, as_of)
+    if models and not dry_run and report.first().triggered:
+        retrain_and_promote(tables.transactions, models, f"{output}/retraining")
+    return report
 
 
-def category_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+def category_price_drift(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The last hour's prices against each category's baseline."""
-    return data_drift.price_drift(Tables(spark, folder).transactions)
+    return data_drift.price_drift(Tables(spark, folder).transactions, as_of=as_of)
 
 
-def feature_drift_tests(spark: SparkSession, folder: str) -> DataFrame:
+def feature_drift_tests(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The last seven days' distributions against all earlier ones."""
-    return data_drift.distribution_drift(Tables(spark, folder).transactions)
+    return data_drift.distribution_drift(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def shadow_traffic_routing(spark: SparkSession, folder: str, percent: float = 10.0) -> DataFrame:
@@ -73,7 +102,12 @@ def shadow_traffic_routing(spark: SparkSession, folder: str, percent: float = 10
     return shadow.route_requests(Tables(spark, folder).requests, percent)
 
 
-def shadow_evaluation_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Judge the shadow model by its logged answers and write the result."""
-    verdict = shadow.evaluate_shadow(Tables(spark, folder).requests)
+def shadow_evaluation_job(
+    spark: SparkSession, folder: str, output: str | None = None, log: str | None = None
+) -> DataFrame:
+    """Judge the shadow model by its logged answers and write the result.
+
+    ``log`` names JSON-lines files of answers to read in place of the service's log.
+    """
+    verdict = shadow.evaluate_shadow(shadow.read_answers(spark, log) if log else Tables(spark, folder).requests)
     return replace_json(verdict, output or scratch_folder(spark, "shadow-evaluation"))

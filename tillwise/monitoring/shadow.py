@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import is_constant
 from tillwise.operators.sampling import is_chosen
 from tillwise.service.predictions import ENDPOINT
+from tillwise.sources.schemas import PREDICTION
+from tillwise.sources.text_files import read_json
 
 LEAST_PAIRS = 50
 
@@ -18,6 +20,11 @@ def route_requests(requests: DataFrame, percent: float = 10.0) -> DataFrame:
     return requests.where(F.col("endpoint") == ENDPOINT).select("request_id", chosen.alias("use_shadow"))
 
 
+def read_answers(spark: SparkSession, path: str) -> DataFrame:
+    """Read a JSON-lines log whose records hold a ``primary`` and a ``shadow`` answer."""
+    return read_json(spark, path, f"primary {PREDICTION}, shadow {PREDICTION}").toDF("primary_pred", "shadow_pred")
+
+
 def evaluate_shadow(answers: DataFrame, least_pairs: int = LEAST_PAIRS) -> DataFrame:
     """One row: how closely the shadow's revenue predictions follow the live ones, and what to do about it."""
     live, shadow = F.col("primary_pred.revenue"), F.col("shadow_pred.revenue")

@@ -44,11 +44,20 @@ _COUNTED_TABLES = {
 }
 
 
+class AuditFailedError(RuntimeError):
+    """The tables did not pass checks that they had to pass."""
+
+
 class Audit(NamedTuple):
-    """One row per check, and whether all of them passed."""
+    """One row per check, and the names of those that failed."""
 
     checks: DataFrame
-    passed: bool
+    failed: list[str]
+
+    @property
+    def passed(self) -> bool:
+        """The overall verdict."""
+        return not self.failed
 
 
 def run_audit(tables: Tables, output: str, limits: Mapping[str, tuple[float, float]] = LIMITS) -> Audit:
@@ -66,7 +75,7 @@ def run_audit(tables: Tables, output: str, limits: Mapping[str, tuple[float, flo
     report = replace_json(checks, output)
     failed = sorted(row.check_name for row in report.where(~F.col("passed")).collect())
     logger.info("Audit %s", f"FAILED: {', '.join(failed)}" if failed else "PASSED")
-    return Audit(report, not failed)
+    return Audit(report, failed)
 
 
 def _measurements(tables: Tables) -> Iterator[DataFrame]:

@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 FORECAST_RETENTION_DAYS = 7
 MONITORING_RETENTION_DAYS = 90
+OUTLIER_REVENUE = 5.0
+CHEAP_PRICE = 4.0
 
 
 class Purge(NamedTuple):
@@ -48,7 +50,11 @@ def purge_monitoring_events(
 
 
 def purge_outliers(
-    transactions: DataFrame, products: DataFrame, output: str, least_revenue: float = 5.0, cheap_up_to: float = 4.0
+    transactions: DataFrame,
+    products: DataFrame,
+    output: str,
+    least_revenue: float = OUTLIER_REVENUE,
+    cheap_up_to: float = CHEAP_PRICE,
 ) -> Purge:
     """Delete single-unit sales of at least ``least_revenue`` whose product is cheap or not listed."""
     dear = products.where(F.col("base_price") > cheap_up_to).select("product_id", F.lit(True).alias("is_dear"))

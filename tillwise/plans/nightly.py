@@ -14,7 +14,7 @@ from tillwise.operators.recency import resolve_as_of
 from tillwise.plans.maintenance import purge_forecasts
 from tillwise.plans.summary_tables import rebuild_training_table
 from tillwise.sources import schemas
-from tillwise.sources.outputs import LOAD, OutputTable, column_names
+from tillwise.sources.outputs import OutputTable, column_names
 from tillwise.sources.tables import Tables
 from tillwise.sources.text_files import JSON_READ_OPTIONS
 from tillwise.streaming.runs import StreamRun
@@ -22,7 +22,6 @@ from tillwise.streaming.runs import StreamRun
 logger = logging.getLogger(__name__)
 
 _JOURNAL_SCHEMA = "run_id string, step_no int, step_name string, row_count bigint"
-_STAGED = "staged-"
 
 
 def run_nightly(
@@ -39,7 +38,7 @@ def run_nightly(
     its first run starts them as copies of ``transactions`` and ``forecasts``. A step that fails stops the
     run. Starting again under the same ``run_id`` goes on with that step.
     """
-    night = _Night(transactions.sparkSession, staging, warehouse, boosting)
+    night = _Night(transactions.sparkSession, staging, warehouse, run_id, boosting)
     night.facts.start_as_copy_of(transactions)
     night.forecasts.start_as_copy_of(forecasts)
     steps = [night.copy_staging, night.prepare_training_data, night.train_model, night.purge_forecasts]
@@ -56,8 +55,9 @@ def run_nightly(
 class _Night:
     """The warehouse's tables and the steps on them. Each step returns the number of rows it handled."""
 
-    def __init__(self, spark: SparkSession, staging: str, warehouse: str, boosting: Boosting) -> None:
-        self.spark, self.staging, self.warehouse, self.boosting = spark, staging, warehouse, boosting
+    def __init__(self, spark: SparkSession, staging: str, warehouse: str, run_id: str, boosting: Boosting) -> None:
+        self.spark, self.staging, self.warehouse = spark, staging, warehouse
+        self.run_id, self.boosting = run_id, boosting
         tables = Tables(spark, warehouse)
         self.facts = OutputTable(spark, tables.path("sales_transactions"), schemas.SALES_TRANSACTIONS)
         self.forecasts = OutputTable(spark, tables.path("sales_forecasts"), schemas.SALES_FORECASTS)
@@ -66,10 +66,15 @@ class _Night:
     def copy_staging(self) -> int:
         """Append the staged files. The stream's checkpoint remembers them, so none is ever loaded twice."""
         files = self.spark.readStream.options(**JSON_READ_OPTIONS).json(self.staging, schemas.SALES_TRANSACTIONS)
-        run = StreamRun(self.facts.path, f"{self.warehouse}/staging_checkpoint", drain=True)
-        run.each_batch(files, lambda batch, number: self.facts.append(batch, f"{_STAGED}{number}")).awaitTermination()
-        earlier_runs = self.journal.read().where(F.col("step_no") == 1).select(or_zero(F.sum("row_count"))).first()[0]
-        return self.facts.scan().where(F.col(LOAD).startswith(_STAGED)).count() - earlier_runs
+        copies = OutputTable(self.spark, f"{self.warehouse}/staging_log", "run_id string, copied bigint")
+
+        def copy(batch: DataFrame, batch_id: int) -> None:
+            stored = self.facts.append(batch, f"staged-{batch_id}")
+            copies.append(stored.agg(F.lit(self.run_id).alias("run_id"), F.count("*").alias("copied")), batch_id)
+
+        run = StreamRun(copies.path, f"{self.warehouse}/staging_checkpoint", drain=True)
+        run.each_batch(files, copy).awaitTermination()
+        return copies.read().where(F.col("run_id") == self.run_id).select(or_zero(F.sum("copied"))).first()[0]
 
     def prepare_training_data(self) -> int:
         """Replace the hourly training table."""

@@ -1,11 +1,18 @@
-"""The batch jobs with their default settings, run on a folder of tables and writing to the shared folder."""
+"""The batch jobs, run on a folder of tables.
+
+Jobs write to ``output``; without one they write to a new place in the shared folder. ``as_of`` is the
+instant that counts as now, by default the latest one in the data.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.ml.learners import Boosting
 from tillwise.operators.recency import resolve_as_of
-from tillwise.plans import audit, lookups, maintenance, replay, summary_tables, zscore_alerts
+from tillwise.plans import audit, conversion, lookups, maintenance, nightly, replay, summary_tables, zscore_alerts
 from tillwise.reports import kpis
 from tillwise.reports.forecasts import forecast_time
 from tillwise.session import scratch_folder
@@ -14,16 +21,46 @@ from tillwise.sources.tables import Tables
 from tillwise.sources.text_files import replace_json
 
 
-def zscore_alert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The spikes and dips of the last 24 hours that were not yet on record."""
-    insertion = zscore_alerts.insert_alerts(Tables(spark, folder), scratch_folder(spark, "alerts"))
+def nightly_run(
+    spark: SparkSession, folder: str, staging: str, warehouse: str, run_id: str, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """Load staged JSON sales, rebuild the training table, train the models and purge old forecasts.
+
+    The warehouse starts as a copy of the folder's tables. The same ``run_id`` resumes a failed run.
+    """
+    tables = Tables(spark, folder)
+    return nightly.run_nightly(tables.transactions, tables.forecasts, staging, warehouse, run_id, boosting)
+
+
+def convert_csv(spark: SparkSession, source: str, output: str, multi_line: bool = True) -> DataFrame:
+    """Convert a CSV export of transactions to Parquet, and return control totals of the converted files."""
+    return conversion.control_totals(conversion.convert_export(spark, source, output, multi_line).table)
+
+
+def zscore_alert_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    lookback_hours: int = zscore_alerts.LOOKBACK_HOURS,
+    threshold: float = zscore_alerts.Z_THRESHOLD,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Add the recent revenue spikes and dips that are not yet on record to the alerts, and return them."""
+    output = output or scratch_folder(spark, "alerts")
+    insertion = zscore_alerts.insert_alerts(Tables(spark, folder), output, lookback_hours, threshold, as_of)
     return insertion.alerts.drop("alert_id")
 
 
-def event_replay_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict of the sender's schema on every logged sales message."""
-    messages = Tables(spark, folder).read("sales_events").select("event_id", "payload")
-    return replay.prepare_replay(messages, scratch_folder(spark, "replay"))
+def event_replay_job(spark: SparkSession, folder: str, output: str | None = None, log: str | None = None) -> DataFrame:
+    """Prepare logged sales messages for replay, and return the verdict of the sender's schema on each.
+
+    ``log`` names JSON-lines files to read in place of the folder's sales messages.
+    """
+    if log:
+        messages = replay.read_log(spark, log)
+    else:
+        messages = Tables(spark, folder).read("sales_events").select("event_id", "payload")
+    return replay.prepare_replay(messages, output or scratch_folder(spark, "replay"))
 
 
 def training_table_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -63,21 +100,36 @@ def dashboard_push_job(spark: SparkSession, folder: str, output: str | None = No
     return replace_json(feed, output or scratch_folder(spark, "dashboard-feed"))
 
 
-def kpi_verification_job(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_verification_job(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The dashboard's readiness figures. A missing table gives zeros or no rows, not a failure."""
     sources = ("sales_transactions", "sales_alerts", "sales_forecasts")
-    return kpis.readiness_figures(*map(Tables(spark, folder).read_or_empty, sources))
-
-
-def data_quality_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The outcome of each acceptance check."""
-    return audit.run_audit(Tables(spark, folder), scratch_folder(spark, "audit")).checks
-
-
-def forecast_retention_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecasts that remain after those older than seven days are deleted."""
-    tables, output = Tables(spark, folder), scratch_folder(spark, "forecasts")
-    purge = maintenance.purge_forecasts(tables.forecasts, resolve_as_of(tables.transactions), output)
+    return kpis.readiness_figures(*map(Tables(spark, folder).read_or_empty, sources), as_of)
+
+
+def data_quality_audit_job(
+    spark: SparkSession, folder: str, output: str | None = None, lenient: bool = False, must_pass: bool = False
+) -> DataFrame:
+    """Run the acceptance checks on the loaded tables: volume, plausibility, orphans and emptiness.
+
+    ``lenient`` keeps only the checks that suit tables of any age. With ``must_pass`` a failed check fails the job.
+    """
+    limits = audit.LENIENT_LIMITS if lenient else audit.LIMITS
+    result = audit.run_audit(Tables(spark, folder), output or scratch_folder(spark, "audit"), limits)
+    if must_pass and not result.passed:
+        raise audit.AuditFailedError(f"These checks failed: {', '.join(result.failed)}")
+    return result.checks
+
+
+def forecast_retention_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    days: int = maintenance.FORECAST_RETENTION_DAYS,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Delete the forecasts that are more than ``days`` old, and return those that remain."""
+    tables, output = Tables(spark, folder), output or scratch_folder(spark, "forecasts")
+    purge = maintenance.purge_forecasts(tables.forecasts, resolve_as_of(tables.transactions, as_of), output, days)
     return purge.kept.select(
         *("forecast_id", "forecast_date", "forecast_hour"),
         forecast_time().alias("forecast_datetime"),
@@ -85,14 +137,26 @@ def forecast_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def monitoring_retention_job(spark: SparkSession, folder: str) -> DataFrame:
-    """How many monitoring events older than 90 days were deleted, and how many remain."""
-    events = Tables(spark, folder).monitoring_events
-    return maintenance.purge_monitoring_events(events, scratch_folder(spark, "monitoring-events"))
-
-
-def outlier_purge(spark: SparkSession, folder: str) -> DataFrame:
-    """The implausibly dear single-unit sales that were deleted."""
-    tables = Tables(spark, folder)
-    purge = maintenance.purge_outliers(tables.transactions, tables.products, scratch_folder(spark, "transactions"))
+def monitoring_retention_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    days: int = maintenance.MONITORING_RETENTION_DAYS,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Delete the monitoring events that are more than ``days`` old, and report how many went and remain."""
+    output = output or scratch_folder(spark, "monitoring-events")
+    return maintenance.purge_monitoring_events(Tables(spark, folder).monitoring_events, output, days, as_of)
+
+
+def outlier_purge(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    least_revenue: float = maintenance.OUTLIER_REVENUE,
+    cheap_up_to: float = maintenance.CHEAP_PRICE,
+) -> DataFrame:
+    """Delete the single-unit sales that are too dear for a cheap or unlisted product, and return them."""
+    tables, output = Tables(spark, folder), output or scratch_folder(spark, "transactions")
+    purge = maintenance.purge_outliers(tables.transactions, tables.products, output, least_revenue, cheap_up_to)
     return purge.deleted.select("txn_id", "event_time", "store_id", "product_id", "revenue")

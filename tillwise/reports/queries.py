@@ -1,8 +1,11 @@
-"""The reports with their default settings, run on a folder of tables."""
+"""The reports, run on a folder of tables.
+
+``as_of`` is the instant that counts as now, by default the latest one in the data.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,24 +37,24 @@ def daily_sales_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return sales.daily_coverage(Tables(spark, folder).transactions)
 
 
-def product_performance_24h(spark: SparkSession, folder: str) -> DataFrame:
+def product_performance_24h(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """How each product sold in the last 24 hours."""
-    return sales.product_performance(Tables(spark, folder).transactions)
+    return sales.product_performance(Tables(spark, folder).transactions, as_of=as_of)
 
 
-def store_comparison_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def store_comparison_hourly(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Stores hour by hour over the last seven days."""
-    return sales.store_comparison(Tables(spark, folder).transactions)
+    return sales.store_comparison(Tables(spark, folder).transactions, as_of=as_of)
 
 
-def weather_impact_7d(spark: SparkSession, folder: str) -> DataFrame:
+def weather_impact_7d(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The last seven days' sales by weather and temperature band."""
-    return sales.weather_impact(Tables(spark, folder).transactions)
+    return sales.weather_impact(Tables(spark, folder).transactions, as_of=as_of)
 
 
-def sales_trend_5m(spark: SparkSession, folder: str) -> DataFrame:
+def sales_trend_5m(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Three days of five-minute totals per store and category."""
-    return sales.sales_trend(Tables(spark, folder).transactions)
+    return sales.sales_trend(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +62,9 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     return sales.daily_trend(Tables(spark, folder).transactions)
 
 
-def surge_hours(spark: SparkSession, folder: str) -> DataFrame:
+def surge_hours(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The latest day's hours, flagged where revenue surged."""
-    return sales.surges(Tables(spark, folder).transactions)
+    return sales.surges(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def hot_holiday_revenue(
@@ -128,9 +131,9 @@ def regional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return regions.scorecard(tables.stores, tables.transactions, tables.alerts, tables.forecasts)
 
 
-def ingest_health_5m(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_health_5m(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The last 24 hours of ingestion in five-minute buckets."""
-    return ingestion.health_buckets(Tables(spark, folder).transactions)
+    return ingestion.health_buckets(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def ingest_performance_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,10 +156,10 @@ def ingest_lag_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame
     return ingestion.approximate_lag_percentiles(Tables(spark, folder).transactions)
 
 
-def etl_health_score(spark: SparkSession, folder: str) -> DataFrame:
+def etl_health_score(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Freshness and coverage of each region's data as one score."""
     tables = Tables(spark, folder)
-    return ingestion.health_scores(tables.transactions, tables.stores)
+    return ingestion.health_scores(tables.transactions, tables.stores, as_of=as_of)
 
 
 def component_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,9 +178,11 @@ def component_health(spark: SparkSession, folder: str) -> DataFrame:
     return ingestion.component_health(heartbeats, resolve_as_of(heartbeats["sales_transactions"]), clock.DAY)
 
 
-def alert_summary_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def alert_summary_hourly(
+    spark: SparkSession, folder: str, limits: alerts.SeverityLimits = alerts.SCORE_SCALE
+) -> DataFrame:
     """Alerts per hour, store, type and severity."""
-    return alerts.hourly_summary(Tables(spark, folder).alerts)
+    return alerts.hourly_summary(Tables(spark, folder).alerts, limits)
 
 
 def alert_summary_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,10 +215,10 @@ def forecast_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.by_region(tables.forecasts, tables.transactions, tables.stores)
 
 
-def forecast_error_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_error_metrics(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Error measures of past forecasts per model version."""
     tables = Tables(spark, folder)
-    return forecasts.error_metrics(tables.forecasts, tables.transactions)
+    return forecasts.error_metrics(tables.forecasts, tables.transactions, as_of=as_of)
 
 
 def sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,6 +242,14 @@ def dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.measures_for_every_choice(tables.transactions, tables.stores)
 
 
+def filtered_measures(
+    spark: SparkSession, folder: str, filters: dashboard.Filters = dashboard.Filters()
+) -> DataFrame:
+    """The core measures for any selection of regions, categories and dates."""
+    tables = Tables(spark, folder)
+    return dashboard.measures(tables.transactions, tables.stores, filters)
+
+
 def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Formatted revenue, trend, discount, holiday and throughput cards per region."""
     tables = Tables(spark, folder)

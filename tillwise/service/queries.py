@@ -9,10 +9,10 @@ from tillwise.sources.tables import Tables
 from tillwise.streaming.runs import StreamRun
 
 
-def api_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+def api_ingest_job(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Store the sales that were posted to the service, and return the verdict on each."""
-    run = StreamRun.once(spark, "api-ingest")
-    ingest.start_ingest(Tables(spark, folder).stream("api_requests"), run).awaitTermination()
+    run = run or StreamRun.once(spark, "api-ingest")
+    ingest.start_ingest(run.source(Tables(spark, folder), "api_requests"), run).awaitTermination()
     return ingest.IngestOutput(spark, run.output).verdicts.read()
 
 

@@ -54,3 +54,9 @@ def latest_version(spark: SparkSession, folder: str) -> int:
 def version_path(folder: str, version: int) -> str:
     """Where a version of ``folder`` lies."""
     return f"{folder}/{_VERSION}{version}"
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """Where the newest version of ``folder`` lies; ``folder`` itself if it has no versions."""
+    version = latest_version(spark, folder)
+    return version_path(folder, version) if version else folder

@@ -84,10 +84,19 @@ class OutputTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content; return it as stored."""
-        target = folders.version_path(self.path, folders.latest_version(self.spark, self.path) + 1)
-        folders.publish(self.spark, target, lambda draft: self._write(rows, f"{draft}/{LOAD}={FIRST_LOAD}"))
+        self.replace_loads({FIRST_LOAD: rows})
         return self.read()
 
+    def replace_loads(self, loads: Mapping[str | int, DataFrame]) -> None:
+        """Publish the next version, made of exactly these loads."""
+
+        def write(draft: str) -> None:
+            for load, rows in loads.items():
+                self._write(rows, f"{draft}/{LOAD}={load}")
+
+        version = folders.latest_version(self.spark, self.path) + 1
+        folders.publish(self.spark, folders.version_path(self.path, version), write)
+
     def start_as_copy_of(self, rows: DataFrame) -> OutputTable:
         """Fill the table with ``rows`` if it does not exist yet."""
         if not self.loads():

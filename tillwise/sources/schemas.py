@@ -55,14 +55,11 @@ ACCESS_RIGHTS = """
     last_access_date date, allowed_store_ids string
 """
 
-PREDICTION_PAIRS = """
-    primary_pred struct<revenue: double, quantity: double>,
-    shadow_pred struct<revenue: double, quantity: double>
-"""
+PREDICTION = "struct<revenue: double, quantity: double>"
 
 API_REQUESTS = f"""
     request_id bigint, received_at timestamp, user_email string, endpoint string, outcome string,
-    payload string, {PREDICTION_PAIRS}
+    payload string, primary_pred {PREDICTION}, shadow_pred {PREDICTION}
 """
 
 # The ten columns of a CSV export of transactions.

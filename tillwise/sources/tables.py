@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.session import prepare
 from tillwise.sources import folders, schemas
 from tillwise.sources.outputs import column_names, empty_table
+from tillwise.sources.text_files import read_csv, read_json
+
+_ENDINGS = (".parquet", ".csv", ".jsonl")
 
 
 class MissingTableError(FileNotFoundError):
@@ -27,31 +30,33 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a Parquet file, a Parquet folder or the current version of a table that a job wrote.
+def read_table(spark: SparkSession, path: str, schema: str, required: Iterable[str] = ()) -> DataFrame:
+    """Read a file, a folder or the current version of a table that a job wrote, under ``schema``.
 
-    Without ``schema`` the files' own schema is used, which shows what columns are really there.
+    A path that ends in ``.csv`` or ``.jsonl`` is read as such, any other as Parquet. A column that the
+    files lack is null, unless it is ``required``.
     """
     if not folders.exists(prepare(spark), path):
         raise MissingTableError(f"There is no table at {path}")
-    version = folders.latest_version(spark, path)
-    location = folders.version_path(path, version) if version else path
-    if schema is None:
-        return spark.read.parquet(location)
-    return spark.read.schema(schema).parquet(location).select(*column_names(schema))
-
-
-def read_stream(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Stream the files that arrive in the folder ``path``, oldest first. A single file works too."""
+    location = folders.current_version(spark, path)
+    if path.endswith(".csv"):
+        stored = require_columns(read_csv(spark, location, schema), required)
+        rows = stored.unionByName(empty_table(spark, schema), allowMissingColumns=True)
+    elif path.endswith(".jsonl"):
+        rows = read_json(spark, location, schema)
+    else:
+        if required:
+            require_columns(spark.read.parquet(location), required)
+        rows = spark.read.schema(schema).parquet(location)
+    names = column_names(schema)
+    return rows if rows.columns == names else rows.select(*names)
+
+
+def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet or JSON-lines files that arrive in ``path``, oldest first. A single file works too."""
     if not folders.exists(prepare(spark), path):
         raise MissingTableError(f"There is no stream at {path}")
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format("json" if path.endswith(".jsonl") else "parquet").schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if folders.is_file(spark, path):
@@ -62,15 +67,16 @@ def read_stream(
 
 
 class Tables:
-    """The tables of one folder, each at ``<folder>/<name>.parquet``."""
+    """The tables of one folder, each a file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>.jsonl``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
-        """Where the table lies."""
-        return f"{self.folder}/{name}.parquet"
+        """Where the table lies, or where it would be written."""
+        candidates = [f"{self.folder}/{name}{ending}" for ending in _ENDINGS]
+        return next((path for path in candidates if folders.exists(self.spark, path)), candidates[0])
 
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema; fails if it is missing."""
@@ -90,7 +96,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files."""
-        return read_stream(self.spark, self.path(name), schemas.BY_TABLE[name], "parquet", files_per_batch)
+        return read_stream(self.spark, self.path(name), schemas.BY_TABLE[name], files_per_batch)
 
     @property
     def transactions(self) -> DataFrame:

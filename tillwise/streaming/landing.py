@@ -81,7 +81,7 @@ def high_value_alerts(messages: DataFrame, above: float = HIGH_VALUE) -> DataFra
 
 def high_value_table(spark: SparkSession, output: str) -> OutputTable:
     """The alerts that ``start_high_value_alerts`` writes."""
-    return OutputTable(spark, f"{output}/alerts", HIGH_VALUE_SCHEMA)
+    return OutputTable(spark, f"{output}/high_value_alerts", HIGH_VALUE_SCHEMA)
 
 
 def start_high_value_alerts(messages: DataFrame, run: StreamRun, above: float = HIGH_VALUE) -> StreamingQuery:

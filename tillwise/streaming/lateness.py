@@ -64,12 +64,15 @@ def start_time_adjustment(
     progress_table = OutputTable(spark, f"{run.output}/progress", PROGRESS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        progress = progress_table.scan().where(F.col(LOAD) == str(batch_id - 1)).drop(LOAD)
+        progress = _furthest(progress_table.scan().where(F.col(LOAD) == str(batch_id - 1)))
         timed = with_fields(across_cores(batch), ["store_id", "event_time"]).dropna(subset=["store_id", "event_time"])
         columns = ["event_id", "store_id", "event_time", "enqueued_time", floor_time(late_limit).alias("floor_time")]
         with cached(timed.select(*columns)) as arrivals:
             append_batch(adjusted_table(spark, run.output), adjust_times(arrivals, progress, disorder_limit), batch_id)
-            reached = progress.union(arrivals.select("store_id", "floor_time"))
-            append_batch(progress_table, reached.groupBy("store_id").agg(F.max("reached").alias("reached")), batch_id)
+            append_batch(progress_table, _furthest(progress.union(arrivals.select("store_id", "floor_time"))), batch_id)
 
     return run.each_batch(messages, handle)
+
+
+def _furthest(progress: DataFrame) -> DataFrame:
+    return progress.groupBy("store_id").agg(F.max("reached").alias("reached"))

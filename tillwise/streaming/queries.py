@@ -1,8 +1,13 @@
-"""Each streaming job run over all that a folder of tables holds, returning what the job wrote."""
+"""The streaming jobs, run on a folder of tables. Each returns what it has written once it stops.
+
+``run`` says where a job writes and keeps its place, and whether it keeps running. Without one, the job
+handles all that the folder holds and writes to a new place in the shared folder.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,150 +24,170 @@ from tillwise.streaming import (
     sessions,
     sliding,
     summaries,
+    upkeep,
     validation,
 )
 from tillwise.streaming.runs import StreamRun
 
-_MARKET_STREAMS = ("sales_events", "weather_events", "stock_events")
-
-
-def _drain(start: Callable[..., StreamingQuery], *inputs: DataFrame, **options) -> str:
-    """Run a job to the end of its input and return its output location."""
-    run = StreamRun.once(inputs[0].sparkSession, start.__name__.removeprefix("start_"))
-    start(*inputs, run, **options).awaitTermination()
-    return run.output
+_MESSAGES, _TRANSACTIONS = ["sales_events"], ["sales_transactions"]
+_MARKET = ["sales_events", "weather_events", "stock_events"]
 
 
-def sales_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions that the main stream job stores while it feeds its other three outputs."""
-    tables = Tables(spark, folder)
-    output = _drain(sales.start_sales_stream, tables.stream("sales_events"), tables.products)
+def sales_stream_job(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Store sales messages as transactions, and feed the five-minute totals, alerts and tiles from them."""
+    output = _follow(spark, folder, run, sales.start_sales_stream, _MESSAGES, ["products"])
     return sales.transaction_log(spark, output).read()
 
 
-def sales_stream_5m_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+def sales_stream_5m_summary_job(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Five-minute totals per store and product, with previous-window and rolling figures."""
-    tables = Tables(spark, folder)
-    output = _drain(summaries.start_summary, tables.stream("sales_events"), tables.products)
+    output = _follow(spark, folder, run, summaries.start_summary, _MESSAGES, ["products"])
     return summaries.SUMMARY.read(spark, output)
 
 
-def stream_realtime_tiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The live dashboard's tiles."""
-    tables = Tables(spark, folder)
-    return summaries.TILES.read(spark, _drain(summaries.start_tiles, tables.stream("sales_events"), tables.products))
-
+def stream_realtime_tiles(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """The live dashboard's tiles: five-minute totals per store and category."""
+    return summaries.TILES.read(spark, _follow(spark, folder, run, summaries.start_tiles, _MESSAGES, ["products"]))
 
-def _validate(spark: SparkSession, folder: str) -> validation.ValidationOutput:
-    tables = Tables(spark, folder)
-    output = _drain(validation.start_validation, tables.stream("sales_events"), tables.stores, tables.products)
-    return validation.ValidationOutput(spark, output)
 
+def sales_validation_job(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Accept or quarantine every sales message, and return the verdicts."""
+    output = _follow(spark, folder, run, validation.start_validation, _MESSAGES, ["stores", "products"])
+    return validation.ValidationOutput(spark, output).verdicts()
 
-def sales_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every sales message."""
-    return _validate(spark, folder).verdicts()
 
-
-def stream_accepted_sales(spark: SparkSession, folder: str) -> DataFrame:
+def stream_accepted_sales(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """The sales that pass validation, cleaned and without resends."""
-    return _validate(spark, folder).accepted_sales()
-
+    output = _follow(spark, folder, run, validation.start_validation, _MESSAGES, ["stores", "products"])
+    return validation.ValidationOutput(spark, output).accepted_sales()
 
-def _correlate(spark: SparkSession, folder: str, view: correlation.View) -> DataFrame:
-    streams = map(Tables(spark, folder).stream, _MARKET_STREAMS)
-    return view.read(spark, _drain(correlation.start_correlation, *streams, view=view))
 
-
-def weather_stock_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
+def weather_stock_correlation_job(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Signals over all combinations of a sale with the readings and ticks that follow it."""
-    return _correlate(spark, folder, correlation.MULTIPLIED)
+    return correlation.MULTIPLIED.read(spark, _follow(spark, folder, run, correlation.start_correlation, _MARKET))
 
 
-def stream_weather_correlation_once(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weather_correlation_once(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Signals per store and window with each sale counted once."""
-    return _correlate(spark, folder, correlation.SINGLE_COUNT)
+    view = correlation.SINGLE_COUNT
+    return view.read(spark, _follow(spark, folder, run, correlation.start_correlation, _MARKET, view=view))
 
 
-def correlation_signal_summary(spark: SparkSession, folder: str) -> DataFrame:
+def correlation_signal_summary(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """The last 24 hours of the correlation job's output, per signal."""
-    return signal_summary(weather_stock_correlation_job(spark, folder))
+    return signal_summary(weather_stock_correlation_job(spark, folder, run))
 
 
-def stream_regional_weather_join(spark: SparkSession, folder: str) -> DataFrame:
+def stream_regional_weather_join(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Every sale with the regional readings of the following 15 minutes."""
-    tables = Tables(spark, folder)
-    inputs = tables.stream("sales_events"), tables.stream("weather_events"), tables.stores
-    return correlation.REGIONAL_WEATHER.read(spark, _drain(correlation.start_regional_weather, *inputs))
+    streams = ["sales_events", "weather_events"]
+    output = _follow(spark, folder, run, correlation.start_regional_weather, streams, ["stores"])
+    return correlation.REGIONAL_WEATHER.read(spark, output)
 
 
-def raw_event_archive_job(spark: SparkSession, folder: str) -> DataFrame:
-    """What each folder of the raw archive holds."""
-    output = _drain(landing.start_archive, Tables(spark, folder).stream("sales_events"))
+def raw_event_archive_job(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Archive the sales messages unchanged in hourly folders, and return what each folder holds."""
+    output = _follow(spark, folder, run, landing.start_archive, _MESSAGES)
     return landing.archive_inventory(landing.read_archive(spark, output))
 
 
-def weather_stream_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored weather readings."""
-    output = _drain(landing.start_weather_store, Tables(spark, folder).stream("weather_events"))
+def weather_stream_store_job(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Clean the weather readings and store them."""
+    output = _follow(spark, folder, run, landing.start_weather_store, ["weather_events"])
     return read_table(spark, output, landing.WEATHER_SCHEMA)
 
 
-def stock_stream_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored market ticks."""
-    output = _drain(landing.start_tick_store, Tables(spark, folder).stream("stock_events"))
+def stock_stream_store_job(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """Clean the market ticks and store them."""
+    output = _follow(spark, folder, run, landing.start_tick_store, ["stock_events"])
     return read_table(spark, output, landing.TICK_SCHEMA)
 
 
-def stream_high_value_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """An alert for each sale worth more than 1000."""
-    output = _drain(landing.start_high_value_alerts, Tables(spark, folder).stream("sales_events"))
+def stream_high_value_alerts(
+    spark: SparkSession, folder: str, run: StreamRun | None = None, above: float = landing.HIGH_VALUE
+) -> DataFrame:
+    """An alert for each sale worth more than ``above``."""
+    output = _follow(spark, folder, run, landing.start_high_value_alerts, _MESSAGES, above=above)
     return landing.high_value_table(spark, output).read()
 
 
-def stream_spike_dip_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_spike_dip_alerts(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """An alert for each sale in a tail of its store's recent sales."""
-    output = _drain(anomalies.start_spike_dip_alerts, Tables(spark, folder).stream("sales_events"))
+    output = _follow(spark, folder, run, anomalies.start_spike_dip_alerts, _MESSAGES)
     return anomalies.SPIKE_DIP_ALERTS.read(spark, output)
 
 
-def stream_spectral_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def stream_spectral_anomaly_scores(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Every sale's spectral-residual score and verdict at 95% confidence."""
-    output = _drain(anomalies.start_spectral_scores, Tables(spark, folder).stream("sales_events"))
+    output = _follow(spark, folder, run, anomalies.start_spectral_scores, _MESSAGES)
     return anomalies.SPECTRAL_SCORES.read(spark, output)
 
 
-def stream_late_event_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_event_adjustment(
+    spark: SparkSession,
+    folder: str,
+    run: StreamRun | None = None,
+    late_limit: timedelta = lateness.LATE_LIMIT,
+    disorder_limit: timedelta = lateness.DISORDER_LIMIT,
+) -> DataFrame:
     """Every message's time under the policy for late and out-of-order arrivals."""
-    output = _drain(lateness.start_time_adjustment, Tables(spark, folder).stream("sales_events"))
+    limits = {"late_limit": late_limit, "disorder_limit": disorder_limit}
+    output = _follow(spark, folder, run, lateness.start_time_adjustment, _MESSAGES, **limits)
     return lateness.adjusted_table(spark, output).read()
 
 
-def stream_sliding_average_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The sliding 15-minute windows whose average sale exceeds 200."""
-    output = _drain(sliding.start_average_alerts, Tables(spark, folder).stream("sales_transactions"))
+def stream_sliding_average_alerts(
+    spark: SparkSession, folder: str, run: StreamRun | None = None, threshold: float = sliding.AVERAGE_THRESHOLD
+) -> DataFrame:
+    """The sliding 15-minute windows in which a store's average sale exceeds ``threshold``."""
+    output = _follow(spark, folder, run, sliding.start_average_alerts, _TRANSACTIONS, threshold=threshold)
     return sliding.HIGH_AVERAGES.read(spark, output)
 
 
-def stream_revenue_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """The sliding five-minute windows whose revenue more than doubled."""
-    output = _drain(sliding.start_revenue_spikes, Tables(spark, folder).stream("sales_transactions"))
+def stream_revenue_spikes(
+    spark: SparkSession, folder: str, run: StreamRun | None = None, factor: float = sliding.SPIKE_FACTOR
+) -> DataFrame:
+    """The sliding five-minute windows in which a store took over ``factor`` times as much as just before."""
+    output = _follow(spark, folder, run, sliding.start_revenue_spikes, _TRANSACTIONS, factor=factor)
     return sliding.REVENUE_SPIKES.read(spark, output)
 
 
-def stream_purchase_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer's purchase sessions."""
-    output = _drain(sessions.start_sessions, Tables(spark, folder).stream("sales_transactions"))
+def stream_purchase_sessions(
+    spark: SparkSession, folder: str, run: StreamRun | None = None, gap: timedelta = sessions.SESSION_GAP
+) -> DataFrame:
+    """Every customer's purchase sessions, which a pause of more than ``gap`` ends."""
+    output = _follow(spark, folder, run, sessions.start_sessions, _TRANSACTIONS, gap=gap)
     return sessions.session_table(spark, output).read()
 
 
-def stream_active_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
+def stream_active_counts_approx(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Estimated active stores, products and customers per hour."""
-    output = _drain(activity.start_active_counts, Tables(spark, folder).stream("sales_transactions"))
+    output = _follow(spark, folder, run, activity.start_active_counts, _TRANSACTIONS)
     return activity.active_count_table(spark, output).read()
 
 
-def stream_arrival_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_arrival_health(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Volume, lateness and health of each log partition per five minutes of arrival."""
-    output = _drain(activity.start_arrival_health, Tables(spark, folder).stream("sales_events"))
+    output = _follow(spark, folder, run, activity.start_arrival_health, _MESSAGES)
     return activity.arrival_health_table(spark, output).read()
+
+
+def compact_stream(spark: SparkSession, output: str) -> None:
+    """Merge the many small batches that a stopped streaming job has written to ``output``."""
+    upkeep.compact(spark, output)
+
+
+def _follow(
+    spark: SparkSession,
+    folder: str,
+    run: StreamRun | None,
+    start: Callable[..., StreamingQuery],
+    streams: Sequence[str],
+    dimensions: Sequence[str] = (),
+    **options,
+) -> str:
+    """Start a job on the named streams and dimensions, wait until it stops and return its output location."""
+    tables, run = Tables(spark, folder), run or StreamRun.once(spark, start.__name__.removeprefix("start_"))
+    inputs = [*(run.source(tables, name) for name in streams), *map(tables.read, dimensions)]
+    start(*inputs, run, **options).awaitTermination()
+    return run.output

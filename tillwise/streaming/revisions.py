@@ -77,7 +77,7 @@ class RevisedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, scope: Mapping[str, Column]) -> None:
-        self._scope = scope
+        self.path, self._scope = path, scope
         self._table = OutputTable(spark, path, f"{schema}, is_withdrawal boolean")
 
     def publish(self, rows: DataFrame, withdrawn: DataFrame | None, batch_id: int) -> None:
@@ -92,7 +92,7 @@ class RevisedTable:
         """The rows that still stand."""
         entries = self._table.scan().withColumn(LOAD, F.col(LOAD).cast("bigint"))
         rows = entries.where(~F.col("is_withdrawal"))
-        if self._table.has_load(1):
+        if len(self._table.loads()) > 1:
             notices = (
                 entries.where("is_withdrawal")
                 .groupBy(*(F.col(name).alias(f"_{name}") for name in self._scope))
@@ -102,6 +102,11 @@ class RevisedTable:
             rows = rows.join(notices, [*in_scope, F.col(LOAD) < F.col("_revised_in")], "anti")
         return rows.drop(LOAD, "is_withdrawal")
 
+    def compact(self) -> None:
+        """Keep only the rows that still stand, as if the newest batch had written them all."""
+        newest = max(map(int, self._table.loads()))
+        self._table.replace_loads({newest: self.read().withColumn("is_withdrawal", F.lit(False)).hint("rebalance")})
+
 
 @dataclass(frozen=True)
 class View:
@@ -120,13 +125,18 @@ class View:
     look_ahead: timedelta = timedelta()
     shared_facts: bool = False
 
+    def table(self, spark: SparkSession, output: str) -> RevisedTable:
+        """Where the job that writes to ``output`` keeps this result."""
+        scope = {"store_id": F.col("store_id"), self.time_column: clock.window_start(self.time_column, SLICE)}
+        return RevisedTable(spark, f"{output}/{self.name}", self.schema, scope)
+
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The current result of the job that writes to ``output``."""
-        return self._table(spark, output).read()
+        return self.table(spark, output).read()
 
     def refresh(self, output: str, log: BatchLog, arrivals: DataFrame, batch_id: int, *arguments) -> None:
         """Bring the result up to date with ``arrivals``, the facts that this batch added to ``log``."""
-        table = self._table(arrivals.sparkSession, output)
+        table = self.table(arrivals.sparkSession, output)
         if batch_id == 0:
             table.publish(self.compute(arrivals, *arguments), None, batch_id)
             return
@@ -150,10 +160,6 @@ class View:
         own = facts.select("store_id", clock.window_start(log.time_column, SLICE).alias("slice")).distinct()
         return _widen(own, self.look_ahead, self.look_back)
 
-    def _table(self, spark: SparkSession, output: str) -> RevisedTable:
-        scope = {"store_id": F.col("store_id"), self.time_column: clock.window_start(self.time_column, SLICE)}
-        return RevisedTable(spark, f"{output}/{self.name}", self.schema, scope)
-
 
 def _widen(slices: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
     neighbours = F.sequence(F.col("slice") - before, F.col("slice") + after, F.lit(SLICE))

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.session import prepare, scratch_folder
+from tillwise.sources import folders
+from tillwise.sources.tables import Tables
+from tillwise.sources.topics import read_topic
 
 DEFAULT_TRIGGER_SECONDS = 30
 
@@ -18,13 +21,16 @@ class StreamRun:
     """The locations and pace of one streaming job. Starting it again with the same ones resumes it.
 
     With ``drain`` the job handles what has arrived so far and stops. Otherwise it keeps running and fires
-    every ``trigger_seconds``, or at its own default pace.
+    every ``trigger_seconds``, or at its own default pace. It reads files, at most ``files_per_batch`` at a
+    time, unless ``brokers`` names Kafka servers.
     """
 
     output: str
     checkpoint: str
     drain: bool = False
     trigger_seconds: int | None = None
+    files_per_batch: int | None = None
+    brokers: str | None = None
 
     @classmethod
     def once(cls, spark: SparkSession, label: str) -> StreamRun:
@@ -32,6 +38,12 @@ class StreamRun:
         folder = scratch_folder(spark, label)
         return cls(f"{folder}/output", f"{folder}/checkpoint", drain=True)
 
+    def source(self, tables: Tables, name: str) -> DataFrame:
+        """The stream ``name`` under its declared schema."""
+        if self.brokers:
+            return read_topic(tables.spark, self.brokers, name)
+        return tables.stream(name, self.files_per_batch)
+
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
@@ -48,7 +60,10 @@ class StreamRun:
         return self._writer(stream, default_trigger_seconds).partitionBy(*partition_by).start(self.output, "parquet")
 
     def _writer(self, stream: DataFrame, default_trigger_seconds: int) -> DataStreamWriter:
-        prepare(stream.sparkSession)
+        spark = prepare(stream.sparkSession)
+        # A new checkpoint counts batches from 0 again, and those would be taken for already written.
+        if not folders.exists(spark, f"{self.checkpoint}/offsets") and folders.suffixes(spark, self.output, ""):
+            raise FileExistsError(f"{self.output} is not empty; resume with the checkpoint that wrote it.")
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         if self.drain:
             return writer.trigger(availableNow=True)
