@@ -27,7 +27,8 @@ def test_options_reach_the_report_and_its_result_is_saved(spark, odd_folder, odd
 
 def test_a_stream_takes_its_locations_and_limits(spark, tmp_path):
     purchases = [sale(customer_id="C1", event_time=at(minutes=minute)) for minute in (0, 10)]
-    command = ["stream_purchase_sessions", write_tables(tmp_path, sales_transactions=purchases), "--gap", "5m", "--drain"]
+    folder = write_tables(tmp_path, sales_transactions=purchases)
+    command = ["stream_purchase_sessions", folder, "--gap", "5m", "--drain"]
     with pytest.raises(SystemExit, match="2"):
         cli.main([*command, "--output", f"{tmp_path}/out"])
     assert cli.main([*command, "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/place"]) == 0

@@ -81,7 +81,8 @@ def test_lag_counts_second_boundaries(spark):
 
 def test_written_amounts_round_half_up(spark):
     cases = {1.005: 3.02, 0.335: 1.01, 2.5: 7.5}
-    assert evaluate(spark, arithmetic.cents(arithmetic.exact(F.col("value")) * 3).cast("double"), cases, "double") == cases
+    tripled = arithmetic.cents(arithmetic.exact(F.col("value")) * 3).cast("double")
+    assert evaluate(spark, tripled, cases, "double") == cases
 
 
 def test_most_frequent_word_skips_nulls_and_prefers_the_smallest(spark):

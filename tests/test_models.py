@@ -88,7 +88,8 @@ def test_every_valid_request_is_scored_and_the_others_are_set_aside(spark, odd_f
     assert (scored.predicted_quantity >= 1).all() and (scored.revenue_lower >= 0).all()
     positive = scored[scored.predicted_revenue > 0]
     assert np.allclose(positive.revenue_upper - positive.predicted_revenue, 1.96 * positive.revenue_rmse, atol=0.011)
-    assert set(column(read_table(spark, f"{tmp_path}/predictions", "model_version string"), "model_version")) == {"v1.0"}
+    written = read_table(spark, f"{tmp_path}/predictions", "model_version string")
+    assert column(written, "model_version") == ["v1.0"] * len(scored)
 
 
 def test_forecast_fills_the_grid_plausibly_and_only_once(spark, medium_folder, models, held_out, tmp_path):
@@ -222,4 +223,5 @@ def test_store_models_are_compared_on_the_validation_year(spark, odd_folder):
     tables = Tables(spark, odd_folder)
     days = store_sales.StoreData.of(tables.store_days, tables.stores)
     ranking = records(store_sales.compare(days, {"lasso": learners.Lasso(), "boosting": TINY}), "mae")
-    assert [(row["mae_rank"], row["test_rows"]) for row in ranking] == [(rank, days.validation.count()) for rank in (1, 2)]
+    assert [row["mae_rank"] for row in ranking] == [1, 2]
+    assert {row["test_rows"] for row in ranking} == {days.validation.count()}

@@ -14,7 +14,8 @@ from tillwise.sources.tables import MissingTableError, Tables, read_table
 
 
 def event(event_type: str, hours: float, version: str | None = None, **details) -> dict:
-    return {"event_time": at(hours=hours), "event_type": event_type, "model_version": version, "details": json.dumps(details)}
+    row = {"event_time": at(hours=hours), "event_type": event_type, "model_version": version}
+    return row | {"details": json.dumps(details)}
 
 
 def report(**metrics) -> dict:
@@ -139,7 +140,8 @@ def test_distribution_drift_flags_only_the_shifted_feature(spark):
         for days, shift in [(-30, 0), (0, 50)]
         for number in range(100)
     ]
-    tests = {row["feature"]: row for row in records(data_drift.distribution_drift(table(spark, "sales_transactions", rows)))}
+    results = data_drift.distribution_drift(table(spark, "sales_transactions", rows))
+    tests = {row["feature"]: row for row in records(results)}
     assert tests["unit_price"]["ks_statistic"] == pytest.approx(0.5)
     assert {name: (row["ks_drift"], row["psi_drift"]) for name, row in tests.items()} == {
         "unit_price": (True, True),

@@ -39,7 +39,9 @@ def test_row_rules_neither_shuffle_nor_call_python(plan_of, name):
     assert "Exchange" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("name", ["sales_by_region", "regional_scorecard", "rls_region_visibility", "forecast_accuracy"])
+@pytest.mark.parametrize(
+    "name", ["sales_by_region", "regional_scorecard", "rls_region_visibility", "forecast_accuracy"]
+)
 def test_growing_tables_are_broadcast_only_while_they_are_small(spark, plan_of, name):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     try:

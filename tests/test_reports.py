@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.rows import NOW, at, column, records, sale, table
+from tests.rows import NOW, STORES, at, column, records, sale, table
 from tillwise.access import row_security
 from tillwise.reports import alerts, calendar, customers, dashboard, queries, sales
 from tillwise.sources.tables import Tables
@@ -31,6 +31,15 @@ def test_date_filters_include_both_days_and_an_empty_selection_gives_zeros(spark
     assert (nothing.revenue_total, nothing.avg_order_value, nothing.dod_growth) == (0, 0, None)
 
 
+def test_filters_reach_each_table_through_the_columns_it_has(spark, odd_folder):
+    tables, filters = Tables(spark, odd_folder), dashboard.Filters(["North"], ["Bakery"], first_date=NOW.date())
+    assert column(filters.apply(tables.products, tables.stores), "product_id") == ["P3"]
+    assert set(column(filters.apply(tables.grants, tables.stores), "region")) == {"North"}
+    todays_alerts = records(filters.apply(tables.alerts, tables.stores, "alert_time"))
+    assert {row["store_id"] for row in todays_alerts} == {"S01", "S02"}
+    assert {row["alert_time"].date() for row in todays_alerts} == {NOW.date()}
+
+
 def test_a_report_can_be_anchored_at_any_instant(spark):
     rows = table(spark, "sales_transactions", [sale(event_time=at(hours=-hours)) for hours in (0, 12, 24, 25)])
     assert column(sales.product_performance(rows), "total_transactions") == [3]
@@ -87,7 +96,7 @@ def test_sample_holds_unchanged_transactions(spark, medium_folder):
         ("stranger@example.com", [], [], 0),
     ],
 )
-def test_each_user_sees_their_rows_once(spark, odd_folder, user, by_region, by_list, grants_seen):
+def test_each_user_sees_their_rows_once(spark, user, by_region, by_list, grants_seen):
     # The addresses are made up for the test.
     keys = ("user_email", "user_role", "status", "region", "allowed_store_ids")
     rows = [
@@ -97,7 +106,8 @@ def test_each_user_sees_their_rows_once(spark, odd_folder, user, by_region, by_l
         ("admin@example.com", "Admin", "Active", None, None),
         ("rights@example.com", "AccessRightAdmin", "Active", "North", ""),
     ]
-    grants, stores = table(spark, "access_rights", [dict(zip(keys, row)) for row in rows]), Tables(spark, odd_folder).stores
+    grants = table(spark, "access_rights", [dict(zip(keys, row)) for row in rows])
+    stores = table(spark, "stores", STORES)
     facts = table(spark, "sales_transactions", [sale(store_id=store_id) for store_id in ("S01", "S02", "S03", "S99")])
     assert column(row_security.facts_by_region(facts, stores, grants, user), "store_id") == by_region
     assert column(row_security.facts_by_store_list(facts, grants, user), "store_id") == by_list

@@ -71,7 +71,8 @@ def test_late_and_disordered_messages_move_forward(spark, tmp_path):
 
 
 def test_previous_window_reaches_back_exactly_one_hour(spark):
-    messages = [message(at(minutes=minute), quantity=units, price=1) for minute, units in [(0, 1), (10, 2), (70, 4), (135, 8)]]
+    units_by_minute = {0: 1, 10: 2, 70: 4, 135: 8}
+    messages = [message(at(minutes=minute), quantity=units, price=1) for minute, units in units_by_minute.items()]
     partials = summaries.partial_totals(read_sales(table(spark, "sales_events", messages)))
     summary = summaries.product_summary(partials, table(spark, "products", PRODUCTS))
     assert column(summary, "prev_5m_revenue", "window_start") == [0, 1, 2, 0]
@@ -79,8 +80,9 @@ def test_previous_window_reaches_back_exactly_one_hour(spark):
 
 
 def test_absurd_numbers_do_not_stop_the_main_job(spark, tmp_path):
-    messages = [message(quantity=2**63 - 1, price=1e300)] * 15 + [message(timestamp="9999-12-31T23:59:59Z")]
-    folder = write_tables(tmp_path, sales_events=[*messages, message(timestamp="0001-01-01T00:00:00Z")], products=PRODUCTS)
+    messages = [message(quantity=2**63 - 1, price=1e300)] * 15
+    messages += [message(timestamp="9999-12-31T23:59:59Z"), message(timestamp="0001-01-01T00:00:00Z")]
+    folder = write_tables(tmp_path, sales_events=messages, products=PRODUCTS)
     assert queries.sales_stream_job(spark, folder).count() == 17
 
 
@@ -170,7 +172,8 @@ def test_prediction_requests_list_all_their_errors(spark):
             "product_id must be a string (max 50 chars)"
         ),
     }
-    checked = predictions.check_requests(table(spark, "api_requests", [request("/api/predict", body) for body in cases]))
+    requests = table(spark, "api_requests", [request(predictions.ENDPOINT, body) for body in cases])
+    checked = predictions.check_requests(requests)
     assert column(checked, "errors", "request_id") == list(cases.values())
     [inputs] = records(predictions.model_inputs(checked.where("is_valid"), table(spark, "products", PRODUCTS)))
     assert (inputs["day_of_month"], inputs["temperature"], inputs["category"]) == (10, 28, "Electronics")

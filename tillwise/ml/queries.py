@@ -78,8 +78,8 @@ def batch_scoring_job(
 ) -> DataFrame:
     """Answer the logged prediction requests with the saved models, with 95% intervals."""
     tables, saved = Tables(spark, folder), _demand_models(spark, folder, models, least_rows=1)
-    answers = scoring.score_requests(tables.requests, tables.products, saved, output or scratch_folder(spark, "scoring"))
-    return answers.drop("model_version")
+    output = output or scratch_folder(spark, "scoring")
+    return scoring.score_requests(tables.requests, tables.products, saved, output).drop("model_version")
 
 
 def forecast_24h_job(

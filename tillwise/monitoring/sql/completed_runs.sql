@@ -7,7 +7,8 @@ WITH documents AS (
     SELECT id, map(list(key), list(number)) AS numbers, max(text) FILTER (key = 'run_id') AS run_id,
         max(text) FILTER (key = 'decision') AS stated_decision,
         bool_or(key = 'promoted' AND kind = 'BOOLEAN' AND text = 'true') AS promoted,
-        max(moment - to_hours(if(regexp_full_match(text, '.*(Z|[+-]\d\d:\d\d)'), 0, 7))) FILTER (key = 'timestamp') AS run_time
+        max(moment - to_hours(if(regexp_matches(text, '(Z|[+-]\d\d:\d\d)$'), 0, 7)))
+            FILTER (key = 'timestamp') AS run_time
     FROM ({{json_fields}})
     GROUP BY id
 )

@@ -34,14 +34,19 @@ class Filters:
     last_date: date | None = None
 
     def apply(self, facts: DataFrame, stores: DataFrame, time_column: str = "event_time") -> DataFrame:
-        """Narrow a fact table. The region reaches it through its store by a semi join, which never
-        multiplies rows; the category filter leaves tables without categories alone."""
-        facts = on_dates(facts, self.first_date, self.last_date, time_column)
+        """Narrow a table by those filters that its columns allow.
+
+        The region reaches a table without one through its store, by a semi join, which never multiplies rows.
+        """
+        if time_column in facts.columns:
+            facts = on_dates(facts, self.first_date, self.last_date, time_column)
         if self.categories and "category" in facts.columns:
             facts = facts.where(F.col("category").isin(*self.categories))
-        if self.regions:
-            selected = stores.where(F.col("region").isin(*self.regions))
-            facts = facts.join(selected, "store_id", "semi").select(*facts.columns)
+        is_selected = F.col("region").isin(*self.regions)
+        if self.regions and "region" in facts.columns:
+            return facts.where(is_selected)
+        if self.regions and "store_id" in facts.columns:
+            return facts.join(stores.where(is_selected), "store_id", "semi").select(*facts.columns)
         return facts
 
 

@@ -79,6 +79,21 @@ def by_region(forecasts: DataFrame, transactions: DataFrame, stores: DataFrame)
     )
 
 
+def by_store(forecasts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The size and error of each store's forecasts, which exposes one that is forecast on the wrong scale."""
+    predicted = F.col("predicted_revenue").cast("double")
+    return (
+        versus_actual(forecasts, transactions)
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("forecast_count"),
+            F.avg(predicted).alias("avg_predicted_revenue"),
+            F.avg("actual_revenue").alias("avg_actual_revenue"),
+            F.avg("forecast_error").alias("mae"),
+        )
+    )
+
+
 def error_metrics(forecasts: DataFrame, transactions: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Error measures per model version over the forecasts whose time has come."""
     due = forecasts.dropna(subset="predicted_revenue").where(forecast_time() <= resolve_as_of(transactions, as_of))

@@ -22,6 +22,11 @@ def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_totals(Tables(spark, folder).transactions)
 
 
+def sales_key_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, average order value, stores, products and date span of all transactions."""
+    return sales.key_metrics(Tables(spark, folder).transactions)
+
+
 def sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Count, units and revenue per store."""
     return sales.sales_by(Tables(spark, folder).transactions, "store_id")
@@ -215,6 +220,12 @@ def forecast_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.by_region(tables.forecasts, tables.transactions, tables.stores)
 
 
+def forecast_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean prediction, actual and error of each store's forecasts."""
+    tables = Tables(spark, folder)
+    return forecasts.by_store(tables.forecasts, tables.transactions)
+
+
 def forecast_error_metrics(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Error measures of past forecasts per model version."""
     tables = Tables(spark, folder)

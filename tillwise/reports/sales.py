@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import clock
-from tillwise.functions.arithmetic import cents, or_zero, relative_change
+from tillwise.functions.arithmetic import cents, or_zero, pooled_mean, relative_change
 from tillwise.functions.weather import temperature_band
 from tillwise.operators.ordering import top_rows, with_rank
 from tillwise.operators.recency import AsOf, on_dates, recent, resolve_as_of
@@ -27,6 +27,25 @@ def sales_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
+def key_metrics(transactions: DataFrame) -> DataFrame:
+    """One row that says what a loaded table holds: its volume, and its stores, products and dates."""
+    cells = transactions.groupBy("store_id", "product_id").agg(
+        F.count("*").alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
+    return cells.agg(
+        or_zero(F.sum("orders")).alias("tx_count"),
+        cents(or_zero(F.sum("revenue"))).alias("total_revenue"),
+        pooled_mean("revenue", "orders").alias("avg_order_value"),
+        F.count_distinct("store_id").alias("store_count"),
+        F.count_distinct("product_id").alias("product_count"),
+        F.to_date(F.min("first_time")).alias("first_date"),
+        F.to_date(F.max("last_time")).alias("last_date"),
+    )
+
+
 def sales_by(transactions: DataFrame, *columns: str) -> DataFrame:
     """Count, units and revenue for any choice of columns."""
     return transactions.groupBy(*columns).agg(

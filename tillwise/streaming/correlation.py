@@ -7,9 +7,11 @@ Their rows share one log: ``kind`` tells sales, readings and ticks apart, and ``
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -61,56 +63,42 @@ def regional_context(weather_events: DataFrame, stores: DataFrame) -> DataFrame:
 
 def unite(messages: DataFrame, context: DataFrame) -> DataFrame:
     """One stream of raw sales messages and ready facts, for ``to_facts``."""
-    packed = context.select(F.struct("*").alias("context"))
+    packed = context.select(_as_fact({name: F.col(name) for name in context.columns}).alias("ready"))
     return messages.select("event_id", "payload").unionByName(packed, allowMissingColumns=True)
 
 
 def to_facts(united: DataFrame) -> DataFrame:
     """Turn the readable messages into facts and pass the ready facts on, in one pass."""
-    context = united.schema["context"].dataType.names
-    of_sale = {"kind": F.lit(SALE), "moment": F.col("event_time")}
-    of_sale |= {name: F.col(name) for name in ("event_id", "store_id", "quantity", "price")}
-    columns = []
-    for column in StructType.fromDDL(_FACT_SCHEMA):
-        own = of_sale.get(column.name, F.lit(None).cast(column.dataType))
-        columns.append((F.coalesce(f"context.{column.name}", own) if column.name in context else own).alias(column.name))
+    sale = {"kind": F.lit(SALE), "moment": F.col("event_time")}
+    sale |= {name: F.col(name) for name in ("event_id", "store_id", "quantity", "price")}
     is_sale = reduce(operator.and_, (F.col(name).isNotNull() for name in _SALE_FIELDS))
-    return with_fields(united, _SALE_FIELDS).where(is_sale | F.col("context").isNotNull()).select(*columns)
+    rows = with_fields(united, _SALE_FIELDS).where(is_sale | F.col("ready").isNotNull())
+    return rows.select(F.coalesce("ready", _as_fact(sale)).alias("fact")).select("fact.*")
 
 
 def multiplied_correlation(facts: DataFrame) -> DataFrame:
     """Figures per window, store and weather over all combinations of a sale, a reading and a tick.
 
     A sale combines with each reading of its store and each tick in the 15 minutes after it, so its revenue
-    counts many times. The combinations are counted rather than built: every figure is a product of the
-    sale's, its readings' and its ticks' own totals.
+    counts many times. The combinations are counted rather than built: sales are weighted by their ticks,
+    and each reading then takes the totals of the sales before it.
     """
-    sales = (
-        _of_kind(facts, SALE)
-        .groupBy("store_id", "moment")
-        .agg(*_sale_totals(), F.sum("price").alias("price_total"))
-        .withColumn("window_end", _window_end())
-    )
-    tick_weight, reading_weight = F.greatest("ticks", F.lit(1)), F.greatest("readings", F.lit(1))
+    sales = _weighted_by_ticks(_of_kind(facts, SALE), _of_kind(facts, TICK))
 
-    def over_combinations(sale_total: str) -> Column:
-        return F.sum(F.col(sale_total) * reading_weight * tick_weight)
-
-    def mean(total: str, count: str, weight: Column) -> Column:
-        return F.try_divide(*(F.sum(F.col(name) * F.col("sales") * weight) for name in (total, count)))
+    def total(name: str, weight: str = "readings") -> Column:
+        return F.sum(F.col(name) * F.col(weight))
 
     return (
-        _with_readings_per_weather(sales, _of_kind(facts, READING))
-        .join(_ticks_after(_of_kind(facts, SALE).select("moment").distinct(), _of_kind(facts, TICK)), "moment")
+        _sales_per_reading(sales, _of_kind(facts, READING))
         .groupBy("window_end", "store_id", "weather")
         .agg(
-            mean("degrees", "temperatures", tick_weight).alias("avg_temperature"),
-            mean("tick_total", "ticks", reading_weight).alias("avg_stock_price"),
+            F.try_divide(total("pairs", "degrees"), total("pairs", "temperatures")).alias("avg_temperature"),
+            F.try_divide(total("tick_total"), total("ticks")).alias("avg_stock_price"),
             F.max("symbol").alias("stock_symbol"),
-            over_combinations("revenue").alias("total_revenue"),
-            over_combinations("units").try_cast("bigint").alias("total_units"),
-            over_combinations("sales").alias("tx_count"),
-            (over_combinations("price_total") / over_combinations("sales")).alias("avg_unit_price"),
+            total("revenue").alias("total_revenue"),
+            total("units").try_cast("bigint").alias("total_units"),
+            total("pairs").alias("tx_count"),
+            (total("price_total") / total("pairs")).alias("avg_unit_price"),
         )
         .withColumn("correlation_signal", signal())
     )
@@ -123,11 +111,11 @@ def single_count_correlation(facts: DataFrame) -> DataFrame:
     weather = (
         _of_kind(facts, READING)
         .groupBy(*keys, "weather")
-        .agg(F.count("*").alias("readings"), F.sum("temperature").alias("degrees"), F.count("temperature").alias("known"))
+        .agg(*_reading_totals())
         .groupBy(*keys)
         .agg(
             most_frequent("weather", "readings").alias("weather"),
-            pooled_mean("degrees", "known").alias("avg_temperature"),
+            pooled_mean("degrees", "temperatures").alias("avg_temperature"),
         )
     )
     market = _of_kind(facts, TICK).groupBy("window_end").agg(F.avg("price").alias("avg_stock_price"))
@@ -218,34 +206,74 @@ def _start(view: View, united: DataFrame, run: StreamRun, *dimensions: DataFrame
     return run.each_batch(united, handle)
 
 
-def _with_readings_per_weather(sales: DataFrame, readings: DataFrame) -> DataFrame:
-    """One row per sale total and weather word reported after it, or one with a null word if there is none.
+def _tick_stretches(ticks: DataFrame) -> DataFrame:
+    """The totals of the next 15 minutes' ticks, for each stretch ``[since, until)`` in which they hold still.
 
-    Every reading also counts under the null word, whose total therefore tells which sales had no reading.
+    They change only where a tick comes into reach or passes. Stretches are also cut at whole minutes, so
+    that a sale finds its own by an equi-join.
     """
-    own_end = _window_end()
-    words = (
-        readings.select("store_id", F.explode(F.array(own_end, own_end - REACH)).alias("window_end"), "weather")
-        .union(sales.select("store_id", "window_end", F.lit(None)))
-        .distinct()
+    enters, passes = F.col("moment") - REACH, F.col("moment") + timedelta(microseconds=1)
+    whole_minutes = F.sequence(clock.window_start(enters, clock.MINUTE), passes, F.lit(clock.MINUTE))
+    cuts = ticks.select(F.explode(F.concat(F.array(enters, passes), whole_minutes)).alias("moment")).distinct()
+    measured = ticks.select("moment", F.lit(1).alias("ticks"), F.col("price").alias("tick_total"), "symbol")
+    next_cut = F.lead("since").over(Window.partitionBy("minute").orderBy("since"))
+    return (
+        with_following_totals(cuts, measured, [], "moment", REACH, ["ticks", "tick_total"], ["symbol"])
+        .withColumnRenamed("moment", "since")
+        .withColumn("minute", clock.window_start("since", clock.MINUTE))
+        .withColumn("until", F.coalesce(next_cut, F.col("minute") + clock.MINUTE))
     )
-    measured = readings.select(
-        "store_id",
-        "moment",
-        F.explode(F.array("weather", F.lit(None))).alias("weather"),
-        F.lit(1).alias("readings"),
-        F.col("temperature").alias("degrees"),
-        F.col("temperature").isNotNull().cast("int").alias("temperatures"),
+
+
+def _weighted_by_ticks(sales: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Per store and instant, the totals over all pairs of a sale and a tick; a sale without one counts once."""
+    moment, weight = F.col("moment"), F.greatest("ticks", F.lit(1))
+    in_stretch = [
+        clock.window_start(moment, clock.MINUTE) == F.col("minute"),
+        moment >= F.col("since"),
+        moment < F.col("until"),
+    ]
+    return (
+        sales.groupBy("store_id", moment)
+        .agg(*_sale_totals(), F.sum("price").alias("price_total"))
+        .join(_tick_stretches(ticks), in_stretch, "left")
+        .select(
+            *("store_id", "moment", "symbol"),
+            (F.col("sales") * weight).alias("pairs"),
+            *((F.col(name) * weight).alias(name) for name in ("revenue", "units", "price_total")),
+            *((F.col(name) * F.col("sales")).alias(name) for name in ("ticks", "tick_total")),
+        )
     )
-    probes = sales.join(words, ["store_id", "window_end"])
-    sums = ["readings", "degrees", "temperatures"]
-    totals = with_following_totals(probes, measured, ["store_id", "weather"], "moment", REACH, sums)
-    return totals.where(F.col("weather").isNull() == (F.col("readings") == 0))
 
 
-def _ticks_after(moments: DataFrame, ticks: DataFrame) -> DataFrame:
-    measured = ticks.select("moment", F.lit(1).alias("ticks"), F.col("price").alias("tick_total"), "symbol")
-    return with_following_totals(moments, measured, [], "moment", REACH, ["ticks", "tick_total"], ["symbol"])
+def _sales_per_reading(sales: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each reading with the totals of the sales it follows, per window; and the sales that none follows.
+
+    A reading follows its own window's sales up to its time, and the previous window's from 15 minutes
+    before it on. Placed among the sales at both points, it takes a running total from either end.
+    """
+    early, sale, late = 0, 1, 2  # At equal instants this order includes both ends.
+    role, moment = F.col("role"), F.col("moment")
+    placed = (
+        readings.groupBy("store_id", moment, "weather")
+        .agg(*_reading_totals())
+        .withColumn("role", F.explode(F.lit([early, late])))
+        .withColumn("moment", F.when(role == early, moment - REACH).otherwise(moment))
+    )
+    timeline = sales.withColumn("role", F.lit(sale)).unionByName(placed, allowMissingColumns=True)
+    so_far = Window.partitionBy("store_id", "window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    forwards, backwards = so_far.orderBy(moment, role), so_far.orderBy(moment.desc(), role.desc())
+    totals = {"is_followed": (F.min(role).over(forwards) == early) | (F.max(role).over(backwards) == late)}
+    for name in sales.drop("store_id", "moment").columns:
+        running = F.max(name) if name == "symbol" else F.sum(name)
+        taken = F.when(role == late, running.over(forwards)).when(role == early, running.over(backwards))
+        totals[name] = taken.otherwise(F.col(name))
+    return (
+        timeline.withColumn("window_end", _window_end())
+        .withColumns(totals)
+        .where(F.when(role == sale, ~F.col("is_followed")).otherwise(F.col("pairs").isNotNull()))
+        .fillna({"readings": 1})
+    )
 
 
 def _sale_totals() -> list[Column]:
@@ -256,6 +284,14 @@ def _sale_totals() -> list[Column]:
     ]
 
 
+def _reading_totals() -> list[Column]:
+    return [
+        F.count("*").alias("readings"),
+        F.sum("temperature").alias("degrees"),
+        F.count("temperature").alias("temperatures"),
+    ]
+
+
 def _window_end() -> Column:
     return clock.window_start("moment", REACH) + REACH
 
@@ -264,5 +300,10 @@ def _fact(kind: str, time_column: str) -> list[Column]:
     return [F.lit(kind).alias("kind"), F.col(time_column).alias("moment")]
 
 
+def _as_fact(values: Mapping[str, Column]) -> Column:
+    columns = StructType.fromDDL(_FACT_SCHEMA)
+    return F.struct(*(values.get(name, F.lit(None)) for name in columns.names)).cast(columns)
+
+
 def _of_kind(facts: DataFrame, kind: str) -> DataFrame:
     return facts.where(F.col("kind") == kind)

@@ -8,7 +8,8 @@ WITH checked AS (
         WHEN price NOT BETWEEN 0.01 AND 10000 THEN 'price_range'
         WHEN (store_id IN (SELECT store_id FROM stores)) IS NOT TRUE THEN 'unknown_store'
         WHEN (product_id IN (SELECT product_id FROM products)) IS NOT TRUE THEN 'unknown_product'
-        WHEN event_time IS NULL OR NOT (event_ts LIKE '%Z' OR regexp_full_match(event_ts, '.{19}[+-].*')) THEN 'bad_timestamp'
+        WHEN event_time IS NULL OR NOT (event_ts LIKE '%Z' OR regexp_full_match(event_ts, '.{19}[+-].*'))
+            THEN 'bad_timestamp'
         WHEN abs(epoch_us(event_time) - epoch_us(enqueued_time)) > 86400e6 THEN 'stale'
     END AS fault
     FROM ({{message_fields}})
