@@ -3,8 +3,10 @@
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.rows import write_tables
 from tillwise import sql_definitions
 from tillwise.cli import commands
+from tillwise.sources import schemas
 
 DEFINED = {name: query for name, query in commands().items() if sql_definitions.is_defined(name)}
 
@@ -16,3 +18,23 @@ def test_query_matches_its_statement(spark, request, name, tables):
     expected = run_sql(sql_definitions.definition(name), folder)
     assert expected.num_rows or tables == "small_folder", "the odd tables must give every query something to do"
     assert_same_rows(DEFINED[name](spark, folder), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "access_rights_measures",
+        "data_quality_audit_job",
+        "drift_monitor_job",
+        "ingest_lag_percentiles",
+        "kpi_verification_job",
+        "model_health_job",
+        "monitoring_retention_job",
+        "sales_stream_job",
+        "shadow_evaluation_job",
+        "top_customers",
+    ],
+)
+def test_query_matches_its_statement_on_empty_tables(spark, tmp_path, name):
+    folder = write_tables(tmp_path, **dict.fromkeys(schemas.BY_TABLE, []))
+    assert_same_rows(DEFINED[name](spark, folder), run_sql(sql_definitions.definition(name), folder))

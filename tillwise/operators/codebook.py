@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.ordering import with_totals_before
-from tillwise.session import checkpoint
+from tillwise.session import stored
 
 SCHEMA = "column_name string, label string, code int"
 UNSEEN = -1
@@ -18,7 +18,7 @@ def fit_codebook(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number the distinct non-null values of each column from 0, in code point order, in one scan."""
     labels = rows.unpivot([], list(columns), "column_name", "label").dropna().distinct()
     numbered = with_totals_before(labels, ["label"], ["column_name"], sums={"code": F.lit(1)})
-    return checkpoint(numbered.withColumn("code", F.col("code").cast("int")))
+    return stored(numbered.withColumn("code", F.col("code").cast("int")), "codebook")
 
 
 def encode(rows: DataFrame, codebook: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:

@@ -9,7 +9,7 @@ are checkpointed: both passes, and any task that is retried, then see the same c
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from tillwise.operators.joins import join_null_safe
 from tillwise.session import checkpoint
 
 Order = Sequence[Column | str]
+_Measure = tuple[str, Callable[[Column], Column], Column]
 
 BLOCK_ROWS = 16_384
-_RANGE = "_range"
+_RANGE, _CARRIED = "_range", "_carried"
 
 
 def _before(partition_by: Sequence[str], order_by: Order) -> WindowSpec:
@@ -72,30 +73,32 @@ def with_totals_before(
     sums, maxima = sums or {}, maxima or {}
     measures = [(name, F.sum, value) for name, value in sums.items()]
     measures += [(name, F.max, value) for name, value in maxima.items()]
-    piece = [_RANGE, *partition_by]
     ranged = checkpoint(
         rows.repartitionByRange(*partition_by, *order_by).withColumn(_RANGE, F.spark_partition_id())
     )
+    has_several_ranges = ranged.rdd.getNumPartitions() > 1
+    if has_several_ranges:
+        ranged = _with_carried_totals(ranged, partition_by, measures)
+    totals = {}
+    for name, total, value in measures:
+        local = total(value).over(_before([_RANGE, *partition_by], order_by))
+        carried = F.col(_CARRIED)[name] if has_several_ranges else F.lit(None)
+        totals[name] = F.greatest(local, carried) if name in maxima else or_zero(local) + or_zero(carried)
+    return ranged.withColumns(totals).drop(_RANGE, _CARRIED)
+
 
+def _with_carried_totals(ranged: DataFrame, partition_by: Sequence[str], measures: Sequence[_Measure]) -> DataFrame:
+    """Add what each row's partition totals in the earlier ranges."""
+    piece, earlier_ranges = [_RANGE, *partition_by], _before(partition_by, [_RANGE])
+    totals = F.struct(*(total(name).over(earlier_ranges).alias(name) for name, total, _ in measures))
     # Only the first partition of a range can have begun earlier, so at most one row per range is left.
-    earlier_ranges = _before(partition_by, [_RANGE])
     carried = (
         ranged.groupBy(*piece)
         .agg(*(total(value).alias(name) for name, total, value in measures))
-        .select(
-            *piece,
-            F.struct(*(total(name).over(earlier_ranges).alias(name) for name, total, _ in measures)).alias("_in"),
-            F.count("*").over(earlier_ranges).alias("_earlier_ranges"),
-        )
-        .where(F.col("_earlier_ranges") > 0)
-        .drop("_earlier_ranges")
+        .select(*piece, F.when(F.count("*").over(earlier_ranges) > 0, totals).alias(_CARRIED))
+        .where(F.col(_CARRIED).isNotNull())
     )
-
-    totals = {}
-    for name, total, value in measures:
-        local, incoming = total(value).over(_before(piece, order_by)), F.col("_in")[name]
-        totals[name] = F.greatest(local, incoming) if name in maxima else or_zero(local) + or_zero(incoming)
-    return join_null_safe(ranged, F.broadcast(carried), piece, "left").withColumns(totals).drop(_RANGE, "_in")
+    return join_null_safe(ranged, F.broadcast(carried), piece, "left")
 
 
 def value_ladder(rows: DataFrame, value: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -37,6 +37,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How finely one input partition may be split, so that a small batch does not become a task per core of a cluster.
+_MOST_PIECES = 16
+
 
 def build_session(
     app_name: str = "tillwise", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -82,13 +85,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows before costly parsing, if their source has fewer partitions than there are cores.
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, whose true size lets the planner decide on a broadcast up front."""
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    Adaptive execution sizes the pieces, so a small batch does not turn into a task per core of the cluster.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if rows.rdd.getNumPartitions() < cores else rows
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows before costly parsing, if their source has fewer partitions than there are cores."""
+    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, partitions * _MOST_PIECES)) if 0 < partitions < cores else rows
 
 
 @contextmanager

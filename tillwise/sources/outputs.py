@@ -114,7 +114,7 @@ class OutputTable:
         filed.write.save(folder, self.file_format, partitionBy=list(self.partition_by), **self.options)
 
 
-def by_day(time_column: str) -> dict[str, Column]:
+def by_day(time_column: Column | str) -> dict[str, Column]:
     """Folders by UTC day, for tables that are read a few days at a time."""
     return {"day": F.to_date(time_column).cast("string")}
 

@@ -37,11 +37,13 @@ def append_batch(table: OutputTable, rows: DataFrame, batch_id: int) -> DataFram
 
 
 class BatchLog:
-    """Facts appended batch by batch and filed by the day of ``time_column``."""
+    """Facts appended batch by batch and filed by ``time_column``, in folders of ``span`` named by their first day."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time_column: str, span: timedelta = clock.DAY
+    ) -> None:
         self.time_column = time_column
-        self._table = OutputTable(spark, path, schema, by_day(time_column))
+        self._table = OutputTable(spark, path, schema, by_day(clock.window_start(time_column, span)))
 
     def append(self, facts: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's facts and return them as stored."""
@@ -54,13 +56,14 @@ class BatchLog:
     def around(self, moments: DataFrame, length: timedelta = SLICE) -> DataFrame:
         """At least the facts in the windows of ``length`` that hold the given times, a single column.
 
-        Other days' folders are not opened. ``length`` must divide a day. One row per day is collected.
+        Other folders are not opened. ``length`` must divide a day. One row per folder is collected.
         """
-        start = F.unix_micros(clock.window_start("moment", length))
-        days = moments.toDF("moment").groupBy(*by_day("moment").values()).agg(F.min(start), F.max(start)).collect()
+        moment = F.col(self.time_column)
+        start = F.unix_micros(clock.window_start(moment, length))
+        by_folder = moments.toDF(self.time_column).groupBy(*self._table.partition_by.values())
+        days = by_folder.agg(F.min(start), F.max(start)).collect()
         facts = self._table.scan().where(F.col("day").isin([day for day, _, _ in days]))
         if 0 < len(days) <= _MOST_TIME_RANGES:
-            moment = F.col(self.time_column)
             ranges = [
                 (moment >= F.timestamp_micros(F.lit(first))) & (moment < F.timestamp_micros(F.lit(last)) + length)
                 for _, first, last in days

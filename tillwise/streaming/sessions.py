@@ -78,7 +78,7 @@ def session_table(spark: SparkSession, output: str) -> RevisedTable:
 def start_sessions(transactions: DataFrame, run: StreamRun, gap: timedelta = SESSION_GAP) -> StreamingQuery:
     """Keep the sessions up to date. A batch rebuilds only those it extends or joins together."""
     spark = transactions.sparkSession
-    log = BatchLog(spark, f"{run.output}/session_pieces", _PIECE_SCHEMA, "first_time")
+    log = BatchLog(spark, f"{run.output}/session_pieces", _PIECE_SCHEMA, "first_time", clock.WEEK)
     sessions = session_table(spark, run.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

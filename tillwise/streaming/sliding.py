@@ -83,7 +83,7 @@ def start_revenue_spikes(transactions: DataFrame, run: StreamRun, factor: float
 
 
 def _start(view: View, transactions: DataFrame, run: StreamRun, limit: float) -> StreamingQuery:
-    log = BatchLog(transactions.sparkSession, f"{run.output}/minute_totals", _MINUTE_SCHEMA, "minute_end")
+    log = BatchLog(transactions.sparkSession, f"{run.output}/minute_totals", _MINUTE_SCHEMA, "minute_end", clock.WEEK)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = log.append(minute_totals(batch).repartitionByRange("minute_end", "store_id"), batch_id)
