@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.rows import at, column, records, sale, table, write_tables
+from tests.rows import at, column, records, sale, table
 from tillwise.ml import demand, evaluation, learners, model_store, queries, retraining, store_sales
 from tillwise.ml.features import INPUTS, TARGETS
 from tillwise.ml.model_store import ModelBundle
@@ -110,6 +110,14 @@ def test_product_or_category_drives_revenue(spark, medium_folder, models, held_o
     assert {"product_code", "category_code"} & set(shares.query("target == 'revenue' and importance_rank <= 3").feature)
 
 
+def test_importance_is_the_true_share_of_error_reduction(spark, tmp_path):
+    rows = [sale(holiday=big, temperature=small, revenue=3 * big + small) for big in (0, 1) for small in (0.0, 1.0)]
+    stumps = learners.Boosting(trees=8, depth=1, rate=0.5, subsample=1.0)
+    trained = demand.train(demand.DemandData.of(table(spark, "sales_transactions", rows * 25)), stumps, ["revenue"])
+    shares = dict(evaluation.importances(trained.save(str(tmp_path))).select("feature", "importance").collect())
+    assert shares == pytest.approx(dict.fromkeys(INPUTS, 0) | {"holiday": 0.9, "temperature": 0.1}, abs=1e-3)
+
+
 def test_residual_histogram_equals_numpys(spark, medium_folder, models, held_out):
     rows = queries.residual_diagnostics(spark, medium_folder, models).toPandas().sort_values("bucket")
     residuals = held_out.revenue - held_out.predicted_revenue

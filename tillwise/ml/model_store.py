@@ -22,13 +22,14 @@ class ModelBundle:
     """Regressors by target, the codebook they were trained with, and what is known about them.
 
     ``metadata`` holds the ordered ``inputs``, the ``row_count`` and the held-out ``metrics`` per target.
-    ``version`` is 0 until the bundle is saved.
+    ``version`` and ``location`` are set once the bundle is saved.
     """
 
     regressors: dict[str, GBTRegressionModel]
     codebook: DataFrame
     metadata: dict[str, Any]
     version: int = 0
+    location: str | None = None
 
     @property
     def version_name(self) -> str:
@@ -46,11 +47,21 @@ class ModelBundle:
             rows = regressor.transform(rows)
         return rows
 
+    def splits(self, target: str) -> DataFrame:
+        """Each split of a saved regressor: its ``tree``, its ``input_number`` and the squared error it removes."""
+        nodes = self.codebook.sparkSession.read.parquet(f"{self.location}/{target}/data")
+        return nodes.where(F.col("nodeData.leftChild") >= 0).select(
+            F.col("treeID").alias("tree"),
+            F.col("nodeData.split.featureIndex").alias("input_number"),
+            (F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("gain"),
+        )
+
     def save(self, folder: str) -> ModelBundle:
         """Publish the bundle as the next version in ``folder``, which makes it the current one."""
         spark = self.codebook.sparkSession
-        saved = replace(self, version=folders.latest_version(spark, folder) + 1)
-        folders.publish(spark, folders.version_path(folder, saved.version), saved._write)
+        version = folders.latest_version(spark, folder) + 1
+        saved = replace(self, version=version, location=folders.version_path(folder, version))
+        folders.publish(spark, saved.location, saved._write)
         return saved
 
     @classmethod
@@ -63,7 +74,7 @@ class ModelBundle:
         metadata = json.loads(spark.read.text(f"{path}/metadata").first().value)
         loaders = [partial(GBTRegressionModel.load, f"{path}/{target}") for target in metadata["targets"]]
         regressors = dict(zip(metadata["targets"], run_together(spark, loaders)))
-        return cls(regressors, spark.read.schema(codebook.SCHEMA).parquet(f"{path}/codebook"), metadata, version)
+        return cls(regressors, spark.read.schema(codebook.SCHEMA).parquet(f"{path}/codebook"), metadata, version, path)
 
     def _write(self, path: str) -> None:
         spark = self.codebook.sparkSession
