@@ -1,23 +1,30 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from functools import partial
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import write_tables
 from tillwise import sql_definitions
 from tillwise.cli import commands
+from tillwise.session import run_together
 from tillwise.sources import schemas
 
 DEFINED = {name: query for name, query in commands().items() if sql_definitions.is_defined(name)}
 
 
-@pytest.mark.parametrize("tables", ["odd_folder", "small_folder"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def compare(spark, name: str, folder: str) -> int:
+    """Hold a query against its statement and return the number of rows that they agree on."""
     expected = run_sql(sql_definitions.definition(name), folder)
-    assert expected.num_rows or tables == "small_folder", "the odd tables must give every query something to do"
     assert_same_rows(DEFINED[name](spark, folder), expected)
+    return expected.num_rows
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_statement(spark, odd_folder, small_folder, name):
+    odd_rows, _ = run_together(spark, [partial(compare, spark, name, folder) for folder in (odd_folder, small_folder)])
+    assert odd_rows, "the odd tables must give every query something to do"
 
 
 @pytest.mark.parametrize(
@@ -36,5 +43,4 @@ def test_query_matches_its_statement(spark, request, name, tables):
     ],
 )
 def test_query_matches_its_statement_on_empty_tables(spark, tmp_path, name):
-    folder = write_tables(tmp_path, **dict.fromkeys(schemas.BY_TABLE, []))
-    assert_same_rows(DEFINED[name](spark, folder), run_sql(sql_definitions.definition(name), folder))
+    compare(spark, name, write_tables(tmp_path, **dict.fromkeys(schemas.BY_TABLE, [])))

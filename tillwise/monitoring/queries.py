@@ -52,6 +52,11 @@ def promote_version(spark: SparkSession, output: str, model_version: str) -> Dat
     return registry.promote(registry.registry_table(spark, output), model_version).drop("monitor_id")
 
 
+def best_version(spark: SparkSession, output: str, metric: str = "r2_score") -> DataFrame:
+    """The version of the registry at ``output`` with the best ``r2_score`` or ``mae``."""
+    return registry.best_version(registry.registry_table(spark, output).read(), metric).drop("monitor_id")
+
+
 def forecast_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The production model's figures beside the total and accuracy of the forecasts."""
     tables = Tables(spark, folder)

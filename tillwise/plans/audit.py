@@ -33,7 +33,7 @@ LIMITS = {
     "alerts_rows": (1, math.inf),
 }
 
-# For tables of any age and size: only an implausible order value or a broken reference fails.
+# For tables of any age and size: only an implausible order value or an orphaned row fails.
 LENIENT_LIMITS = {"avg_order_value": (5, 1000), "orphan_stores": (0, 0), "orphan_products": (0, 0)}
 
 _COUNTED_TABLES = {

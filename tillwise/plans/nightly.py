@@ -30,7 +30,7 @@ def run_nightly(
     staging: str,
     warehouse: str,
     run_id: str,
-    boosting: Boosting = Boosting(),
+    boosting: Boosting = demand.ROUTINE_BOOSTING,
 ) -> DataFrame:
     """Run the four steps in order and return each one's row count.
 

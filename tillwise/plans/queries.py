@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.ml.demand import ROUTINE_BOOSTING
 from tillwise.ml.learners import Boosting
 from tillwise.operators.recency import resolve_as_of
 from tillwise.plans import audit, conversion, lookups, maintenance, nightly, replay, summary_tables, zscore_alerts
@@ -22,7 +23,7 @@ from tillwise.sources.text_files import replace_json
 
 
 def nightly_run(
-    spark: SparkSession, folder: str, staging: str, warehouse: str, run_id: str, boosting: Boosting = Boosting()
+    spark: SparkSession, folder: str, staging: str, warehouse: str, run_id: str, boosting: Boosting = ROUTINE_BOOSTING
 ) -> DataFrame:
     """Load staged JSON sales, rebuild the training table, train the models and purge old forecasts.
 
