@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -26,6 +27,17 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark, request):
+    """Changes a Spark setting until the end of the test."""
+
+    def change(key: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, key, spark.conf.get(key)))
+        spark.conf.set(key, value)
+
+    return change
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     """The sample tables with 2,500 transactions."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +30,32 @@ def test_only_one_complete_object_is_a_document(spark):
     assert evaluate(spark, F.array(json_values.is_object(), json_values.is_json("value")), cases) == cases
 
 
+def test_corrupted_messages_are_read_as_pythons_parser_reads_them(spark):
+    def corrupt(text: str) -> str:
+        place, debris = draw.randrange(len(text) + 1), draw.choice(["", "", *'{}[]",:0.e-\\ \n', "null"])
+        return text[:place] + debris + text[place + draw.randint(0, 2) :]
+
+    def read(text: str) -> dict:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return {"is_json": False, "is_object": False, "has_key": None}
+        is_object = isinstance(value, dict)
+        return {"is_json": True, "is_object": is_object, "has_key": "b" in value if is_object else None}
+
+    draw = Random(5)
+    sound = ['{"a": 12, "b": "x y", "c": -1.5, "d": true}', '{"a": [1, {"b": 2}], "b": {"c": null}}', '[{"b": 1}]']
+    once = [corrupt(text) for text in sound * 1000]
+    cases = {text: read(text) for text in [*once, *map(corrupt, once)]}
+    verdict = F.struct(
+        json_values.is_json("value").alias("is_json"),
+        json_values.is_object().alias("is_object"),
+        json_values.has_keys(["b"]).alias("has_key"),
+    )
+    found = evaluate(spark, verdict, cases)
+    assert {text: found[text] for text in cases if found[text] != cases[text]} == {}
+
+
 def test_numbers_may_be_quoted_only_as_plain_decimals(spark):
     written = {"2.5": 2.5, '"2.50"': 2.5, "-3": -3.0, "1e2": 100.0, "0.00001": 1e-5, "12345678.9": 12345678.9}
     written |= dict.fromkeys(['"1e2"', '"1.0E-5"', '" 2"', '"2d"', '"NaN"', '""', "true", "null", "[1]", "1e999"])

@@ -17,11 +17,9 @@ REACH = timedelta(minutes=15)
 
 
 @pytest.fixture
-def many_ranges(spark):
+def many_ranges(configure):
     """Keeps small shuffles from being merged into one partition, as large ones would not be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwise.cli import commands
+from tillwise.operators.joins import look_up
 
 
 @pytest.fixture
@@ -42,10 +44,18 @@ def test_row_rules_neither_shuffle_nor_call_python(plan_of, name):
 @pytest.mark.parametrize(
     "name", ["sales_by_region", "regional_scorecard", "rls_region_visibility", "forecast_accuracy"]
 )
-def test_growing_tables_are_broadcast_only_while_they_are_small(spark, plan_of, name):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
-    try:
-        plan = plan_of(name)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_growing_tables_are_broadcast_only_while_they_are_small(configure, plan_of, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    plan = plan_of(name)
     assert "Broadcast" not in plan and "Cartesian" not in plan
+
+
+def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(20_000, numPartitions=8).withColumn("key", F.expr("if(id % 10 = 0, id, 0)"))
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 20_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.access.grants import ACTIVE
 from tillwise.functions.arithmetic import cents, is_constant, or_zero
+from tillwise.operators.joins import look_up
 
 SEES_EVERYTHING = "Admin"
 SEES_ALL_GRANTS = "AccessRightAdmin"
@@ -61,7 +62,7 @@ def region_overview(grants: DataFrame, transactions: DataFrame, stores: DataFram
         _sight(grants)
         .groupBy("user_email", "region")
         .agg(*flags)
-        .join(totals, "region", "left")
+        .transform(look_up, totals, ["region"])
         .groupBy("user_email")
         .agg(F.expr(_REGION_LIST).alias("regions"), *flags, *(F.sum(n).alias(n) for n in totals.columns[1:]))
         .select(
@@ -78,7 +79,7 @@ def store_list_overview(grants: DataFrame, transactions: DataFrame) -> DataFrame
     """For every user, how many stores their grants list and what those stores sold."""
     return (
         _listed_stores(grants)
-        .join(_store_totals(transactions), "store_id", "left")
+        .transform(look_up, _store_totals(transactions), ["store_id"])
         .groupBy("user_email")
         .agg(
             F.count("store_id").alias("allowed_stores"),
@@ -145,4 +146,4 @@ def _store_totals(transactions: DataFrame) -> DataFrame:
 
 
 def _matching(rows: DataFrame, allowed: DataFrame, key: str) -> DataFrame:
-    return rows.join(allowed.select(key).distinct(), key, "semi").select(*rows.columns)
+    return look_up(rows, allowed.select(key).distinct(), [key], "semi")

@@ -114,7 +114,8 @@ def append_forecast(rows: DataFrame, table: OutputTable) -> DataFrame:
     """
     key = ["forecast_date", "forecast_hour", "store_id", "category", "model_version", "created_at"]
     existing = table.read()
-    return table.append_next(with_new_ids(rows.join(existing, key, "anti"), "forecast_id", existing))
+    absent = rows.join(existing.select(*key).distinct(), key, "anti")
+    return table.append_next(with_new_ids(absent, "forecast_id", existing))
 
 
 def _units(quantity: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Joins that Spark has no keyword for: on keys that may be null, and on time intervals."""
+"""Joins that Spark has no keyword for: on keys that may be null or hot, and on time intervals."""
 
 from __future__ import annotations
 
@@ -19,6 +19,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Equi-join rows that may crowd on one key to an aggregate by those keys. Null matches nothing.
+
+    A plain join would reuse the aggregate's partitions, and adaptive execution splits a hot key only where
+    the join shuffles both sides itself. Comparing null-safely makes it do that, or broadcast if it can.
+    """
+    return join_null_safe(rows, totals.dropna(subset=list(keys)), keys, how)
+
+
 def join_following(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, reach: timedelta
 ) -> DataFrame:

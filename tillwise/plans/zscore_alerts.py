@@ -70,9 +70,9 @@ def insert_alerts(
     """Add the alerts that are not on record to the table at ``output``, which starts as a copy of the alerts."""
     transactions, recorded = tables.transactions, tables.alerts
     table = OutputTable(tables.spark, output, schemas.SALES_ALERTS).start_as_copy_of(recorded)
-    on_record = table.read()
-    found = find_alerts(transactions, lookback_hours, threshold, as_of)
-    absent = found.join(on_record, ["alert_time", "store_id", "alert_type"], "anti")
+    on_record, now, key = table.read(), resolve_as_of(transactions, as_of), ["alert_time", "store_id", "alert_type"]
+    known = recent(on_record, timedelta(hours=lookback_hours), now, "alert_time").select(*key).distinct()
+    absent = find_alerts(transactions, lookback_hours, threshold, now).join(known, key, "anti")
     added = table.append_next(with_new_ids(absent, "alert_id", on_record))
     insertion = Insertion(added, added.count())
     logger.info("Inserted %d alerts into %s", insertion.inserted, output)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import clock, errors
 from tillwise.functions.arithmetic import cents, or_zero
+from tillwise.operators.joins import look_up
 from tillwise.operators.recency import AsOf, resolve_as_of, time_span
 
 
@@ -20,7 +21,7 @@ def versus_actual(forecasts: DataFrame, transactions: DataFrame) -> DataFrame:
     keys = ["forecast_date", "forecast_hour", "store_id", "category"]
     actuals = _sales_on_forecast_dates(transactions, forecasts).groupBy(*keys).agg(*_totals())
     actual_revenue = cents(or_zero("revenue"))
-    return forecasts.join(actuals, keys, "left").select(
+    return look_up(forecasts, actuals, keys).select(
         "forecast_id",
         "forecast_date",
         "forecast_hour",
@@ -37,11 +38,12 @@ def versus_actual(forecasts: DataFrame, transactions: DataFrame) -> DataFrame:
 def product_accuracy(forecasts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Error, accuracy score and interval hit of every forecast against its product's sales."""
     day_keys = ["forecast_date", "store_id", "product_id"]
-    # Most products have no forecast on a given day; their sales are dropped before they are summed.
-    sales = _sales_on_forecast_dates(transactions, forecasts).join(forecasts.select(*day_keys), day_keys, "semi")
     days = (
-        sales.groupBy(*day_keys, "forecast_hour")
+        _sales_on_forecast_dates(transactions, forecasts)
+        .groupBy(*day_keys, "forecast_hour")
         .agg(*_totals())
+        # Most products have no forecast on a given day.
+        .join(forecasts.select(*day_keys).distinct(), day_keys, "semi")
         .groupBy(*day_keys)
         .agg(
             F.sum("revenue").alias("day_revenue"),
@@ -51,7 +53,7 @@ def product_accuracy(forecasts: DataFrame, transactions: DataFrame) -> DataFrame
     actual = cents(or_zero(F.try_element_at("revenue_by_hour", F.col("forecast_hour"))))
     error = cents(F.abs(F.col("predicted_revenue") - actual))
     is_inside = actual.between(F.col("confidence_lower"), F.col("confidence_upper"))
-    return forecasts.join(days, day_keys, "left").select(
+    return look_up(forecasts, days, day_keys).select(
         *("forecast_id", "forecast_date", "forecast_hour", "store_id", "product_id"),
         *("predicted_revenue", "model_version"),
         actual.alias("actual_revenue"),

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions import clock
 from tillwise.functions.arithmetic import most_frequent, pooled_mean, wide_sum
-from tillwise.operators.joins import join_following, with_following_totals
+from tillwise.operators.joins import join_following, look_up, with_following_totals
 from tillwise.session import across_cores
 from tillwise.streaming.messages import read_ticks, read_weather, with_fields
 from tillwise.streaming.revisions import BatchLog, View
@@ -57,7 +57,7 @@ def market_context(weather_events: DataFrame, stock_events: DataFrame) -> DataFr
 def regional_context(weather_events: DataFrame, stores: DataFrame) -> DataFrame:
     """The readings whose station is named after a region, as facts without a store."""
     readings = read_weather(weather_events).withColumn("region", F.col("store_id"))
-    regional = readings.join(stores.select("region").distinct(), "region", "semi")
+    regional = look_up(readings, stores.select("region").distinct(), ["region"], "semi")
     return regional.select(*_fact(READING, "weather_time"), "region", "temperature", "weather")
 
 
@@ -121,7 +121,7 @@ def single_count_correlation(facts: DataFrame) -> DataFrame:
     market = _of_kind(facts, TICK).groupBy("window_end").agg(F.avg("price").alias("avg_stock_price"))
     return (
         sales.join(weather, keys, "left")
-        .join(market, "window_end", "left")
+        .transform(look_up, market, ["window_end"])
         .select(
             *(*keys, "weather", "avg_temperature", "avg_stock_price"),
             F.col("revenue").alias("total_revenue"),

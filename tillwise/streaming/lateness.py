@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.operators.joins import look_up
 from tillwise.operators.ordering import with_totals_before
 from tillwise.session import across_cores, cached
 from tillwise.sources.outputs import LOAD, OutputTable
@@ -36,7 +37,7 @@ def adjust_times(arrivals: DataFrame, progress: DataFrame, disorder_limit: timed
         arrivals, ["enqueued_time", "event_id"], ["store_id"], maxima={"reached_in_batch": F.col("floor_time")}
     )
     adjusted = F.greatest("floor_time", F.greatest("reached", "reached_in_batch") - disorder_limit)
-    return in_arrival_order.join(progress, "store_id", "left").select(
+    return look_up(in_arrival_order, progress, ["store_id"]).select(
         "event_id",
         "store_id",
         "event_time",

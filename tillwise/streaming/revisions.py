@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import clock
+from tillwise.operators.joins import look_up
 from tillwise.session import cached
 from tillwise.sources.outputs import LOAD, OutputTable, by_day
 
@@ -171,4 +172,4 @@ def _widen(slices: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
 
 def _in_slices(rows: DataFrame, time_column: str, slices: DataFrame) -> DataFrame:
     placed = rows.withColumn("slice", clock.window_start(time_column, SLICE))
-    return placed.join(slices, ["store_id", "slice"], "semi").drop("slice")
+    return look_up(placed, slices, ["store_id", "slice"], "semi").drop("slice")

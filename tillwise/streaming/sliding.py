@@ -98,20 +98,29 @@ def _windows_where(alarm: Column, minutes: DataFrame, sums: Mapping[str, tuple[s
     ``sums`` maps a name to ``(column, near, far)``: the column's sum from ``far`` up to ``near`` minutes
     before the end, null if nothing was sold. The sums change only where a minute enters or leaves one of
     them, so they are computed once per such change and spelled out by the minute only where they alarm.
-    A store has a few rows per minute at most, however much it sells.
+    Each store and day is worked out on its own, so a day's last minutes are also given to the next day.
     """
     changes = sorted({0, *(edge for _, near, far in sums.values() for edge in (near, far))})
-    timeline = minutes.withColumn("delay", F.explode(F.lit(changes))).withColumn(
-        "minute", F.expr("unix_seconds(minute_end) div 60 + delay")
+    minute = F.col("minute")
+    timeline = (
+        minutes.withColumn("minute", F.expr("unix_seconds(minute_end) div 60"))
+        .withColumn("day", F.explode(F.sequence(_day_of(minute), _day_of(minute + changes[-1]))))
+        .withColumn("delay", F.explode(F.lit(changes)))
+        .withColumn("minute", minute + F.col("delay"))
     )
-    in_order = Window.partitionBy("store_id").orderBy("minute")
+    in_order = Window.partitionBy("store_id", "day").orderBy(minute)
     totals = {
         name: F.sum(F.when(F.col("delay") == 0, F.col(column))).over(in_order.rangeBetween(1 - far, -near))
         for name, (column, near, far) in sums.items()
     }
     return (
-        timeline.withColumns({**totals, "next_change": F.lead("minute").over(in_order)})
-        .where((F.col("next_change") > F.col("minute")) & alarm)
-        .withColumn("minute", F.explode(F.sequence("minute", F.col("next_change") - 1)))
-        .withColumn("window_end", F.timestamp_seconds(F.col("minute") * 60))
+        timeline.withColumns({**totals, "next_change": F.lead(minute).over(in_order)})
+        .where((F.col("next_change") > minute) & alarm)
+        .withColumn("minute", F.explode(F.sequence(minute, F.col("next_change") - 1)))
+        .where(_day_of(minute) == F.col("day"))
+        .withColumn("window_end", F.timestamp_seconds(minute * 60))
     )
+
+
+def _day_of(minute: Column) -> Column:
+    return F.floor(minute / (clock.DAY // clock.MINUTE))
