@@ -13,7 +13,7 @@ from tests.rows import NOW, PRODUCTS, STORES, at, column, message, records, sale
 from tillwise.ml import demand
 from tillwise.ml.learners import Boosting
 from tillwise.ml.model_store import ModelBundle
-from tillwise.plans import audit, conversion, maintenance, nightly, queries, zscore_alerts
+from tillwise.plans import audit, conversion, maintenance, nightly, queries, replay, zscore_alerts
 from tillwise.sources import schemas, text_files
 from tillwise.sources.outputs import column_names
 from tillwise.sources.tables import MissingColumnError, MissingTableError, Tables, read_table
@@ -91,11 +91,9 @@ def test_replay_reads_json_lines_and_reports_what_it_skips(spark, tmp_path):
     (tmp_path / "log.jsonl").write_text("\n".join(lines))
     verdicts = queries.event_replay_job(spark, "", str(tmp_path / "replay"), log=str(tmp_path / "log.jsonl"))
     assert column(verdicts, "status", "event_id") == ["ok", "blank", "invalid_json", "invalid_schema", "invalid_schema"]
-    assert read_table(spark, f"{tmp_path}/replay/events", "key string, value string, dedupe_key string").collect() == [
-        ("S02", lines[0], "2026-03-10T20:00:00Z|S02|P1|2|1.5")
-    ]
-    skipped = read_table(spark, f"{tmp_path}/replay/skipped", "event_id bigint, payload string")
-    assert column(skipped, "payload", "event_id") == lines[1:]
+    written = replay.ReplayLog(spark, str(tmp_path / "replay"))
+    assert written.events().drop("event_id").collect() == [("S02", lines[0], "2026-03-10T20:00:00Z|S02|P1|2|1.5")]
+    assert column(written.skipped(), "payload", "event_id") == lines[1:]
 
 
 @pytest.mark.parametrize(

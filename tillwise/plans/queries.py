@@ -61,7 +61,7 @@ def event_replay_job(spark: SparkSession, folder: str, output: str | None = None
         messages = replay.read_log(spark, log)
     else:
         messages = Tables(spark, folder).read("sales_events").select("event_id", "payload")
-    return replay.prepare_replay(messages, output or scratch_folder(spark, "replay"))
+    return replay.ReplayLog(spark, output or scratch_folder(spark, "replay")).prepare(messages).verdicts()
 
 
 def training_table_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

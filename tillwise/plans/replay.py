@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import operator
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import json_values
-from tillwise.session import across_cores, cached, run_together
-from tillwise.sources.outputs import replace_table
-from tillwise.sources.text_files import read_lines
+from tillwise.session import across_cores, prepare
+from tillwise.sources.outputs import OutputTable
 from tillwise.streaming.messages import with_fields
 
 # The sender's schema: keys that must hold JSON strings, and keys that must hold unquoted numbers.
@@ -19,15 +18,20 @@ TEXT_KEYS = ("timestamp", "store_id", "product_id", "weather")
 NUMBER_KEYS = ("quantity", "price", "temperature", "holiday")
 
 _SALE = ("event_ts", "store_id", "product_id", "quantity", "price")
+_LINE_SCHEMA = """
+    event_id bigint, payload string, event_ts string, store_id string, product_id string, quantity bigint,
+    price double
+"""
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The lines of JSON-lines files as messages. Their ids are unique and keep the order within a split."""
-    return read_lines(spark, path).withColumn("event_id", F.monotonically_increasing_id())
+    lines = prepare(spark).read.text(path, recursiveFileLookup=True)
+    return lines.select(F.monotonically_increasing_id().alias("event_id"), F.col("value").alias("payload"))
 
 
 def check_lines(messages: DataFrame) -> DataFrame:
-    """Add each line's fields and its ``status``: ``blank``, ``invalid_json``, ``invalid_schema`` or ``ok``."""
+    """Add each line's ``status``: ``blank``, ``invalid_json``, ``invalid_schema``, or ``ok`` with its fields."""
     rules = [
         *(F.array_contains("quoted", key) for key in TEXT_KEYS),
         *(F.col(key).isNotNull() & ~F.array_contains("quoted", key) for key in NUMBER_KEYS),
@@ -44,28 +48,39 @@ def check_lines(messages: DataFrame) -> DataFrame:
     )
     fields = with_fields(messages, [*TEXT_KEYS, *NUMBER_KEYS]).withColumnRenamed("timestamp", "event_ts")
     parsed = json_values.with_computed(fields, quoted=json_values.quoted_keys())
-    return parsed.select(*messages.columns, status.alias("status"), *_SALE)
+    valid_fields = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in _SALE]
+    return parsed.withColumn("status", status).select(*messages.columns, "status", *valid_fields)
 
 
-def prepare_replay(messages: DataFrame, output: str) -> DataFrame:
-    """Write the valid lines to ``<output>/events`` and the others to ``<output>/skipped``; return all verdicts.
+class ReplayLog:
+    """The checked lines at ``path``, filed by status so that one pass writes both the good and the bad."""
 
-    Events carry their store as ``key`` and the line as ``value``, as a message broker's sink expects, and
-    a ``dedupe_key`` by which receivers know a repeat. They are sorted by store and position across files,
-    so a busy store fills several files rather than one task.
-    """
-    is_valid = F.col("status") == "ok"
-    with cached(check_lines(across_cores(messages))) as lines:
-        events = lines.where(is_valid).select(
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = OutputTable(spark, path, _LINE_SCHEMA, {"status": F.col("status")})
+
+    def prepare(self, messages: DataFrame) -> ReplayLog:
+        """Replace the log with ``messages``. Each file is sorted by store and position."""
+        lines = check_lines(across_cores(messages))
+        self._table.replace(lines.sortWithinPartitions("status", "store_id", "event_id"))
+        return self
+
+    def events(self) -> DataFrame:
+        """The valid lines as a message broker's sink expects them: the store as ``key``, the line as ``value``.
+
+        ``event_id`` is their original order, and receivers know a repeat by its ``dedupe_key``.
+        """
+        valid = self._table.scan().where(F.col("status") == "ok")
+        return valid.select(
+            "event_id",
             F.col("store_id").alias("key"),
             F.col("payload").alias("value"),
             F.concat_ws("|", *_SALE).alias("dedupe_key"),
-            *("event_id", "status", *_SALE),
         )
-        writes = [
-            partial(replace_table, events.orderBy("key", "event_id"), f"{output}/events"),
-            partial(replace_table, lines.where(~is_valid).drop(*_SALE), f"{output}/skipped"),
-        ]
-        valid, skipped = run_together(messages.sparkSession, writes)
-    verdicts = valid.select("event_id", "status", *_SALE)
-    return verdicts.unionByName(skipped.select("event_id", "status"), allowMissingColumns=True)
+
+    def skipped(self) -> DataFrame:
+        """The lines that will not be sent, with the cause as ``status``."""
+        return self._table.scan().where(F.col("status") != "ok").select("event_id", "status", "payload")
+
+    def verdicts(self) -> DataFrame:
+        """Every line's status, with the fields of those that are valid."""
+        return self._table.scan().select("event_id", "status", *_SALE)

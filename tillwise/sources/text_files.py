@@ -45,12 +45,6 @@ def read_json(spark: SparkSession, path: str, schema: str, multi_line: bool = Fa
     return prepare(spark).read.options(**JSON_READ_OPTIONS).schema(schema).json(path, multiLine=multi_line)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a JSON-lines log unparsed: each line as ``payload``, with its ``source_file``."""
-    lines = prepare(spark).read.text(path, recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("payload"))
-
-
 def replace_json(rows: DataFrame, path: str) -> DataFrame:
     """Publish ``rows`` as the JSON-lines content of ``path`` and read them back under their schema."""
     table = OutputTable(rows.sparkSession, path, rows.schema.toDDL(), {}, "json", JSON_WRITE_OPTIONS)

@@ -23,7 +23,8 @@ FRESHNESS = clock.DAY
 
 _ACCEPTED_SCHEMA = """
     event_id bigint, event_time timestamp, store_id string, product_id string, quantity bigint, price double,
-    revenue double, temperature double, weather string, holiday bigint, sale_key string
+    revenue double, temperature double, weather string, holiday bigint,
+    sale_key struct<timestamp: string, store_id: string, product_id: string, quantity: bigint, price: double>
 """
 _REJECTED_SCHEMA = "event_id bigint, enqueued_time timestamp, payload string, reason string"
 _COUNTS_SCHEMA = "batch_id bigint, total bigint, valid bigint, invalid bigint"
@@ -92,7 +93,7 @@ def first_arrivals(checked: DataFrame) -> DataFrame:
         or_zero("first.temperature").alias("temperature"),
         F.coalesce(F.lower("first.weather"), F.lit(UNKNOWN)).alias("weather"),
         or_zero("first.holiday").alias("holiday"),
-        F.to_json(F.array(*(F.col(key).cast("string") for key in REQUIRED_KEYS))).alias("sale_key"),
+        F.struct(*REQUIRED_KEYS).alias("sale_key"),
     )
 
 
