@@ -13,7 +13,8 @@ from tests.rows import NOW, column, records
 from tillwise import session
 from tillwise.sources import schemas, text_files, topics
 from tillwise.sources.outputs import OutputTable, column_names
-from tillwise.sources.tables import MissingColumnError, MissingTableError, Tables, read_table
+from tillwise.sources.tables import MissingColumnError, MissingTableError, Tables, read_stream, read_table
+from tillwise.streaming.runs import StreamRun
 
 
 def test_a_load_is_appended_once(spark, tmp_path):
@@ -76,10 +77,23 @@ def test_broker_records_get_the_declared_schemas(spark):
     ]
 
 
-def test_checkpoints_go_to_the_configured_folder(spark):
+def test_a_written_table_can_be_followed_as_a_stream(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path), "id bigint")
+    table.replace(spark.range(5, 9))
+    table.replace(spark.range(1))
+    run = StreamRun.once(spark, "test")
+    for number in (1, 2):
+        table.append(spark.range(number, number + 1), number)
+        run.append_files(read_stream(spark, table.path, table.schema)).awaitTermination()
+    assert column(read_table(spark, run.output, table.schema), "id") == [0, 1, 2]
+
+
+def test_checkpoints_go_to_the_configured_folder_even_if_other_code_chose_another(spark, tmp_path):
     configured = spark.conf.get(session.SHARED_FOLDER_SETTING)
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     rows = session.checkpoint(spark.range(3))
     assert configured in session.scratch_folder(spark, "work")
+    assert session.shared_folder(spark) == session.shared_folder(spark)
     assert list(Path(configured).glob("*/rdd-*"))
     assert rows.count() == 3
 

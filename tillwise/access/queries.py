@@ -9,7 +9,7 @@ from tillwise.sources.tables import Tables
 
 
 def access_rights_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and rates of grants, overall and along four dimensions."""
+    """Counts and rates of access grants, overall and by role, department, resource and region."""
     return grants.grant_measures(Tables(spark, folder).grants)
 
 
@@ -19,18 +19,18 @@ def access_status_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def denied_access_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Denied requests per user."""
+    """How often and when last each user was denied access, to spot probing or missing grants."""
     return grants.denied_attempts(Tables(spark, folder).requests)
 
 
 def rls_region_visibility(spark: SparkSession, folder: str) -> DataFrame:
-    """What each user's roles and regions let them see."""
+    """How much each user's roles and regions let them see, to audit the row-level security."""
     tables = Tables(spark, folder)
     return row_security.region_overview(tables.grants, tables.transactions, tables.stores)
 
 
 def rls_store_list_visibility(spark: SparkSession, folder: str) -> DataFrame:
-    """What each user's store lists let them see."""
+    """How much each user's lists of stores let them see, to audit the row-level security."""
     tables = Tables(spark, folder)
     return row_security.store_list_overview(tables.grants, tables.transactions)
 

@@ -52,12 +52,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Sales analytics for a retail chain, on Spark.")
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, command in commands().items():
-        about = inspect.getdoc(command).replace("``", "")
-        subparser = subparsers.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        about, conventions = _about(command), _about(inspect.getmodule(command)).partition("\n\n")[2]
+        summary = about.splitlines()[0].replace("%", "%%")
+        subparser = subparsers.add_parser(name, help=summary, description=about, epilog=conventions)
         for parameter, kind, default in _parameters(command):
             if dataclasses.is_dataclass(kind):
+                group = subparser.add_argument_group(parameter, _about(kind))
                 for field, field_kind in get_type_hints(kind).items():
-                    _add_option(subparser, field, _required_type(field_kind), getattr(default or kind, field, None))
+                    _add_option(group, field, _required_type(field_kind), getattr(default or kind, field, None))
             else:
                 _add_option(subparser, parameter, kind, default)
         session = subparser.add_argument_group("session and result")
@@ -87,6 +89,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _about(documented: object) -> str:
+    return inspect.getdoc(documented).replace("``", "")
+
+
 def _parameters(command: Command) -> list[tuple[str, type, Any]]:
     """Name, type and default of each parameter after the session."""
     hints = get_type_hints(command)

@@ -43,7 +43,7 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees."""
+    """Gradient-boosted trees: each learns from a ``subsample`` of the rows and is damped by ``rate``."""
 
     trees: int = 200
     depth: int = 6

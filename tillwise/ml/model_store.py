@@ -15,6 +15,7 @@ from tillwise.ml.learners import FEATURES, with_vector
 from tillwise.operators import codebook
 from tillwise.session import run_together
 from tillwise.sources import folders
+from tillwise.sources.outputs import literal_table
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class ModelBundle:
     def _write(self, path: str) -> None:
         spark = self.codebook.sparkSession
         metadata = {**self.metadata, "targets": list(self.regressors), "version": self.version_name}
-        spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata))).write.text(f"{path}/metadata")
+        literal_table(spark, "value string", [[json.dumps(metadata)]]).write.text(f"{path}/metadata")
         self.codebook.write.parquet(f"{path}/codebook")
         run_together(spark, [partial(model.save, f"{path}/{target}") for target, model in self.regressors.items()])
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,17 @@ from tillwise.ml import demand
 from tillwise.ml.features import TARGETS
 from tillwise.ml.learners import Boosting, Ridge
 from tillwise.session import run_together
-from tillwise.sources.outputs import OutputTable
+from tillwise.sources.outputs import OutputTable, literal_table
 from tillwise.sources.text_files import JSON_WRITE_OPTIONS, replace_json
 
 RETRAINING = Boosting(trees=300)
 HISTORY_RUNS = 50
 
 _HISTORY_SCHEMA = "run_time timestamp, decision string, model_version string, revenue_r2 double, quantity_r2 double"
+_COMPARISON_SCHEMA = """
+    target string, train_rows bigint, test_rows bigint, old_mae double, old_rmse double, old_r2 double,
+    new_mae double, new_rmse double, new_r2 double
+"""
 
 
 def history_table(spark: SparkSession, output: str) -> OutputTable:
@@ -38,16 +43,11 @@ def retrain_and_promote(
     )
     new = candidate.metadata["metrics"]
     promoted = all(new[target]["r2"] is not None and new[target]["r2"] >= old[target]["r2"] for target in TARGETS)
-    decision = F.lit("PROMOTE" if promoted else "REJECT").alias("decision")
-
-    report = replace_json(_comparison(data, old, new).select("*", decision), f"{output}/comparison")
-    run = spark.range(1).select(
-        F.current_timestamp().alias("run_time"),
-        decision,
-        F.lit(candidate.save(model_folder).version_name if promoted else None).cast("string").alias("model_version"),
-        *(F.lit(new[target]["r2"]).cast("double").alias(f"{target}_r2") for target in TARGETS),
-    )
-    record_run(history_table(spark, output), run)
+    decision = "PROMOTE" if promoted else "REJECT"
+    report = replace_json(_comparison(data, old, new).withColumn("decision", F.lit(decision)), f"{output}/comparison")
+    version = candidate.save(model_folder).version_name if promoted else None
+    run = (datetime.now(timezone.utc), decision, version, new["revenue"]["r2"], new["quantity"]["r2"])
+    record_run(history_table(spark, output), literal_table(spark, _HISTORY_SCHEMA, [run]))
     return report
 
 
@@ -58,16 +58,10 @@ def record_run(history: OutputTable, run: DataFrame, keep: int = HISTORY_RUNS) -
 
 def _comparison(data: demand.DemandData, old: dict[str, dict], new: dict[str, dict]) -> DataFrame:
     test_rows = data.held_out.count()
-    targets = [
-        data.rows.sparkSession.range(1, numPartitions=1).select(
-            F.lit(target).alias("target"),
-            F.lit(data.row_count - test_rows).cast("bigint").alias("train_rows"),
-            F.lit(test_rows).cast("bigint").alias("test_rows"),
-            *(F.lit(value).cast("double").alias(f"old_{name}") for name, value in old[target].items()),
-            *(F.lit(value).cast("double").alias(f"new_{name}") for name, value in new[target].items()),
-        )
+    rows = [
+        (target, data.row_count - test_rows, test_rows, *old[target].values(), *new[target].values())
         for target in TARGETS
     ]
-    return reduce(DataFrame.union, targets).withColumns(
+    return literal_table(data.rows.sparkSession, _COMPARISON_SCHEMA, rows).withColumns(
         {"r2_delta": F.col("new_r2") - F.col("old_r2"), "mae_delta": F.col("old_mae") - F.col("new_mae")}
     )

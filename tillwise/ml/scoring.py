@@ -91,7 +91,7 @@ def forecast(
         .withColumn("hour", F.explode(coming_hours))
         .withColumns({**calendar_parts("hour"), **{name: F.lit(value) for name, value in ASSUMED_CONDITIONS.items()}})
     )
-    revenue, margin = F.col("predicted_revenue"), INTERVAL_WIDTH * (models.rmse("revenue") or 0.0)
+    revenue, margin = cents("predicted_revenue"), round(INTERVAL_WIDTH * (models.rmse("revenue") or 0.0), 2)
     return models.predict(encode_situations(situations, models.codebook)).select(
         F.to_date("hour").alias("forecast_date"),
         F.col("sale_hour").alias("forecast_hour"),

@@ -18,7 +18,7 @@ from tillwise.sources.text_files import replace_json
 
 
 def monitoring_summary_7d(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """The last seven days of the monitoring log per event type."""
+    """The last seven days of model monitoring per event type, with errors near or over their threshold."""
     return history.event_summary(Tables(spark, folder).monitoring_events, as_of=as_of)
 
 
@@ -37,12 +37,12 @@ def retrain_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Each model version against its predecessor."""
+    """Each model version against its predecessor, metric by metric, with the winner named."""
     return history.version_comparison(Tables(spark, folder).monitoring_events)
 
 
 def model_registry_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Bring the model registry up to date with the monitoring log."""
+    """Register the retrained versions, promote one that matches the best R2 so far and archive the holder."""
     table = registry.registry_table(spark, output or scratch_folder(spark, "registry"))
     return registry.register_versions(Tables(spark, folder).monitoring_events, table).drop("monitor_id")
 
@@ -93,12 +93,12 @@ def drift_monitor_job(
 
 
 def category_price_drift(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """The last hour's prices against each category's baseline."""
+    """The last hour's prices against each category's earlier ones, to catch mispriced goods."""
     return data_drift.price_drift(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def feature_drift_tests(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """The last seven days' distributions against all earlier ones."""
+    """Whether the last seven days' prices, quantities, revenue and temperature are distributed as before."""
     return data_drift.distribution_drift(Tables(spark, folder).transactions, as_of=as_of)
 
 

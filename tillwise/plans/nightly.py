@@ -14,7 +14,7 @@ from tillwise.operators.recency import resolve_as_of
 from tillwise.plans.maintenance import purge_forecasts
 from tillwise.plans.summary_tables import rebuild_training_table
 from tillwise.sources import schemas
-from tillwise.sources.outputs import OutputTable, column_names
+from tillwise.sources.outputs import OutputTable, literal_table
 from tillwise.sources.tables import Tables
 from tillwise.sources.text_files import JSON_READ_OPTIONS
 from tillwise.streaming.runs import StreamRun
@@ -46,8 +46,7 @@ def run_nightly(
         entry = f"{run_id}-{step_no}"
         if not night.journal.has_load(entry):
             logger.info("Run %s, step %d: %s", run_id, step_no, step.__name__)
-            values = [F.lit(run_id), F.lit(step_no), F.lit(step.__name__), F.lit(step()).cast("bigint")]
-            record = night.spark.range(1, numPartitions=1).select(*values).toDF(*column_names(_JOURNAL_SCHEMA))
+            record = literal_table(night.spark, _JOURNAL_SCHEMA, [(run_id, step_no, step.__name__, step())])
             night.journal.append(record, entry)
     return night.journal.read().where(F.col("run_id") == run_id).drop("run_id")
 

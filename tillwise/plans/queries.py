@@ -65,32 +65,32 @@ def event_replay_job(spark: SparkSession, folder: str, output: str | None = None
 
 
 def training_table_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rebuild the hourly training table from the last 90 days."""
+    """Rebuild the table of hourly demand and its circumstances from the last 90 days, for modelling."""
     output = output or scratch_folder(spark, "training-table")
     return summary_tables.rebuild_training_table(Tables(spark, folder).transactions, output).table
 
 
 def hourly_summary_refresh_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rebuild the hourly summary per store and product."""
+    """Rebuild the hourly totals per store and product, so that they reflect corrected transactions."""
     output = output or scratch_folder(spark, "product-hours")
     return summary_tables.rebuild_product_hours(Tables(spark, folder).transactions, output)
 
 
 def hourly_store_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rebuild the hourly summary per store."""
+    """Rebuild the hourly totals per store, with the list of the categories it sold."""
     output = output or scratch_folder(spark, "store-hours")
     return summary_tables.rebuild_store_hours(Tables(spark, folder).transactions, output)
 
 
 def product_dimension_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rebuild the dimension of the products that were sold."""
+    """Rebuild the product dimension from what was sold, so that unlisted products get a row too."""
     tables = Tables(spark, folder)
     dimension = lookups.sold_products(tables.transactions, tables.products)
     return replace_table(dimension, output or scratch_folder(spark, "product-dimension"))
 
 
 def reference_data_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the product, region, segment and payment lookups as JSON."""
+    """Publish the product, region, segment and payment lookups as JSON for other systems to read."""
     tables, output = Tables(spark, folder), output or scratch_folder(spark, "lookups")
     return lookups.publish_lookups(tables.products, tables.stores, tables.transactions, output)
 

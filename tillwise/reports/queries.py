@@ -18,7 +18,7 @@ from tillwise.sources.tables import Tables
 
 
 def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline figures over all transactions."""
+    """Count, units and revenue range over all transactions, as a first look at a table."""
     return sales.sales_totals(Tables(spark, folder).transactions)
 
 
@@ -43,77 +43,77 @@ def daily_sales_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_performance_24h(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """How each product sold in the last 24 hours."""
+    """Volume, revenue and price range of each product in the last 24 hours, to spot movers and mispricing."""
     return sales.product_performance(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def store_comparison_hourly(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """Stores hour by hour over the last seven days."""
+    """The last seven days per store and hour, so that stores can be compared at the same time of day."""
     return sales.store_comparison(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def weather_impact_7d(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """The last seven days' sales by weather and temperature band."""
+    """The last seven days' sales by weather and temperature band, to show what each category depends on."""
     return sales.weather_impact(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def sales_trend_5m(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """Three days of five-minute totals per store and category."""
+    """Three days of five-minute totals per store and category, for the dashboard's trend lines."""
     return sales.sales_trend(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue and growth per store and category."""
+    """Daily revenue per store and category, with growth against their previous day with sales."""
     return sales.daily_trend(Tables(spark, folder).transactions)
 
 
 def surge_hours(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """The latest day's hours, flagged where revenue surged."""
+    """The latest day's hours, flagged where revenue lies two deviations above that day's mean."""
     return sales.surges(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def hot_holiday_revenue(
     spark: SparkSession, folder: str, first: date = date(2026, 1, 1), last: date = date(2026, 3, 31)
 ) -> DataFrame:
-    """Revenue on hot holidays within a range of dates."""
+    """Revenue per store and category on holidays above 30 degrees, from ``first`` to ``last``."""
     return sales.hot_holidays(Tables(spark, folder).transactions, first, last)
 
 
 def latest_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The 1000 newest transactions."""
+    """The 1000 newest transactions, for the live dashboard."""
     return sales.newest(Tables(spark, folder).transactions)
 
 
 def largest_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The 100 largest transactions."""
+    """The 100 largest single transactions, for a look at what drives the peaks."""
     return sales.largest(Tables(spark, folder).transactions)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten products that brought in the most."""
+    """The ten products with the highest revenue, by name."""
     tables = Tables(spark, folder)
     return sales.best_products(tables.transactions, tables.products)
 
 
 def sales_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
-    """All sales, overall and by store, product, category, weather, date and hour."""
+    """A profile of all sales, overall and ranked by store, product, category, weather, date and hour."""
     return sales.breakdowns(Tables(spark, folder).transactions)
 
 
 def random_transaction_sample(spark: SparkSession, folder: str, size: int = 10_000, seed: int = 42) -> DataFrame:
-    """A repeatable uniform sample of the transactions."""
+    """A uniform sample of the transactions that is the same on every run, for quick model checks."""
     shown = Tables(spark, folder).transactions.select("txn_id", "event_time", "store_id", "product_id", "revenue")
     return exact_sample(shown, "txn_id", size, seed)
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Every transaction with its store's name, place and type."""
+    """Every transaction with its store's name, place and type, as the base of regional reports."""
     tables = Tables(spark, folder)
     return regions.with_store_details(tables.transactions, tables.stores)
 
 
 def regional_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily figures per region and city."""
+    """Daily volume, revenue, variety and temperature per region and city."""
     tables = Tables(spark, folder)
     return regions.daily_summary(tables.transactions, tables.stores)
 
@@ -125,44 +125,44 @@ def product_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def day_over_day_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Growth between trading days, per region and for the chain."""
+    """Revenue growth from one trading day to the next, per region and for the whole chain."""
     tables = Tables(spark, folder)
     return regions.daily_growth(tables.transactions, tables.stores)
 
 
 def regional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores, sales, alerts and forecasts per region."""
+    """Each region's stores, sales, alerts and forecasts side by side."""
     tables = Tables(spark, folder)
     return regions.scorecard(tables.stores, tables.transactions, tables.alerts, tables.forecasts)
 
 
 def ingest_health_5m(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """The last 24 hours of ingestion in five-minute buckets."""
+    """Throughput, latency and health of ingestion in five-minute buckets over the last 24 hours."""
     return ingestion.health_buckets(Tables(spark, folder).transactions, as_of=as_of)
 
 
 def ingest_performance_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Event rate, latency and service level per hour."""
+    """Event rate, latency and the share of events that arrived within five seconds, per hour."""
     return ingestion.hourly_performance(Tables(spark, folder).transactions)
 
 
 def throughput_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Volume, peak rate and worst service level per day."""
+    """Each day's volume with its peak rate and worst service level, for capacity planning."""
     return ingestion.daily_throughput(Tables(spark, folder).transactions)
 
 
 def ingest_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact distribution of the ingest lag."""
+    """The exact range, mean, median and 95th percentile of the time that sales take to arrive."""
     return ingestion.exact_lag_percentiles(Tables(spark, folder).transactions)
 
 
 def ingest_lag_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate ingest lag percentiles per store."""
+    """Ingest lag percentiles per store from sketches, for tables too large to sort."""
     return ingestion.approximate_lag_percentiles(Tables(spark, folder).transactions)
 
 
 def etl_health_score(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """Freshness and coverage of each region's data as one score."""
+    """Freshness and coverage of each region's data as one score from 0 to 100."""
     tables = Tables(spark, folder)
     return ingestion.health_scores(tables.transactions, tables.stores, as_of=as_of)
 
@@ -186,30 +186,30 @@ def component_health(spark: SparkSession, folder: str) -> DataFrame:
 def alert_summary_hourly(
     spark: SparkSession, folder: str, limits: alerts.SeverityLimits = alerts.SCORE_SCALE
 ) -> DataFrame:
-    """Alerts per hour, store, type and severity."""
+    """Alert counts per hour, store, type and severity, for the alert timeline."""
     return alerts.hourly_summary(Tables(spark, folder).alerts, limits)
 
 
 def alert_summary_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts per day and store, with the store's region."""
+    """Daily alert counts per store with its region, graded on the revenue scale of severity."""
     tables = Tables(spark, folder)
     return alerts.regional_summary(tables.alerts, tables.stores)
 
 
 def recent_activity_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest alert, monitoring events and report reads."""
+    """The newest alert, monitoring events and report reads in local time, for the operations page."""
     tables = Tables(spark, folder)
     return alerts.activity_feeds(tables.alerts, tables.monitoring_events, tables.requests)
 
 
 def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
-    """Every forecast beside its category's sales."""
+    """Every forecast beside what its store really sold of that category in that hour."""
     tables = Tables(spark, folder)
     return forecasts.versus_actual(tables.forecasts, tables.transactions)
 
 
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Every forecast scored against its product's sales."""
+    """Every forecast's error, accuracy score and interval hit against its product's real sales."""
     tables = Tables(spark, folder)
     return forecasts.product_accuracy(tables.forecasts, tables.transactions)
 
@@ -227,7 +227,7 @@ def forecast_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_error_metrics(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """Error measures of past forecasts per model version."""
+    """Error measures of the forecasts whose time has come, to compare model versions in use."""
     tables = Tables(spark, folder)
     return forecasts.error_metrics(tables.forecasts, tables.transactions, as_of=as_of)
 
@@ -243,12 +243,12 @@ def revenue_time_intelligence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The top five and the top five percent of customers."""
+    """The five biggest customers and everyone in the top five percent by spending."""
     return customers.top_spenders(Tables(spark, folder).transactions)
 
 
 def dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """The core measures under every choice of region and category."""
+    """The dashboard's core measures, ready for every choice of its region and category filters."""
     tables = Tables(spark, folder)
     return dashboard.measures_for_every_choice(tables.transactions, tables.stores)
 
@@ -269,10 +269,10 @@ def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promotion_tagging(spark: SparkSession, folder: str) -> DataFrame:
-    """The promotions that apply to every transaction."""
+    """The promotions that apply to each transaction, with their discount and expected lift."""
     return promotions.tag_promotions(Tables(spark, folder).transactions)
 
 
 def demand_multipliers(spark: SparkSession, folder: str) -> DataFrame:
-    """The expected demand factors of every transaction."""
+    """How far time of day, weekend and weather should raise or lower each transaction's demand."""
     return promotions.demand_factors(Tables(spark, folder).transactions)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REQUIRED_SETTINGS = {
     # Dates, hours and windows are UTC throughout.
     "spark.sql.session.timeZone": "UTC",
-    # The default INT96 timestamps carry no statistics, so time filters could skip no row group.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key is still an object.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM only interprets longer methods, which makes the long validation rules several times slower.
@@ -36,6 +35,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default INT96 timestamps carry no statistics, so time filters could skip no row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # How finely one input partition may be split, so that a small batch does not become a task per core of a cluster.
@@ -65,13 +66,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="tillwise-")
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named and not urlparse(current or "").path.startswith(f"{urlparse(named).path.rstrip('/')}/"):
+        context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
     return context.getCheckpointDir()
 
 

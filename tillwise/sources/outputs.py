@@ -7,7 +7,7 @@ there. Earlier versions stay in place for running readers, until the storage's o
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of plain values as a typed table, without starting Python on the executors."""
+    row_type = StructType.fromDDL(schema)
+    values = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*values)))
+
+
 def column_names(schema: str) -> list[str]:
     """The names of a declared schema's columns."""
     return StructType.fromDDL(schema).names

@@ -53,7 +53,10 @@ def read_table(spark: SparkSession, path: str, schema: str, required: Iterable[s
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet or JSON-lines files that arrive in ``path``, oldest first. A single file works too."""
+    """Stream the Parquet or JSON-lines files that arrive in ``path``, oldest first. A single file works too.
+
+    Of a table that a job appends to, the current version is followed.
+    """
     if not folders.exists(prepare(spark), path):
         raise MissingTableError(f"There is no stream at {path}")
     reader = spark.readStream.format("json" if path.endswith(".jsonl") else "parquet").schema(schema)
@@ -62,8 +65,8 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return reader.load(path)
+        return reader.load(f"{parent}{slash}{{{name}}}")
+    return reader.load(folders.current_version(spark, path)).select(*column_names(schema))
 
 
 class Tables:
