@@ -87,7 +87,7 @@ def forecast_24h_job(
 ) -> DataFrame:
     """Forecast the next 24 hours with the saved models and append them to the forecast table at ``output``."""
     tables = Tables(spark, folder)
-    saved = _demand_models(spark, folder, models, least_rows=1, boosting=demand.ROUTINE_BOOSTING)
+    saved = _demand_models(spark, folder, models, least_rows=1)
     rows = scoring.forecast(tables.transactions, tables.stores, tables.products, saved)
     table = OutputTable(spark, output or scratch_folder(spark, "forecasts"), schemas.SALES_FORECASTS)
     return scoring.append_forecast(rows, table).drop("forecast_id", "product_id", "created_at")
@@ -118,8 +118,8 @@ def model_comparison(spark: SparkSession, folder: str, output: str | None = None
     return _write_ranking(ranking, output or scratch_folder(spark, "model-comparison"))
 
 
-def model_cross_validation(spark: SparkSession, folder: str, boosting: Boosting = demand.ROUTINE_BOOSTING) -> DataFrame:
-    """The nightly revenue model's errors on each of five folds, which show how stable its accuracy is."""
+def model_cross_validation(spark: SparkSession, folder: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """The revenue model's errors on each of five folds, which show how stable its accuracy is."""
     return evaluation.cross_validate(demand.DemandData.of(_training_source(spark, folder)), boosting)
 
 
@@ -199,13 +199,12 @@ def _demand_models(
     folder: str,
     models: str | None,
     least_rows: int = demand.LEAST_TRANSACTIONS,
-    boosting: Boosting = Boosting(),
     targets: tuple[str, ...] = features.TARGETS,
 ) -> ModelBundle:
     if models:
         return ModelBundle.load(spark, models)
     data = demand.DemandData.of(_training_source(spark, folder), least_rows)
-    return _save_and_reload(demand.train(data, boosting, targets))
+    return _save_and_reload(demand.train(data, targets=targets))
 
 
 def _save_and_reload(bundle: ModelBundle, models: str | None = None) -> ModelBundle:
