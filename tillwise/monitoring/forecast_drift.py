@@ -73,7 +73,8 @@ def monitor_drift(
     log = OutputTable(tables.spark, f"{output}/monitoring_events", schemas.MONITORING_EVENTS)
     log.start_as_copy_of(tables.read_or_empty("monitoring_events"))
     try:
-        verdict = assess_drift(tables.forecasts, tables.transactions, log.read(), policy, as_of)
+        transactions = tables.with_recent_sales(policy.window, as_of).transactions
+        verdict = assess_drift(tables.forecasts, transactions, log.read(), policy, as_of)
         report = replace_json(verdict, f"{output}/drift_report")
     except Exception as error:
         logger.exception("The drift check failed")

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.recency import AsOf, resolve_as_of
-from tillwise.sources.outputs import replace_table
+from tillwise.sources.outputs import by_day, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +60,8 @@ def purge_outliers(
     """Delete single-unit sales of at least ``least_revenue`` whose product is cheap or not listed."""
     dear = products.where(F.col("base_price") > cheap_up_to).select("product_id", F.lit(True).alias("is_dear"))
     is_outlier = (F.col("units_sold") == 1) & (F.col("revenue") >= least_revenue) & F.col("is_dear").isNull()
-    return _purge(transactions.join(dear, "product_id", "left"), is_outlier, output, transactions.columns)
+    priced = transactions.join(dear, "product_id", "left")
+    return _purge(priced, is_outlier, output, transactions.columns, by_day("event_time"))
 
 
 def reload_stores(rows: DataFrame, store_pattern: str, replacements: DataFrame, output: str) -> DataFrame:
@@ -68,10 +70,16 @@ def reload_stores(rows: DataFrame, store_pattern: str, replacements: DataFrame,
     return replace_table(others.unionByName(replacements), output)
 
 
-def _purge(rows: DataFrame, is_doomed: Column, output: str, columns: list[str] | None = None) -> Purge:
+def _purge(
+    rows: DataFrame,
+    is_doomed: Column,
+    output: str,
+    columns: list[str] | None = None,
+    partition_by: Mapping[str, Column] | None = None,
+) -> Purge:
     columns = columns or rows.columns
     deleted = rows.where(is_doomed).select(*columns)
     kept = rows.where(~is_doomed.eqNullSafe(True)).select(*columns)
-    purge = Purge(replace_table(kept, output), deleted, deleted.count())
+    purge = Purge(replace_table(kept, output, partition_by), deleted, deleted.count())
     logger.info("Left %d rows out of %s", purge.rows_deleted, output)
     return purge

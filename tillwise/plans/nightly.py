@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import or_zero
 from tillwise.ml import demand
+from tillwise.ml.features import TRAINING_PERIOD
 from tillwise.ml.learners import Boosting
 from tillwise.operators.recency import resolve_as_of
+from tillwise.plans.facts import fact_table
 from tillwise.plans.maintenance import purge_forecasts
 from tillwise.plans.summary_tables import rebuild_training_table
 from tillwise.sources import schemas
@@ -57,9 +60,8 @@ class _Night:
     def __init__(self, spark: SparkSession, staging: str, warehouse: str, run_id: str, boosting: Boosting) -> None:
         self.spark, self.staging, self.warehouse = spark, staging, warehouse
         self.run_id, self.boosting = run_id, boosting
-        tables = Tables(spark, warehouse)
-        self.facts = OutputTable(spark, tables.path("sales_transactions"), schemas.SALES_TRANSACTIONS)
-        self.forecasts = OutputTable(spark, tables.path("sales_forecasts"), schemas.SALES_FORECASTS)
+        self.tables, self.facts = Tables(spark, warehouse), fact_table(spark, warehouse)
+        self.forecasts = OutputTable(spark, self.tables.path("sales_forecasts"), schemas.SALES_FORECASTS)
         self.journal = OutputTable(spark, f"{warehouse}/journal", _JOURNAL_SCHEMA)
 
     def copy_staging(self) -> int:
@@ -77,7 +79,8 @@ class _Night:
 
     def prepare_training_data(self) -> int:
         """Replace the hourly training table."""
-        return rebuild_training_table(self.facts.read(), f"{self.warehouse}/training_table").rows_prepared
+        recent_sales = self.tables.with_recent_sales(TRAINING_PERIOD).transactions
+        return rebuild_training_table(recent_sales, f"{self.warehouse}/training_table").rows_prepared
 
     def train_model(self) -> int:
         """Train both demand models on the whole fact table and save them as the next version."""
@@ -87,5 +90,5 @@ class _Night:
 
     def purge_forecasts(self) -> int:
         """Delete the forecasts that are more than a week older than the latest sale."""
-        now = resolve_as_of(self.facts.read())
+        now = resolve_as_of(self.tables.with_recent_sales(timedelta()).transactions)
         return purge_forecasts(self.forecasts.read(), now, self.forecasts.path).rows_deleted

@@ -10,9 +10,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.functions import clock
+from tillwise.ml.features import TRAINING_PERIOD
 from tillwise.ml.learners import Boosting
 from tillwise.operators.recency import resolve_as_of
-from tillwise.plans import audit, conversion, lookups, maintenance, nightly, replay, summary_tables, zscore_alerts
+from tillwise.plans import (
+    audit,
+    conversion,
+    facts,
+    lookups,
+    maintenance,
+    nightly,
+    replay,
+    summary_tables,
+    zscore_alerts,
+)
 from tillwise.reports import kpis
 from tillwise.reports.forecasts import forecast_time
 from tillwise.session import scratch_folder
@@ -32,6 +44,33 @@ def nightly_run(
     return nightly.run_nightly(tables.transactions, tables.forecasts, staging, warehouse, run_id, boosting)
 
 
+def streamed_sales_load_job(
+    spark: SparkSession, folder: str, warehouse: str | None = None, loading: facts.Loading = facts.Loading()
+) -> DataFrame:
+    """Add the tills' sales to the warehouse's fact table, so that reports and models see them.
+
+    The table starts as a copy of the folder's transactions. Running again loads only what is new.
+    """
+    tables, warehouse = Tables(spark, folder), warehouse or scratch_folder(spark, "warehouse")
+    table = facts.fact_table(spark, warehouse).start_as_copy_of(tables.read_or_empty("sales_transactions"))
+    run = loading.run(warehouse, facts.STREAMED)
+    sales = facts.streamed_sales(run.source(tables, "sales_events"), tables.products)
+    return facts.load_sales(sales, facts.STREAMED, table, run)
+
+
+def posted_sales_load_job(
+    spark: SparkSession, folder: str, warehouse: str | None = None, loading: facts.Loading = facts.Loading()
+) -> DataFrame:
+    """Add the sales that were posted to the web service to the warehouse's fact table.
+
+    The table starts as a copy of the folder's transactions. Running again loads only what is new.
+    """
+    tables, warehouse = Tables(spark, folder), warehouse or scratch_folder(spark, "warehouse")
+    table = facts.fact_table(spark, warehouse).start_as_copy_of(tables.read_or_empty("sales_transactions"))
+    run = loading.run(warehouse, facts.POSTED)
+    return facts.load_sales(facts.posted_sales(run.source(tables, "api_requests")), facts.POSTED, table, run)
+
+
 def convert_csv(spark: SparkSession, source: str, output: str, multi_line: bool = True) -> DataFrame:
     """Convert a CSV export of transactions to Parquet, and return control totals of the converted files."""
     return conversion.control_totals(conversion.convert_export(spark, source, output, multi_line).table)
@@ -63,10 +102,13 @@ def event_replay_job(spark: SparkSession, folder: str, output: str | None = None
     return replay.ReplayLog(spark, output or scratch_folder(spark, "replay")).prepare(messages).verdicts()
 
 
-def training_table_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def training_table_job(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
     """Rebuild the table of hourly demand and its circumstances from the last 90 days, for modelling."""
     output = output or scratch_folder(spark, "training-table")
-    return summary_tables.rebuild_training_table(Tables(spark, folder).transactions, output).table
+    transactions = Tables(spark, folder).with_recent_sales(TRAINING_PERIOD, as_of).transactions
+    return summary_tables.rebuild_training_table(transactions, output, as_of).table
 
 
 def hourly_summary_refresh_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -94,16 +136,20 @@ def reference_data_job(spark: SparkSession, folder: str, output: str | None = No
     return lookups.publish_lookups(tables.products, tables.stores, tables.transactions, output)
 
 
-def dashboard_push_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dashboard_push_job(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
     """Publish the last five minutes' 100 best sellers as the live dashboard's JSON feed."""
-    feed = kpis.best_sellers_now(Tables(spark, folder).transactions)
+    transactions = Tables(spark, folder).with_recent_sales(clock.FIVE_MINUTES, as_of).transactions
+    feed = kpis.best_sellers_now(transactions, clock.FIVE_MINUTES, as_of=as_of)
     return replace_json(feed, output or scratch_folder(spark, "dashboard-feed"))
 
 
 def kpi_verification_job(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The dashboard's readiness figures. A missing table gives zeros or no rows, not a failure."""
     sources = ("sales_transactions", "sales_alerts", "sales_forecasts")
-    return kpis.readiness_figures(*map(Tables(spark, folder).read_or_empty, sources), as_of)
+    tables = Tables(spark, folder).with_recent_sales(kpis.FORECAST_PERIOD, as_of)
+    return kpis.readiness_figures(*map(tables.read_or_empty, sources), as_of)
 
 
 def data_quality_audit_job(

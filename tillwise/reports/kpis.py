@@ -12,6 +12,9 @@ from tillwise.functions.arithmetic import cents, or_zero
 from tillwise.operators.recency import AsOf, recent, resolve_as_of
 from tillwise.reports.forecasts import forecast_time, versus_actual
 
+# The longest period that a readiness figure covers.
+FORECAST_PERIOD = 2 * clock.DAY
+
 
 def readiness_figures(
     transactions: DataFrame, alerts: DataFrame, forecasts: DataFrame, as_of: AsOf = None
@@ -25,7 +28,7 @@ def readiness_figures(
     stores = recent(transactions, clock.DAY, now).groupBy(F.col("store_id").alias("item")).agg(*sales)
     top_stores = stores.orderBy(cents("total").desc(), "item").limit(5)
     alert_types = recent(alerts, clock.DAY, now, "alert_time").groupBy(F.col("alert_type").alias("item"))
-    errors = versus_actual(forecasts.where(forecast_time() >= now - 2 * clock.DAY), transactions)
+    errors = versus_actual(forecasts.where(forecast_time() >= now - FORECAST_PERIOD), transactions)
     return (
         _named("snapshot", snapshot)
         .union(_named("top_stores", top_stores))

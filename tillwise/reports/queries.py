@@ -5,9 +5,11 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.functions import clock
 from tillwise.gold.sales import hourly_totals
@@ -44,22 +46,22 @@ def daily_sales_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_performance_24h(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Volume, revenue and price range of each product in the last 24 hours, to spot movers and mispricing."""
-    return sales.product_performance(Tables(spark, folder).transactions, as_of=as_of)
+    return _over_recent(sales.product_performance, Tables(spark, folder), clock.DAY, as_of)
 
 
 def store_comparison_hourly(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The last seven days per store and hour, so that stores can be compared at the same time of day."""
-    return sales.store_comparison(Tables(spark, folder).transactions, as_of=as_of)
+    return _over_recent(sales.store_comparison, Tables(spark, folder), clock.WEEK, as_of)
 
 
 def weather_impact_7d(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The last seven days' sales by weather and temperature band, to show what each category depends on."""
-    return sales.weather_impact(Tables(spark, folder).transactions, as_of=as_of)
+    return _over_recent(sales.weather_impact, Tables(spark, folder), clock.WEEK, as_of)
 
 
 def sales_trend_5m(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Three days of five-minute totals per store and category, for the dashboard's trend lines."""
-    return sales.sales_trend(Tables(spark, folder).transactions, as_of=as_of)
+    return _over_recent(sales.sales_trend, Tables(spark, folder), sales.TREND_PERIOD, as_of)
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,14 +71,14 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def surge_hours(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The latest day's hours, flagged where revenue lies two deviations above that day's mean."""
-    return sales.surges(Tables(spark, folder).transactions, as_of=as_of)
+    return sales.surges(Tables(spark, folder).with_recent_sales(timedelta(), as_of).transactions, as_of=as_of)
 
 
 def hot_holiday_revenue(
     spark: SparkSession, folder: str, first: date = date(2026, 1, 1), last: date = date(2026, 3, 31)
 ) -> DataFrame:
     """Revenue per store and category on holidays above 30 degrees, from ``first`` to ``last``."""
-    return sales.hot_holidays(Tables(spark, folder).transactions, first, last)
+    return sales.hot_holidays(Tables(spark, folder).with_sales_since(F.lit(first)).transactions, first, last)
 
 
 def latest_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +140,7 @@ def regional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_health_5m(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Throughput, latency and health of ingestion in five-minute buckets over the last 24 hours."""
-    return ingestion.health_buckets(Tables(spark, folder).transactions, as_of=as_of)
+    return _over_recent(ingestion.health_buckets, Tables(spark, folder), clock.DAY, as_of)
 
 
 def ingest_performance_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +169,7 @@ def etl_health_score(spark: SparkSession, folder: str, as_of: datetime | None =
     return ingestion.health_scores(tables.transactions, tables.stores, as_of=as_of)
 
 
-def component_health(spark: SparkSession, folder: str) -> DataFrame:
+def component_health(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Whether every part of the system has written within a day of the latest sale."""
     tables = Tables(spark, folder)
     write_times = {
@@ -180,7 +182,7 @@ def component_health(spark: SparkSession, folder: str) -> DataFrame:
         "api_requests": "received_at",
     }
     heartbeats = {name: tables.read_or_empty(name).select(column) for name, column in write_times.items()}
-    return ingestion.component_health(heartbeats, resolve_as_of(heartbeats["sales_transactions"]), clock.DAY)
+    return ingestion.component_health(heartbeats, resolve_as_of(heartbeats["sales_transactions"], as_of), clock.DAY)
 
 
 def alert_summary_hourly(
@@ -204,31 +206,31 @@ def recent_activity_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Every forecast beside what its store really sold of that category in that hour."""
-    tables = Tables(spark, folder)
+    tables = _since_first_forecast(Tables(spark, folder))
     return forecasts.versus_actual(tables.forecasts, tables.transactions)
 
 
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Every forecast's error, accuracy score and interval hit against its product's real sales."""
-    tables = Tables(spark, folder)
+    tables = _since_first_forecast(Tables(spark, folder))
     return forecasts.product_accuracy(tables.forecasts, tables.transactions)
 
 
 def forecast_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Daily forecast totals against revenue, with the store's region."""
-    tables = Tables(spark, folder)
+    tables = _since_first_forecast(Tables(spark, folder))
     return forecasts.by_region(tables.forecasts, tables.transactions, tables.stores)
 
 
 def forecast_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """The mean prediction, actual and error of each store's forecasts."""
-    tables = Tables(spark, folder)
+    tables = _since_first_forecast(Tables(spark, folder))
     return forecasts.by_store(tables.forecasts, tables.transactions)
 
 
 def forecast_error_metrics(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Error measures of the forecasts whose time has come, to compare model versions in use."""
-    tables = Tables(spark, folder)
+    tables = _since_first_forecast(Tables(spark, folder))
     return forecasts.error_metrics(tables.forecasts, tables.transactions, as_of=as_of)
 
 
@@ -247,25 +249,25 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.top_spenders(Tables(spark, folder).transactions)
 
 
-def dashboard_measures(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_measures(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The dashboard's core measures, ready for every choice of its region and category filters."""
     tables = Tables(spark, folder)
-    return dashboard.measures_for_every_choice(tables.transactions, tables.stores)
+    return dashboard.measures_for_every_choice(tables.transactions, tables.stores, as_of)
 
 
 def filtered_measures(
-    spark: SparkSession, folder: str, filters: dashboard.Filters = dashboard.Filters()
+    spark: SparkSession, folder: str, filters: dashboard.Filters = dashboard.Filters(), as_of: datetime | None = None
 ) -> DataFrame:
     """The core measures for any selection of regions, categories and dates."""
     tables = Tables(spark, folder)
-    return dashboard.measures(tables.transactions, tables.stores, filters)
+    return dashboard.measures(tables.transactions, tables.stores, filters, as_of)
 
 
-def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_cards(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Formatted revenue, trend, discount, holiday and throughput cards per region."""
     tables = Tables(spark, folder)
     transactions = tables.transactions
-    return dashboard.cards(hourly_totals(transactions, tables.stores), resolve_as_of(transactions))
+    return dashboard.cards(hourly_totals(transactions, tables.stores), resolve_as_of(transactions, as_of))
 
 
 def promotion_tagging(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,3 +278,13 @@ def promotion_tagging(spark: SparkSession, folder: str) -> DataFrame:
 def demand_multipliers(spark: SparkSession, folder: str) -> DataFrame:
     """How far time of day, weekend and weather should raise or lower each transaction's demand."""
     return promotions.demand_factors(Tables(spark, folder).transactions)
+
+
+def _over_recent(
+    report: Callable[..., DataFrame], tables: Tables, period: timedelta, as_of: datetime | None
+) -> DataFrame:
+    return report(tables.with_recent_sales(period, as_of).transactions, period, as_of)
+
+
+def _since_first_forecast(tables: Tables) -> Tables:
+    return tables.with_sales_since(tables.forecasts.select(F.min("forecast_date")).scalar())

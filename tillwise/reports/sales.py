@@ -14,6 +14,8 @@ from tillwise.operators.ordering import top_rows, with_rank
 from tillwise.operators.recency import AsOf, on_dates, recent, resolve_as_of
 from tillwise.session import checkpoint
 
+TREND_PERIOD = 3 * clock.DAY
+
 
 def sales_totals(transactions: DataFrame) -> DataFrame:
     """One row of headline figures over everything that was sold."""
@@ -135,7 +137,7 @@ def product_windows(transactions: DataFrame, length: timedelta) -> DataFrame:
     )
 
 
-def sales_trend(transactions: DataFrame, period: timedelta = 3 * clock.DAY, as_of: AsOf = None) -> DataFrame:
+def sales_trend(transactions: DataFrame, period: timedelta = TREND_PERIOD, as_of: AsOf = None) -> DataFrame:
     """Five-minute totals per store and category for the whole windows of the recent period.
 
     ``avg_price`` is the mean of the products' mean prices, so a best seller does not dominate it.

@@ -75,6 +75,7 @@ def check_events(requests: DataFrame) -> DataFrame:
     return events.withColumns({"status": status, "unit_price": unit_price}).select(
         "request_id",
         "event_index",
+        "received_at",
         "status",
         *(F.when(F.col("status") == STORED, F.col(name)).alias(name) for name in sale),
     )

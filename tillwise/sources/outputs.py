@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.sources import folders
 
-LOAD = "load"
+LOAD, DAY = "load", "day"
 FIRST_LOAD = "base"
 
 
@@ -42,8 +42,8 @@ def column_names(schema: str) -> list[str]:
 class OutputTable:
     """A table at ``path``. ``partition_by`` names folder levels and the text each row is filed under.
 
-    Writing shuffles nothing: each task writes a file per folder that it has rows for. Rows that are spread
-    over many folders should be partitioned by range first.
+    Each task writes a file per folder that it has rows for. Where rows are spread over many folders,
+    ``rebalance`` first gathers them into tasks of even size, as many for each folder as it needs.
     """
 
     spark: SparkSession
@@ -52,6 +52,7 @@ class OutputTable:
     partition_by: Mapping[str, Column] = field(default_factory=dict)
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    rebalance: bool = False
 
     def folder(self) -> str:
         """The folder of the current version, which any Spark, Hive or Arrow reader can open."""
@@ -118,12 +119,19 @@ class OutputTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         filed = rows.select(*column_names(self.schema), *(by.alias(name) for name, by in self.partition_by.items()))
+        if self.rebalance:
+            filed = filed.hint("rebalance", *self.partition_by)
         filed.write.save(folder, self.file_format, partitionBy=list(self.partition_by), **self.options)
 
 
 def by_day(time_column: Column | str) -> dict[str, Column]:
     """Folders by UTC day, for tables that are read a few days at a time."""
-    return {"day": F.to_date(time_column).cast("string")}
+    return {DAY: F.to_date(time_column).cast("string")}
+
+
+def filed_days(spark: SparkSession, path: str) -> list[str]:
+    """The days that the table at ``path`` has folders for; none unless it is filed by day."""
+    return sorted(set(folders.suffixes(spark, f"{folders.current_version(spark, path)}/{LOAD}=*", f"{DAY}=")))
 
 
 def by_month(time_column: str) -> dict[str, Column]:
@@ -133,4 +141,5 @@ def by_month(time_column: str) -> dict[str, Column]:
 
 def replace_table(rows: DataFrame, path: str, partition_by: Mapping[str, Column] | None = None) -> DataFrame:
     """Make ``rows`` the whole content of the Parquet table at ``path`` and return it as stored."""
-    return OutputTable(rows.sparkSession, path, rows.schema.toDDL(), partition_by or {}).replace(rows)
+    table = OutputTable(rows.sparkSession, path, rows.schema.toDDL(), partition_by or {}, rebalance=bool(partition_by))
+    return table.replace(rows)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.functions import clock
 from tillwise.session import prepare
 from tillwise.sources import folders, schemas
-from tillwise.sources.outputs import column_names, empty_table
+from tillwise.sources.outputs import DAY, column_names, empty_table, filed_days
 from tillwise.sources.text_files import read_csv, read_json
 
+FACT_TABLE = "sales_transactions"
+
 _ENDINGS = (".parquet", ".csv", ".jsonl")
 
 
@@ -30,11 +35,14 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows
 
 
-def read_table(spark: SparkSession, path: str, schema: str, required: Iterable[str] = ()) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: str, required: Iterable[str] = (), first_day: Column | None = None
+) -> DataFrame:
     """Read a file, a folder or the current version of a table that a job wrote, under ``schema``.
 
     A path that ends in ``.csv`` or ``.jsonl`` is read as such, any other as Parquet. A column that the
-    files lack is null, unless it is ``required``.
+    files lack is null, unless it is ``required``. Of a Parquet table that is filed by day, the folders
+    before ``first_day`` are skipped.
     """
     if not folders.exists(prepare(spark), path):
         raise MissingTableError(f"There is no table at {path}")
@@ -48,6 +56,8 @@ def read_table(spark: SparkSession, path: str, schema: str, required: Iterable[s
         if required:
             require_columns(spark.read.parquet(location), required)
         rows = spark.read.schema(schema).parquet(location)
+        if first_day is not None and DAY in rows.columns and filed_days(spark, path):
+            rows = rows.where(F.col(DAY).try_cast("date") >= first_day)
     names = column_names(schema)
     return rows if rows.columns == names else rows.select(*names)
 
@@ -72,9 +82,28 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
 class Tables:
     """The tables of one folder, each a file or folder ``<name>.parquet``, ``<name>.csv`` or ``<name>.jsonl``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, first_sales_day: Column | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._first_sales_day = first_sales_day
+
+    def with_sales_since(self, start: Column) -> Tables:
+        """The same tables, for a job that needs no transaction from before the UTC day of ``start``.
+
+        A fact table that is filed by day then leaves its earlier folders unopened. Any other is read
+        whole, so the job must still apply its own time filter.
+        """
+        return Tables(self.spark, self.folder, F.to_date(start))
+
+    def with_recent_sales(self, period: timedelta, as_of: datetime | None = None) -> Tables:
+        """``with_sales_since`` for the ``period`` before ``as_of``, or else before the newest day on file."""
+        if as_of is not None:
+            return self.with_sales_since(clock.instant(as_of) - period)
+        days = filed_days(self.spark, self.path(FACT_TABLE))
+        if not days:
+            return self
+        newest_day = F.array_max(F.lit(days).try_cast("array<timestamp>"))
+        return self.with_sales_since(newest_day - period)
 
     def path(self, name: str) -> str:
         """Where the table lies, or where it would be written."""
@@ -83,7 +112,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table under its declared schema; fails if it is missing."""
-        return read_table(self.spark, self.path(name), schemas.BY_TABLE[name])
+        first_day = self._first_sales_day if name == FACT_TABLE else None
+        return read_table(self.spark, self.path(name), schemas.BY_TABLE[name], first_day=first_day)
 
     def find(self, name: str) -> DataFrame | None:
         """The table, or ``None`` if it is missing."""
@@ -104,7 +134,7 @@ class Tables:
     @property
     def transactions(self) -> DataFrame:
         """The sales fact table, one row per stored sale line."""
-        return self.read("sales_transactions")
+        return self.read(FACT_TABLE)
 
     @property
     def stores(self) -> DataFrame:

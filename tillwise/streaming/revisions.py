@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillwise.functions import clock
 from tillwise.operators.joins import look_up
 from tillwise.session import cached
-from tillwise.sources.outputs import LOAD, OutputTable, by_day
+from tillwise.sources.outputs import DAY, LOAD, OutputTable, by_day
 
 SLICE = clock.FIVE_MINUTES
 
@@ -63,14 +63,14 @@ class BatchLog:
         start = F.unix_micros(clock.window_start(moment, length))
         by_folder = moments.toDF(self.time_column).groupBy(*self._table.partition_by.values())
         days = by_folder.agg(F.min(start), F.max(start)).collect()
-        facts = self._table.scan().where(F.col("day").isin([day for day, _, _ in days]))
+        facts = self._table.scan().where(F.col(DAY).isin([day for day, _, _ in days]))
         if 0 < len(days) <= _MOST_TIME_RANGES:
             ranges = [
                 (moment >= F.timestamp_micros(F.lit(first))) & (moment < F.timestamp_micros(F.lit(last)) + length)
                 for _, first, last in days
             ]
             facts = facts.where(reduce(operator.or_, ranges))
-        return facts.drop(LOAD, "day")
+        return facts.drop(LOAD, DAY)
 
 
 class RevisedTable:

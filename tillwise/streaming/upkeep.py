@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.session import prepare
 from tillwise.sources import folders
-from tillwise.sources.outputs import LOAD, OutputTable
+from tillwise.sources.outputs import DAY, LOAD, OutputTable
 from tillwise.streaming import activity, anomalies, correlation, sessions, sliding, summaries
 
 logger = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def _merge_batches(spark: SparkSession, path: str) -> None:
     if not spark.read.format("binaryFile").load(location).inputFiles():
         return
     stored = spark.read.parquet(location)
-    days = {"day": F.col("day")} if "day" in stored.columns else {}
+    days = {DAY: F.col(DAY)} if DAY in stored.columns else {}
     table = OutputTable(spark, path, stored.drop(LOAD, *days).schema.toDDL(), days)
     newest, rows = max(map(int, table.loads())), table.scan()
     if newest > 0:
