@@ -85,6 +85,8 @@ def _transactions(draw: Random) -> list[dict]:
             similarity_score=[None, -0.1, 0.0, 0.3, 0.7, 0.99, 1.0, 1.1],
             is_viral=[True, False, None],
         )
+        lag = row["ingest_lag_seconds"]
+        row["enqueued_time"] = None if lag is None else moment + timedelta(seconds=lag)
         rows.append(sale(event_time=moment, revenue=row["units_sold"] * row["unit_price"], **row))
     return _with_copies(draw, rows)
 

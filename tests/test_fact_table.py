@@ -87,5 +87,6 @@ def test_streamed_and_posted_sales_reach_the_reports_exactly_once(spark, tmp_pat
     ids = column(Tables(spark, warehouse).transactions.select("txn_id"), "txn_id")
     assert len(ids) == len(set(ids)) == 6
     last_day = reports.product_performance_24h(spark, warehouse)
-    assert last_day.select("total_transactions", "total_revenue").first() == (6, 211)
+    totals = last_day.select("category", "total_transactions", "total_revenue")
+    assert sorted(totals.collect()) == [("Beverage", 4, 11), ("Unknown", 2, 200)]
     assert column(read_table(spark, f"{warehouse}/streamed_log", "loaded bigint"), "loaded") == [1, 2]

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from tests.rows import NOW, at, column, records, request, sale, table, write_tables
+from tillwise.ml import demand, retraining
+from tillwise.ml.learners import Boosting
+from tillwise.ml.model_store import ModelBundle
 from tillwise.monitoring import data_drift, forecast_drift, health, queries, registry, shadow
 from tillwise.sources import schemas
 from tillwise.sources.tables import MissingTableError, Tables, read_table
@@ -70,6 +74,32 @@ def test_only_real_drift_starts_retraining(spark, drifting, monkeypatch):
     assert calls == ["live"]
 
 
+def test_a_retrained_model_is_registered_and_withdrawn_once_if_it_keeps_missing(spark, tmp_path, monkeypatch):
+    # Demand rises on both sides of freezing, which trees can learn and the linear baseline cannot.
+    degrees = [number % 41 - 20 for number in range(400)]
+    sales = [sale(temperature=float(value), revenue=float(abs(value)), units_sold=abs(value)) for value in degrees]
+    forecast = {"forecast_date": NOW.date(), "forecast_hour": 20, "store_id": "S01", "category": "Beverage"}
+    forecasts = [forecast | {"predicted_revenue": Decimal(1), "created_at": NOW}] * 24
+    folder = write_tables(tmp_path / "tables", sales_transactions=sales, sales_forecasts=forecasts)
+    monitor, models = str(tmp_path / "monitor"), str(tmp_path / "models")
+    demand.train(demand.DemandData.of(Tables(spark, folder).transactions), Boosting(trees=1, depth=1)).save(models)
+    retrain = partial(retraining.retrain_and_promote, boosting=Boosting(trees=2, depth=2))
+    monkeypatch.setattr(queries, "retrain_and_promote", retrain)
+
+    queries.drift_monitor_job(spark, folder, monitor, models=models)
+    [entry] = records(queries.model_registry_job(spark, folder, monitor=monitor))
+    metrics = ModelBundle.load(spark, models).metadata["metrics"]["revenue"]
+    assert (entry["model_version"], entry["status"]) == ("v2.0", "production")
+    assert (entry["r2_score"], entry["mae"]) == pytest.approx((metrics["r2"], metrics["mae"]))
+
+    check_health = partial(queries.model_health_job, spark, folder, monitor=monitor, models=models)
+    assert check_health().first().reason == "grace_period"
+    queries.drift_monitor_job(spark, folder, monitor, dry_run=True, as_of=at(hours=3))
+    assert [check_health().first().reason for _ in range(2)] == ["mape_high"] * 2
+    restored = ModelBundle.load(spark, models)
+    assert (restored.version, restored.metadata["settings"]["trees"]) == (3, 1)
+
+
 def test_a_failed_drift_check_is_logged(spark, tmp_path):
     with pytest.raises(MissingTableError):
         forecast_drift.monitor_drift(Tables(spark, str(tmp_path)), str(tmp_path))

@@ -20,7 +20,14 @@ def plan_of(spark, odd_folder, capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["product_performance_24h", "ingest_health_5m", "sales_trend_5m", "hot_holiday_revenue", "forecast_vs_actual"],
+    [
+        "product_performance_24h",
+        "ingest_health_5m",
+        "sales_trend_5m",
+        "hot_holiday_revenue",
+        "forecast_vs_actual",
+        "latest_transactions",
+    ],
 )
 def test_time_filters_reach_the_scan(plan_of, name):
     assert "GreaterThanOrEqual(event_time" in plan_of(name)

@@ -28,8 +28,10 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def instant(moment: datetime | date) -> Column:
-    """A timestamp literal. A date means its midnight and a time without a zone means UTC."""
+def instant(moment: datetime | date | Column) -> Column:
+    """A moment as a column. A date means its midnight and a time without a zone means UTC."""
+    if isinstance(moment, Column):
+        return moment
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time())
     if moment.tzinfo is None:

@@ -88,3 +88,14 @@ class ModelBundle:
 def roll_back(spark: SparkSession, folder: str, version: int) -> ModelBundle:
     """Make an earlier version current again by publishing it anew; the versions in between stay."""
     return ModelBundle.load(spark, folder, version).save(folder)
+
+
+def withdraw(spark: SparkSession, folder: str, version_name: str) -> ModelBundle | None:
+    """Go back to the models that were current before the named version, and return them.
+
+    Nothing happens if that version is the first or is no longer current, so repeating the call is harmless.
+    """
+    current = ModelBundle.load(spark, folder)
+    if current.version_name != version_name or current.version == 1:
+        return None
+    return roll_back(spark, folder, current.version - 1)

@@ -18,7 +18,10 @@ from tillwise.sources.text_files import JSON_WRITE_OPTIONS, replace_json
 RETRAINING = Boosting(trees=300)
 HISTORY_RUNS = 50
 
-_HISTORY_SCHEMA = "run_time timestamp, decision string, model_version string, revenue_r2 double, quantity_r2 double"
+_HISTORY_SCHEMA = """
+    run_time timestamp, decision string, model_version string, revenue_r2 double, quantity_r2 double,
+    revenue_mae double
+"""
 _COMPARISON_SCHEMA = """
     target string, train_rows bigint, test_rows bigint, old_mae double, old_rmse double, old_r2 double,
     new_mae double, new_rmse double, new_r2 double
@@ -46,7 +49,8 @@ def retrain_and_promote(
     decision = "PROMOTE" if promoted else "REJECT"
     report = replace_json(_comparison(data, old, new).withColumn("decision", F.lit(decision)), f"{output}/comparison")
     version = candidate.save(model_folder).version_name if promoted else None
-    run = (datetime.now(timezone.utc), decision, version, new["revenue"]["r2"], new["quantity"]["r2"])
+    scores = new["revenue"]["r2"], new["quantity"]["r2"], new["revenue"]["mae"]
+    run = (datetime.now(timezone.utc), decision, version, *scores)
     record_run(history_table(spark, output), literal_table(spark, _HISTORY_SCHEMA, [run]))
     return report
 

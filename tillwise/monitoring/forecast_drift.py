@@ -6,16 +6,15 @@ import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import errors
 from tillwise.functions.arithmetic import or_zero
+from tillwise.monitoring.event_log import log_event, log_table
 from tillwise.monitoring.history import DRIFT_DETECTED, DRIFT_OK, MONITOR_ERROR
 from tillwise.operators.recency import AsOf, resolve_as_of
 from tillwise.reports.forecasts import forecast_time, versus_actual
-from tillwise.sources import schemas
-from tillwise.sources.outputs import OutputTable, empty_table
 from tillwise.sources.tables import Tables
 from tillwise.sources.text_files import replace_json
 
@@ -70,8 +69,7 @@ def monitor_drift(
     run logs its finding without asking for retraining, so it starts no cooldown. A failure is logged as a
     ``monitor_error`` and raised again.
     """
-    log = OutputTable(tables.spark, f"{output}/monitoring_events", schemas.MONITORING_EVENTS)
-    log.start_as_copy_of(tables.read_or_empty("monitoring_events"))
+    log = log_table(tables.spark, output).start_as_copy_of(tables.read_or_empty("monitoring_events"))
     try:
         transactions = tables.with_recent_sales(policy.window, as_of).transactions
         verdict = assess_drift(tables.forecasts, transactions, log.read(), policy, as_of)
@@ -80,7 +78,7 @@ def monitor_drift(
         logger.exception("The drift check failed")
         details = F.struct(F.lit("error").alias("status"), F.lit(str(error)).alias("error"))
         failure = {"event_time": F.current_timestamp(), "event_type": F.lit(MONITOR_ERROR)}
-        _log_event(log, tables.spark.range(1).withColumns(failure), details)
+        log_event(log, tables.spark.range(1).withColumns(failure), details)
         raise
 
     finding = {
@@ -91,11 +89,5 @@ def monitor_drift(
     }
     metrics = F.struct("n_samples", "mae", "mape").alias("metrics")
     details = F.struct(F.col("threshold").alias("threshold_mae"), metrics, F.lit(dry_run).alias("dry_run"))
-    _log_event(log, report.withColumns(finding), details)
+    log_event(log, report.withColumns(finding), details)
     return report
-
-
-def _log_event(log: OutputTable, event: DataFrame, details: Column) -> None:
-    monitor_id = log.read().select(or_zero(F.max("monitor_id")) + 1).first()[0]
-    event = event.withColumns({"monitor_id": F.lit(monitor_id), "details": F.to_json(details)})
-    log.append(empty_table(log.spark, log.schema).unionByName(event, allowMissingColumns=True), f"event-{monitor_id}")

@@ -1,50 +1,61 @@
 """The monitors, run on a folder of tables.
 
-Jobs write to ``output``; without one they write to a new place in the shared folder.
+Jobs write to ``output``; without one they write to a new place in the shared folder. ``monitor`` names the
+output of a drift monitor, whose log is then read in place of the folder's monitoring events.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.ml.retraining import retrain_and_promote
-from tillwise.monitoring import data_drift, forecast_drift, health, history, registry, shadow
+from tillwise.ml import model_store
+from tillwise.ml.retraining import history_table, retrain_and_promote
+from tillwise.monitoring import data_drift, event_log, forecast_drift, health, history, registry, shadow
 from tillwise.reports.forecasts import product_accuracy
 from tillwise.session import scratch_folder
-from tillwise.sources.tables import Tables
+from tillwise.sources.tables import Tables, read_table
 from tillwise.sources.text_files import replace_json
 
+logger = logging.getLogger(__name__)
 
-def monitoring_summary_7d(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
+
+def monitoring_summary_7d(
+    spark: SparkSession, folder: str, as_of: datetime | None = None, monitor: str | None = None
+) -> DataFrame:
     """The last seven days of model monitoring per event type, with errors near or over their threshold."""
-    return history.event_summary(Tables(spark, folder).monitoring_events, as_of=as_of)
+    return history.event_summary(_events(spark, folder, monitor), as_of=as_of)
 
 
-def retrain_history(spark: SparkSession, folder: str, run_file: str | None = None) -> DataFrame:
+def retrain_history(
+    spark: SparkSession, folder: str, run_file: str | None = None, monitor: str | None = None
+) -> DataFrame:
     """All retraining runs, each beside the one before it.
 
     ``run_file`` names a JSON array of run records to read in place of the monitoring log.
     """
-    events = history.read_run_file(spark, run_file) if run_file else Tables(spark, folder).monitoring_events
+    events = history.read_run_file(spark, run_file) if run_file else _events(spark, folder, monitor)
     return history.run_history(events)
 
 
-def retrain_status(spark: SparkSession, folder: str) -> DataFrame:
+def retrain_status(spark: SparkSession, folder: str, monitor: str | None = None) -> DataFrame:
     """How retraining has gone so far, in one row."""
-    return history.retrain_status(Tables(spark, folder).monitoring_events)
+    return history.retrain_status(_events(spark, folder, monitor))
 
 
-def model_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def model_version_comparison(spark: SparkSession, folder: str, monitor: str | None = None) -> DataFrame:
     """Each model version against its predecessor, metric by metric, with the winner named."""
-    return history.version_comparison(Tables(spark, folder).monitoring_events)
+    return history.version_comparison(_events(spark, folder, monitor))
 
 
-def model_registry_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def model_registry_job(
+    spark: SparkSession, folder: str, output: str | None = None, monitor: str | None = None
+) -> DataFrame:
     """Register the retrained versions, promote one that matches the best R2 so far and archive the holder."""
     table = registry.registry_table(spark, output or scratch_folder(spark, "registry"))
-    return registry.register_versions(Tables(spark, folder).monitoring_events, table).drop("monitor_id")
+    return registry.register_versions(_events(spark, folder, monitor), table).drop("monitor_id")
 
 
 def promote_version(spark: SparkSession, output: str, model_version: str) -> DataFrame:
@@ -57,6 +68,11 @@ def best_version(spark: SparkSession, output: str, metric: str = "r2_score") ->
     return registry.best_version(registry.registry_table(spark, output).read(), metric).drop("monitor_id")
 
 
+def best_model_versions(spark: SparkSession, folder: str, monitor: str | None = None) -> DataFrame:
+    """The logged versions with the highest R2 and with the lowest error, as candidates for a promotion by hand."""
+    return registry.best_per_metric(registry.logged_versions(_events(spark, folder, monitor)))
+
+
 def forecast_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The production model's figures beside the total and accuracy of the forecasts."""
     tables = Tables(spark, folder)
@@ -65,11 +81,25 @@ def forecast_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_health_job(
-    spark: SparkSession, folder: str, output: str | None = None, limits: health.HealthLimits = health.HealthLimits()
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    limits: health.HealthLimits = health.HealthLimits(),
+    monitor: str | None = None,
+    models: str | None = None,
 ) -> DataFrame:
-    """Judge the live model and write the health report."""
-    verdict = health.assess_health(Tables(spark, folder).monitoring_events, limits)
-    return replace_json(verdict, output or scratch_folder(spark, "health-report"))
+    """Judge the live model and write the health report.
+
+    Given the folder of saved ``models``, an unhealthy version is also replaced by the one before it.
+    """
+    assessment = health.assess_health(_events(spark, folder, monitor), limits)
+    report = replace_json(assessment, output or scratch_folder(spark, "health-report"))
+    if models and not (verdict := report.first()).healthy:
+        if restored := model_store.withdraw(spark, models, verdict.model_version):
+            logger.warning("Withdrew %s; its predecessor is back as %s", verdict.model_version, restored.version_name)
+        else:
+            logger.warning("%s is unhealthy, but it is not current or has no predecessor", verdict.model_version)
+    return report
 
 
 def drift_monitor_job(
@@ -83,12 +113,15 @@ def drift_monitor_job(
 ) -> DataFrame:
     """Check the recent forecasts for drift, and report and log the finding.
 
-    Given the folder of saved ``models``, a finding of drift also retrains them, except in a dry run.
+    Given the folder of saved ``models``, a finding of drift also retrains them, except in a dry run. The
+    outcome goes to the same log, where the registry and the health check find it.
     """
     tables, output = Tables(spark, folder), output or scratch_folder(spark, "drift-monitor")
     report = forecast_drift.monitor_drift(tables, output, policy, dry_run, as_of)
     if models and not dry_run and report.first().triggered:
         retrain_and_promote(tables.transactions, models, f"{output}/retraining")
+        runs = history_table(spark, f"{output}/retraining").read()
+        event_log.log_retraining(event_log.log_table(spark, output), runs, report.select("as_of").scalar())
     return report
 
 
@@ -116,3 +149,10 @@ def shadow_evaluation_job(
     """
     verdict = shadow.evaluate_shadow(shadow.read_answers(spark, log) if log else Tables(spark, folder).requests)
     return replace_json(verdict, output or scratch_folder(spark, "shadow-evaluation"))
+
+
+def _events(spark: SparkSession, folder: str, monitor: str | None) -> DataFrame:
+    if monitor:
+        log = event_log.log_table(spark, monitor)
+        return read_table(spark, log.path, log.schema)
+    return Tables(spark, folder).monitoring_events

@@ -76,6 +76,20 @@ def best_version(versions: DataFrame, metric: str = "r2_score") -> DataFrame:
     return versions.dropna(subset=metric).orderBy(best_first, "recency_rank").limit(1)
 
 
+def best_per_metric(versions: DataFrame) -> DataFrame:
+    """For R2 and for the error, the best version and the number that recorded it; the newer wins a tie."""
+    value = F.col("best_value")
+    merit = F.when(F.col("metric") == "r2_score", value).otherwise(-value)
+    best = F.max_by(F.struct("model_version", "registered_at", value), F.struct(merit, "registered_at", "monitor_id"))
+    return (
+        versions.unpivot(["model_version", "registered_at", "monitor_id"], ["r2_score", "mae"], "metric", "best_value")
+        .where(value.isNotNull())
+        .groupBy("metric")
+        .agg(best.alias("best"), F.count("*").alias("versions_compared"))
+        .select("metric", "best.*", "versions_compared")
+    )
+
+
 def forecast_cards(versions: DataFrame, accuracy: DataFrame) -> DataFrame:
     """The forecast page's cards: the production model's own figures beside how its forecasts fared."""
     live = versions.where(F.col("status") == PRODUCTION).select(F.struct("model_version", "r2_score", "mae")).scalar()

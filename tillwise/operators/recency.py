@@ -24,9 +24,7 @@ def time_span(rows: DataFrame, moment: Column | str) -> tuple[Column, Column]:
 
 def resolve_as_of(rows: DataFrame, as_of: AsOf = None, column: str = "event_time") -> Column:
     """The instant that counts as now: the caller's, or else the latest one in the data."""
-    if as_of is None:
-        return time_span(rows, column)[1]
-    return as_of if isinstance(as_of, Column) else clock.instant(as_of)
+    return time_span(rows, column)[1] if as_of is None else clock.instant(as_of)
 
 
 def recent(rows: DataFrame, period: timedelta, as_of: AsOf = None, column: str = "event_time") -> DataFrame:

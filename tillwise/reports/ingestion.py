@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import clock
-from tillwise.functions.arithmetic import cents
-from tillwise.operators.ordering import ladder_value_at, value_ladder
+from tillwise.functions.arithmetic import cents, sum_if
+from tillwise.operators.joins import look_up
+from tillwise.operators.ordering import ladder_value_at, value_ladder, with_totals_before
 from tillwise.operators.recency import AsOf, recent, resolve_as_of
 
 SERVICE_LEVEL_SECONDS = 5
@@ -24,6 +25,7 @@ STALE_POINTS = 15
 HEALTH_STATUSES = {85: "Healthy", 65: "Degraded", 40: "Warning"}
 
 _LAG = "ingest_lag_seconds"
+_LAG_LEVELS = (50, 95, 99)
 
 
 def latency_status(average_seconds: Column) -> Column:
@@ -102,12 +104,41 @@ def exact_lag_percentiles(transactions: DataFrame) -> DataFrame:
 
 def approximate_lag_percentiles(transactions: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Lag percentiles per store from mergeable sketches, each off by at most ``rank_error`` of its rows."""
-    levels = (50, 95, 99)
-    sketch = F.percentile_approx(_LAG, [level / 100 for level in levels], round(1 / rank_error))
+    sketch = F.percentile_approx(_LAG, [level / 100 for level in _LAG_LEVELS], round(1 / rank_error))
     return (
         transactions.where(F.col(_LAG).isNotNull())
         .groupBy("store_id")
-        .agg(F.count("*").alias("lag_rows"), *(sketch[at].alias(f"p{level}") for at, level in enumerate(levels)))
+        .agg(F.count("*").alias("lag_rows"), *(sketch[at].alias(f"p{level}") for at, level in enumerate(_LAG_LEVELS)))
+    )
+
+
+def latency_by_load(transactions: DataFrame) -> DataFrame:
+    """Ingest latency at each level of load, over the sales whose arrival time and lag are known.
+
+    A minute's load is the number of those sales that arrived in it, rounded down to a power of two. A
+    percentile is the least lag that so many percent of the level's sales do not exceed, and is exact.
+    """
+    lag, sales = F.col(_LAG), F.col("sales")
+    arrivals = (
+        transactions.dropna(subset=["enqueued_time", _LAG])
+        .groupBy(clock.window_start("enqueued_time", clock.MINUTE).alias("minute"), lag)
+        .agg(F.count("*").alias("sales"))
+    )
+    power_of_two = F.expr("shiftleft(1L, length(bin(sum(sales))) - 1)")
+    loads = arrivals.groupBy("minute").agg(power_of_two.alias("sales_per_minute"))
+    counts = look_up(arrivals, loads, ["minute"]).groupBy("sales_per_minute", lag).agg(F.sum(sales).alias("sales"))
+    steps = with_totals_before(counts, [_LAG], ["sales_per_minute"], sums={"faster_sales": sales})
+    # One row per power of two, so 63 at most.
+    sizes = steps.groupBy("sales_per_minute").agg(F.sum(sales).alias("sale_count"))
+    covered, total = 100 * (F.col("faster_sales") + sales), F.col("sale_count")
+    return (
+        steps.join(F.broadcast(sizes), "sales_per_minute")
+        .groupBy("sales_per_minute", total)
+        .agg(
+            (F.sum(lag.cast("double") * sales) / total).alias("avg_lag"),
+            *(F.min(F.when(covered >= level * total, lag)).alias(f"p{level}") for level in _LAG_LEVELS),
+            (100 * sum_if(lag <= SERVICE_LEVEL_SECONDS, sales) / total).alias("sla_pct_under_5sec"),
+        )
     )
 
 

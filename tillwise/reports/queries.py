@@ -163,6 +163,11 @@ def ingest_lag_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame
     return ingestion.approximate_lag_percentiles(Tables(spark, folder).transactions)
 
 
+def ingest_latency_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency percentiles at each rate of arrivals, to show the load from which ingestion falls behind."""
+    return ingestion.latency_by_load(Tables(spark, folder).transactions)
+
+
 def etl_health_score(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Freshness and coverage of each region's data as one score from 0 to 100."""
     tables = Tables(spark, folder)

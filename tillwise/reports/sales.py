@@ -11,7 +11,7 @@ from tillwise.functions import clock
 from tillwise.functions.arithmetic import cents, or_zero, pooled_mean, relative_change
 from tillwise.functions.weather import temperature_band
 from tillwise.operators.ordering import top_rows, with_rank
-from tillwise.operators.recency import AsOf, on_dates, recent, resolve_as_of
+from tillwise.operators.recency import AsOf, on_dates, recent, resolve_as_of, time_span
 from tillwise.session import checkpoint
 
 TREND_PERIOD = 3 * clock.DAY
@@ -214,8 +214,12 @@ def hot_holidays(transactions: DataFrame, first: date, last: date, above_celsius
 
 
 def newest(transactions: DataFrame, limit: int = 1000) -> DataFrame:
-    """The most recent transactions, for the live dashboard."""
-    shown = transactions.select(
+    """The most recent transactions, for the live dashboard.
+
+    The times alone show how far back the list reaches, so the other columns are read only from there on.
+    """
+    oldest, _ = time_span(transactions.select("event_time").orderBy(F.desc("event_time")).limit(limit), "event_time")
+    shown = transactions.where(F.col("event_time") >= oldest).select(
         *("txn_id", "event_time", "store_id", "product_id", "category", "units_sold", "unit_price"),
         *("revenue", "temperature", "weather", "holiday"),
     )

@@ -95,7 +95,7 @@ class Tables:
         """
         return Tables(self.spark, self.folder, F.to_date(start))
 
-    def with_recent_sales(self, period: timedelta, as_of: datetime | None = None) -> Tables:
+    def with_recent_sales(self, period: timedelta, as_of: datetime | Column | None = None) -> Tables:
         """``with_sales_since`` for the ``period`` before ``as_of``, or else before the newest day on file."""
         if as_of is not None:
             return self.with_sales_since(clock.instant(as_of) - period)

@@ -62,6 +62,12 @@ def stream_accepted_sales(spark: SparkSession, folder: str, run: StreamRun | Non
     return validation.ValidationOutput(spark, output).accepted_sales()
 
 
+def stream_rejection_summary(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
+    """The quarantined messages per hour and reason, to show when a fault began and what kind it is."""
+    output = _follow(spark, folder, run, validation.start_validation, _MESSAGES, ["stores", "products"])
+    return validation.rejections_by_hour(validation.ValidationOutput(spark, output).rejected.read())
+
+
 def weather_stock_correlation_job(spark: SparkSession, folder: str, run: StreamRun | None = None) -> DataFrame:
     """Signals over all combinations of a sale with the readings and ticks that follow it."""
     return correlation.MULTIPLIED.read(spark, _follow(spark, folder, run, correlation.start_correlation, _MARKET))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -119,6 +119,15 @@ def start_validation(messages: DataFrame, stores: DataFrame, products: DataFrame
     return run.each_batch(messages, handle)
 
 
+def rejections_by_hour(rejected: DataFrame) -> DataFrame:
+    """How many messages each rule turned away per hour of arrival, with the first one to look at."""
+    hour, count = clock.window_start("enqueued_time", clock.HOUR).alias("arrival_hour"), F.col("rejected_messages")
+    reasons = rejected.groupBy(hour, "reason").agg(
+        F.count("*").alias("rejected_messages"), F.min("event_id").alias("first_event_id")
+    )
+    return reasons.withColumn("share_of_hour", count / F.sum(count).over(Window.partitionBy("arrival_hour")))
+
+
 def _tidy_id(name: str) -> Column:
     return F.upper(F.trim(name)).alias(name)
 
