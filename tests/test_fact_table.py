@@ -41,6 +41,7 @@ def filed_folder(spark, odd_rows, odd_folder, tmp_path_factory) -> str:
         "training_table_job",
         "dashboard_push_job",
         "kpi_verification_job",
+        "forecast_retention_job",
         "drift_monitor_job",
     ],
 )

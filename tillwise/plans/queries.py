@@ -6,7 +6,7 @@ instant that counts as now, by default the latest one in the data.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -175,7 +175,8 @@ def forecast_retention_job(
 ) -> DataFrame:
     """Delete the forecasts that are more than ``days`` old, and return those that remain."""
     tables, output = Tables(spark, folder), output or scratch_folder(spark, "forecasts")
-    purge = maintenance.purge_forecasts(tables.forecasts, resolve_as_of(tables.transactions, as_of), output, days)
+    now = resolve_as_of(tables.with_recent_sales(timedelta()).transactions, as_of)
+    purge = maintenance.purge_forecasts(tables.forecasts, now, output, days)
     return purge.kept.select(
         *("forecast_id", "forecast_date", "forecast_hour"),
         forecast_time().alias("forecast_datetime"),

@@ -102,7 +102,7 @@ class Tables:
         days = filed_days(self.spark, self.path(FACT_TABLE))
         if not days:
             return self
-        newest_day = F.array_max(F.lit(days).try_cast("array<timestamp>"))
+        newest_day = F.array_max(F.split(F.lit(",".join(days)), ",").try_cast("array<timestamp>"))
         return self.with_sales_since(newest_day - period)
 
     def path(self, name: str) -> str:
