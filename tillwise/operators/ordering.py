@@ -37,16 +37,16 @@ def top_rows(rows: DataFrame, order_by: Order, limit: int, position: str = "list
 
 def with_position(rows: DataFrame, order_by: Order, name: str = "position") -> DataFrame:
     """Number all rows from 0 in the given order, with one shuffle."""
-    return _numbered(rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by), name)
+    return numbered(rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by), name)
 
 
 def with_new_ids(rows: DataFrame, name: str, existing: DataFrame) -> DataFrame:
     """Give the rows consecutive ids after the highest one in ``existing``, without a shuffle."""
     next_id = existing.select(or_zero(F.max(name)) + 1).scalar()
-    return _numbered(rows, name).withColumn(name, F.col(name) + next_id)
+    return numbered(rows, name).withColumn(name, F.col(name) + next_id)
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
+def numbered(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows from 0 as they lie in their partitions."""
     ranged = checkpoint(rows.withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     # One row per range, whatever the size of the data.

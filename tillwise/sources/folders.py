@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,13 @@ def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [entry.getPath().getName().removeprefix(prefix) for entry in file_system.globStatus(pattern) or []]
 
 
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small new file, and the folders above it."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a hidden folder, then give that folder the name ``target``."""
     draft = f"{target.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
