@@ -79,8 +79,8 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
-    """The known sentences that a normalised sentence holds, in their order there."""
-    places = F.array(*(F.regexp_instr(sentence, F.lit(pattern)) for pattern in sentences.values()))
+    """The known sentences that a normalised sentence holds, in the order in which they end there."""
+    places = F.array(*(F.length(F.regexp_substr(sentence, F.lit(f"^.*?(?:{form})"))) for form in sentences.values()))
     numbered = F.transform(places, lambda place, number: F.struct(place.alias("place"), number.alias("number")))
     found = F.sort_array(F.filter(numbered, lambda hit: hit["place"] > 0))
     names = F.array_join(F.transform(found, lambda hit: F.get(F.lit(list(sentences)), hit["number"])), " ")

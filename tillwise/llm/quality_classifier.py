@@ -72,7 +72,7 @@ def classify(
     and other columns are ignored. Labels that are null, lack an id or contradict each other are not used. An id
     with several texts lends its label to one of them. Without labels all is kept. No documents give no rows.
     """
-    sample = _label_sample(labels, training)
+    sample = label_sample(labels, training)
     features = corpus.materialised(views(docs, _abusive_words(docs, sample, training)), "views")
     return score(features, co_train(features, labels, sample, training), min_score)
 
@@ -131,7 +131,7 @@ def score(features: DataFrame, model: QualityModel, min_score: float = 0.5) -> D
     return scored.withColumn("kept", (F.col("quality_score") >= min_score) & (F.col("toxic_score") < 0.5))
 
 
-def _label_sample(labels: DataFrame, training: CoTraining) -> DataFrame:
+def label_sample(labels: DataFrame, training: CoTraining) -> DataFrame:
     """At most ``max_labels`` ids with their agreed labels, which bounds every broadcast of it."""
     agreed = []
     for name in ("quality", "toxic"):
