@@ -5,7 +5,7 @@ unlabelled documents, and each hands its surest verdicts to the other as further
 has seen then calibrate the two and weigh them against each other.
 
 Metadata cannot show abuse, so the ``toxic`` labels take no part in the exchange. They teach the content view a
-list of abusive words, whose number in a document is calibrated on the same held-out labels and can veto it.
+list of abusive words and stems, whose number in a document is calibrated on the held-out labels and can veto it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import corpus, logistic
 from tillwise.llm.logistic import Logistic
-from tillwise.llm.quality_views import CONTENT, METADATA, WIDTHS, bare_words, views
+from tillwise.llm.quality_views import CONTENT, METADATA, WIDTHS, views, words_and_stems
 
 _OTHER_VIEW = {CONTENT: METADATA, METADATA: CONTENT}
 _PENALTY = 0.1
@@ -150,11 +150,11 @@ def _abusive_words(docs: DataFrame, sample: DataFrame, training: CoTraining) ->
         .join(F.broadcast(lessons), "doc_id")
         .select("text", "toxic")
         .distinct()
-        .select(F.explode(bare_words(corpus.readable("text"))).alias("word"), "toxic")
+        .select(F.explode(words_and_stems(corpus.readable("text"))).alias("word"), "toxic")
         .groupBy("word")
         .agg(F.count("*").alias("texts"), F.avg("toxic").alias("share"))
     )
-    telling = (F.col("word") != "") & (F.col("texts") >= _MIN_ABUSIVE_TEXTS) & (F.col("share") >= _MIN_ABUSIVE_SHARE)
+    telling = (F.col("texts") >= _MIN_ABUSIVE_TEXTS) & (F.col("share") >= _MIN_ABUSIVE_SHARE)
     commonest = counted.where(telling).orderBy(F.desc("texts"), "word").limit(training.max_abusive_words)
     return commonest.toArrow()["word"].to_pylist()
 

@@ -21,23 +21,35 @@ _PUNCTUATION = (r"[#*$%&|<>=_~^\\{}]", r"[!?]", r"\pN", r"\.$", r"[,;:]$")
 _LENGTHS = (4, 13)
 _SHAPES = (len(_CASES) + 1) * (len(_PUNCTUATION) + 1) * (len(_LENGTHS) + 1)
 _REPETITION_MEASURES, _LAYOUT_MEASURES, _NAME_BUCKETS = 4, 7, 32
+_STEM_LETTERS = 4
 _EDGE_MARKS = "\"'()*,.:;!?[]#$%&|"
 
 WIDTHS = {CONTENT: _SHAPES + _REPETITION_MEASURES, METADATA: _LAYOUT_MEASURES + _NAME_BUCKETS}
 
 
-def bare_words(text: Column | str) -> Column:
-    """The distinct words of a text, in lower case and without the punctuation around them."""
-    return F.array_distinct(F.transform(F.split(F.lower(text), r"\s+"), lambda word: F.btrim(word, F.lit(_EDGE_MARKS))))
+def words_and_stems(text: Column | str) -> Column:
+    """The distinct words of a text, in lower case and without the punctuation around them, and their stems.
+
+    A stem lets a few labels cover the many inflections of a word. It ends in a space, which no word has.
+    """
+
+    def forms(word: Column) -> Column:
+        return F.array(word, F.concat(F.substring(word, 1, _STEM_LETTERS), F.lit(" ")))
+
+    written = F.array_distinct(F.split(F.lower(text), r"\s+"))
+    bare = F.array_remove(F.transform(written, lambda word: F.btrim(word, F.lit(_EDGE_MARKS))), "")
+    return F.array_distinct(F.flatten(F.transform(bare, forms)))
 
 
 def views(docs: DataFrame, abusive_words: list[str]) -> DataFrame:
     """Each row's ``key``, its ``content`` and ``metadata`` features, and how many ``abusive_words`` it uses."""
-    lexicon = docs.sparkSession.sparkContext.broadcast(pa.array(abusive_words, pa.large_string()))
+    lexicon = docs.sparkSession.sparkContext.broadcast(pa.array(abusive_words, pa.string()))
 
     def measure(rows: pa.RecordBatch) -> batches.Columns:
         words = split_words(rows["text"])
-        is_abusive = values(pc.is_in(pc.utf8_trim(pc.utf8_lower(words.vocabulary), _EDGE_MARKS), lexicon.value))
+        bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _EDGE_MARKS).cast(pa.string())
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS), " ", "")
+        is_abusive = values(pc.is_in(bare, lexicon.value)) | values(pc.is_in(stems, lexicon.value))
         tables = (_content(words), _metadata(rows))
         lists = [batches.lists_of(t.astype(np.float32).ravel(), np.full(len(t), t.shape[1])) for t in tables]
         return [rows["key"], *lists, words.sum_by_text(is_abusive[words.codes])]
@@ -80,6 +92,8 @@ def _metadata(rows: pa.RecordBatch) -> np.ndarray:
     sizes = [(len(page), len(zlib.compress(page, 1)), page.count(b"\n") + 1) for page in pages]
     size, stored, lines = np.log1p(sizes).T
     declared = np.log1p(rows["n_chars"].fill_null(0).to_numpy().clip(0))
-    layout = [size / 4, size**2 / 64, size - stored, (size - stored) ** 2, lines / 4, (size - lines) ** 2 / 16, declared / 4]
+    compression, line_length = size - stored, size - lines
+    # The divisors bring each measure to a spread of about 1, so that one penalty suits them all.
+    layout = [size / 4, size**2 / 64, compression, compression**2, lines / 4, line_length**2 / 16, declared / 4]
     names = sum(np.eye(_NAME_BUCKETS)[rows[name].to_numpy()] for name in ("source", "lang"))
     return np.column_stack([*layout, names / 8])
