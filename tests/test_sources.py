@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tests.failures import power_cut
 from tests.rows import NOW, column, records
 from tillwise import session
 from tillwise.sources import schemas, text_files, topics
@@ -44,6 +45,34 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert column(table.read(), "id") == [0]
 
 
+def test_a_half_moved_load_is_finished_by_the_retry(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path), "id bigint", {"part": (F.col("id") % 3).cast("string")})
+    with power_cut(after_moving="part="):
+        table.append(spark.range(6), "first")
+    assert 0 < table.read().count() < 6
+    table.append(spark.range(6), "first")
+    assert column(table.read(), "id") == list(range(6))
+
+
+def test_a_half_renamed_version_is_ignored_and_then_redone(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path), "id bigint")
+    table.replace(spark.range(1))
+    # What a store without atomic renames shows if the job dies half-way.
+    spark.range(10, 12).write.parquet(f"{tmp_path}/version=2")
+    assert column(read_table(spark, table.path, table.schema), "id") == [0]
+    assert column(table.replace(spark.range(10, 14)), "id") == [10, 11, 12, 13]
+
+
+def test_a_large_csv_is_split_unless_a_record_spans_lines(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    (tmp_path / "plain file.csv").write_text("id,note\n" + "".join(f'{n},"a ""b"", c"\n' for n in range(2000)))
+    (tmp_path / "wrapped file.csv").write_text("id,note\n" + "".join(f'{n},"a\nb"\n' for n in range(2000)))
+    rows = text_files.read_csv(spark, str(tmp_path), "id bigint").withColumn("task", F.spark_partition_id())
+    wrapped, plain = sorted(rows.groupBy("note").agg(F.count("*"), F.count_distinct("task")).collect())
+    assert wrapped == ("a\nb", 2000, 1)
+    assert plain[:2] == ('a "b", c', 2000) and plain[2] > 5
+
+
 def test_tables_read_the_same_from_csv_and_json_lines(spark, odd_folder, tmp_path):
     original = Tables(spark, odd_folder).transactions
     text_files.replace_csv(original.select(*reversed(original.columns)), f"{tmp_path}/csv/sales_transactions.csv")

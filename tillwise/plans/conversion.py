@@ -23,9 +23,9 @@ class Conversion(NamedTuple):
     rows_converted: int
 
 
-def convert_export(spark: SparkSession, source: str, output: str, multi_line: bool = True) -> Conversion:
+def convert_export(spark: SparkSession, source: str, output: str) -> Conversion:
     """Convert the CSV files at ``source`` to snappy-compressed Parquet without changing any value."""
-    exported = read_csv(spark, source, TRANSACTION_EXPORT, multi_line)
+    exported = read_csv(spark, source, TRANSACTION_EXPORT)
     require_columns(exported, column_names(TRANSACTION_EXPORT))
     table = OutputTable(spark, output, TRANSACTION_EXPORT, options={"compression": "snappy"}).replace(exported)
     conversion = Conversion(table, table.count())

@@ -71,7 +71,8 @@ def insert_alerts(
     lookback = timedelta(hours=lookback_hours)
     transactions, recorded = tables.with_recent_sales(lookback + clock.FIVE_MINUTES, as_of).transactions, tables.alerts
     table = OutputTable(tables.spark, output, schemas.SALES_ALERTS).start_as_copy_of(recorded)
-    on_record, now, key = table.read(), resolve_as_of(transactions, as_of), ["alert_time", "store_id", "alert_type"]
+    on_record, now = table.settled(), resolve_as_of(transactions, as_of)
+    key = ["alert_time", "store_id", "alert_type"]
     known = recent(on_record, lookback, now, "alert_time").select(*key).distinct()
     absent = find_alerts(transactions, lookback_hours, threshold, now).join(known, key, "anti")
     added = table.append_next(with_new_ids(absent, "alert_id", on_record))

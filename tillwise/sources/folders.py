@@ -1,7 +1,7 @@
 """Write-once folders on whatever file system a path names.
 
-Output is written to a hidden folder and renamed when it is complete, so readers never see half of it
-and nothing that already exists is ever deleted or overwritten.
+Output is written to a hidden folder, renamed, and only then marked as complete, so it does not matter whether
+renames are atomic. Nothing that already exists is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -9,15 +9,29 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _VERSION = "version="
+_COMPLETE = "_COMPLETE"
+
+
+@cache
+def _hadoop(context: SparkContext):
+    """The path class and the configuration, which take several calls into the JVM to look up."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+def _hidden_beside(path: str, label: str) -> str:
+    return f"{path.rpartition('/')[0]}/_{label}-{uuid.uuid4().hex}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,25 +52,62 @@ def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [entry.getPath().getName().removeprefix(prefix) for entry in file_system.globStatus(pattern) or []]
 
 
-def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Write a small new file, and the folders above it."""
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob pattern below ``folder``, relative to it."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    paths = (entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
     file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"Could not publish {target}; is another run writing there?")
+
+
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small new file, which appears whole or not at all."""
+    draft = _hidden_beside(path, "draft")
+    file_system, location = _locate(spark, draft)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
+    move(spark, draft, path)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def is_published(spark: SparkSession, target: str) -> bool:
+    """Whether ``publish`` has completed the folder."""
+    return exists(spark, f"{target}/{_COMPLETE}")
 
 
 def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a hidden folder, then give that folder the name ``target``."""
-    draft = f"{target.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    """Let ``write`` fill a hidden folder and name that ``target``. What a failed run left there is set aside."""
+    draft = _hidden_beside(target, "draft")
     write(draft)
-    file_system, location = _locate(spark, target)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"Could not publish {target}; is another run writing there?")
+    if exists(spark, target) and not is_published(spark, target):
+        move(spark, target, _hidden_beside(target, "unfinished"))
+    move(spark, draft, target)
+    write_file(spark, f"{target}/{_COMPLETE}")
 
 
 def latest_version(spark: SparkSession, folder: str) -> int:
-    """The number of the newest version published in ``folder``, or 0 if there is none."""
-    return max(map(int, suffixes(spark, folder, _VERSION)), default=0)
+    """The number of the newest complete version in ``folder``, or 0 if there is none."""
+    newest_first = sorted(map(int, suffixes(spark, folder, _VERSION)), reverse=True)
+    return next((version for version in newest_first if is_published(spark, version_path(folder, version))), 0)
 
 
 def version_path(folder: str, version: int) -> str:

@@ -1,23 +1,24 @@
 """Tables that jobs write, laid out so that every write can be retried safely.
 
-A table is plain files under ``<path>/version=<n>/load=<name>/``. Replacing the table publishes the next
-version; appending publishes one more load in the newest version, unless a load of that name is already
-there. Earlier versions stay in place for running readers, until the storage's own expiry rule takes them.
+A table is plain files under ``<path>/version=<n>/``. Replacing the table publishes the next version; appending
+adds the files of a named load to the newest version, unless that load is already on record. Earlier versions
+stay in place for running readers, until the storage's own expiry rule takes them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.sources import folders
+from tillwise.sources.loads import Loads
 
-LOAD, DAY = "load", "day"
-FIRST_LOAD = "base"
+DAY = "day"
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -58,64 +59,63 @@ class OutputTable:
         """The folder of the current version, which any Spark, Hive or Arrow reader can open."""
         return folders.version_path(self.path, max(folders.latest_version(self.spark, self.path), 1))
 
-    def loads(self) -> list[str]:
-        """The names of the loads that make up the current version."""
-        return folders.suffixes(self.spark, self.folder(), f"{LOAD}=")
+    @property
+    def loads(self) -> Loads:
+        """The record of what has been appended, to this version or an earlier one."""
+        return Loads(self.spark, f"{self.path}/_loads")
 
-    def has_load(self, load: str | int) -> bool:
-        """Whether the load has been published."""
-        return folders.exists(self.spark, self._load_folder(load))
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return folders.latest_version(self.spark, self.path) > 0
 
     def scan(self) -> DataFrame:
-        """The current rows with their ``load`` and folder columns, for filters that skip folders."""
-        schema = self._schema_with(LOAD, *self.partition_by)
-        folder = self.folder()
-        if not folders.exists(self.spark, folder):
-            return empty_table(self.spark, schema)
-        return self.spark.read.load(folder, self.file_format, schema, **self.options)
+        """The current rows with their folder columns, for filters that skip folders."""
+        schema = ", ".join([self.schema, *(f"{name} string" for name in self.partition_by)])
+        return self._open([self.folder()] if self.exists() else [], schema)
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has not been written yet."""
-        return self.scan().drop(LOAD, *self.partition_by)
+        return self.scan().drop(*self.partition_by)
+
+    def read_load(self, load: str | int) -> DataFrame:
+        """The rows of one load, found without listing the table; none if there is no such load."""
+        return self._open(self.loads.files(load), self.schema)
 
     def append(self, rows: DataFrame, load: str | int) -> DataFrame:
         """Add ``rows`` once under the name ``load`` and return that load as stored."""
-        target = self._load_folder(load)
-        if not folders.exists(self.spark, target):
-            folders.publish(self.spark, target, lambda draft: self._write(rows, draft))
-        schema = self._schema_with(*self.partition_by)
-        return self.spark.read.load(target, self.file_format, schema, **self.options).drop(*self.partition_by)
+        folder = self.folder()
+        if not self.loads.has(load):
+            self.loads.record(load, partial(self._write, rows), len(self.partition_by), lambda at: f"{folder}/{at}")
+        if not folders.is_published(self.spark, folder):
+            folders.publish(self.spark, folder, partial(folders.make_folder, self.spark))
+        return self._open(self.loads.finish(load), self.schema)
 
     def append_next(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` as one more load, for callers that have already left out what the table holds."""
-        return self.append(rows, f"added-{len(self.loads())}")
+        """Add ``rows`` as one more load, for callers that have left out what ``settled`` says the table holds."""
+        return self.append(rows, f"added-{len(self.loads.names())}")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may derive from the table itself, its whole content; return it as stored."""
-        self.replace_loads({FIRST_LOAD: rows})
+    def settled(self) -> DataFrame:
+        """The current rows, after finishing an ``append_next`` that a failure may have interrupted."""
+        if self.loads.has(newest := f"added-{len(self.loads.names()) - 1}"):
+            self.loads.finish(newest)
         return self.read()
 
-    def replace_loads(self, loads: Mapping[str | int, DataFrame]) -> None:
-        """Publish the next version, made of exactly these loads."""
-
-        def write(draft: str) -> None:
-            for load, rows in loads.items():
-                self._write(rows, f"{draft}/{LOAD}={load}")
-
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which may derive from the table itself, its whole content; return it as stored."""
         version = folders.latest_version(self.spark, self.path) + 1
-        folders.publish(self.spark, folders.version_path(self.path, version), write)
+        folders.publish(self.spark, folders.version_path(self.path, version), partial(self._write, rows))
+        return self.read()
 
     def start_as_copy_of(self, rows: DataFrame) -> OutputTable:
         """Fill the table with ``rows`` if it does not exist yet."""
-        if not self.loads():
-            self.append(rows, FIRST_LOAD)
+        if not self.exists():
+            self.replace(rows)
         return self
 
-    def _load_folder(self, load: str | int) -> str:
-        return f"{self.folder()}/{LOAD}={load}"
-
-    def _schema_with(self, *folder_columns: str) -> str:
-        return ", ".join([self.schema, *(f"{name} string" for name in folder_columns)])
+    def _open(self, paths: list[str], schema: str) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.load(paths, self.file_format, schema, **self.options)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         filed = rows.select(*column_names(self.schema), *(by.alias(name) for name, by in self.partition_by.items()))
@@ -131,7 +131,7 @@ def by_day(time_column: Column | str) -> dict[str, Column]:
 
 def filed_days(spark: SparkSession, path: str) -> list[str]:
     """The days that the table at ``path`` has folders for; none unless it is filed by day."""
-    return sorted(set(folders.suffixes(spark, f"{folders.current_version(spark, path)}/{LOAD}=*", f"{DAY}=")))
+    return sorted(folders.suffixes(spark, folders.current_version(spark, path), f"{DAY}="))
 
 
 def by_month(time_column: str) -> dict[str, Column]:

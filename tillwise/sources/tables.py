@@ -42,7 +42,7 @@ def read_table(
 
     A path that ends in ``.csv`` or ``.jsonl`` is read as such, any other as Parquet. A column that the
     files lack is null, unless it is ``required``. Of a Parquet table that is filed by day, the folders
-    before ``first_day`` are skipped.
+    before ``first_day`` are not even listed.
     """
     if not folders.exists(prepare(spark), path):
         raise MissingTableError(f"There is no table at {path}")
@@ -55,13 +55,20 @@ def read_table(
     else:
         if required:
             require_columns(spark.read.parquet(location), required)
-        rows = spark.read.schema(schema).parquet(location)
-        if first_day is not None and DAY in rows.columns and filed_days(spark, path):
-            rows = rows.where(F.col(DAY).try_cast("date") >= first_day)
+        places = [location] if first_day is None else _folders_since(spark, location, first_day)
+        rows = spark.read.schema(schema).parquet(*places) if places else empty_table(spark, schema)
     names = column_names(schema)
     return rows if rows.columns == names else rows.select(*names)
 
 
+def _folders_since(spark: SparkSession, location: str, first_day: Column) -> list[str]:
+    days = filed_days(spark, location)
+    if not days:
+        return [location]
+    on_file = spark.range(0, 1, numPartitions=1).select(F.explode(F.split(F.lit(",".join(days)), ",")).alias(DAY))
+    return [f"{location}/{DAY}={day}" for (day,) in on_file.where(F.col(DAY).try_cast("date") >= first_day).collect()]
+
+
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet or JSON-lines files that arrive in ``path``, oldest first. A single file works too.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.session import prepare
@@ -26,17 +27,26 @@ JSON_READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 _CSV_READ_OPTIONS = {**_CSV_DIALECT, "nullValue": "\uffff\ufffe", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV files with a header, giving its columns the types that ``schema`` declares.
 
-    Columns may come in any order; undeclared ones stay text. A malformed row stops the read. Files are
-    read in parallel, but only without ``multi_line`` can one large file be split between tasks.
+    Columns may come in any order; undeclared ones stay text. A malformed row stops the read. A file is split
+    between tasks unless a first pass, itself split, finds a record in it that spans lines.
     """
-    options = {**_CSV_READ_OPTIONS, "multiLine": str(multi_line)}
     declared = {column.name: column.dataType for column in StructType.fromDDL(schema)}
-    header = prepare(spark).read.options(**options).csv(path).columns
+
+    def reader(multi_line: bool) -> DataFrameReader:
+        return prepare(spark).read.options(**_CSV_READ_OPTIONS, multiLine=multi_line)
+
+    header = reader(True).csv(path).columns
     typed = StructType([StructField(name, declared.get(name, StringType())) for name in header])
-    return spark.read.options(**options).schema(typed).csv(path)
+    line_by_line, file = reader(False).schema(typed).csv(path), F.col("_metadata.file_path")
+    leaves_quote_open = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+    spanning = [name for (name,) in spark.read.text(path).where(leaves_quote_open).select(file).distinct().collect()]
+    if not spanning:
+        return line_by_line
+    whole_files = reader(True).schema(typed).csv(path)
+    return line_by_line.where(~file.isin(spanning)).union(whole_files.where(file.isin(spanning)))
 
 
 def read_json(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.operators.joins import look_up
 from tillwise.operators.ordering import with_totals_before
 from tillwise.session import across_cores, cached
-from tillwise.sources.outputs import LOAD, OutputTable
+from tillwise.sources.outputs import OutputTable
 from tillwise.streaming.messages import with_fields
 from tillwise.streaming.revisions import append_batch
 from tillwise.streaming.runs import StreamRun
@@ -65,7 +65,7 @@ def start_time_adjustment(
     progress_table = OutputTable(spark, f"{run.output}/progress", PROGRESS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        progress = _furthest(progress_table.scan().where(F.col(LOAD) == str(batch_id - 1)))
+        progress = _furthest(progress_table.read_load(batch_id - 1))
         timed = with_fields(across_cores(batch), ["store_id", "event_time"]).dropna(subset=["store_id", "event_time"])
         columns = ["event_id", "store_id", "event_time", "enqueued_time", floor_time(late_limit).alias("floor_time")]
         with cached(timed.select(*columns)) as arrivals:

@@ -179,7 +179,7 @@ def stream_arrival_health(spark: SparkSession, folder: str, run: StreamRun | Non
 
 
 def compact_stream(spark: SparkSession, output: str) -> None:
-    """Merge the many small batches that a stopped streaming job has written to ``output``."""
+    """Merge the small files of the append-only tables in a stopped job's ``output``, or in a warehouse."""
     upkeep.compact(spark, output)
 
 

@@ -5,13 +5,14 @@ out which stores and five-minute slices of its result those facts can affect, re
 the nearby part of the log, and publishes them to a ``RevisedTable`` in place of the earlier rows.
 
 All state lies in shared storage and every write is keyed by the batch number, so a batch that is offered
-again after a failure completes what is missing and repeats nothing.
+again after a failure completes what is missing and repeats nothing. Both kinds of table are plain Parquet filed
+by time, and a batch opens only the periods that it touches, so its cost does not grow with the stream's age.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -22,94 +23,162 @@ from pyspark.sql import functions as F
 from tillwise.functions import clock
 from tillwise.operators.joins import look_up
 from tillwise.session import cached
-from tillwise.sources.outputs import DAY, LOAD, OutputTable, by_day
+from tillwise.sources import folders
+from tillwise.sources.loads import Loads
+from tillwise.sources.outputs import OutputTable, column_names, empty_table
 
 SLICE = clock.FIVE_MINUTES
 
-# Beyond this many days, a filter with each day's own time range costs more to plan than it saves.
+# A log merges the files of this many batches, then as many of those merges, and so on for three levels.
+MERGE_FAN_IN, _MERGE_LEVELS = 16, 3
+
+# Beyond this many periods, a filter with each one's own time range costs more to plan than it saves.
 _MOST_TIME_RANGES = 32
+_PERIOD = "period"
 
 
 def append_batch(table: OutputTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Append a micro-batch's rows once and return them as stored."""
-    if table.has_load(batch_id + 1):
-        raise RuntimeError(f"{table.path} is ahead of the checkpoint; resume with the checkpoint that wrote it.")
+    _require_turn(table.loads, batch_id)
     return table.append(rows, batch_id)
 
 
-class BatchLog:
-    """Facts appended batch by batch and filed by ``time_column``, in folders of ``span`` named by their first day."""
+def _require_turn(loads: Loads, batch_id: int) -> None:
+    if loads.has(batch_id + 1):
+        raise RuntimeError(f"{loads.journal} is ahead of the checkpoint; resume with the checkpoint that wrote it.")
+
+
+class _FiledByTime:
+    """Parquet files at ``path`` that each hold rows of one period of ``span``, by their ``time_column``."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, time_column: str, span: timedelta = clock.DAY
     ) -> None:
-        self.time_column = time_column
-        self._table = OutputTable(spark, path, schema, by_day(clock.window_start(time_column, span)))
+        self.spark, self.path, self.schema, self.time_column, self._span = spark, path, schema, time_column, span
+        parent, slash, name = path.rpartition("/")
+        self._loads = Loads(spark, f"{parent}{slash}_{name}")
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._open([self.path] if folders.exists(self.spark, self.path) else [])
+
+    def revise(
+        self, rows: DataFrame, withdrawn: DataFrame | None, batch_id: int, scope: Mapping[str, Column] | None = None
+    ) -> None:
+        """Add ``rows`` and take back the earlier rows that agree with a ``withdrawn`` one in all of its columns.
+
+        These include the time column, and only their periods are rewritten. ``scope`` may say, for some of the
+        columns, what to compare them with in place of a row's own value.
+        """
+        _require_turn(self._loads, batch_id)
+        if not self._loads.has(batch_id):
+            changed = [] if withdrawn is None else withdrawn.select(self._period()).distinct().collect()
+            superseded = self._files_of(period for (period,) in changed)
+            rows = rows.select(*column_names(self.schema))
+            if superseded:
+                same = [(scope or {}).get(name, F.col(name)) == F.col(f"_{name}") for name in withdrawn.columns]
+                notices = withdrawn.toDF(*(f"_{name}" for name in withdrawn.columns))
+                rows = rows.unionByName(self._open(superseded).join(notices, same, "anti"))
+            self._record(rows, batch_id, superseded)
+        self._loads.finish(batch_id)
+
+    def _prefix(self, period: str) -> str:
+        """How the paths of a period's files begin below ``path``."""
+        raise NotImplementedError
+
+    def _period(self) -> Column:
+        start = clock.window_start(self.time_column, self._span).cast("string")
+        return F.translate(F.substring_index(start, ":", 1), " ", "T").alias(_PERIOD)
+
+    def _files_of(self, periods: Iterable[str]) -> list[str]:
+        choices = ",".join(periods)
+        found = folders.matches(self.spark, self.path, self._prefix(f"{{{choices}}}") + "part-*") if choices else []
+        return [f"{self.path}/{name}" for name in found]
+
+    def _open(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).drop(_PERIOD)
+
+    def _record(self, rows: DataFrame, load: str | int, superseded: Sequence[str] = (), gather: bool = True) -> None:
+        def write(draft: str) -> None:
+            filed = rows.select(*column_names(self.schema), self._period())
+            if gather:
+                filed = filed.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, self.time_column)
+            filed.write.parquet(draft, partitionBy=_PERIOD)
+
+        def prefix_of(drafted: str) -> str:
+            return f"{self.path}/{self._prefix(drafted.partition('=')[2].rstrip('/'))}"
+
+        self._loads.record(load, write, 1, prefix_of, superseded)
+
+
+class BatchLog(_FiledByTime):
+    """Facts appended batch by batch, in a folder per period. Small files are merged while the job runs."""
 
     def append(self, facts: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's facts and return them as stored."""
-        return append_batch(self._table, facts, batch_id)
-
-    def read(self) -> DataFrame:
-        """All facts."""
-        return self._table.read()
+        _require_turn(self._loads, batch_id)
+        if not self._loads.has(batch_id):
+            self._record(facts, batch_id, gather=False)
+        stored = self._open(self._loads.finish(batch_id))
+        self.merge_before(batch_id)
+        return stored
+
+    def merge_before(self, batch_id: int) -> None:
+        """Merge the files of earlier batches if it is time to. A row is rewritten at most once per level."""
+        if not batch_id or batch_id % MERGE_FAN_IN:
+            return
+        merge = f"merge-{batch_id}"
+        if not self._loads.has(merge):
+            steps = [MERGE_FAN_IN**level for level in range(_MERGE_LEVELS)]
+            due = [
+                f"merge-{earlier}" if step > 1 else earlier
+                for step in steps
+                if batch_id % (step * MERGE_FAN_IN) == 0
+                for earlier in range(batch_id - step * MERGE_FAN_IN + step * (step > 1), batch_id, step)
+            ]
+            files = [path for load in due for path in self._loads.files(load) if folders.exists(self.spark, path)]
+            self._record(self._open(files), merge, files)
+        self._loads.finish(merge)
 
     def around(self, moments: DataFrame, length: timedelta = SLICE) -> DataFrame:
         """At least the facts in the windows of ``length`` that hold the given times, a single column.
 
-        Other folders are not opened. ``length`` must divide a day. One row per folder is collected.
+        Other folders are not listed. ``length`` must divide a period. One row per period is collected.
         """
         moment = F.col(self.time_column)
         start = F.unix_micros(clock.window_start(moment, length))
-        by_folder = moments.toDF(self.time_column).groupBy(*self._table.partition_by.values())
-        days = by_folder.agg(F.min(start), F.max(start)).collect()
-        facts = self._table.scan().where(F.col(DAY).isin([day for day, _, _ in days]))
-        if 0 < len(days) <= _MOST_TIME_RANGES:
-            ranges = [
-                (moment >= F.timestamp_micros(F.lit(first))) & (moment < F.timestamp_micros(F.lit(last)) + length)
-                for _, first, last in days
-            ]
-            facts = facts.where(reduce(operator.or_, ranges))
-        return facts.drop(LOAD, DAY)
+        periods = moments.toDF(self.time_column).groupBy(self._period()).agg(F.min(start), F.max(start)).collect()
+        facts = self._open(self._files_of(period for period, _, _ in periods))
+        if not 0 < len(periods) <= _MOST_TIME_RANGES:
+            return facts
+        ranges = [
+            (moment >= F.timestamp_micros(F.lit(first))) & (moment < F.timestamp_micros(F.lit(last)) + length)
+            for _, first, last in periods
+        ]
+        return facts.where(reduce(operator.or_, ranges))
 
+    def _prefix(self, period: str) -> str:
+        return f"{_PERIOD}={period}/"
 
-class RevisedTable:
-    """A result whose rows later batches can take back, one scope at a time.
 
-    ``scope`` maps the columns that a withdrawal fills to the value that a row has for each of them. A
-    batch's withdrawals and new rows are one load, so readers see both or neither.
-    """
+class RevisedTable(_FiledByTime):
+    """A result that any Parquet reader can open: one folder with exactly its columns and its current rows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, scope: Mapping[str, Column]) -> None:
-        self.path, self._scope = path, scope
-        self._table = OutputTable(spark, path, f"{schema}, is_withdrawal boolean")
+    The period is part of each file's name rather than a folder, which readers would show as one more column.
+    """
 
-    def publish(self, rows: DataFrame, withdrawn: DataFrame | None, batch_id: int) -> None:
-        """Add ``rows`` and take back what earlier batches wrote in the ``withdrawn`` scopes."""
-        entries = rows.withColumn("is_withdrawal", F.lit(False))
-        if withdrawn is not None:
-            notices = withdrawn.select(*self._scope, F.lit(True).alias("is_withdrawal"))
-            entries = entries.unionByName(notices, allowMissingColumns=True)
-        append_batch(self._table, entries, batch_id)
+    def since(self, moments: DataFrame) -> DataFrame:
+        """At least the rows from the earliest of the given times on, a single column. No older file is opened."""
+        earliest = moments.toDF(self.time_column).agg(F.min(self.time_column).alias(self.time_column))
+        first = earliest.select(self._period()).first()[0]
+        names = folders.matches(self.spark, self.path, self._prefix("*") + "part-*") if first else []
+        # Periods sort as text, except that the years after 9999 begin with a plus sign.
+        return self._open([f"{self.path}/{name}" for name in names if name >= first or name.startswith("+")])
 
-    def read(self) -> DataFrame:
-        """The rows that still stand."""
-        entries = self._table.scan().withColumn(LOAD, F.col(LOAD).cast("bigint"))
-        rows = entries.where(~F.col("is_withdrawal"))
-        if len(self._table.loads()) > 1:
-            notices = (
-                entries.where("is_withdrawal")
-                .groupBy(*(F.col(name).alias(f"_{name}") for name in self._scope))
-                .agg(F.max(LOAD).alias("_revised_in"))
-            )
-            in_scope = [value == F.col(f"_{name}") for name, value in self._scope.items()]
-            rows = rows.join(notices, [*in_scope, F.col(LOAD) < F.col("_revised_in")], "anti")
-        return rows.drop(LOAD, "is_withdrawal")
-
-    def compact(self) -> None:
-        """Keep only the rows that still stand, as if the newest batch had written them all."""
-        newest = max(map(int, self._table.loads()))
-        self._table.replace_loads({newest: self.read().withColumn("is_withdrawal", F.lit(False)).hint("rebalance")})
+    def _prefix(self, period: str) -> str:
+        return f"{period}-"
 
 
 @dataclass(frozen=True)
@@ -118,7 +187,8 @@ class View:
 
     ``compute`` turns facts, and any dimension tables, into result rows. A row at ``time_column`` may only
     depend on its store's facts from ``look_back`` before to ``look_ahead`` after that time, both multiples
-    of five minutes. With ``shared_facts``, facts without a store count for every store.
+    of five minutes. With ``shared_facts``, facts without a store count for every store. A revision rewrites
+    the result's files of one ``span``.
     """
 
     name: str
@@ -128,11 +198,11 @@ class View:
     look_back: timedelta = timedelta()
     look_ahead: timedelta = timedelta()
     shared_facts: bool = False
+    span: timedelta = clock.HOUR
 
     def table(self, spark: SparkSession, output: str) -> RevisedTable:
         """Where the job that writes to ``output`` keeps this result."""
-        scope = {"store_id": F.col("store_id"), self.time_column: clock.window_start(self.time_column, SLICE)}
-        return RevisedTable(spark, f"{output}/{self.name}", self.schema, scope)
+        return RevisedTable(spark, f"{output}/{self.name}", self.schema, self.time_column, self.span)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The current result of the job that writes to ``output``."""
@@ -142,7 +212,7 @@ class View:
         """Bring the result up to date with ``arrivals``, the facts that this batch added to ``log``."""
         table = self.table(arrivals.sparkSession, output)
         if batch_id == 0:
-            table.publish(self.compute(arrivals, *arguments), None, batch_id)
+            table.revise(self.compute(arrivals, *arguments), None, batch_id)
             return
 
         stale = self._affected_by(arrivals, log)
@@ -158,7 +228,8 @@ class View:
             if self.shared_facts:
                 facts = facts.unionByName(nearby.where(is_shared))
             rows = _in_slices(self.compute(facts, *arguments), self.time_column, stale)
-            table.publish(rows, stale.withColumnRenamed("slice", self.time_column), batch_id)
+            scope = {self.time_column: clock.window_start(self.time_column, SLICE)}
+            table.revise(rows, stale.withColumnRenamed("slice", self.time_column), batch_id, scope)
 
     def _affected_by(self, facts: DataFrame, log: BatchLog) -> DataFrame:
         own = facts.select("store_id", clock.window_start(log.time_column, SLICE).alias("slice")).distinct()

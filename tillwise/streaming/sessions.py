@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import clock
-from tillwise.operators.recency import time_span
 from tillwise.session import cached
 from tillwise.streaming.revisions import BatchLog, RevisedTable
 from tillwise.streaming.runs import StreamRun
@@ -71,8 +70,7 @@ def assemble_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
 
 def session_table(spark: SparkSession, output: str) -> RevisedTable:
     """The sessions that the job writes, open ones included."""
-    scope = {name: F.col(name) for name in ("customer_id", "session_start")}
-    return RevisedTable(spark, f"{output}/sessions", SESSION_SCHEMA, scope)
+    return RevisedTable(spark, f"{output}/sessions", SESSION_SCHEMA, "session_end")
 
 
 def start_sessions(transactions: DataFrame, run: StreamRun, gap: timedelta = SESSION_GAP) -> StreamingQuery:
@@ -84,10 +82,10 @@ def start_sessions(transactions: DataFrame, run: StreamRun, gap: timedelta = SES
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = log.append(session_pieces(batch, gap).repartitionByRange("first_time", "customer_id"), batch_id)
         if batch_id == 0:
-            sessions.publish(assemble_sessions(arrivals, gap), None, batch_id)
+            sessions.revise(assemble_sessions(arrivals, gap), None, batch_id)
             return
         new_spans = arrivals.select("customer_id", "first_time", "last_time")
-        with cached(_sessions_within_reach(sessions.read(), new_spans, gap)) as reached:
+        with cached(_sessions_within_reach(sessions, new_spans, gap)) as reached:
             spans = _overall_spans(new_spans.union(reached))
             days = F.sequence(clock.window_start("since", clock.DAY), "until", F.lit(clock.DAY))
             pieces = (
@@ -95,7 +93,7 @@ def start_sessions(transactions: DataFrame, run: StreamRun, gap: timedelta = SES
                 .join(spans, "customer_id")
                 .where(F.col("first_time").between(F.col("since"), F.col("until")))
             )
-            sessions.publish(assemble_sessions(pieces, gap), reached, batch_id)
+            sessions.revise(assemble_sessions(pieces, gap), reached, batch_id)
 
     columns = ["customer_id", "store_id", "event_time", "units_sold", "revenue"]
     return run.each_batch(transactions.select(*columns), handle)
@@ -105,10 +103,9 @@ def _overall_spans(spans: DataFrame) -> DataFrame:
     return spans.groupBy("customer_id").agg(F.min("first_time").alias("since"), F.max("last_time").alias("until"))
 
 
-def _sessions_within_reach(sessions: DataFrame, new_spans: DataFrame, gap: timedelta) -> DataFrame:
-    earliest, _ = time_span(new_spans, "first_time")
+def _sessions_within_reach(sessions: RevisedTable, new_spans: DataFrame, gap: timedelta) -> DataFrame:
     return (
-        sessions.where(F.col("session_end") >= earliest - gap)
+        sessions.since(new_spans.select(F.col("first_time") - gap))
         .join(_overall_spans(new_spans), "customer_id")
         .where((F.col("session_end") >= F.col("since") - gap) & (F.col("session_start") <= F.col("until") + gap))
         .select("customer_id", "session_start", "session_end")

@@ -59,6 +59,7 @@ HIGH_AVERAGES = View(
     time_column="window_end",
     compute=high_averages,
     look_back=clock.QUARTER_HOUR,
+    span=clock.DAY,
 )
 
 REVENUE_SPIKES = View(
@@ -67,6 +68,7 @@ REVENUE_SPIKES = View(
     time_column="window_end",
     compute=revenue_spikes,
     look_back=2 * clock.FIVE_MINUTES,
+    span=clock.DAY,
 )
 
 

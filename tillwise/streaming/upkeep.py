@@ -1,4 +1,8 @@
-"""Compaction of a streaming job's output, which otherwise gains a folder per table with every batch."""
+"""Merging the small files of tables that jobs only append to, for the sake of their readers.
+
+No job needs this to stay fast. It is not done on its own, because a stream that follows such a table would take
+the merged files for new rows.
+"""
 
 from __future__ import annotations
 
@@ -9,51 +13,18 @@ from pyspark.sql import functions as F
 
 from tillwise.session import prepare
 from tillwise.sources import folders
-from tillwise.sources.outputs import DAY, LOAD, OutputTable
-from tillwise.streaming import activity, anomalies, correlation, sessions, sliding, summaries
+from tillwise.sources.outputs import DAY, OutputTable, filed_days
 
 logger = logging.getLogger(__name__)
 
-_REVISED_TABLES = (
-    summaries.SUMMARY.table,
-    summaries.TILES.table,
-    anomalies.SPIKE_DIP_ALERTS.table,
-    anomalies.SPECTRAL_SCORES.table,
-    correlation.MULTIPLIED.table,
-    correlation.SINGLE_COUNT.table,
-    correlation.REGIONAL_WEATHER.table,
-    sliding.HIGH_AVERAGES.table,
-    sliding.REVENUE_SPIKES.table,
-    sessions.session_table,
-    activity.active_count_table,
-    activity.arrival_health_table,
-)
-
 
 def compact(spark: SparkSession, output: str) -> None:
-    """Publish a merged version of every table under ``output``. Stop the job first; it resumes as before."""
-    revised = {table.path: table for table in (locate(prepare(spark), output) for locate in _REVISED_TABLES)}
-    for name in folders.suffixes(spark, output, ""):
+    """Publish a merged version of every versioned Parquet table under ``output``. Stop its writers first."""
+    for name in folders.matches(prepare(spark), output, "[!_]*"):
         path = f"{output}/{name}"
-        if not folders.latest_version(spark, path):
-            continue
-        if path in revised:
-            revised[path].compact()
-        else:
-            _merge_batches(spark, path)
-        logger.info("Compacted %s", path)
-
-
-def _merge_batches(spark: SparkSession, path: str) -> None:
-    """Merge all batches but the newest, which the job may be offered again and then reads back."""
-    location = folders.current_version(spark, path)
-    if not spark.read.format("binaryFile").load(location).inputFiles():
-        return
-    stored = spark.read.parquet(location)
-    days = {DAY: F.col(DAY)} if DAY in stored.columns else {}
-    table = OutputTable(spark, path, stored.drop(LOAD, *days).schema.toDDL(), days)
-    newest, rows = max(map(int, table.loads())), table.scan()
-    if newest > 0:
-        is_newest = F.col(LOAD) == str(newest)
-        earlier = rows.where(~is_newest).hint("rebalance", *days)
-        table.replace_loads({newest - 1: earlier, newest: rows.where(is_newest)})
+        location = folders.current_version(spark, path)
+        days = {DAY: F.col(DAY)} if filed_days(spark, path) else {}
+        if location != path and folders.matches(spark, location, "*/" * len(days) + "*.parquet"):
+            rows = spark.read.parquet(location)
+            OutputTable(spark, path, rows.drop(*days).schema.toDDL(), days, rebalance=True).replace(rows)
+            logger.info("Compacted %s", path)
