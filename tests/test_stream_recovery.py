@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import PRODUCTS, STORES, arrow_table, records, write_tables
+from tests.failures import power_cut
+from tests.rows import NOW, PRODUCTS, STORES, arrow_table, at, column, message, records, write_tables
 from tillwise.cli import commands
-from tillwise.sources import folders
 from tillwise.sql_definitions import definition
-from tillwise.streaming import anomalies, queries, summaries, validation
+from tillwise.streaming import anomalies, correlation, queries, revisions, summaries, validation
 from tillwise.streaming.runs import StreamRun
 
 STREAMS = ("sales_events", "weather_events", "stock_events", "sales_transactions", "api_requests")
@@ -31,9 +32,12 @@ class Feed:
     def deliver(self, number: int) -> None:
         for name, rows in self._streams.items():
             size = rows.num_rows // DELIVERIES + 1
-            inbox = Path(self.folder, f"{name}.parquet")
-            inbox.mkdir(exist_ok=True)
-            pq.write_table(rows.slice(number * size, size), inbox / f"{number}.parquet")
+            self.put(name, rows.slice(number * size, size), number)
+
+    def put(self, name: str, rows: pa.Table, number: int) -> None:
+        inbox = Path(self.folder, f"{name}.parquet")
+        inbox.mkdir(exist_ok=True)
+        pq.write_table(rows, inbox / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -41,19 +45,13 @@ def feed(spark, tmp_path, odd_rows) -> Feed:
     return Feed(tmp_path, odd_rows)
 
 
-def run_with_mishaps(spark, name: str, feed: Feed):
+def run_with_mishaps(spark, name: str, feed: Feed, after_moving: str = ""):
     """Run a job over three deliveries. It crashes half-way through the second and is compacted while down."""
-    job, publish = commands()[name], folders.publish
-
-    def publish_then_crash(*arguments) -> None:
-        publish(*arguments)
-        raise OSError("power cut")
-
+    job = commands()[name]
     feed.deliver(0)
     job(spark, feed.folder, feed.run)
     feed.deliver(1)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(folders, "publish", publish_then_crash)
+    with power_cut(after_moving):
         job(spark, feed.folder, feed.run)
     queries.compact_stream(spark, feed.run.output)
     job(spark, feed.folder, feed.run)
@@ -64,7 +62,6 @@ def run_with_mishaps(spark, name: str, feed: Feed):
 @pytest.mark.parametrize(
     "name",
     [
-        "weather_stock_correlation_job",
         "stream_weather_correlation_once",
         "stream_regional_weather_join",
         "stream_high_value_alerts",
@@ -86,7 +83,7 @@ def test_result_equals_that_of_one_batch(spark, feed, odd_folder, name):
 
 
 def test_main_job_keeps_all_four_outputs_exact(spark, feed, odd_folder):
-    stored = run_with_mishaps(spark, "sales_stream_job", feed)
+    stored = run_with_mishaps(spark, "sales_stream_job", feed, after_moving="/superseded/")
     assert_same_rows(stored, run_sql(definition("sales_stream_job"), odd_folder))
     queries.compact_stream(spark, feed.run.output)
     views = {
@@ -95,7 +92,51 @@ def test_main_job_keeps_all_four_outputs_exact(spark, feed, odd_folder):
         "stream_spike_dip_alerts": anomalies.SPIKE_DIP_ALERTS,
     }
     for name, view in views.items():
-        assert_same_rows(view.read(spark, feed.run.output), run_sql(definition(name), odd_folder))
+        expected, folder = run_sql(definition(name), odd_folder), f"{feed.run.output}/{view.name}"
+        for plain_read in (view.read(spark, feed.run.output), spark.read.parquet(folder), pq.read_table(folder)):
+            assert_same_rows(plain_read, expected)
+
+
+def test_correlation_is_plain_parquet_after_a_crash_amid_its_revision(spark, feed, odd_folder):
+    name = "weather_stock_correlation_job"
+    result, expected = run_with_mishaps(spark, name, feed, "/superseded/"), run_sql(definition(name), odd_folder)
+    assert_same_rows(result, expected)
+    assert_same_rows(pq.read_table(f"{feed.run.output}/{correlation.MULTIPLIED.name}"), expected)
+
+
+@pytest.mark.parametrize("batches", [[[5, 4], [3, 2], [1, 0]], [[1, 3, 5], [0, 2, 4]]], ids=["reversed", "interleaved"])
+def test_the_first_arrival_wins_in_whatever_batch_it_comes(spark, feed, batches):
+    copies = arrow_table("sales_events", [message(arrived=at(seconds=n), quantity=1 + n // 5) for n in range(6)])
+    for number, rows in enumerate(batches):
+        feed.put("sales_events", copies.take(rows), number)
+        if number == 1:
+            with power_cut(after_moving="/superseded/"):
+                queries.sales_validation_job(spark, feed.folder, feed.run)
+        verdicts = queries.sales_validation_job(spark, feed.folder, feed.run)
+    assert column(verdicts, "reason", "event_id") == ["ok", *["duplicate"] * 4, "ok"]
+    output = validation.ValidationOutput(spark, feed.run.output)
+    assert column(output.rejected.read(), "payload", "event_id") == copies["payload"].to_pylist()[1:5]
+    assert output.batch_counts.read().groupBy().sum("total", "valid", "invalid").first() == (6, 2, 4)
+
+
+def test_a_partition_that_lags_by_days_is_counted_in_full(spark, feed):
+    lagging = message(at(days=-2)) | {"partition_id": 1}
+    messages = arrow_table("sales_events", [message(), message(), lagging, lagging])
+    for number, rows in enumerate([[0], [1], [2, 3]]):
+        feed.put("sales_events", messages.take(rows), number)
+        windows = queries.stream_arrival_health(spark, feed.folder, feed.run)
+    assert column(windows, "messages", "partition_id") == [2, 2]
+
+
+def test_a_log_merges_its_files_as_it_grows_and_opens_only_the_days_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "MERGE_FAN_IN", 2)
+    log = revisions.BatchLog(spark, str(tmp_path / "log"), "id bigint, moment timestamp", "moment")
+    for batch_id in [*range(9), 8]:
+        facts = spark.range(batch_id, batch_id + 1, 1, 1).withColumn("moment", F.explode(F.lit([NOW, at(days=-3)])))
+        assert column(log.append(facts, batch_id), "id") == [batch_id] * 2
+    today = log.around(spark.range(1).select(F.lit(NOW)))
+    assert (column(today, "id"), len(today.inputFiles())) == (list(range(9)), 2)
+    assert log.read().count() == 18
 
 
 def test_validation_recognises_duplicates_across_restarts(spark, feed, odd_folder):

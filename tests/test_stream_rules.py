@@ -132,6 +132,13 @@ def test_spectral_detector_finds_planted_anomalies_at_its_confidence(steady_sale
     assert 20 <= sum(row["is_anomaly"] for row in scored) <= 80
 
 
+@pytest.mark.parametrize("revenue, is_anomaly", [(70_000.0, True), (101.0, False)])
+def test_a_spike_is_found_after_only_fifteen_sales(steady_sales, revenue, is_anomaly):
+    last = F.when(F.col("event_id") == 15, revenue).otherwise(F.col("revenue"))
+    scored = anomalies.spectral_scores(steady_sales.where("event_id <= 15").withColumn("revenue", last))
+    assert column(scored, "is_anomaly", "event_id") == [False] * 15 + [is_anomaly]
+
+
 @pytest.mark.parametrize("detect", [anomalies.spike_dip_alerts, anomalies.spectral_scores])
 def test_cutting_a_busy_store_into_blocks_changes_no_verdict(steady_sales, detect):
     in_blocks = detect(steady_sales, block_rows=128)

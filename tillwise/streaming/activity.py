@@ -1,28 +1,23 @@
-"""Chain-wide counters. Their state is a few rows per hour, so it lives in Spark's own state store."""
+"""Chain-wide counters of activity and of the log's health. Neither ever closes a window, so late rows count."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import clock
+from tillwise.functions.arithmetic import pooled_mean
 from tillwise.reports.ingestion import latency_status
-from tillwise.session import cached
+from tillwise.session import across_cores, cached
 from tillwise.streaming.lateness import floor_time
 from tillwise.streaming.messages import with_fields
-from tillwise.streaming.revisions import RevisedTable
+from tillwise.streaming.revisions import BatchLog, RevisedTable
 from tillwise.streaming.runs import StreamRun
 
 # 2**14 registers give a standard error below 1%, and small counts come out exact.
 _SKETCH_BITS = 14
 
-# How far one partition of the log may lag behind another before its messages miss their window.
-PARTITION_LAG_LIMIT = timedelta(days=1)
-
 _ACTIVE_SCHEMA = """
     window_start timestamp, events_processed bigint, active_stores bigint, active_products bigint,
     active_customers bigint
@@ -31,6 +26,11 @@ _ARRIVAL_SCHEMA = """
     window_start timestamp, partition_id int, messages bigint, untimed_messages bigint, late_messages bigint,
     avg_latency_seconds double, max_latency_seconds bigint, health_status string
 """
+_ARRIVAL_KEYS = ["window_start", "partition_id"]
+_ARRIVAL_TOTALS_SCHEMA = """
+    window_start timestamp, partition_id int, messages bigint, timed_messages bigint, late_messages bigint,
+    latency_total double, max_latency_seconds bigint
+"""
 
 
 def active_counts(transactions: DataFrame) -> DataFrame:
@@ -43,64 +43,72 @@ def active_counts(transactions: DataFrame) -> DataFrame:
     )
 
 
-def arrival_health(messages: DataFrame, lag_limit: timedelta = PARTITION_LAG_LIMIT) -> DataFrame:
-    """Volume and latency per log partition and five minutes of arrival time.
-
-    The log's own clock only moves forward, so unlike the tills' clocks it can carry a watermark.
-    """
+def arrival_totals(messages: DataFrame) -> DataFrame:
+    """Sums per log partition and five minutes of arrival time that can be added to those of other batches."""
     latency = F.abs(clock.lag_seconds("event_time", "enqueued_time"))
     return (
         with_fields(messages, ["event_time"])
-        .withWatermark("enqueued_time", f"{lag_limit.total_seconds()} seconds")
-        .groupBy(F.window("enqueued_time", "5 minutes"), "partition_id")
+        .groupBy(clock.window_start("enqueued_time", clock.FIVE_MINUTES).alias("window_start"), "partition_id")
         .agg(
             F.count("*").alias("messages"),
-            F.count_if(F.col("event_time").isNull()).alias("untimed_messages"),
+            F.count("event_time").alias("timed_messages"),
             F.count_if(F.col("event_time") < floor_time()).alias("late_messages"),
-            F.avg(latency).alias("avg_latency_seconds"),
+            F.sum(latency.cast("double")).alias("latency_total"),
             F.max(latency).alias("max_latency_seconds"),
-            latency_status(F.avg(latency)).alias("health_status"),
         )
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
+    )
+
+
+def arrival_health(totals: DataFrame) -> DataFrame:
+    """Volume, latency and status of each partition and window, from the ``arrival_totals`` of all batches."""
+    latency = pooled_mean("latency_total", "timed_messages")
+    return totals.groupBy(*_ARRIVAL_KEYS).agg(
+        F.sum("messages").alias("messages"),
+        F.sum(F.col("messages") - F.col("timed_messages")).alias("untimed_messages"),
+        F.sum("late_messages").alias("late_messages"),
+        latency.alias("avg_latency_seconds"),
+        F.max("max_latency_seconds").alias("max_latency_seconds"),
+        latency_status(latency).alias("health_status"),
     )
 
 
 def active_count_table(spark: SparkSession, output: str) -> RevisedTable:
     """The hourly counts that ``start_active_counts`` writes."""
-    return _keyed_table(spark, f"{output}/active_counts", _ACTIVE_SCHEMA, ["window_start"])
+    return RevisedTable(spark, f"{output}/active_counts", _ACTIVE_SCHEMA, "window_start", clock.WEEK)
 
 
 def arrival_health_table(spark: SparkSession, output: str) -> RevisedTable:
     """The windows that ``start_arrival_health`` writes."""
-    return _keyed_table(spark, f"{output}/arrival_health", _ARRIVAL_SCHEMA, ["window_start", "partition_id"])
+    return RevisedTable(spark, f"{output}/arrival_health", _ARRIVAL_SCHEMA, "window_start")
 
 
 def start_active_counts(transactions: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the hourly counts up to date. No hour is ever closed, so late rows always count."""
-    return _upsert(active_counts(transactions), active_count_table(transactions.sparkSession, run.output), run)
+    """Keep the hourly counts up to date. Their state is one row per hour, so it lives in Spark's state store."""
+    table = active_count_table(transactions.sparkSession, run.output)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changed:
+            # The state store commits only when the batch is computed, also if its output already exists.
+            changed.count()
+            table.revise(changed, changed.select("window_start"), batch_id)
+
+    return run.each_batch(active_counts(transactions), handle, output_mode="update")
 
 
 def start_arrival_health(messages: DataFrame, run: StreamRun) -> StreamingQuery:
-    """Keep the arrival windows up to date."""
-    return _upsert(arrival_health(messages), arrival_health_table(messages.sparkSession, run.output), run)
+    """Keep the arrival windows up to date, however far one partition lags behind the others."""
+    log = BatchLog(messages.sparkSession, f"{run.output}/arrival_totals", _ARRIVAL_TOTALS_SCHEMA, "window_start")
+    table = arrival_health_table(messages.sparkSession, run.output)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = log.append(arrival_totals(across_cores(batch)), batch_id).select(*_ARRIVAL_KEYS)
+        totals = log.around(changed.select("window_start")).join(changed, _ARRIVAL_KEYS, "semi")
+        table.revise(arrival_health(totals), changed, batch_id)
+
+    return run.each_batch(messages, handle)
 
 
 def _distinct_estimate(name: str) -> Column:
     # Hashing first lets the empty text count, which the sketch would otherwise skip.
     hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
-
-
-def _keyed_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> RevisedTable:
-    return RevisedTable(spark, path, schema, {key: F.col(key) for key in keys})
-
-
-def _upsert(counters: DataFrame, table: RevisedTable, run: StreamRun) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            # The state store commits only when the batch is computed, also if its output already exists.
-            changed.count()
-            table.publish(changed, changed, batch_id)
-
-    return run.each_batch(counters, handle, output_mode="update")

@@ -26,6 +26,8 @@ from tillwise.streaming.runs import StreamRun
 cloudpickle.register_pickle_by_value(detectors)
 
 CONFIDENCE_PERCENT = 95
+# The published method's limit on the score, used where a history is too short for any rank to be that rare.
+SCORE_LIMIT = 3.0
 
 _SALE_SCHEMA = "event_id bigint, event_time timestamp, store_id string, revenue double"
 
@@ -48,8 +50,15 @@ def spike_dip_alerts(sales: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
 
 
 def spectral_scores(sales: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Every sale with its spectral-residual score. With too little history it has none and is normal."""
-    is_anomaly = F.coalesce(F.col("p_value") <= (100 - CONFIDENCE_PERCENT) / 100, F.lit(False))
+    """Every sale with its spectral-residual score. With too little history it has none and is normal.
+
+    A sale is anomalous if its saliency ranks in the top 5% of its series. Fewer than 20 sales have no top 5%,
+    so there its score must exceed ``SCORE_LIMIT``.
+    """
+    tail_percent = 100 - CONFIDENCE_PERCENT
+    can_rank = tail_percent * (F.col("history_size") + 1) >= 100
+    stands_out = F.when(can_rank, F.col("p_value") <= tail_percent / 100).otherwise(F.col("score") > SCORE_LIMIT)
+    is_anomaly = F.coalesce(stands_out, F.lit(False))
     scored = _score(sales, detectors.spectral_scores, "history_size int, score double, p_value double", block_rows)
     return scored.select(
         *("event_id", "event_time", "store_id", "revenue", "history_size", "score", "p_value"),

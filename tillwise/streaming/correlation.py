@@ -27,6 +27,9 @@ from tillwise.streaming.runs import StreamRun
 REACH = clock.QUARTER_HOUR
 SALE, READING, TICK = "sale", "reading", "tick"
 
+# The roles on a store's timeline. At equal instants this order includes both ends of a reading's reach.
+_EARLY, _SOLD, _LATE = range(3)
+
 _SALE_FIELDS = ("event_time", "store_id", "quantity", "price")
 _FACT_SCHEMA = """
     kind string, moment timestamp, event_id bigint, store_id string, region string, quantity bigint, price double,
@@ -80,16 +83,17 @@ def multiplied_correlation(facts: DataFrame) -> DataFrame:
     """Figures per window, store and weather over all combinations of a sale, a reading and a tick.
 
     A sale combines with each reading of its store and each tick in the 15 minutes after it, so its revenue
-    counts many times. The combinations are counted rather than built: sales are weighted by their ticks,
-    and each reading then takes the totals of the sales before it.
+    counts many times. The combinations are counted rather than built: sales are weighted by their ticks and
+    summed between readings, and each reading then takes the totals of the sales before it.
     """
-    sales = _weighted_by_ticks(_of_kind(facts, SALE), _of_kind(facts, TICK))
+    readings = _placed_readings(_of_kind(facts, READING))
+    sales = _summed_between(_weighted_by_ticks(_of_kind(facts, SALE), _of_kind(facts, TICK)), readings)
 
     def total(name: str, weight: str = "readings") -> Column:
         return F.sum(F.col(name) * F.col(weight))
 
     return (
-        _sales_per_reading(sales, _of_kind(facts, READING))
+        _sales_per_reading(sales, readings)
         .groupBy("window_end", "store_id", "weather")
         .agg(
             F.try_divide(total("pairs", "degrees"), total("pairs", "temperatures")).alias("avg_temperature"),
@@ -226,7 +230,7 @@ def _tick_stretches(ticks: DataFrame) -> DataFrame:
 
 
 def _weighted_by_ticks(sales: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Per store and instant, the totals over all pairs of a sale and a tick; a sale without one counts once."""
+    """Each sale's totals over all its pairs with a tick; a sale without one counts once."""
     moment, weight = F.col("moment"), F.greatest("ticks", F.lit(1))
     in_stretch = [
         clock.window_start(moment, clock.MINUTE) == F.col("minute"),
@@ -234,44 +238,68 @@ def _weighted_by_ticks(sales: DataFrame, ticks: DataFrame) -> DataFrame:
         moment < F.col("until"),
     ]
     return (
-        sales.groupBy("store_id", moment)
-        .agg(*_sale_totals(), F.sum("price").alias("price_total"))
+        sales.select("store_id", "moment", "quantity", "price")
         .join(_tick_stretches(ticks), in_stretch, "left")
         .select(
-            *("store_id", "moment", "symbol"),
-            (F.col("sales") * weight).alias("pairs"),
-            *((F.col(name) * weight).alias(name) for name in ("revenue", "units", "price_total")),
-            *((F.col(name) * F.col("sales")).alias(name) for name in ("ticks", "tick_total")),
+            *("store_id", "moment", "symbol", "ticks", "tick_total"),
+            weight.alias("pairs"),
+            (F.col("quantity") * F.col("price") * weight).alias("revenue"),
+            (F.col("quantity").cast("decimal(19,0)") * weight).alias("units"),
+            (F.col("price") * weight).alias("price_total"),
         )
     )
 
 
+def _placed_readings(readings: DataFrame) -> DataFrame:
+    """Each reading twice: at the earliest and at the latest instant of the sales that it follows."""
+    moment = F.col("moment")
+    return (
+        readings.groupBy("store_id", moment, "weather")
+        .agg(*_reading_totals())
+        .withColumn("role", F.explode(F.lit([_EARLY, _LATE])))
+        .withColumn("moment", F.when(F.col("role") == _EARLY, moment - REACH).otherwise(moment))
+    )
+
+
+def _summed_between(sales: DataFrame, readings: DataFrame) -> DataFrame:
+    """Merge a store's sales of one minute that no placed reading separates, as all readings treat them alike.
+
+    This is a partial aggregation, so the busiest store leaves only a few rows a minute to be sorted.
+    """
+    minute = clock.window_start("moment", clock.MINUTE)
+    cuts = readings.groupBy("store_id", minute.alias("minute")).agg(
+        F.collect_set(F.struct("moment", "role")).alias("cuts")
+    )
+    place = F.struct("moment", F.lit(_SOLD).alias("role"))
+    stretch = F.size(F.filter("cuts", lambda cut: cut < place)).alias("stretch")
+    totals = [F.sum(name).alias(name) for name in sales.drop("store_id", "moment", "symbol").columns]
+    return (
+        look_up(sales.withColumn("minute", minute), cuts, ["store_id", "minute"])
+        .groupBy("store_id", "minute", stretch, "symbol")
+        .agg(F.min("moment").alias("moment"), *totals)
+        .drop("minute", "stretch")
+    )
+
+
 def _sales_per_reading(sales: DataFrame, readings: DataFrame) -> DataFrame:
     """Each reading with the totals of the sales it follows, per window; and the sales that none follows.
 
     A reading follows its own window's sales up to its time, and the previous window's from 15 minutes
     before it on. Placed among the sales at both points, it takes a running total from either end.
     """
-    early, sale, late = 0, 1, 2  # At equal instants this order includes both ends.
     role, moment = F.col("role"), F.col("moment")
-    placed = (
-        readings.groupBy("store_id", moment, "weather")
-        .agg(*_reading_totals())
-        .withColumn("role", F.explode(F.lit([early, late])))
-        .withColumn("moment", F.when(role == early, moment - REACH).otherwise(moment))
-    )
-    timeline = sales.withColumn("role", F.lit(sale)).unionByName(placed, allowMissingColumns=True)
+    timeline = sales.withColumn("role", F.lit(_SOLD)).unionByName(readings, allowMissingColumns=True)
     so_far = Window.partitionBy("store_id", "window_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forwards, backwards = so_far.orderBy(moment, role), so_far.orderBy(moment.desc(), role.desc())
-    totals = {"is_followed": (F.min(role).over(forwards) == early) | (F.max(role).over(backwards) == late)}
+    totals = {"is_followed": (F.min(role).over(forwards) == _EARLY) | (F.max(role).over(backwards) == _LATE)}
     for name in sales.drop("store_id", "moment").columns:
         running = F.max(name) if name == "symbol" else F.sum(name)
-        taken = F.when(role == late, running.over(forwards)).when(role == early, running.over(backwards))
+        taken = F.when(role == _LATE, running.over(forwards)).when(role == _EARLY, running.over(backwards))
         totals[name] = taken.otherwise(F.col(name))
     return (
         timeline.withColumn("window_end", _window_end())
         .withColumns(totals)
-        .where(F.when(role == sale, ~F.col("is_followed")).otherwise(F.col("pairs").isNotNull()))
+        .where(F.when(role == _SOLD, ~F.col("is_followed")).otherwise(F.col("pairs").isNotNull()))
         .fillna({"readings": 1})
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions import clock, json_values
 from tillwise.functions.arithmetic import cents, exact, or_zero
 from tillwise.functions.weather import UNKNOWN
-from tillwise.session import across_cores, cached
+from tillwise.session import across_cores, cached, run_together
 from tillwise.sources.outputs import OutputTable
 from tillwise.streaming.messages import CONTEXT_FIELDS, with_fields
 from tillwise.streaming.revisions import BatchLog, append_batch
@@ -21,10 +23,13 @@ QUANTITY_RANGE = (1, 100)
 PRICE_RANGE = (0.01, 10_000)
 FRESHNESS = clock.DAY
 
-_ACCEPTED_SCHEMA = """
+SALE_KEY = "sale_key struct<timestamp: string, store_id: string, product_id: string, quantity: bigint, price: double>"
+
+_MESSAGE = ("enqueued_time", "event_id", "payload")
+_ACCEPTED_SCHEMA = f"""
     event_id bigint, event_time timestamp, store_id string, product_id string, quantity bigint, price double,
-    revenue double, temperature double, weather string, holiday bigint,
-    sale_key struct<timestamp: string, store_id: string, product_id: string, quantity: bigint, price: double>
+    revenue double, temperature double, weather string, holiday bigint, enqueued_time timestamp, payload string,
+    {SALE_KEY}
 """
 _REJECTED_SCHEMA = "event_id bigint, enqueued_time timestamp, payload string, reason string"
 _COUNTS_SCHEMA = "batch_id bigint, total bigint, valid bigint, invalid bigint"
@@ -40,7 +45,7 @@ class ValidationOutput:
 
     def accepted_sales(self) -> DataFrame:
         """The cleaned events, each sale once."""
-        return self.accepted.read().drop("sale_key")
+        return self.accepted.read().drop("sale_key", "enqueued_time", "payload")
 
     def verdicts(self) -> DataFrame:
         """Every message with the reason it was rejected for, or ``ok``."""
@@ -79,7 +84,7 @@ def first_arrivals(checked: DataFrame) -> DataFrame:
 
     An aggregate rather than a window picks it, so a flood of copies shrinks before the shuffle.
     """
-    first = F.min(F.struct("enqueued_time", "event_id", "event_time", *CONTEXT_FIELDS))
+    first = F.min(F.struct(*_MESSAGE, "event_time", *CONTEXT_FIELDS))
     sales = checked.where(F.col("reason").isNull()).groupBy(*REQUIRED_KEYS).agg(first.alias("first"))
     price = exact(F.col("price"))
     return sales.select(
@@ -93,6 +98,8 @@ def first_arrivals(checked: DataFrame) -> DataFrame:
         or_zero("first.temperature").alias("temperature"),
         F.coalesce(F.lower("first.weather"), F.lit(UNKNOWN)).alias("weather"),
         or_zero("first.holiday").alias("holiday"),
+        "first.enqueued_time",
+        "first.payload",
         F.struct(*REQUIRED_KEYS).alias("sale_key"),
     )
 
@@ -101,20 +108,17 @@ def start_validation(messages: DataFrame, stores: DataFrame, products: DataFrame
     """Route every message to the accepted or the rejected table, and count both per batch.
 
     The accepted table doubles as the memory of what has been seen: a resent sale carries the time of the
-    original, so only the stretch of that table around the batch's own times is searched.
+    original, so only the stretch of that table around the batch's own times is searched. If a later batch
+    brings the copy that arrived first, it takes the accepted one's place, and that one is quarantined and
+    counted as invalid in its stead. So the order of the batches changes no verdict.
     """
     output = ValidationOutput(messages.sparkSession, run.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(check_messages(across_cores(batch), stores, products)) as checked:
-            fresh = first_arrivals(checked)
-            if batch_id > 0:
-                seen = output.accepted.around(checked.where(F.col("reason").isNull()).select("event_time"))
-                fresh = fresh.join(seen.select("sale_key"), "sale_key", "anti")
-            accepted = output.accepted.append(fresh, batch_id)
-            others = checked.join(accepted.select("event_id"), "event_id", "anti").fillna({"reason": "duplicate"})
-            rejected = append_batch(output.rejected, others, batch_id)
-        append_batch(output.batch_counts, _batch_counts(accepted, rejected, batch_id), batch_id)
+            with cached(first_arrivals(checked)) as candidates:
+                _route(checked, candidates, output, batch_id)
+        output.accepted.merge_before(batch_id)
 
     return run.each_batch(messages, handle)
 
@@ -132,11 +136,36 @@ def _tidy_id(name: str) -> Column:
     return F.upper(F.trim(name)).alias(name)
 
 
-def _batch_counts(accepted: DataFrame, rejected: DataFrame, batch_id: int) -> DataFrame:
-    verdicts = accepted.select(F.lit(True).alias("is_valid")).union(rejected.select(F.lit(False)))
-    return verdicts.agg(
+def _route(checked: DataFrame, candidates: DataFrame, output: ValidationOutput, batch_id: int) -> None:
+    """The quarantine is written first, while the accepted table still holds the rows that this batch displaces."""
+    offered, displaced = checked.select(*_MESSAGE, "reason"), None
+    if batch_id > 0:
+        seen = output.accepted.around(candidates.select("event_time"))
+        displaced, candidates = _beaten_by(seen, candidates, "semi"), _beaten_by(candidates, seen, "anti")
+        offered = offered.unionByName(displaced.select(*_MESSAGE), allowMissingColumns=True)
+        displaced = displaced.select("event_id", "event_time")
+    others = offered.join(candidates.select("event_id"), "event_id", "anti").fillna({"reason": "duplicate"})
+    counts = _batch_counts(checked, append_batch(output.rejected, others, batch_id), batch_id)
+    writes = [
+        partial(output.accepted.revise, candidates, displaced, batch_id),
+        partial(append_batch, output.batch_counts, counts, batch_id),
+    ]
+    run_together(checked.sparkSession, writes)
+
+
+def _beaten_by(sales: DataFrame, rivals: DataFrame, how: str) -> DataFrame:
+    """Join sales to the rival copies of them that arrived earlier."""
+    arrival = F.struct("enqueued_time", "event_id")
+    rivals = rivals.select(F.col("sale_key").alias("rival_key"), arrival.alias("rival_arrival"))
+    return sales.join(rivals, (F.col("sale_key") == F.col("rival_key")) & (F.col("rival_arrival") < arrival), how)
+
+
+def _batch_counts(checked: DataFrame, rejected: DataFrame, batch_id: int) -> DataFrame:
+    entries = checked.select(F.lit(True).alias("has_arrived")).union(rejected.select(F.lit(False)))
+    total, invalid = F.count_if("has_arrived"), F.count_if(~F.col("has_arrived"))
+    return entries.agg(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.count("*").alias("total"),
-        F.count_if("is_valid").alias("valid"),
-        F.count_if(~F.col("is_valid")).alias("invalid"),
+        total.alias("total"),
+        (total - invalid).alias("valid"),
+        invalid.alias("invalid"),
     )
