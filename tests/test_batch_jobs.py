@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.failures import power_cut
 from tests.rows import NOW, PRODUCTS, STORES, at, column, message, records, sale, table, write_tables
 from tillwise.ml import demand
 from tillwise.ml.learners import Boosting
 from tillwise.ml.model_store import ModelBundle
 from tillwise.plans import audit, conversion, maintenance, nightly, queries, replay, zscore_alerts
 from tillwise.sources import schemas, text_files
-from tillwise.sources.outputs import column_names
+from tillwise.sources.outputs import OutputTable, column_names
 from tillwise.sources.tables import MissingColumnError, MissingTableError, Tables, read_table
 from tillwise.sql_definitions import definition
 
@@ -139,11 +141,40 @@ def test_monitoring_retention_keeps_the_cutoff_and_undated_events(spark, tmp_pat
     assert records(outcome) == [{"rows_deleted": 1, "rows_kept": 3, "cutoff_date": at(days=-10)}]
 
 
-def test_reloading_stores_swaps_only_their_rows(spark, tmp_path):
-    rows = table(spark, "sales_transactions", [sale(store_id="DEMO_1"), sale(store_id="S01")])
-    replacements = table(spark, "sales_transactions", [sale(store_id="DEMO_2")])
-    reloaded = maintenance.reload_stores(rows, "DEMO%", replacements, str(tmp_path))
-    assert column(reloaded, "store_id") == ["DEMO_2", "S01"]
+def test_reloading_stores_swaps_only_their_rows_all_or_nothing(spark, tmp_path):
+    def sales_of(*stores: str):
+        return table(spark, "sales_transactions", [sale(store_id=store_id) for store_id in stores])
+
+    stored = OutputTable(spark, str(tmp_path), schemas.SALES_TRANSACTIONS)
+    with pytest.raises(MissingTableError):
+        maintenance.reload_stores(stored, "DEMO%", sales_of("DEMO_2"))
+    stored.replace(sales_of("DEMO_1", "S01", "demo_1"))
+    with pytest.raises(ValueError, match="S02"):
+        maintenance.reload_stores(stored, "DEMO%", sales_of("DEMO_2", "S02"))
+    with power_cut():
+        maintenance.reload_stores(stored, "DEMO%", sales_of("DEMO_2"))
+    assert column(stored.read(), "store_id") == ["DEMO_1", "S01", "demo_1"]
+    for _ in range(2):
+        reloaded = maintenance.reload_stores(stored, "DEMO%", sales_of("DEMO_2"))
+        assert column(reloaded, "store_id") == ["DEMO_2", "S01", "demo_1"]
+
+
+def test_a_consumer_gets_each_stores_events_in_the_order_of_the_logs_lines(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stores = [["S01", "s01", "", "S01", "S02"][number % 5] for number in range(300)]
+    lines = [message(at(seconds=-n), store_id=store, quantity=n + 1)["payload"] for n, store in enumerate(stores)]
+    # The last line is broken on purpose.
+    (tmp_path / "log.jsonl").write_text("\n".join([*lines, "{broken"]))
+    result = queries.store_ordered_replay_job(spark, "", str(tmp_path), log=str(tmp_path / "log.jsonl"))
+    assert column(result, "store_sequence", "quantity") == [stores[: n + 1].count(store) for n, store in enumerate(stores)]
+    assert result.select("store_id", "log_partition").distinct().count() == 4
+    files = sorted(Path(replay.OrderedLog(spark, f"{tmp_path}/log").folder()).glob("log_partition=*/*.json"))
+    received = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert len(files) > 4
+    for store in set(stores):
+        in_order = [line for line, sender in zip(lines, stores) if sender == store]
+        assert [record["value"] for record in received if record["key"] == store] == in_order
 
 
 def test_audit_fails_the_checks_of_missing_tables_and_runs_the_rest(spark, tmp_path):

@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import NOW, PRODUCTS, arrow_table, at, column, message, payload, request, sale, write_tables
+from tests.failures import power_cut
+from tests.rows import (
+    NOW,
+    PRODUCTS,
+    STORES,
+    arrow_table,
+    at,
+    column,
+    message,
+    payload,
+    records,
+    request,
+    sale,
+    write_tables,
+)
 from tillwise.cli import commands
 from tillwise.plans import facts, queries
 from tillwise.reports import queries as reports
-from tillwise.sources import folders
-from tillwise.sources.tables import FACT_TABLE, Tables, read_table
+from tillwise.sources.tables import FACT_TABLE, Tables
 from tillwise.sql_definitions import definition
 
 
@@ -64,30 +76,40 @@ def test_reports_on_recent_sales_open_no_older_folder(spark, tmp_path):
         reports.sales_totals(spark, warehouse).collect()
 
 
-def test_streamed_and_posted_sales_reach_the_reports_exactly_once(spark, tmp_path, monkeypatch):
-    posted = payload({"store_id": "S01", "product_id": "P1", "quantity": 1, "revenue": 100})
-    requests = [request("/api/ingest", f"[{posted}, 7, {posted}]")]
-    folder = write_tables(tmp_path / "tables", sales_transactions=[sale()], products=PRODUCTS, api_requests=requests)
-    warehouse, inbox, publish = str(tmp_path / "warehouse"), tmp_path / "tables/sales_events.parquet", folders.publish
-    # The last message's time falls into the year 10000, as the clock of a broken till might.
-    messages = arrow_table("sales_events", [message(), message(), message(timestamp="9999-12-31T23:00:00-05:00")])
-
-    def publish_then_crash(*arguments) -> None:
-        publish(*arguments)
-        raise OSError("power cut")
+def test_sound_sales_reach_the_reports_exactly_once_and_the_rest_is_quarantined(spark, tmp_path):
+    sound = {"store_id": "S01", "product_id": "P1", "quantity": 1, "revenue": 100}
+    early, ancient = (payload(sound, event_time=time) for time in ("2026-03-10T20:05:01Z", "0001-01-01T00:00:00Z"))
+    requests = [request("/api/ingest", f"[{payload(sound)}, 7, {payload(sound)}, {early}, {ancient}]")]
+    tables = {"sales_transactions": [sale()], "stores": STORES, "products": PRODUCTS, "api_requests": requests}
+    folder, warehouse = write_tables(tmp_path / "tables", **tables), str(tmp_path / "warehouse")
+    inbox = tmp_path / "tables/sales_events.parquet"
+    cases = [
+        (None, message()),
+        ("duplicate", message()),
+        ("duplicate", message(arrived=at(seconds=9))),
+        ("quantity_range", message(quantity=2**63 - 1)),
+        ("stale", message(timestamp="0001-01-01T00:00:00Z")),
+        ("future_time", message(at(minutes=5, seconds=1), arrived=NOW)),
+        (None, message(at(minutes=5), arrived=NOW)),
+    ]
+    messages = arrow_table("sales_events", [sent for _, sent in cases])
 
     assert queries.posted_sales_load_job(spark, folder, warehouse).count() == 2
     inbox.mkdir()
     pq.write_table(messages.slice(0, 2), inbox / "first.parquet")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(folders, "publish", publish_then_crash)
+    with power_cut(after_moving=FACT_TABLE):
         queries.streamed_sales_load_job(spark, folder, warehouse)
     pq.write_table(messages.slice(2), inbox / "second.parquet")
-    assert queries.streamed_sales_load_job(spark, folder, warehouse).count() == 3
+    loaded = records(queries.streamed_sales_load_job(spark, folder, warehouse), "txn_id")
+    assert [(row["event_time"], row["ingest_lag_seconds"]) for row in loaded] == [(NOW, 0), (at(minutes=5), -300)]
 
     ids = column(Tables(spark, warehouse).transactions.select("txn_id"), "txn_id")
-    assert len(ids) == len(set(ids)) == 6
-    last_day = reports.product_performance_24h(spark, warehouse)
-    totals = last_day.select("category", "total_transactions", "total_revenue")
-    assert sorted(totals.collect()) == [("Beverage", 4, 11), ("Unknown", 2, 200)]
-    assert column(read_table(spark, f"{warehouse}/streamed_log", "loaded bigint"), "loaded") == [1, 2]
+    assert len(ids) == len(set(ids)) == reports.sales_totals(spark, warehouse).first().tx_count == 5
+    totals = reports.product_performance_24h(spark, warehouse).select("category", "total_transactions", "total_revenue")
+    assert sorted(totals.collect()) == [("Beverage", 3, 8), ("Unknown", 2, 200)]
+    streamed, posted = (facts.Loading().run(warehouse, origin) for origin in (facts.STREAMED, facts.POSTED))
+    held_back = facts.quarantine(spark, streamed, facts.STREAMED).read().orderBy("event_id")
+    assert held_back.select("reason", "payload").collect() == [(why, sent["payload"]) for why, sent in cases if why]
+    reasons = column(facts.quarantine(spark, posted, facts.POSTED).read().drop("event_time"), "reason", "event_index")
+    assert reasons == ["not_object", "future_time", "stale"]
+    assert sorted(facts.load_counts(spark, streamed).read().collect()) == [(0, 1, 1), (1, 1, 4)]

@@ -6,26 +6,41 @@ The table is filed by day, so a report on the last hours opens a folder or two h
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import clock
 from tillwise.service import ingest
+from tillwise.session import across_cores, cached, run_together
 from tillwise.sources import schemas
-from tillwise.sources.outputs import LOAD, OutputTable, by_day, empty_table
+from tillwise.sources.outputs import OutputTable, by_day, column_names, empty_table
 from tillwise.sources.tables import FACT_TABLE, Tables
+from tillwise.streaming import validation
+from tillwise.streaming.revisions import BatchLog, append_batch
 from tillwise.streaming.runs import StreamRun
-from tillwise.streaming.sales import to_transactions
+from tillwise.streaming.sales import TRANSACTION_SCHEMA, as_transactions
 
 STREAMED, POSTED = "streamed", "posted"
 
 # Each origin has its own range of transaction ids, above those that staged files bring. An id follows from
 # the sale's place in its log, so no load searches the table for a free one and a retry gives the same ids.
 FIRST_IDS = {POSTED: 2**61, STREAMED: 2**62}
+_IDS_PER_ORIGIN = 2**61
 
-# How far a sender's clock may run ahead of the time at which its sale arrives.
-EARLY_LIMIT = clock.FIVE_MINUTES
+# How far a sale's time may lie after and before its arrival. Reports, calendars and retention take the table's
+# span of times for the chain's history, so one wild clock would mislead them all.
+EARLY_LIMIT, AGE_LIMIT = clock.FIVE_MINUTES, 366 * clock.DAY
+
+_POSTED_SALE = """
+    event_time timestamp, store_id string, product_id string, category string, units_sold bigint, unit_price double,
+    revenue double
+"""
+_QUARANTINE_SCHEMAS = {
+    STREAMED: "event_id bigint, enqueued_time timestamp, payload string, reason string",
+    POSTED: f"request_id bigint, event_index int, received_at timestamp, {_POSTED_SALE}, reason string",
+}
 
 
 @dataclass(frozen=True)
@@ -53,46 +68,79 @@ def fact_table(spark: SparkSession, warehouse: str) -> OutputTable:
     return OutputTable(spark, path, schemas.SALES_TRANSACTIONS, by_day("event_time"), rebalance=True)
 
 
-def streamed_sales(messages: DataFrame, products: DataFrame) -> DataFrame:
-    """A transaction for every readable message of the tills."""
-    txn_id = (F.col("event_id") + FIRST_IDS[STREAMED]).alias("txn_id")
-    sales = to_transactions(messages, products).withColumn("event_time", _credible_time("enqueued_time"))
-    return sales.select(txn_id, "*").drop("event_id")
+def quarantine(spark: SparkSession, run: StreamRun, origin: str) -> OutputTable:
+    """What an origin sent that was not loaded, unchanged and with the ``reason``."""
+    return OutputTable(spark, f"{run.output}/quarantine", _QUARANTINE_SCHEMAS[origin])
 
 
-def posted_sales(requests: DataFrame) -> DataFrame:
-    """A transaction for every sound event that was posted to the web service, which knows of no holiday."""
-    txn_id = F.col("request_id") * ingest.MOST_EVENTS + F.col("event_index") + FIRST_IDS[POSTED]
-    return (
-        ingest.check_events(requests)
-        .where(F.col("status") == ingest.STORED)
-        .withColumn("event_time", _credible_time("received_at"))
-        .select(txn_id.alias("txn_id"), "*", F.lit(0).cast("bigint").alias("holiday"))
-        .drop("request_id", "event_index", "received_at", "status")
-    )
+def load_counts(spark: SparkSession, run: StreamRun) -> OutputTable:
+    """How many rows each batch of a run loaded and quarantined."""
+    return OutputTable(spark, f"{run.output}/counts", "batch_id bigint, loaded bigint, quarantined bigint")
 
 
-def load_sales(sales: DataFrame, origin: str, facts: OutputTable, run: StreamRun) -> DataFrame:
-    """Append a stream of sales to the fact table exactly once, and return all that this origin has loaded.
+def load_streamed_sales(
+    messages: DataFrame, stores: DataFrame, products: DataFrame, facts: OutputTable, run: StreamRun
+) -> DataFrame:
+    """Load each sale that passes validation once, quarantine every other message, and return all streamed sales.
 
-    Columns that the origin lacks stay null. The size of each load is logged at ``run.output``. Loads are
-    named after their origin, so the jobs of different origins and the nightly run may append side by side.
+    A loaded sale is never taken back, so of copies in different batches the one that was loaded first stays.
     """
-    log = OutputTable(facts.spark, run.output, "batch_id bigint, loaded bigint")
+    seen_schema = f"event_id bigint, event_time timestamp, {validation.SALE_KEY}"
+    seen = BatchLog(facts.spark, f"{run.output}/sales_seen", seen_schema, "event_time")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        complete = batch.unionByName(empty_table(batch.sparkSession, facts.schema), allowMissingColumns=True)
-        stored = facts.append(complete, f"{origin}-{batch_id}")
-        log.append(stored.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.count("*").alias("loaded")), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        checked = validation.check_messages(across_cores(batch), stores, products)
+        with cached(checked.withColumn("reason", F.coalesce("reason", _clock_fault("enqueued_time")))) as judged:
+            fresh = validation.first_arrivals(judged)
+            if batch_id > 0:
+                earlier = seen.around(judged.where(F.col("reason").isNull()).select("event_time"))
+                fresh = fresh.join(earlier.select("sale_key"), "sale_key", "anti")
+            chosen = seen.append(fresh, batch_id).select("event_id")
+            sales = as_transactions(judged.join(chosen, "event_id", "semi"), products)
+            others = judged.join(chosen, "event_id", "anti").fillna({"reason": "duplicate"})
+            _store(sales.withColumnRenamed("event_id", "place"), others, STREAMED, facts, run, batch_id)
 
-    run.each_batch(sales, append).awaitTermination()
-    return facts.scan().where(F.col(LOAD).startswith(f"{origin}-")).select(*sales.columns)
+    run.each_batch(messages, handle).awaitTermination()
+    return _loaded_from(facts, STREAMED).select("txn_id", *column_names(TRANSACTION_SCHEMA)[1:])
 
 
-def _credible_time(arrival: str) -> Column:
-    """A sale's own time, or its arrival if it claims to come from the future.
+def load_posted_sales(requests: DataFrame, facts: OutputTable, run: StreamRun) -> DataFrame:
+    """Load each sound event that was posted to the web service once, quarantine the rest, and return all posted sales.
 
-    Reports and retention take the table's latest time for the present, so one wild clock would mislead them all.
+    The service knows of no holiday.
     """
-    own = F.col("event_time")
-    return F.when(own > F.col(arrival) + EARLY_LIMIT, F.col(arrival)).otherwise(own)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        reason = F.coalesce(F.nullif("status", F.lit(ingest.STORED)), _clock_fault("received_at"))
+        place = F.col("request_id") * ingest.MOST_EVENTS + F.col("event_index")
+        with cached(ingest.check_events(across_cores(batch)).withColumn("reason", reason)) as judged:
+            sales = judged.where(F.col("reason").isNull())
+            sales = sales.withColumns({"place": place, "holiday": F.lit(0).cast("bigint")})
+            _store(sales, judged.dropna(subset="reason"), POSTED, facts, run, batch_id)
+
+    run.each_batch(requests, handle).awaitTermination()
+    return _loaded_from(facts, POSTED).select("txn_id", *column_names(_POSTED_SALE), "holiday")
+
+
+def _store(sales: DataFrame, others: DataFrame, origin: str, facts: OutputTable, run: StreamRun, batch_id: int) -> None:
+    """Loads are named after their origin, so the jobs of different origins may append side by side."""
+    spark = facts.spark
+    numbered = sales.withColumn("txn_id", F.col("place") + FIRST_IDS[origin])
+    complete = numbered.unionByName(empty_table(spark, facts.schema), allowMissingColumns=True)
+    writes = [
+        partial(facts.append, complete, f"{origin}-{batch_id}"),
+        partial(append_batch, quarantine(spark, run, origin), others, batch_id),
+    ]
+    loaded, held_back = run_together(spark, writes)
+    counts = loaded.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), F.count("*").alias("loaded"))
+    counts = counts.withColumn("quarantined", held_back.select(F.count("*")).scalar())
+    append_batch(load_counts(spark, run), counts, batch_id)
+
+
+def _loaded_from(facts: OutputTable, origin: str) -> DataFrame:
+    return facts.read().where(F.col("txn_id").between(FIRST_IDS[origin], FIRST_IDS[origin] + _IDS_PER_ORIGIN - 1))
+
+
+def _clock_fault(arrival: str) -> Column:
+    own, arrived = F.col("event_time"), F.col(arrival)
+    return F.when(own > arrived + EARLY_LIMIT, "future_time").when(own < arrived - AGE_LIMIT, "stale")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.recency import AsOf, resolve_as_of
-from tillwise.sources.outputs import by_day, replace_table
+from tillwise.sources.outputs import OutputTable, by_day, replace_table
+from tillwise.sources.tables import MissingTableError
 
 logger = logging.getLogger(__name__)
 
@@ -64,10 +65,23 @@ def purge_outliers(
     return _purge(priced, is_outlier, output, transactions.columns, by_day("event_time"))
 
 
-def reload_stores(rows: DataFrame, store_pattern: str, replacements: DataFrame, output: str) -> DataFrame:
-    """In one step, swap the rows of the stores whose id is ``LIKE store_pattern`` for ``replacements``."""
-    others = rows.where(~F.col("store_id").like(store_pattern).eqNullSafe(True))
-    return replace_table(others.unionByName(replacements), output)
+def is_store_like(store_pattern: str) -> Column:
+    """Whether the whole ``store_id`` fits a pattern in which ``_`` is any character and ``%`` any number of them."""
+    return F.col("store_id").like(store_pattern.replace("\\", "\\\\")).eqNullSafe(True)
+
+
+def reload_stores(table: OutputTable, store_pattern: str, delivery: DataFrame) -> DataFrame:
+    """Swap all rows of the stores that fit ``store_pattern`` for the ``delivery``, and return the whole table.
+
+    The change is one new version, so a failure leaves the table as it was. A delivery with other stores is
+    refused, because a second run would double their rows.
+    """
+    if not table.exists():
+        raise MissingTableError(f"There is no table at {table.path}")
+    is_chosen = is_store_like(store_pattern)
+    if stranger := delivery.where(~is_chosen).select("store_id").first():
+        raise ValueError(f"The delivery holds store {stranger.store_id!r}, which does not fit {store_pattern!r}.")
+    return table.replace(table.read().where(~is_chosen).unionByName(delivery))
 
 
 def _purge(

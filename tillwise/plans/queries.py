@@ -28,9 +28,10 @@ from tillwise.plans import (
 from tillwise.reports import kpis
 from tillwise.reports.forecasts import forecast_time
 from tillwise.session import scratch_folder
-from tillwise.sources.outputs import replace_table
-from tillwise.sources.tables import Tables
+from tillwise.sources.outputs import OutputTable, replace_table
+from tillwise.sources.tables import Tables, read_table
 from tillwise.sources.text_files import replace_json
+from tillwise.streaming.correlation import MULTIPLIED
 
 
 def nightly_run(
@@ -47,15 +48,14 @@ def nightly_run(
 def streamed_sales_load_job(
     spark: SparkSession, folder: str, warehouse: str | None = None, loading: facts.Loading = facts.Loading()
 ) -> DataFrame:
-    """Add the tills' sales to the warehouse's fact table, so that reports and models see them.
+    """Add the tills' valid sales to the warehouse's fact table for reports and models, and quarantine the rest.
 
     The table starts as a copy of the folder's transactions. Running again loads only what is new.
     """
     tables, warehouse = Tables(spark, folder), warehouse or scratch_folder(spark, "warehouse")
     table = facts.fact_table(spark, warehouse).start_as_copy_of(tables.read_or_empty("sales_transactions"))
     run = loading.run(warehouse, facts.STREAMED)
-    sales = facts.streamed_sales(run.source(tables, "sales_events"), tables.products)
-    return facts.load_sales(sales, facts.STREAMED, table, run)
+    return facts.load_streamed_sales(run.source(tables, "sales_events"), tables.stores, tables.products, table, run)
 
 
 def posted_sales_load_job(
@@ -68,12 +68,12 @@ def posted_sales_load_job(
     tables, warehouse = Tables(spark, folder), warehouse or scratch_folder(spark, "warehouse")
     table = facts.fact_table(spark, warehouse).start_as_copy_of(tables.read_or_empty("sales_transactions"))
     run = loading.run(warehouse, facts.POSTED)
-    return facts.load_sales(facts.posted_sales(run.source(tables, "api_requests")), facts.POSTED, table, run)
+    return facts.load_posted_sales(run.source(tables, "api_requests"), table, run)
 
 
-def convert_csv(spark: SparkSession, source: str, output: str, multi_line: bool = True) -> DataFrame:
+def convert_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Convert a CSV export of transactions to Parquet, and return control totals of the converted files."""
-    return conversion.control_totals(conversion.convert_export(spark, source, output, multi_line).table)
+    return conversion.control_totals(conversion.convert_export(spark, source, output).table)
 
 
 def zscore_alert_job(
@@ -95,13 +95,36 @@ def event_replay_job(spark: SparkSession, folder: str, output: str | None = None
 
     ``log`` names JSON-lines files to read in place of the folder's sales messages.
     """
-    if log:
-        messages = replay.read_log(spark, log)
-    else:
-        messages = Tables(spark, folder).read("sales_events").select("event_id", "payload")
+    messages = _logged_messages(spark, folder, log)
     return replay.ReplayLog(spark, output or scratch_folder(spark, "replay")).prepare(messages).verdicts()
 
 
+def store_ordered_replay_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    log: str | None = None,
+    partitions: int = replay.LOG_PARTITIONS,
+) -> DataFrame:
+    """Republish the valid sales messages to ``<output>/log``, so that each store's reach a consumer in order.
+
+    ``log`` names JSON-lines files to read in place of the folder's sales messages. The lines that were skipped
+    are filed by cause in ``<output>/lines``.
+    """
+    output = output or scratch_folder(spark, "ordered-replay")
+    lines = replay.ReplayLog(spark, f"{output}/lines").prepare(_logged_messages(spark, folder, log))
+    return replay.OrderedLog(spark, f"{output}/log").publish(lines.events(), partitions).deliveries()
+
+
+def reload_stores(spark: SparkSession, table: str, store_pattern: str, delivery: str) -> DataFrame:
+    """Replace all rows of some stores in a versioned correlation ``table`` with a corrected ``delivery``.
+
+    In ``store_pattern``, an underscore stands for one character and a percent sign for any number of them.
+    """
+    corrected = read_table(spark, delivery, MULTIPLIED.schema, required=["window_end", "store_id"])
+    return maintenance.reload_stores(OutputTable(spark, table, MULTIPLIED.schema), store_pattern, corrected)
+
+
 def training_table_job(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
@@ -207,3 +230,9 @@ def outlier_purge(
     tables, output = Tables(spark, folder), output or scratch_folder(spark, "transactions")
     purge = maintenance.purge_outliers(tables.transactions, tables.products, output, least_revenue, cheap_up_to)
     return purge.deleted.select("txn_id", "event_time", "store_id", "product_id", "revenue")
+
+
+def _logged_messages(spark: SparkSession, folder: str, log: str | None) -> DataFrame:
+    if log:
+        return replay.read_log(spark, log)
+    return Tables(spark, folder).read("sales_events").select("event_id", "payload")

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import json_values
+from tillwise.operators.ordering import with_position, with_totals_before
 from tillwise.session import across_cores, prepare
 from tillwise.sources.outputs import OutputTable
+from tillwise.sources.text_files import JSON_WRITE_OPTIONS
 from tillwise.streaming.messages import with_fields
 
 # The sender's schema: keys that must hold JSON strings, and keys that must hold unquoted numbers.
 TEXT_KEYS = ("timestamp", "store_id", "product_id", "weather")
 NUMBER_KEYS = ("quantity", "price", "temperature", "holiday")
 
+LOG_PARTITIONS = 4
+
 _SALE = ("event_ts", "store_id", "product_id", "quantity", "price")
 _LINE_SCHEMA = """
     event_id bigint, payload string, event_ts string, store_id string, product_id string, quantity bigint,
@@ -25,9 +29,12 @@ _LINE_SCHEMA = """
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of JSON-lines files as messages. Their ids are unique and keep the order within a split."""
-    lines = prepare(spark).read.text(path, recursiveFileLookup=True)
-    return lines.select(F.monotonically_increasing_id().alias("event_id"), F.col("value").alias("payload"))
+    """The lines of JSON-lines files as messages, numbered from 0 in the order of the files' names and their lines."""
+    lines = prepare(spark).read.text(path, recursiveFileLookup=True).select(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value"
+    )
+    numbered = with_position(lines, ["file_path", "file_block_start", "line"], "event_id")
+    return numbered.select("event_id", F.col("value").alias("payload"))
 
 
 def check_lines(messages: DataFrame) -> DataFrame:
@@ -84,3 +91,39 @@ class ReplayLog:
     def verdicts(self) -> DataFrame:
         """Every line's status, with the fields of those that are valid."""
         return self._table.scan().select("event_id", "status", *_SALE)
+
+
+class OrderedLog:
+    """A partitioned log of JSON messages at ``path`` that gives a consumer each store's events in their order.
+
+    A message's partition follows from its store. Within a partition's folder, the files by name and their lines
+    are in the order of the gapless ``offset``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema, by_partition = "offset bigint, event_id bigint, key string, value string", F.col("log_partition")
+        self._table = OutputTable(spark, path, schema, {"log_partition": by_partition}, "json", JSON_WRITE_OPTIONS)
+
+    def publish(self, events: DataFrame, partitions: int = LOG_PARTITIONS) -> OrderedLog:
+        """Replace the log with the ``ReplayLog.events``. A partition is numbered and written by many tasks."""
+        order = ["log_partition", "offset"]
+        dealt = events.withColumn("log_partition", F.pmod(F.xxhash64("key"), F.lit(partitions)))
+        placed = with_totals_before(dealt, ["event_id"], ["log_partition"], sums={"offset": F.lit(1)})
+        self._table.replace(placed.repartitionByRange(*order).sortWithinPartitions(*order))
+        return self
+
+    def folder(self) -> str:
+        """Where consumers find the partitions."""
+        return self._table.folder()
+
+    def deliveries(self) -> DataFrame:
+        """The stored events with their ``store_sequence``, the place from 1 at which each reaches a consumer."""
+        fields = with_fields(self._table.scan().withColumnRenamed("value", "payload"), ["timestamp", *_SALE[1:]])
+        events = fields.withColumnRenamed("timestamp", "event_ts").select("event_id", "log_partition", "offset", *_SALE)
+        return with_totals_before(events, ["offset"], ["store_id"], sums={"earlier": F.lit(1)}).select(
+            "event_id",
+            "store_id",
+            F.col("log_partition").cast("int"),
+            (F.col("earlier") + 1).alias("store_sequence"),
+            *("event_ts", "product_id", "quantity", "price"),
+        )

@@ -1,5 +1,4 @@
 SELECT (1::BIGINT << 61) + 1000 * request_id + event_index AS txn_id,
-    if(event_time > received_at + INTERVAL 5 MINUTE, received_at, event_time) AS event_time,
-    store_id, product_id, category, units_sold, unit_price, revenue, 0::BIGINT AS holiday
+    event_time, store_id, product_id, category, units_sold, unit_price, revenue, 0::BIGINT AS holiday
 FROM ({{api_ingest_job}}) JOIN api_requests USING (request_id)
-WHERE status = 'stored'
+WHERE status = 'stored' AND event_time BETWEEN received_at - INTERVAL 366 DAY AND received_at + INTERVAL 5 MINUTE

@@ -27,11 +27,16 @@ TRANSACTION_SCHEMA = """
 
 def to_transactions(messages: DataFrame, products: DataFrame) -> DataFrame:
     """A typed, categorised transaction for every readable sale. Other messages are passed over."""
-    return with_category(read_sales(messages, optional=CONTEXT_FIELDS), products).select(
+    return as_transactions(read_sales(messages, optional=CONTEXT_FIELDS), products)
+
+
+def as_transactions(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The transactions for messages whose fields have been read."""
+    return with_category(sales, products).select(
         *("event_id", "event_time", "store_id", "product_id"),
         F.col("quantity").alias("units_sold"),
         F.col("price").alias("unit_price"),
-        "revenue",
+        (F.col("quantity") * F.col("price")).alias("revenue"),
         "temperature",
         clean_weather(F.col("weather")).alias("weather"),
         or_zero("holiday").alias("holiday"),
