@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 from decimal import Decimal
 from functools import partial
+from random import Random
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.rows import NOW, at, column, records, request, sale, table, write_tables
 from tillwise.ml import demand, retraining
-from tillwise.ml.learners import Boosting
+from tillwise.ml.learners import Boosting, Ridge
 from tillwise.ml.model_store import ModelBundle
-from tillwise.monitoring import data_drift, forecast_drift, health, queries, registry, shadow
+from tillwise.ml.queries import batch_scoring_job
+from tillwise.monitoring import data_drift, event_log, forecast_drift, health, queries, registry, shadow
 from tillwise.sources import schemas
 from tillwise.sources.tables import MissingTableError, Tables, read_table
 
@@ -74,14 +78,18 @@ def test_only_real_drift_starts_retraining(spark, drifting, monkeypatch):
     assert calls == ["live"]
 
 
-def test_a_retrained_model_is_registered_and_withdrawn_once_if_it_keeps_missing(spark, tmp_path, monkeypatch):
-    # Demand rises on both sides of freezing, which trees can learn and the linear baseline cannot.
+@pytest.fixture
+def missed_demand(spark, tmp_path) -> str:
+    """Demand rises on both sides of freezing, which trees can learn and the linear baseline cannot."""
     degrees = [number % 41 - 20 for number in range(400)]
     sales = [sale(temperature=float(value), revenue=float(abs(value)), units_sold=abs(value)) for value in degrees]
     forecast = {"forecast_date": NOW.date(), "forecast_hour": 20, "store_id": "S01", "category": "Beverage"}
     forecasts = [forecast | {"predicted_revenue": Decimal(1), "created_at": NOW}] * 24
-    folder = write_tables(tmp_path / "tables", sales_transactions=sales, sales_forecasts=forecasts)
-    monitor, models = str(tmp_path / "monitor"), str(tmp_path / "models")
+    return write_tables(tmp_path / "tables", sales_transactions=sales, sales_forecasts=forecasts)
+
+
+def test_a_retrained_model_is_withdrawn_once_if_it_keeps_missing(spark, missed_demand, tmp_path, monkeypatch):
+    folder, monitor, models = missed_demand, str(tmp_path / "monitor"), str(tmp_path / "models")
     demand.train(demand.DemandData.of(Tables(spark, folder).transactions), Boosting(trees=1, depth=1)).save(models)
     retrain = partial(retraining.retrain_and_promote, boosting=Boosting(trees=2, depth=2))
     monkeypatch.setattr(queries, "retrain_and_promote", retrain)
@@ -95,9 +103,108 @@ def test_a_retrained_model_is_registered_and_withdrawn_once_if_it_keeps_missing(
     check_health = partial(queries.model_health_job, spark, folder, monitor=monitor, models=models)
     assert check_health().first().reason == "grace_period"
     queries.drift_monitor_job(spark, folder, monitor, dry_run=True, as_of=at(hours=3))
-    assert [check_health().first().reason for _ in range(2)] == ["mape_high"] * 2
+    verdicts = [check_health().select("model_version", "reason").first() for _ in range(2)]
+    assert verdicts == [("v2.0", "mape_high"), ("v1.0", "mape_high")]
     restored = ModelBundle.load(spark, models)
-    assert (restored.version, restored.metadata["settings"]["trees"]) == (3, 1)
+    assert (restored.version, restored.version_name, restored.metadata["settings"]["trees"]) == (3, "v1.0", 1)
+    entries = queries.model_registry_job(spark, folder, monitor=monitor)
+    assert column(entries, "status", "model_version") == ["production", "archived"]
+
+
+def test_upkeep_retrains_once_per_cooldown_and_a_failure_starts_none(spark, missed_demand, tmp_path, monkeypatch):
+    models, output = str(tmp_path / "models"), str(tmp_path / "upkeep")
+    demand.train(demand.DemandData.of(Tables(spark, missed_demand).transactions), Ridge()).save(models)
+    upkeep = partial(queries.drift_retrain_job, spark, missed_demand, models, output, boosting=Boosting(2, 2))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(demand, "train", lambda *_: 1 / 0)
+        upkeep()
+    first, second = (records(upkeep(), "target") for _ in range(2))
+    shown = ("target", "triggered", "test_rows", "decision", "live_version", "backup_version")
+    assert [tuple(map(row.get, shown)) for row in first + second] == [
+        *((target, True, 80, "PROMOTE", "v2.0", "v1.0") for target in ("quantity", "revenue")),
+        *((target, False, 80, "SKIPPED", "v2.0", None) for target in ("quantity", "revenue")),
+    ]
+    assert all(row["old_r2"] < row["new_r2"] == pytest.approx(row["live_r2"]) for row in first)
+    assert ModelBundle.load(spark, f"{models}/backup").version_name == "v1.0"
+    logged = event_log.log_table(spark, output).read()
+    assert column(logged, "event_type", "monitor_id") == ["monitor_error", "drift_detected", "drift_check_ok"]
+
+
+def test_a_shadow_trial_logs_both_answers_for_its_evaluation(spark, small_folder, tmp_path):
+    data = demand.DemandData.of(Tables(spark, small_folder).transactions)
+    live, trial, output = (str(tmp_path / name) for name in ("live", "trial", "output"))
+    demand.train(data, Boosting(trees=1, depth=2)).save(live)
+    demand.train(data, Boosting(trees=1, depth=4)).save(trial)
+    queries.shadow_scoring_job(spark, small_folder, live, trial, output, percent=100)
+    scored = queries.shadow_scoring_job(spark, small_folder, live, trial, output, percent=30)
+    routes = queries.shadow_traffic_routing(spark, small_folder, 30)
+    assert scored.select(*routes.columns).subtract(routes).isEmpty()
+    for models, name, rows in [(live, "primary", scored), (trial, "shadow", scored.where("use_shadow"))]:
+        alone = batch_scoring_job(spark, small_folder, models).join(rows, "request_id", "semi")
+        given = scored.select("request_id", f"{name}_revenue", f"{name}_quantity").dropna()
+        assert_same_rows(given, alone.select("request_id", "predicted_revenue", "predicted_quantity").toDF(*given.columns))
+    verdict = queries.shadow_evaluation_job(spark, "", log=f"{output}/answers").first()
+    assert verdict.total_predictions == scored.where("use_shadow").count() > 0
+
+
+def plain_life_cycle(events: list[dict]) -> list[tuple]:
+    """One event after the other. A model is a list of its version, so that a null version is still a model."""
+    live, backup, promoted_at, decisions, checks = [], [], None, [], []
+    for monitor_id, row in sorted(enumerate(events, 1), key=lambda pair: (pair[1]["event_time"], pair[0])):
+        details = json.loads(row["details"])
+        if row["event_type"] == "model_promoted":
+            live, backup, promoted_at = [row["model_version"]], live or backup, row["event_time"]
+        elif row["event_type"] == "retrain_completed":
+            decisions.append(details["decision"])
+        else:
+            faults = {
+                "no_model": not live,
+                "grace_period": live and row["event_time"] - promoted_at < timedelta(hours=2),
+                "unstable": decisions[-2:] == ["REJECT"] * 2,
+                "mape_high": details["metrics"]["mape"] > 50,
+                "ok": True,
+            }
+            reason, checked, action = next(filter(faults.get, faults)), live, "none"
+            if reason in health.UNHEALTHY_REASONS:
+                action, live = "rolled_back" if backup else "rollback_failed", backup or live
+            checks.append((monitor_id, *(checked or [None]), reason, action, *(live or [None])))
+    return checks
+
+
+def test_life_cycle_equals_following_the_log_event_by_event(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw = Random(4)
+
+    def drawn(hours: int) -> dict:
+        promotion = event("model_promoted", hours, draw.choice([None, "v0", f"v{hours}", f"v{hours}"]))
+        run = event("retrain_completed", hours, decision=draw.choice(["REJECT", "PROMOTE"]))
+        check = report(mape=draw.choice([10] * 6 + [80])) | {"event_time": at(hours=hours)}
+        return draw.choices([promotion, run, check], [1, 2, 5])[0]
+
+    events = [report() | {"event_time": at(hours=-3)}, PROMOTED, report(mape=80)]
+    events += [drawn(draw.randint(1, 300)) for _ in range(400)]
+    found = health.follow_life_cycle(table(spark, "monitoring_events", events)).orderBy("checked_at", "monitor_id")
+    assert found.drop("checked_at").collect() == plain_life_cycle(events)
+
+
+def test_rollbacks_are_logged_once_and_outlast_later_registrations(spark, tmp_path):
+    events = [
+        *(event(kind, -9, "v1", revenue_r2=0.7) for kind in ("retrain_completed", "model_promoted")),
+        *(event(kind, -5, "v2", revenue_r2=0.8) for kind in ("retrain_completed", "model_promoted")),
+        report(mape=80),
+    ]
+    folder, output = write_tables(tmp_path, monitoring_events=events), tmp_path / "output"
+    queries.model_rollback_job(spark, folder, str(output), dry_run=True)
+    assert not output.exists()
+    assert column(queries.model_rollback_job(spark, folder, str(output)), "live_version") == ["v1"]
+    written = sorted(output.rglob("*"))
+    queries.model_rollback_job(spark, folder, str(output))
+    assert sorted(output.rglob("*")) == written
+    log = event_log.log_table(spark, str(output)).read()
+    assert log.where("monitor_id > 5").select("event_type", "model_version").collect() == [("model_rollback", "v1")]
+    poor = table(spark, "monitoring_events", [event("retrain_completed", 1, "v3", revenue_r2=0.1)])
+    entries = registry.register_versions(poor, registry.registry_table(spark, f"{output}/registry"))
+    assert column(entries, "status", "model_version") == ["production", "archived", "registered"]
 
 
 def test_a_failed_drift_check_is_logged(spark, tmp_path):
@@ -123,6 +230,8 @@ def test_registry_upserts_archives_and_stays_put_on_a_rerun(spark, tmp_path):
     written = versions.folder()
     assert register(("v3", 0.8)) == ["production", "registered", "archived"]
     assert versions.folder() == written
+    assert register(("v4", 0.1)) == ["production", "registered", "archived", "registered"]
+    assert register(("v5", 0.9))[::4] == ["archived", "production"]
     with pytest.raises(LookupError):
         registry.promote(versions, "v9")
 

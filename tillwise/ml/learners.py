@@ -27,7 +27,11 @@ SEED = 42
 _SPLIT_POINTS = 256
 
 # A tree makes one pass per level, so tiny tasks would be all overhead and huge ones would not fit a cache.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 50_000, 2_000_000
+# Between these sizes, both the number of tasks and their size grow with the square root of the rows.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 2_000_000
+
+# Each running tree fit caches its own binned copy of the rows.
+FITS_AT_ONCE = 3
 
 
 class NotEnoughDataError(ValueError):
@@ -156,10 +160,10 @@ def with_vector(rows: DataFrame, inputs: Sequence[str], name: str = FEATURES) ->
 def learning_table(rows: DataFrame, inputs: Sequence[str], key: str, row_count: int) -> DataFrame:
     """Checkpoint about ``row_count`` rows for the many passes of fitting, and add their vectors.
 
-    The rows are laid out by ``key``, so that seeded subsampling does not depend on how they were stored.
+    Seeded subsampling follows the partitions, so these depend on the number of rows and their ``key`` alone.
+    The same rows then give the same model, however they were stored and whatever machine fits it.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(row_count / _MOST_ROWS_PER_TASK), min(cores, row_count // _FEWEST_ROWS_PER_TASK), 1)
+    tasks = max(math.ceil(row_count / _MOST_ROWS_PER_TASK), math.isqrt(row_count // _FEWEST_ROWS_PER_TASK), 1)
     return with_vector(checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key)), inputs)
 
 

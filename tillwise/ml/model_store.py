@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +17,8 @@ from tillwise.session import run_together
 from tillwise.sources import folders
 from tillwise.sources.outputs import literal_table
 
+_REGRESSORS = {kind.__name__: kind for kind in (GBTRegressionModel, LinearRegressionModel)}
+
 
 @dataclass(frozen=True)
 class ModelBundle:
@@ -26,7 +28,7 @@ class ModelBundle:
     ``version`` and ``location`` are set once the bundle is saved.
     """
 
-    regressors: dict[str, GBTRegressionModel]
+    regressors: dict[str, GBTRegressionModel | LinearRegressionModel]
     codebook: DataFrame
     metadata: dict[str, Any]
     version: int = 0
@@ -34,8 +36,8 @@ class ModelBundle:
 
     @property
     def version_name(self) -> str:
-        """The version as forecasts and predictions cite it."""
-        return f"v{self.version}.0"
+        """The version as forecasts and predictions cite it. Restored models keep the name they were trained under."""
+        return self.metadata.get("restores") or f"v{self.version}.0"
 
     def rmse(self, target: str) -> float | None:
         """The held-out root mean squared error for a target."""
@@ -65,6 +67,10 @@ class ModelBundle:
         folders.publish(spark, saved.location, saved._write)
         return saved
 
+    def save_copy(self, folder: str) -> ModelBundle:
+        """``save`` under the name that the bundle already has."""
+        return replace(self, metadata={**self.metadata, "restores": self.version_name}).save(folder)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> ModelBundle:
         """Load the current version in ``folder``, or an earlier one."""
@@ -73,13 +79,14 @@ class ModelBundle:
         if not folders.exists(spark, path):
             raise FileNotFoundError(f"There are no saved models at {path if version else folder}")
         metadata = json.loads(spark.read.text(f"{path}/metadata").first().value)
-        loaders = [partial(GBTRegressionModel.load, f"{path}/{target}") for target in metadata["targets"]]
+        loaders = [partial(_REGRESSORS[kind].load, f"{path}/{target}") for target, kind in metadata["targets"].items()]
         regressors = dict(zip(metadata["targets"], run_together(spark, loaders)))
         return cls(regressors, spark.read.schema(codebook.SCHEMA).parquet(f"{path}/codebook"), metadata, version, path)
 
     def _write(self, path: str) -> None:
         spark = self.codebook.sparkSession
-        metadata = {**self.metadata, "targets": list(self.regressors), "version": self.version_name}
+        kinds = {target: type(regressor).__name__ for target, regressor in self.regressors.items()}
+        metadata = {**self.metadata, "targets": kinds, "version": self.version_name}
         literal_table(spark, "value string", [[json.dumps(metadata)]]).write.text(f"{path}/metadata")
         self.codebook.write.parquet(f"{path}/codebook")
         run_together(spark, [partial(model.save, f"{path}/{target}") for target, model in self.regressors.items()])
@@ -87,15 +94,16 @@ class ModelBundle:
 
 def roll_back(spark: SparkSession, folder: str, version: int) -> ModelBundle:
     """Make an earlier version current again by publishing it anew; the versions in between stay."""
-    return ModelBundle.load(spark, folder, version).save(folder)
+    return ModelBundle.load(spark, folder, version).save_copy(folder)
 
 
 def withdraw(spark: SparkSession, folder: str, version_name: str) -> ModelBundle | None:
     """Go back to the models that were current before the named version, and return them.
 
-    Nothing happens if that version is the first or is no longer current, so repeating the call is harmless.
+    Nothing happens if that version is the first, is itself a restored one or is no longer current. So repeating
+    the call is harmless, and withdrawn models never come back.
     """
     current = ModelBundle.load(spark, folder)
-    if current.version_name != version_name or current.version == 1:
+    if current.version_name != version_name or current.version == 1 or "restores" in current.metadata:
         return None
     return roll_back(spark, folder, current.version - 1)

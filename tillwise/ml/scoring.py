@@ -45,10 +45,15 @@ def answer(situations: DataFrame, models: ModelBundle) -> DataFrame:
 
 def score_requests(requests: DataFrame, products: DataFrame, models: ModelBundle, output: str) -> DataFrame:
     """Write ``<output>/predictions`` for the valid requests and ``<output>/invalid_requests`` for the rest."""
+    return replace_table(answer(valid_inputs(requests, products, output), models), f"{output}/predictions")
+
+
+def valid_inputs(requests: DataFrame, products: DataFrame, output: str) -> DataFrame:
+    """The model inputs of the valid prediction requests. The others are set aside in ``<output>/invalid_requests``."""
     checked = check_requests(requests)
     invalid = checked.where(~F.col("is_valid")).select("request_id", "payload", "errors")
     replace_table(invalid, f"{output}/invalid_requests")
-    return replace_table(answer(model_inputs(checked.where("is_valid"), products), models), f"{output}/predictions")
+    return model_inputs(checked.where("is_valid"), products)
 
 
 def typical_products(transactions: DataFrame, products: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def append_forecast(rows: DataFrame, table: OutputTable) -> DataFrame:
     Rows that the same model version already made at the same time are skipped, so a rerun adds nothing.
     """
     key = ["forecast_date", "forecast_hour", "store_id", "category", "model_version", "created_at"]
-    existing = table.read()
+    existing = table.settled()
     absent = rows.join(existing.select(*key).distinct(), key, "anti")
     return table.append_next(with_new_ids(absent, "forecast_id", existing))
 

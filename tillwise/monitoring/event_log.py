@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions import json_values
 from tillwise.functions.arithmetic import or_zero
-from tillwise.monitoring.history import MODEL_PROMOTED, RETRAIN_COMPLETED
+from tillwise.monitoring.history import MODEL_PROMOTED, MODEL_ROLLBACK, MONITOR_ERROR, RETRAIN_COMPLETED
+from tillwise.operators.ordering import with_new_ids
 from tillwise.sources import schemas
 from tillwise.sources.outputs import OutputTable, empty_table
 
+logger = logging.getLogger(__name__)
+
 MODEL_REJECTED = "model_rejected"
 
 
@@ -20,9 +28,9 @@ def log_table(spark: SparkSession, output: str) -> OutputTable:
 
 def log_event(log: OutputTable, event: DataFrame, details: Column) -> None:
     """Append one event under the next id, with the struct ``details`` as JSON. Columns it lacks stay null."""
-    monitor_id = log.read().select(or_zero(F.max("monitor_id")) + 1).first()[0]
+    monitor_id = log.settled().select(or_zero(F.max("monitor_id")) + 1).first()[0]
     event = event.withColumns({"monitor_id": F.lit(monitor_id), "details": F.to_json(details)})
-    log.append(empty_table(log.spark, log.schema).unionByName(event, allowMissingColumns=True), f"event-{monitor_id}")
+    log.append_next(_completed(event, log))
 
 
 def log_retraining(log: OutputTable, runs: DataFrame, now: Column) -> None:
@@ -36,3 +44,47 @@ def log_retraining(log: OutputTable, runs: DataFrame, now: Column) -> None:
     outcome = F.when(F.col("decision") == "PROMOTE", MODEL_PROMOTED).otherwise(MODEL_REJECTED)
     for event_type in (F.lit(RETRAIN_COMPLETED), outcome):
         log_event(log, run.withColumn("event_type", event_type), record)
+
+
+def log_rollbacks(log: OutputTable, checks: DataFrame) -> None:
+    """Log the outcome of each unhealthy check that has none yet, under the version that is live after it."""
+    logged = json_values.with_document(log.settled().where(F.col("event_type") == MODEL_ROLLBACK), "details")
+    fresh = checks.join(logged.select(json_values.integer("monitor_id").alias("monitor_id")), "monitor_id", "anti")
+    if fresh.isEmpty():
+        return
+    events = fresh.orderBy("checked_at", "monitor_id").select(
+        F.col("checked_at").alias("event_time"),
+        F.lit(MODEL_ROLLBACK).alias("event_type"),
+        F.col("live_version").alias("model_version"),
+        F.to_json(F.struct("monitor_id", "checked_version", "reason", "action_taken")).alias("details"),
+    )
+    log.append_next(_completed(with_new_ids(events, "monitor_id", log.read()), log))
+
+
+def log_withdrawal(log: OutputTable, health_report: DataFrame, restored: str) -> None:
+    """Log, at the log's latest time, that the version which a health report names gave way to ``restored``."""
+    event = health_report.withColumnRenamed("model_version", "checked_version").withColumns(
+        {
+            "event_time": log.read().select(F.max("event_time")).scalar(),
+            "event_type": F.lit(MODEL_ROLLBACK),
+            "model_version": F.lit(restored),
+        }
+    )
+    log_event(log, event, F.struct("checked_version", "reason"))
+
+
+@contextmanager
+def logged_failures(log: OutputTable) -> Iterator[None]:
+    """Log a failure of the enclosed steps as a ``monitor_error``, and raise it again."""
+    try:
+        yield
+    except Exception as error:
+        logger.exception("The monitor failed")
+        details = F.struct(F.lit("error").alias("status"), F.lit(str(error)).alias("error"))
+        failure = {"event_time": F.current_timestamp(), "event_type": F.lit(MONITOR_ERROR)}
+        log_event(log, log.spark.range(1).withColumns(failure), details)
+        raise
+
+
+def _completed(events: DataFrame, log: OutputTable) -> DataFrame:
+    return empty_table(log.spark, log.schema).unionByName(events, allowMissingColumns=True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,15 +10,14 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import errors
 from tillwise.functions.arithmetic import or_zero
-from tillwise.monitoring.event_log import log_event, log_table
-from tillwise.monitoring.history import DRIFT_DETECTED, DRIFT_OK, MONITOR_ERROR
+from tillwise.monitoring.event_log import log_event, log_table, logged_failures
+from tillwise.monitoring.history import DRIFT_DETECTED, DRIFT_OK
 from tillwise.operators.recency import AsOf, resolve_as_of
 from tillwise.reports.forecasts import forecast_time, versus_actual
+from tillwise.sources.outputs import OutputTable
 from tillwise.sources.tables import Tables
 from tillwise.sources.text_files import replace_json
 
-logger = logging.getLogger(__name__)
-
 MAE_THRESHOLD = 25.0
 
 
@@ -69,18 +67,26 @@ def monitor_drift(
     run logs its finding without asking for retraining, so it starts no cooldown. A failure is logged as a
     ``monitor_error`` and raised again.
     """
-    log = log_table(tables.spark, output).start_as_copy_of(tables.read_or_empty("monitoring_events"))
-    try:
-        transactions = tables.with_recent_sales(policy.window, as_of).transactions
-        verdict = assess_drift(tables.forecasts, transactions, log.read(), policy, as_of)
-        report = replace_json(verdict, f"{output}/drift_report")
-    except Exception as error:
-        logger.exception("The drift check failed")
-        details = F.struct(F.lit("error").alias("status"), F.lit(str(error)).alias("error"))
-        failure = {"event_time": F.current_timestamp(), "event_type": F.lit(MONITOR_ERROR)}
-        log_event(log, tables.spark.range(1).withColumns(failure), details)
-        raise
+    log = open_log(tables, output)
+    with logged_failures(log):
+        report = replace_json(check_recent(tables, log, policy, as_of), f"{output}/drift_report")
+    log_finding(log, report, policy, dry_run)
+    return report
+
+
+def open_log(tables: Tables, output: str) -> OutputTable:
+    """The log of the monitor at ``output``, which starts as a copy of the monitoring table."""
+    return log_table(tables.spark, output).start_as_copy_of(tables.read_or_empty("monitoring_events"))
 
+
+def check_recent(tables: Tables, log: OutputTable, policy: DriftPolicy, as_of: AsOf) -> DataFrame:
+    """``assess_drift`` on a folder's forecasts and recent sales."""
+    transactions = tables.with_recent_sales(policy.window, as_of).transactions
+    return assess_drift(tables.forecasts, transactions, log.settled(), policy, as_of)
+
+
+def log_finding(log: OutputTable, verdict: DataFrame, policy: DriftPolicy, dry_run: bool) -> None:
+    """Log the row of ``assess_drift``. A trigger starts the cooldown, except in a dry run."""
     finding = {
         "event_time": F.col("as_of"),
         "mae_value": F.col("mae"),
@@ -89,5 +95,4 @@ def monitor_drift(
     }
     metrics = F.struct("n_samples", "mae", "mape").alias("metrics")
     details = F.struct(F.col("threshold").alias("threshold_mae"), metrics, F.lit(dry_run).alias("dry_run"))
-    log_event(log, report.withColumns(finding), details)
-    return report
+    log_event(log, verdict.withColumns(finding), details)

@@ -12,9 +12,15 @@ from tillwise.functions import json_values
 from tillwise.functions.arithmetic import or_zero
 from tillwise.functions.json_values import number
 from tillwise.monitoring.forecast_drift import MAE_THRESHOLD
-from tillwise.monitoring.history import DRIFT_DETECTED, DRIFT_OK, MODEL_PROMOTED, RETRAIN_COMPLETED
+from tillwise.monitoring.history import DRIFT_DETECTED, DRIFT_OK, MODEL_PROMOTED, MODEL_ROLLBACK, RETRAIN_COMPLETED
+from tillwise.operators.joins import look_up
+from tillwise.operators.ordering import with_totals_before
+from tillwise.session import checkpoint
 
 UNHEALTHY_REASONS = ("unstable", "mape_high", "mae_high")
+NO_ACTION, ROLLED_BACK, ROLLBACK_FAILED = "none", "rolled_back", "rollback_failed"
+
+_ORDER = ["event_time", "monitor_id"]
 
 
 @dataclass(frozen=True)
@@ -29,49 +35,127 @@ class HealthLimits:
 
 
 def assess_health(events: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
-    """One row: the live model, its latest drift report, the verdict and the action that follows from it."""
-    events = events.where(F.col("event_time").isNotNull())
-    is_promotion = F.col("event_type") == MODEL_PROMOTED
+    """One row: the live model, its latest drift report, the verdict and the action that follows from it.
+
+    The live model is the one that was promoted last, or that a logged rollback has put in its place since.
+    """
+    events, kind = events.where(F.col("event_time").isNotNull()), F.col("event_type")
+    change = F.struct("event_time", (kind == MODEL_PROMOTED).alias("is_promotion"), "monitor_id", "model_version")
     state = events.agg(
-        F.max("event_time").alias("now"),
-        F.max(F.when(is_promotion, F.struct("event_time", "monitor_id", "model_version"))).alias("model"),
-    ).withColumns({"report": _latest_report(events), "rejections": _recent_rejections(events, limits)})
-    reason = (
-        F.when(F.col("model").isNull(), "no_model")
-        .when(F.col("model.event_time") > F.col("now") - limits.grace_period, "grace_period")
+        F.max("event_time").alias("event_time"),
+        F.max(F.when(kind == MODEL_PROMOTED, F.col("event_time"))).alias("promoted_at"),
+        F.max(F.when(kind.isin(MODEL_PROMOTED, MODEL_ROLLBACK), change)).alias("model"),
+    )
+    report = _with_reports(_newest(_drift_checks(events), 1)).select("report").scalar()
+    healthy = ~F.col("reason").isin(*UNHEALTHY_REASONS)
+    return (
+        state.withColumns({"report": report, "rejections": _recent_rejections(events, limits)})
+        .select("model.model_version", "report.*", _reason(limits).alias("reason"))
+        .withColumns({"healthy": healthy, "action_taken": F.when(healthy, NO_ACTION).otherwise("rollback")})
+    )
+
+
+def follow_life_cycle(events: DataFrame, limits: HealthLimits = HealthLimits()) -> DataFrame:
+    """Judge every drift check of the log as ``assess_health`` would have then, and roll back where it fails.
+
+    A promotion makes the model that was live the only backup. A rollback makes the backup live and keeps it, so
+    it holds until the next promotion. Hence a promotion's backup is the latest earlier promotion that was never
+    rolled back, and the very first one cannot be. All of this follows from running maxima over ranges of the log.
+    """
+    events = events.where(F.col("event_time").isNotNull())
+    checks = checkpoint(_judged_checks(events, limits))
+    failures = checks.where("is_unhealthy").groupBy("promotion_id").agg(F.min(F.struct(*_ORDER)).alias("first_failure"))
+    promotions = (
+        events.where(F.col("event_type") == MODEL_PROMOTED)
+        .select(*_ORDER, "model_version", F.col("monitor_id").alias("promotion_id"))
+        .join(failures, "promotion_id", "left")
+    )
+    model = F.struct(*_ORDER, "model_version")
+    is_first = model == promotions.select(F.min(model)).scalar()
+    lasting = F.when(F.col("first_failure").isNull() | is_first, model)
+    reigns = with_totals_before(promotions.withColumn("lasting", lasting), _ORDER, maxima={"backup": F.col("lasting")})
+
+    def live_unless(rolled_back: Column) -> Column:
+        restored = F.col("backup").isNotNull() & rolled_back
+        return F.when(restored, F.col("backup.model_version")).otherwise(F.col("model_version"))
+
+    action = F.when(~F.col("is_unhealthy"), NO_ACTION).when(F.isnull("backup"), ROLLBACK_FAILED).otherwise(ROLLED_BACK)
+    return look_up(checks, reigns.drop(*_ORDER), ["promotion_id"]).select(
+        "monitor_id",
+        F.col("event_time").alias("checked_at"),
+        live_unless(F.col("first_failure") < F.struct(*_ORDER)).alias("checked_version"),
+        "reason",
+        action.alias("action_taken"),
+        live_unless(F.col("first_failure") <= F.struct(*_ORDER)).alias("live_version"),
+    )
+
+
+def finally_live(events: DataFrame, checks: DataFrame) -> DataFrame:
+    """The ``model_version`` that is live after the last promotion and the last of the checks; no row if none is."""
+    promotions = events.where(F.col("event_type") == MODEL_PROMOTED).dropna(subset="event_time")
+    judged = checks.where(F.col("reason") != "no_model").select("checked_at", "monitor_id", "live_version")
+    return _newest(promotions.select(*_ORDER, "model_version").union(judged), 1)
+
+
+def _reason(limits: HealthLimits) -> Column:
+    return (
+        F.when(F.col("promoted_at").isNull(), "no_model")
+        .when(F.col("promoted_at") > F.col("event_time") - limits.grace_period, "grace_period")
         .when(F.col("report").isNull(), "no_report")
         .when(F.col("report.n_samples") < limits.least_predictions, "too_few_predictions")
-        .when(F.col("rejections") == limits.rejections_in_a_row, "unstable")
+        .when(F.col("rejections") >= limits.rejections_in_a_row, "unstable")
         .when(F.col("report.mape") > limits.highest_mape, "mape_high")
         .when(F.col("report.mae") > limits.mae_factor * F.col("report.threshold"), "mae_high")
         .otherwise("ok")
     )
-    healthy = ~F.col("reason").isin(*UNHEALTHY_REASONS)
-    return state.select("model.model_version", "report.*", reason.alias("reason")).withColumns(
-        {"healthy": healthy, "action_taken": F.when(healthy, "none").otherwise("rollback")}
+
+
+def _judged_checks(events: DataFrame, limits: HealthLimits) -> DataFrame:
+    """Each drift check with its ``reason`` and the latest promotion before it."""
+    kind = F.col("event_type")
+    is_run = kind == RETRAIN_COMPLETED
+    changes = json_values.with_document(events.where(kind.isin(MODEL_PROMOTED, RETRAIN_COMPLETED)), "details")
+    timeline = changes.select(*_ORDER, kind, _was_rejected().alias("rejected")).unionByName(
+        _with_reports(_drift_checks(events)).select(*_ORDER, kind, "report"), allowMissingColumns=True
+    )
+    promotion = F.when(kind == MODEL_PROMOTED, F.struct(*_ORDER))
+    counted = with_totals_before(timeline, _ORDER, sums={"runs": is_run.cast("int")}, maxima={"promotion": promotion})
+    unrejected = F.when(is_run & ~F.col("rejected"), F.col("runs") + 1)
+    reason = _reason(limits)
+    return (
+        with_totals_before(counted, _ORDER, maxima={"last_unrejected": unrejected})
+        .where(F.col("report").isNotNull())
+        .withColumn("rejections", F.col("runs") - or_zero("last_unrejected"))
+        .withColumns({"promoted_at": F.col("promotion.event_time"), "promotion_id": F.col("promotion.monitor_id")})
+        .select(*_ORDER, "promotion_id", reason.alias("reason"), reason.isin(*UNHEALTHY_REASONS).alias("is_unhealthy"))
     )
 
 
 def _newest(events: DataFrame, count: int) -> DataFrame:
-    return events.orderBy(F.desc("event_time"), F.desc("monitor_id")).limit(count)
+    return events.orderBy(*map(F.desc, _ORDER)).limit(count)
 
 
-def _latest_report(events: DataFrame) -> Column:
+def _drift_checks(events: DataFrame) -> DataFrame:
     checks = json_values.with_document(events.where(F.col("event_type").isin(DRIFT_OK, DRIFT_DETECTED)), "details")
-    latest = _newest(checks.where(json_values.is_object()), 1).select(
-        F.coalesce(number("threshold_mae"), F.lit(MAE_THRESHOLD)).alias("threshold"),
-        json_values.unquoted("metrics").alias("metrics"),
-    )
+    return checks.where(json_values.is_object())
+
+
+def _with_reports(checks: DataFrame) -> DataFrame:
+    threshold = F.coalesce(number("threshold_mae"), F.lit(MAE_THRESHOLD))
+    unpacked = checks.withColumns({"threshold": threshold, "metrics": json_values.unquoted("metrics")})
     report = F.struct(
         or_zero(json_values.integer("n_samples")).alias("n_samples"),
         or_zero(number("mae")).alias("mae"),
         or_zero(number("mape")).alias("mape"),
         "threshold",
     )
-    return json_values.with_document(latest, "metrics").select(report).scalar()
+    return json_values.with_document(unpacked, "metrics").withColumn("report", report)
+
+
+def _was_rejected() -> Column:
+    return json_values.text("decision").eqNullSafe("REJECT")
 
 
 def _recent_rejections(events: DataFrame, limits: HealthLimits) -> Column:
     runs = _newest(events.where(F.col("event_type") == RETRAIN_COMPLETED), limits.rejections_in_a_row)
-    was_rejected = json_values.text("decision") == "REJECT"
-    return json_values.with_document(runs, "details").select(F.count_if(was_rejected)).scalar()
+    return json_values.with_document(runs, "details").select(F.count_if(_was_rejected())).scalar()

@@ -20,6 +20,7 @@ from tillwise.session import checkpoint, prepare
 
 DRIFT_OK, DRIFT_DETECTED = "drift_check_ok", "drift_detected"
 RETRAIN_COMPLETED, MODEL_PROMOTED, MONITOR_ERROR = "retrain_completed", "model_promoted", "monitor_error"
+MODEL_ROLLBACK = "model_rollback"
 
 # An error above this share of its threshold is close enough to warn about.
 WARNING_SHARE = 0.8

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.ml import model_store
-from tillwise.ml.retraining import history_table, retrain_and_promote
-from tillwise.monitoring import data_drift, event_log, forecast_drift, health, history, registry, shadow
+from tillwise.ml import demand, model_store
+from tillwise.ml.learners import Boosting, Ridge
+from tillwise.ml.retraining import RETRAINING, history_table, retrain_and_promote
+from tillwise.monitoring import data_drift, event_log, forecast_drift, health, history, model_upkeep, registry, shadow
 from tillwise.reports.forecasts import product_accuracy
-from tillwise.session import scratch_folder
+from tillwise.session import checkpoint, run_together, scratch_folder
 from tillwise.sources.tables import Tables, read_table
 from tillwise.sources.text_files import replace_json
 
@@ -90,18 +93,73 @@ def model_health_job(
 ) -> DataFrame:
     """Judge the live model and write the health report.
 
-    Given the folder of saved ``models``, an unhealthy version is also replaced by the one before it.
+    Given the folder of saved ``models``, an unhealthy version is also replaced by the one before it, and the
+    ``monitor``'s log records that, so that later checks and the registry name the restored version.
     """
     assessment = health.assess_health(_events(spark, folder, monitor), limits)
     report = replace_json(assessment, output or scratch_folder(spark, "health-report"))
     if models and not (verdict := report.first()).healthy:
         if restored := model_store.withdraw(spark, models, verdict.model_version):
-            logger.warning("Withdrew %s; its predecessor is back as %s", verdict.model_version, restored.version_name)
+            logger.warning("Withdrew %s; %s is live again", verdict.model_version, restored.version_name)
+            if monitor:
+                event_log.log_withdrawal(event_log.log_table(spark, monitor), report, restored.version_name)
         else:
             logger.warning("%s is unhealthy, but it is not current or has no predecessor", verdict.model_version)
     return report
 
 
+def model_rollback_job(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    limits: health.HealthLimits = health.HealthLimits(),
+    models: str | None = None,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Go through the monitoring log, and restore the backup at every drift check that finds the live model unhealthy.
+
+    The rollbacks are added to the log at ``output``, which starts as a copy of the monitoring events, and the
+    version that is live in the end goes into production in ``<output>/registry``. Given the folder of saved
+    ``models``, they are withdrawn too if the log rolls them back. A dry run only reports.
+    """
+    tables, output = Tables(spark, folder), output or scratch_folder(spark, "rollbacks")
+    log = event_log.log_table(spark, output)
+    events = log.read() if log.exists() else tables.monitoring_events
+    checks = checkpoint(health.follow_life_cycle(events, limits))
+    if dry_run:
+        return checks
+    unhealthy = checks.where(F.col("action_taken") != health.NO_ACTION)
+    event_log.log_rollbacks(log.start_as_copy_of(events), unhealthy)
+    versions = registry.registry_table(spark, f"{output}/registry")
+    registry.register_versions(events.where(F.col("event_type") != history.MODEL_ROLLBACK), versions)
+    if live := health.finally_live(events, checks).first():
+        registry.record_live(versions, live.model_version)
+    if live and models:
+        current = model_store.ModelBundle.load(spark, models).version_name
+        if current != live.model_version and not unhealthy.where(F.col("checked_version") == current).isEmpty():
+            model_store.withdraw(spark, models, current)
+    return checks
+
+
+def drift_retrain_job(
+    spark: SparkSession,
+    folder: str,
+    models: str | None = None,
+    output: str | None = None,
+    policy: forecast_drift.DriftPolicy = forecast_drift.DriftPolicy(),
+    boosting: Boosting = RETRAINING,
+    dry_run: bool = False,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Check the forecasts for drift and, if they have drifted, back up the live models, retrain and promote.
+
+    Without a folder of saved ``models``, the linear baseline is trained first and counts as live.
+    """
+    tables, output = Tables(spark, folder), output or scratch_folder(spark, "model-upkeep")
+    models = models or _trained(tables, Ridge())
+    return model_upkeep.keep_models_current(tables, models, output, policy, boosting, dry_run, as_of)
+
+
 def drift_monitor_job(
     spark: SparkSession,
     folder: str,
@@ -135,11 +193,41 @@ def feature_drift_tests(spark: SparkSession, folder: str, as_of: datetime | None
     return data_drift.distribution_drift(Tables(spark, folder).transactions, as_of=as_of)
 
 
-def shadow_traffic_routing(spark: SparkSession, folder: str, percent: float = 10.0) -> DataFrame:
+def shadow_traffic_routing(spark: SparkSession, folder: str, percent: float = shadow.ROUTED_PERCENT) -> DataFrame:
     """Which prediction requests also go to the shadow model."""
     return shadow.route_requests(Tables(spark, folder).requests, percent)
 
 
+def shadow_scoring_job(
+    spark: SparkSession,
+    folder: str,
+    models: str | None = None,
+    shadow_models: str | None = None,
+    output: str | None = None,
+    percent: float = shadow.ROUTED_PERCENT,
+) -> DataFrame:
+    """Answer the prediction requests with the live models, and ``percent`` of them with trial models too.
+
+    Both answers go to ``<output>/answers``, which ``shadow_evaluation_job`` takes as its ``log``. Without their
+    folders, the live models are first trained as usual and the trial models as in a retraining.
+    """
+    tables, output = Tables(spark, folder), output or scratch_folder(spark, "shadow-trial")
+
+    def load(saved: str | None, boosting: Boosting) -> model_store.ModelBundle:
+        return model_store.ModelBundle.load(spark, saved or _trained(tables, boosting))
+
+    live, trial = run_together(spark, [partial(load, models, Boosting()), partial(load, shadow_models, RETRAINING)])
+    return shadow.run_trial(tables.requests, tables.products, live, trial, output, percent).select(
+        "request_id",
+        "inputs.category",
+        "use_shadow",
+        F.col("primary.revenue").alias("primary_revenue"),
+        F.col("primary.quantity").cast("int").alias("primary_quantity"),
+        F.col("shadow.revenue").alias("shadow_revenue"),
+        F.col("shadow.quantity").cast("int").alias("shadow_quantity"),
+    )
+
+
 def shadow_evaluation_job(
     spark: SparkSession, folder: str, output: str | None = None, log: str | None = None
 ) -> DataFrame:
@@ -151,6 +239,13 @@ def shadow_evaluation_job(
     return replace_json(verdict, output or scratch_folder(spark, "shadow-evaluation"))
 
 
+def _trained(tables: Tables, learner: Boosting | Ridge) -> str:
+    """A new folder whose only version is fitted by ``learner``."""
+    models = scratch_folder(tables.spark, "models")
+    demand.train(demand.DemandData.of(tables.transactions), learner).save(models)
+    return models
+
+
 def _events(spark: SparkSession, folder: str, monitor: str | None) -> DataFrame:
     if monitor:
         log = event_log.log_table(spark, monitor)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.monitoring.history import completed_runs, latest_per_version, revenue_r2
+from tillwise.functions import json_values
+from tillwise.monitoring.history import MODEL_ROLLBACK, completed_runs, latest_per_version, revenue_r2
 from tillwise.operators.ordering import with_totals_before
 from tillwise.session import checkpoint
-from tillwise.sources.outputs import OutputTable
+from tillwise.sources.outputs import OutputTable, literal_table
 
 PRODUCTION, ARCHIVED, REGISTERED = "production", "archived", "registered"
 
@@ -50,24 +51,35 @@ def with_statuses(versions: DataFrame) -> DataFrame:
 def register_versions(events: DataFrame, registry: OutputTable) -> DataFrame:
     """Upsert the log's versions and return the registry. Without news, nothing is written.
 
-    Versions whose events have since been purged from the log stay registered.
+    Versions whose events have since been purged from the log stay registered. The holder, however it got there,
+    gives way only to a new run that matches the best R2, or to a logged rollback that withdrew it.
     """
-    versions = logged_versions(events)
-    if registry.loads():
-        known = registry.read().select(*versions.columns)
-        versions = checkpoint(latest_per_version(versions.union(known), "registered_at"))
-        if versions.subtract(known).isEmpty():
-            return registry.read()
-    return registry.replace(with_statuses(versions))
+    versions, stored = logged_versions(events), registry.read()
+    known = stored.select(*versions.columns)
+    versions = checkpoint(latest_per_version(versions.union(known), "registered_at"))
+    news, entries = versions.subtract(known), stored
+    if not registry.exists() or not news.isEmpty():
+        entries = checkpoint(with_statuses(versions))
+        if (holder := _holder(stored).first()) and _holder(entries).join(news, "model_version", "semi").isEmpty():
+            entries = _with_holder(entries, holder.model_version)
+    if restored := _restored_in_place_of(_holder(entries), events).first():
+        entries = _with_holder(entries, restored.model_version)
+    return stored if entries is stored else registry.replace(entries)
 
 
 def promote(registry: OutputTable, model_version: str) -> DataFrame:
-    """Put a version into production by hand, as for a rollback. It holds until new runs are registered."""
-    versions, is_chosen = registry.read(), F.col("model_version") == model_version
-    if versions.where(is_chosen).isEmpty():
+    """Put a registered version into production by hand, as for a rollback."""
+    if registry.read().where(F.col("model_version") == model_version).isEmpty():
         raise LookupError(f"Version {model_version} is not registered.")
-    status = F.when(is_chosen, PRODUCTION).when(F.col("status") == PRODUCTION, ARCHIVED).otherwise(F.col("status"))
-    return registry.replace(versions.withColumn("status", status))
+    return record_live(registry, model_version)
+
+
+def record_live(registry: OutputTable, model_version: str | None) -> DataFrame:
+    """Make a version the only one in production, and register it without figures if it has no logged run."""
+    entries = registry.read()
+    if (holder := _holder(entries).first()) and holder.model_version == model_version:
+        return entries
+    return registry.replace(_with_holder(entries, model_version))
 
 
 def best_version(versions: DataFrame, metric: str = "r2_score") -> DataFrame:
@@ -97,3 +109,24 @@ def forecast_cards(versions: DataFrame, accuracy: DataFrame) -> DataFrame:
         F.sum("predicted_revenue").cast("double").alias("predicted_revenue"),
         F.avg(F.when(F.col("actual_revenue") > 0, F.col("accuracy_score"))).alias("avg_accuracy_score"),
     ).select(*(live[name].alias(name) for name in ("model_version", "r2_score", "mae")), "*")
+
+
+def _holder(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("status") == PRODUCTION).select("model_version", "registered_at")
+
+
+def _with_holder(entries: DataFrame, model_version: str | None) -> DataFrame:
+    is_chosen = F.col("model_version").eqNullSafe(model_version)
+    if entries.where(is_chosen).isEmpty():
+        unlisted = literal_table(entries.sparkSession, "model_version string", [[model_version]])
+        entries = entries.unionByName(unlisted, allowMissingColumns=True)
+    status = F.when(is_chosen, PRODUCTION).when(F.col("status") == PRODUCTION, ARCHIVED).otherwise(F.col("status"))
+    return entries.withColumn("status", status)
+
+
+def _restored_in_place_of(holder: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``model_version`` that the latest rollback of the holder, since its registration, has made live."""
+    rollbacks = json_values.with_document(events.where(F.col("event_type") == MODEL_ROLLBACK), "details")
+    withdrew_it = (json_values.text("checked_version") == F.col("held")) & (F.col("event_time") >= F.col("since"))
+    latest_first = rollbacks.join(holder.toDF("held", "since"), withdrew_it).orderBy(F.desc("event_time"))
+    return latest_first.where(~F.col("model_version").eqNullSafe(F.col("held"))).select("model_version").limit(1)

@@ -6,23 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import is_constant
+from tillwise.ml.model_store import ModelBundle
+from tillwise.ml.scoring import answer, valid_inputs
 from tillwise.operators.sampling import is_chosen
 from tillwise.service.predictions import ENDPOINT
+from tillwise.session import checkpoint
+from tillwise.sources import folders
 from tillwise.sources.schemas import PREDICTION
-from tillwise.sources.text_files import read_json
+from tillwise.sources.text_files import read_json, replace_json
 
 LEAST_PAIRS = 50
+ROUTED_PERCENT = 10.0
 
 
-def route_requests(requests: DataFrame, percent: float = 10.0) -> DataFrame:
+def route_requests(requests: DataFrame, percent: float = ROUTED_PERCENT) -> DataFrame:
     """Pick about ``percent`` of the prediction requests for the shadow model, by their id alone."""
     chosen = is_chosen("request_id", percent / 100)
     return requests.where(F.col("endpoint") == ENDPOINT).select("request_id", chosen.alias("use_shadow"))
 
 
+def run_trial(
+    requests: DataFrame,
+    products: DataFrame,
+    live: ModelBundle,
+    candidate: ModelBundle,
+    output: str,
+    percent: float = ROUTED_PERCENT,
+) -> DataFrame:
+    """Answer every valid request with the live models, and the routed ones with the candidate too.
+
+    Returns the log written to ``<output>/answers``, which ``read_answers`` reads: each request's time and inputs
+    with its ``primary`` and ``shadow`` answer. Every trial is a new version of that log, so none sees another's.
+    """
+    inputs = checkpoint(valid_inputs(requests, products, output).join(route_requests(requests, percent), "request_id"))
+
+    def answers(asked: DataFrame, models: ModelBundle, name: str) -> DataFrame:
+        both = F.struct("predicted_revenue", "predicted_quantity").cast(PREDICTION)
+        return answer(asked, models).select("request_id", both.alias(name))
+
+    situation = F.struct(*inputs.drop("request_id", "use_shadow").columns)
+    log = (
+        inputs.select("request_id", "use_shadow", situation.alias("inputs"))
+        .join(requests.select("request_id", "received_at"), "request_id")
+        .join(answers(inputs, live, "primary"), "request_id")
+        .join(answers(inputs.where("use_shadow"), candidate, "shadow"), "request_id", "left")
+    )
+    return replace_json(log, f"{output}/answers")
+
+
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
     """Read a JSON-lines log whose records hold a ``primary`` and a ``shadow`` answer."""
-    return read_json(spark, path, f"primary {PREDICTION}, shadow {PREDICTION}").toDF("primary_pred", "shadow_pred")
+    records = read_json(spark, folders.current_version(spark, path), f"primary {PREDICTION}, shadow {PREDICTION}")
+    return records.toDF("primary_pred", "shadow_pred")
 
 
 def evaluate_shadow(answers: DataFrame, least_pairs: int = LEAST_PAIRS) -> DataFrame:

@@ -109,12 +109,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions at the same time and return their results in order.
+def run_together(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int | None = None
+) -> list[Result]:
+    """Submit independent Spark actions at the same time, or ``at_once`` of them, and return their results in order.
 
     The steps inherit the caller's job group, so cancelling the caller cancels them too.
     """
     steps = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(steps), 1)) as pool:
         futures = [pool.submit(step) for step in steps]
         return [future.result() for future in futures]
