@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.rows import NOW, STORES, at, column, records, sale, table
+from tests.rows import NOW, STORES, at, column, message, records, sale, table, write_tables
+from tillwise.access import queries as access
 from tillwise.access import row_security
-from tillwise.reports import alerts, calendar, customers, dashboard, queries, sales
+from tillwise.reports import alerts, calendar, customers, dashboard, queries, sales, selections
 from tillwise.sources.tables import Tables
 
 
@@ -119,3 +120,39 @@ def test_a_regions_fixed_role_shows_its_control_totals(spark, odd_folder):
     expected = row_security.role_totals(tables.transactions, tables.stores).where("region = 'North'")
     shown = row_security.facts_of_region(tables.transactions, tables.stores, "North")
     assert shown.count() == sum(column(expected, "tx_count"))
+
+
+def test_any_selection_agrees_with_the_same_ready_made_choice(spark, odd_folder):
+    filters = dashboard.Filters(["North"], ["Bakery"], date(2026, 3, 1), date(2026, 3, 31))
+    is_same = "region = 'North' AND category = 'Bakery' AND period = '2026-03'"
+    ready = queries.dashboard_filtered_overview(spark, odd_folder).where(is_same).drop("region", "category", "period")
+    assert_same_rows(queries.filtered_overview(spark, odd_folder, filters), ready)
+    totals = queries.dashboard_filter_propagation(spark, odd_folder).where(is_same).first()
+    rows = selections.related_rows(Tables(spark, odd_folder), filters)
+    counts = rows.products.count(), sum(column(rows.similarity_bins, "txn_count")), rows.alerts.count(), rows.grants.count()
+    assert counts == (totals.product_count, totals.similarity_count, totals.alert_count, totals.grant_count)
+
+
+def test_a_manager_sees_the_customers_who_last_bought_in_their_region(spark, tmp_path):
+    purchases = [
+        sale(customer_id="moved", store_id="S03", event_time=at(days=-1)),
+        sale(customer_id="moved", store_id="S01"),
+        sale(customer_id="southern", store_id="S03"),
+    ]
+    grant = {"access_id": "A", "user_email": "M@shop.example", "user_role": "Manager", "status": "Active", "region": "North"}
+    folder = write_tables(tmp_path, sales_transactions=purchases, stores=STORES, access_rights=[grant])
+    seen = access.visible_customers(spark, folder, "m@shop.example")
+    assert seen.select("customer_id", "total_spent").collect() == [("moved", 4)]
+    assert access.visible_customers(spark, folder, "stranger@shop.example").isEmpty()
+
+
+def test_a_stalled_fact_table_degrades_the_system(spark, tmp_path):
+    folder = write_tables(tmp_path, sales_transactions=[sale(event_time=at(hours=-25))], sales_events=[message()])
+    health = {row.component: row.healthy for row in queries.component_health(spark, folder).collect()}
+    assert (health["sales_events"], health["sales_transactions"]) == (True, False)
+
+
+def test_throughput_cards_count_only_the_last_thirty_days(spark, tmp_path):
+    history = [sale(event_time=at(days=-days), revenue=432.0) for days in (0, 29, 30, 90)]
+    card = queries.dashboard_cards(spark, write_tables(tmp_path, sales_transactions=history, stores=STORES)).first()
+    assert (card.revenue_per_minute, card.orders_per_minute) == pytest.approx((0.02, 2 / 43_200))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.access import grants, row_security
+from tillwise.gold.customers import customer_summary, customer_totals
+from tillwise.session import checkpoint
 from tillwise.sources.tables import Tables
 
 
@@ -43,6 +45,20 @@ def visible_sales(spark: SparkSession, folder: str, user_email: str, by_store_li
     return row_security.facts_by_region(tables.transactions, tables.stores, tables.grants, user_email)
 
 
+def rls_customer_visibility(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers each user may see, what they spent, and the twenty biggest of them."""
+    tables = Tables(spark, folder)
+    customers = checkpoint(customer_totals(tables.transactions, tables.stores))
+    return row_security.customer_overview(tables.grants, customers)
+
+
+def visible_customers(spark: SparkSession, folder: str, user_email: str) -> DataFrame:
+    """The rows of the customer table that one user's roles and regions show."""
+    tables = Tables(spark, folder)
+    customers = customer_summary(tables.transactions, tables.stores)
+    return row_security.facts_by_region(customers, tables.stores, tables.grants, user_email)
+
+
 def rls_role_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals per store for each region's fixed role."""
     tables = Tables(spark, folder)

@@ -7,30 +7,33 @@ totals per region or store and never pair a user with individual transactions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.access.grants import ACTIVE
 from tillwise.functions.arithmetic import cents, is_constant, or_zero
 from tillwise.operators.joins import look_up
+from tillwise.session import checkpoint
 
 SEES_EVERYTHING = "Admin"
 SEES_ALL_GRANTS = "AccessRightAdmin"
 
+TOP_CUSTOMERS = 20
+
 _REGION_LIST = "listagg(DISTINCT region, ', ') WITHIN GROUP (ORDER BY region)"
 
 
 def facts_of_region(facts: DataFrame, stores: DataFrame, region: str) -> DataFrame:
-    """What the fixed role of one region shows of a table that has a ``store_id``."""
-    return _matching(facts, stores.where(F.col("region") == region), "store_id")
+    """What the fixed role of one region shows of a table that has a ``store_id`` or a ``region``."""
+    return _in_regions(facts, stores, stores.where(F.col("region") == region))
 
 
 def facts_by_region(facts: DataFrame, stores: DataFrame, grants: DataFrame, user_email: str) -> DataFrame:
-    """The rows of a table with a ``store_id`` that the user's roles and regions show."""
+    """The rows of a table with a ``store_id`` or a ``region`` that the user's roles and regions show."""
     sight = _sight(_grants_of(grants, user_email))
     if not sight.where("sees_all_sales").isEmpty():
         return facts
-    return _matching(facts, _matching(stores, sight, "region"), "store_id")
+    return _in_regions(facts, stores, sight)
 
 
 def grants_by_region(grants: DataFrame, user_email: str) -> DataFrame:
@@ -75,6 +78,41 @@ def region_overview(grants: DataFrame, transactions: DataFrame, stores: DataFram
     )
 
 
+def customer_overview(grants: DataFrame, customers: DataFrame, top: int = TOP_CUSTOMERS) -> DataFrame:
+    """For every user, the totals and the ``top`` spenders of the customers that their roles and regions show.
+
+    A user's top customers are among those of the regions they see, so only these are ever paired with users.
+    """
+    entry = F.struct((-F.col("total_spent")).alias("place"), "customer_id")
+    best_first = [F.desc("total_spent"), "customer_id"]
+    leaders = (
+        customers.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(*best_first)))
+        .where(F.col("rank") <= top)
+        .select("region", F.array(entry).alias("leaders"))
+    )
+    sums = customers.groupBy("region").agg(
+        F.count("*").alias("visible_customers"),
+        F.sum("total_spent").alias("visible_spent"),
+        F.sum("total_orders").alias("visible_orders"),
+    )
+    combined = F.struct(
+        *(or_zero(F.sum(name)).alias(name) for name in sums.columns[1:]),
+        F.slice(F.sort_array(F.flatten(F.collect_list("leaders"))), 1, top).alias("leaders"),
+    ).alias("seen")
+    regions = sums.unionByName(leaders, allowMissingColumns=True).groupBy("region").agg(combined)
+    regions = checkpoint(regions.select("region", "seen.*"))
+    sees_all = F.bool_or("sees_all_sales").alias("sees_all_sales")
+    names = F.col("seen.leaders.customer_id")
+    return (
+        look_up(_sight(grants).groupBy("user_email", "region").agg(sees_all), regions, ["region"])
+        .groupBy("user_email")
+        .agg(sees_all, combined)
+        .withColumn("seen", F.when(F.col("sees_all_sales"), regions.select(combined).scalar()).otherwise(F.col("seen")))
+        .select("user_email", "seen.*", F.when(F.size(names) > 0, F.array_join(names, ", ")).alias("top_customer_ids"))
+        .drop("leaders")
+    )
+
+
 def store_list_overview(grants: DataFrame, transactions: DataFrame) -> DataFrame:
     """For every user, how many stores their grants list and what those stores sold."""
     return (
@@ -145,5 +183,11 @@ def _store_totals(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("store_id").agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
 
 
+def _in_regions(facts: DataFrame, stores: DataFrame, regions: DataFrame) -> DataFrame:
+    if "store_id" in facts.columns:
+        return _matching(facts, _matching(stores, regions, "region"), "store_id")
+    return _matching(facts, regions, "region")
+
+
 def _matching(rows: DataFrame, allowed: DataFrame, key: str) -> DataFrame:
     return look_up(rows, allowed.select(key).distinct(), [key], "semi")

@@ -39,6 +39,16 @@ def customer_summary(
     )
 
 
+def customer_totals(transactions: DataFrame, stores: DataFrame) -> DataFrame:
+    """Just the region, spending and orders of ``customer_summary``, in one aggregation."""
+    totals = transactions.dropna(subset="customer_id").groupBy("customer_id").agg(
+        F.max_by("store_id", F.struct("event_time", "txn_id")).alias("store_id"),
+        cents(F.sum("revenue")).alias("total_spent"),
+        F.count("*").alias("total_orders"),
+    )
+    return totals.join(stores, "store_id", "left").select("customer_id", "region", "total_spent", "total_orders")
+
+
 def _habits(transactions: DataFrame) -> DataFrame:
     """One row per customer. The distinct counts run apart, on narrow rows, and join without a new shuffle."""
     purchases = transactions.where(F.col("customer_id").isNotNull())

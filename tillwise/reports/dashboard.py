@@ -76,6 +76,7 @@ def cards(hourly: DataFrame, now: Column) -> DataFrame:
     """Ready-to-show cards per region from the hourly reporting table; unknown stores form the null region."""
     days_back = F.datediff(F.to_date(now), F.to_date("hour_timestamp"))
     minutes = THROUGHPUT_DAYS * clock.DAY / clock.MINUTE
+    is_recent = days_back.between(0, THROUGHPUT_DAYS - 1)
     revenue, orders = cents(F.sum("total_revenue")), F.sum("order_count")
     today, yesterday = (cents(sum_if(days_back == days, "total_revenue")) for days in (0, 1))
     return hourly.groupBy("region").agg(
@@ -87,8 +88,8 @@ def cards(hourly: DataFrame, now: Column) -> DataFrame:
         F.avg("avg_discount").alias("avg_discount_rate"),
         cents(sum_if(F.col("is_holiday") == 1, "total_revenue")).alias("revenue_holiday"),
         cents(sum_if(F.col("is_holiday") == 0, "total_revenue")).alias("revenue_non_holiday"),
-        (sum_if(days_back.between(0, THROUGHPUT_DAYS - 1), "total_revenue") / minutes).alias("revenue_per_minute"),
-        (orders / minutes).alias("orders_per_minute"),
+        (sum_if(is_recent, "total_revenue") / minutes).alias("revenue_per_minute"),
+        (sum_if(is_recent, "order_count") / minutes).alias("orders_per_minute"),
     )
 
 

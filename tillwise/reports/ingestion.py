@@ -175,10 +175,11 @@ def health_scores(transactions: DataFrame, stores: DataFrame, as_of: AsOf = None
     )
 
 
-def component_health(heartbeats: Mapping[str, DataFrame], now: Column, patience: timedelta) -> DataFrame:
-    """Whether each component has written within ``patience`` of ``now``; the whole is healthy only if all are.
+def component_health(heartbeats: Mapping[str, DataFrame], patience: timedelta, as_of: AsOf = None) -> DataFrame:
+    """Whether each component has written within ``patience`` of ``as_of``; the whole is healthy only if all are.
 
-    ``heartbeats`` maps a component's name to the times at which it wrote, as a single column.
+    ``heartbeats`` maps a component's name to the times at which it wrote, as a single column. The default
+    ``as_of`` is the latest write of any component, so one that has stalled cannot vouch for itself.
     """
     last_seen = [
         times.toDF("seen").agg(
@@ -186,6 +187,7 @@ def component_health(heartbeats: Mapping[str, DataFrame], now: Column, patience:
         )
         for name, times in heartbeats.items()
     ]
+    now = F.max("last_seen").over(Window.partitionBy()) if as_of is None else clock.instant(as_of)
     healthy = F.coalesce(F.col("last_seen") >= now - patience, F.lit(False))
-    overall = F.when(F.bool_and(healthy).over(Window.partitionBy()), "HEALTHY").otherwise("DEGRADED")
-    return reduce(DataFrame.unionByName, last_seen).withColumns({"healthy": healthy, "overall": overall})
+    overall = F.when(F.bool_and("healthy").over(Window.partitionBy()), "HEALTHY").otherwise("DEGRADED")
+    return reduce(DataFrame.unionByName, last_seen).withColumn("healthy", healthy).withColumn("overall", overall)

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,20 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import clock
 from tillwise.gold.sales import hourly_totals
-from tillwise.operators.recency import resolve_as_of, time_span
+from tillwise.operators.recency import on_dates, resolve_as_of, time_span
 from tillwise.operators.sampling import exact_sample
-from tillwise.reports import alerts, calendar, customers, dashboard, forecasts, ingestion, promotions, regions, sales
+from tillwise.reports import (
+    alerts,
+    calendar,
+    customers,
+    dashboard,
+    forecasts,
+    ingestion,
+    promotions,
+    regions,
+    sales,
+    selections,
+)
 from tillwise.sources.tables import Tables
 
 
@@ -175,7 +187,7 @@ def etl_health_score(spark: SparkSession, folder: str, as_of: datetime | None =
 
 
 def component_health(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
-    """Whether every part of the system has written within a day of the latest sale."""
+    """Whether every part of the system has written within a day of the one that wrote last."""
     tables = Tables(spark, folder)
     write_times = {
         "sales_events": "enqueued_time",
@@ -187,7 +199,7 @@ def component_health(spark: SparkSession, folder: str, as_of: datetime | None =
         "api_requests": "received_at",
     }
     heartbeats = {name: tables.read_or_empty(name).select(column) for name, column in write_times.items()}
-    return ingestion.component_health(heartbeats, resolve_as_of(heartbeats["sales_transactions"], as_of), clock.DAY)
+    return ingestion.component_health(heartbeats, clock.DAY, as_of)
 
 
 def alert_summary_hourly(
@@ -244,14 +256,43 @@ def sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.calendar_dimension(spark, *time_span(Tables(spark, folder).transactions, "event_time"))
 
 
-def revenue_time_intelligence(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue to date, rolling revenue and growth for every calendar day."""
-    return calendar.revenue_over_time(Tables(spark, folder).transactions)
+def revenue_time_intelligence(
+    spark: SparkSession, folder: str, filters: dashboard.Filters = dashboard.Filters()
+) -> DataFrame:
+    """Revenue to date, rolling revenue and growth for every calendar day of a selection."""
+    tables = Tables(spark, folder)
+    selected = replace(filters, first_date=None, last_date=None).apply(tables.transactions, tables.stores)
+    return on_dates(calendar.revenue_over_time(selected), filters.first_date, filters.last_date, "calendar_date")
+
+
+def top_customers(spark: SparkSession, folder: str, filters: dashboard.Filters = dashboard.Filters()) -> DataFrame:
+    """The five biggest customers of a selection and everyone in its top five percent by spending."""
+    tables = Tables(spark, folder)
+    return customers.top_spenders(filters.apply(tables.transactions, tables.stores))
+
+
+def dashboard_filtered_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue to date, rolling revenue and top customers, ready for every choice of region, category and period."""
+    tables = Tables(spark, folder)
+    return selections.overview_for_every_choice(tables.transactions, tables.stores)
+
+
+def filtered_overview(spark: SparkSession, folder: str, filters: dashboard.Filters = dashboard.Filters()) -> DataFrame:
+    """Revenue to date, rolling revenue and top customers for any selection of regions, categories and dates."""
+    tables = Tables(spark, folder)
+    return selections.overview(tables.transactions, tables.stores, filters)
 
 
-def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The five biggest customers and everyone in the top five percent by spending."""
-    return customers.top_spenders(Tables(spark, folder).transactions)
+def dashboard_filter_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    """What every choice of region, category and period leaves of the products, similarity bins, alerts and grants."""
+    return selections.related_totals_for_every_choice(Tables(spark, folder))
+
+
+def filtered_rows(
+    spark: SparkSession, folder: str, table: str, filters: dashboard.Filters = dashboard.Filters()
+) -> DataFrame:
+    """What any selection leaves of the ``table`` called products, similarity_bins, alerts or grants."""
+    return selections.related_rows(Tables(spark, folder), filters)._asdict()[table]
 
 
 def dashboard_measures(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:

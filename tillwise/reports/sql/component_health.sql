@@ -7,7 +7,7 @@ WITH components AS (
     UNION ALL SELECT 'monitoring_events', count(*), max(event_time) FROM monitoring_events
     UNION ALL SELECT 'api_requests', count(*), max(received_at) FROM api_requests
 ), judged AS (
-    SELECT *, (last_seen >= (SELECT max(event_time) FROM sales_transactions) - INTERVAL 24 HOUR) IS TRUE AS healthy
+    SELECT *, (last_seen >= max(last_seen) OVER () - INTERVAL 24 HOUR) IS TRUE AS healthy
     FROM components
 )
 SELECT *, CASE WHEN bool_and(healthy) OVER () THEN 'HEALTHY' ELSE 'DEGRADED' END AS overall

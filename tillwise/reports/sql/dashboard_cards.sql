@@ -7,7 +7,8 @@ WITH hourly AS (
         sum(total_discount_amount) AS total_discounts, avg(avg_discount) AS avg_discount_rate,
         round(sum(if(is_holiday = 1, total_revenue, 0)), 2) AS revenue_holiday,
         round(sum(if(is_holiday = 0, total_revenue, 0)), 2) AS revenue_non_holiday,
-        sum(if(days_back < 30, total_revenue, 0)) / 43200 AS revenue_per_minute
+        sum(if(days_back < 30, total_revenue, 0)) / 43200 AS revenue_per_minute,
+        sum(if(days_back < 30, order_count, 0)) / 43200 AS orders_per_minute
     FROM hourly
     GROUP BY region
 )
@@ -20,5 +21,5 @@ SELECT region, revenue_total,
     coalesce(CASE WHEN growth > 0.05 THEN '▲' WHEN growth < -0.05 THEN '▼' ELSE '►' END
         || format(' {:.1f}%', growth * 100), '--') AS dod_text,
     total_discounts, avg_discount_rate, revenue_holiday, revenue_non_holiday, revenue_per_minute,
-    orders / 43200 AS orders_per_minute
+    orders_per_minute
 FROM totals
