@@ -45,11 +45,11 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert column(table.read(), "id") == [0]
 
 
-def test_a_half_moved_load_is_finished_by_the_retry(spark, tmp_path):
+def test_a_half_moved_load_is_finished_by_the_retry_even_in_a_new_version(spark, tmp_path):
     table = OutputTable(spark, str(tmp_path), "id bigint", {"part": (F.col("id") % 3).cast("string")})
     with power_cut(after_moving="part="):
         table.append(spark.range(6), "first")
-    assert 0 < table.read().count() < 6
+    assert 0 < table.replace(table.read()).count() < 6
     table.append(spark.range(6), "first")
     assert column(table.read(), "id") == list(range(6))
 

@@ -47,9 +47,7 @@ def run_nightly(
     steps = [night.copy_staging, night.prepare_training_data, night.train_model, night.purge_forecasts]
     for step_no, step in enumerate(steps, start=1):
         entry = f"{run_id}-{step_no}"
-        if night.journal.loads.has(entry):
-            night.journal.loads.finish(entry)
-        else:
+        if not night.journal.finish(entry):
             logger.info("Run %s, step %d: %s", run_id, step_no, step.__name__)
             record = literal_table(night.spark, _JOURNAL_SCHEMA, [(run_id, step_no, step.__name__, step())])
             night.journal.append(record, entry)

@@ -58,16 +58,24 @@ class Loads:
         entry = json.dumps({"added": added, "superseded": list(superseded)})
         folders.write_file(self.spark, self._entry(load), entry.encode())
 
-    def finish(self, load: str | int) -> list[str]:
-        """Make those of a recorded load's moves that are still to be made, and return its files."""
+    def finish(self, load: str | int, redirect: Callable[[str], str] = str) -> list[str]:
+        """Make those of a recorded load's moves that are still to be made, and return its files.
+
+        ``redirect`` may give a file that has not reached its place yet another one.
+        """
         moves, history = self._moves(load), f"{self.journal}/superseded/{load}-{uuid.uuid4().hex}"
         for number, path in enumerate(moves["superseded"]):
             if folders.exists(self.spark, path):
                 folders.move(self.spark, path, f"{history}/{number}-{path.rpartition('/')[2]}")
-        for source, target in moves["added"]:
-            if folders.exists(self.spark, source) and not folders.exists(self.spark, target):
-                folders.move(self.spark, source, target)
-        return [target for _, target in moves["added"]]
+        return [self._placed(source, target, redirect) for source, target in moves["added"]]
+
+    def _placed(self, source: str, target: str, redirect: Callable[[str], str]) -> str:
+        for place in dict.fromkeys([target, redirect(target)]):
+            if folders.exists(self.spark, place):
+                return place
+        if folders.exists(self.spark, source):
+            folders.move(self.spark, source, place)
+        return place
 
     def _entry(self, load: str | int) -> str:
         return f"{self.journal}/entries/{load}"

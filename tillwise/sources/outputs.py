@@ -79,7 +79,17 @@ class OutputTable:
 
     def read_load(self, load: str | int) -> DataFrame:
         """The rows of one load, found without listing the table; none if there is no such load."""
-        return self._open(self.loads.files(load), self.schema)
+        return self._open(self.finish(load), self.schema)
+
+    def finish(self, load: str | int) -> list[str]:
+        """Complete a load if it is on record, and return its files.
+
+        If the table was replaced after a failure, the files that it missed go to the new version.
+        """
+        if not self.loads.has(load):
+            return []
+        current, root = self.folder(), f"{self.path}/"
+        return self.loads.finish(load, lambda target: f"{current}/{target.removeprefix(root).partition('/')[2]}")
 
     def append(self, rows: DataFrame, load: str | int) -> DataFrame:
         """Add ``rows`` once under the name ``load`` and return that load as stored."""
@@ -88,7 +98,7 @@ class OutputTable:
             self.loads.record(load, partial(self._write, rows), len(self.partition_by), lambda at: f"{folder}/{at}")
         if not folders.is_published(self.spark, folder):
             folders.publish(self.spark, folder, partial(folders.make_folder, self.spark))
-        return self._open(self.loads.finish(load), self.schema)
+        return self.read_load(load)
 
     def append_next(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` as one more load, for callers that have left out what ``settled`` says the table holds."""
@@ -96,8 +106,7 @@ class OutputTable:
 
     def settled(self) -> DataFrame:
         """The current rows, after finishing an ``append_next`` that a failure may have interrupted."""
-        if self.loads.has(newest := f"added-{len(self.loads.names()) - 1}"):
-            self.loads.finish(newest)
+        self.finish(f"added-{len(self.loads.names()) - 1}")
         return self.read()
 
     def replace(self, rows: DataFrame) -> DataFrame:
