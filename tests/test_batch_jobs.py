@@ -167,7 +167,8 @@ def test_a_consumer_gets_each_stores_events_in_the_order_of_the_logs_lines(spark
     # The last line is broken on purpose.
     (tmp_path / "log.jsonl").write_text("\n".join([*lines, "{broken"]))
     result = queries.store_ordered_replay_job(spark, "", str(tmp_path), log=str(tmp_path / "log.jsonl"))
-    assert column(result, "store_sequence", "quantity") == [stores[: n + 1].count(store) for n, store in enumerate(stores)]
+    places = [stores[: n + 1].count(store) for n, store in enumerate(stores)]
+    assert column(result, "store_sequence", "quantity") == places
     assert result.select("store_id", "log_partition").distinct().count() == 4
     files = sorted(Path(replay.OrderedLog(spark, f"{tmp_path}/log").folder()).glob("log_partition=*/*.json"))
     received = [json.loads(line) for file in files for line in file.read_text().splitlines()]

@@ -142,7 +142,8 @@ def test_a_shadow_trial_logs_both_answers_for_its_evaluation(spark, small_folder
     for models, name, rows in [(live, "primary", scored), (trial, "shadow", scored.where("use_shadow"))]:
         alone = batch_scoring_job(spark, small_folder, models).join(rows, "request_id", "semi")
         given = scored.select("request_id", f"{name}_revenue", f"{name}_quantity").dropna()
-        assert_same_rows(given, alone.select("request_id", "predicted_revenue", "predicted_quantity").toDF(*given.columns))
+        expected = alone.select("request_id", "predicted_revenue", "predicted_quantity")
+        assert_same_rows(given, expected.toDF(*given.columns))
     verdict = queries.shadow_evaluation_job(spark, "", log=f"{output}/answers").first()
     assert verdict.total_predictions == scored.where("use_shadow").count() > 0
 

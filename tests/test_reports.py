@@ -129,7 +129,8 @@ def test_any_selection_agrees_with_the_same_ready_made_choice(spark, odd_folder)
     assert_same_rows(queries.filtered_overview(spark, odd_folder, filters), ready)
     totals = queries.dashboard_filter_propagation(spark, odd_folder).where(is_same).first()
     rows = selections.related_rows(Tables(spark, odd_folder), filters)
-    counts = rows.products.count(), sum(column(rows.similarity_bins, "txn_count")), rows.alerts.count(), rows.grants.count()
+    binned = sum(column(rows.similarity_bins, "txn_count"))
+    counts = rows.products.count(), binned, rows.alerts.count(), rows.grants.count()
     assert counts == (totals.product_count, totals.similarity_count, totals.alert_count, totals.grant_count)
 
 
@@ -139,7 +140,8 @@ def test_a_manager_sees_the_customers_who_last_bought_in_their_region(spark, tmp
         sale(customer_id="moved", store_id="S01"),
         sale(customer_id="southern", store_id="S03"),
     ]
-    grant = {"access_id": "A", "user_email": "M@shop.example", "user_role": "Manager", "status": "Active", "region": "North"}
+    grant = {"access_id": "A", "user_email": "M@shop.example", "user_role": "Manager"}
+    grant |= {"status": "Active", "region": "North"}
     folder = write_tables(tmp_path, sales_transactions=purchases, stores=STORES, access_rights=[grant])
     seen = access.visible_customers(spark, folder, "m@shop.example")
     assert seen.select("customer_id", "total_spent").collect() == [("moved", 4)]

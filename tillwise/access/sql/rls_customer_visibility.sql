@@ -5,6 +5,7 @@ WITH seen AS (
 )
 SELECT user_email, count(customer_id) AS visible_customers, coalesce(sum(total_spent), 0) AS visible_spent,
     coalesce(sum(total_orders), 0)::BIGINT AS visible_orders,
-    list_aggregate(list(customer_id ORDER BY total_spent DESC, customer_id)[:20], 'string_agg', ', ') AS top_customer_ids
+    list_aggregate(list(customer_id ORDER BY total_spent DESC, customer_id)[:20], 'string_agg', ', ')
+        AS top_customer_ids
 FROM seen
 GROUP BY user_email

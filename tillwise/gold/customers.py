@@ -50,7 +50,8 @@ def customer_totals(transactions: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def _habits(transactions: DataFrame) -> DataFrame:
-    """One row per customer. The distinct counts run apart, on narrow rows, and join without a new shuffle."""
+    """One row per customer, from one pass. The sets behind the distinct counts are no larger than the dimensions."""
+    variety = {"unique_products_bought": "product_id", "unique_categories": "category", "stores_visited": "store_id"}
     purchases = transactions.where(F.col("customer_id").isNotNull())
     per_payment = purchases.groupBy("customer_id", "payment_method").agg(
         F.count("*").alias("orders"),
@@ -58,9 +59,10 @@ def _habits(transactions: DataFrame) -> DataFrame:
         F.sum("units_sold").alias("units"),
         F.min("event_time").alias("first_time"),
         F.max(F.struct("event_time", "txn_id", "customer_segment", "store_id")).alias("latest"),
+        *(F.collect_set(column).alias(name) for name, column in variety.items()),
     )
     latest = F.max("latest")
-    totals = per_payment.groupBy("customer_id").agg(
+    return per_payment.groupBy("customer_id").agg(
         latest["customer_segment"].alias("customer_segment"),
         latest["store_id"].alias("store_id"),
         cents(F.sum("revenue")).alias("total_spent"),
@@ -70,13 +72,8 @@ def _habits(transactions: DataFrame) -> DataFrame:
         F.to_date(F.min("first_time")).alias("first_purchase_date"),
         F.to_date(latest["event_time"]).alias("last_purchase_date"),
         most_frequent("payment_method", "orders").alias("preferred_payment"),
+        *(F.size(F.array_distinct(F.flatten(F.collect_list(name)))).cast("bigint").alias(name) for name in variety),
     )
-    variety = purchases.groupBy("customer_id").agg(
-        F.count_distinct("product_id").alias("unique_products_bought"),
-        F.count_distinct("category").alias("unique_categories"),
-        F.count_distinct("store_id").alias("stores_visited"),
-    )
-    return totals.join(variety, "customer_id")
 
 
 def _with_ranks(customers: DataFrame) -> DataFrame:

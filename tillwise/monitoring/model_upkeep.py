@@ -69,4 +69,5 @@ def keep_models_current(
 def _not_retrained(transactions: DataFrame) -> DataFrame:
     test_rows = transactions.where(demand.fold() == 0).count()
     schema = "target string, test_rows bigint, old_r2 double, new_r2 double, decision string"
-    return literal_table(transactions.sparkSession, schema, [(name, test_rows, None, None, SKIPPED) for name in TARGETS])
+    rows = [(target, test_rows, None, None, SKIPPED) for target in TARGETS]
+    return literal_table(transactions.sparkSession, schema, rows)

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.ordering import with_position
+
 
 def is_chosen(key: Column | str, share: float, seed: int = 0) -> Column:
     """True for about ``share`` of all keys. Raising the share only ever adds keys."""
@@ -21,7 +23,7 @@ def exact_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn uniformly by their unique ``key``.
 
     The sample is the rows with the lowest lots. Only a few more than ``size`` rows can plausibly be among
-    them, so just those are sorted; should they turn out too few, all rows are.
+    them, so just those are sorted, in ranges; should they turn out too few, all rows are.
     """
     total = rows.count()
     if total <= size:
@@ -29,7 +31,7 @@ def exact_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     candidates = rows.where(is_chosen(key, min((size + 8 * math.sqrt(size) + 32) / total, 1), seed))
     if candidates.count() < size:
         candidates = rows
-    return candidates.orderBy(_lot(key, seed), key).limit(size)
+    return with_position(candidates, [_lot(key, seed), key], "_place").where(F.col("_place") < size).drop("_place")
 
 
 def _lot(key: Column | str, seed: int) -> Column:

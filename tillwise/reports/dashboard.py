@@ -56,14 +56,17 @@ def measures(
     """One row of the core measures under ``filters``. The latest day is that of the unfiltered table."""
     selected = filters.apply(transactions, stores)
     takings = _takings(selected, resolve_as_of(transactions, as_of))
-    parts = takings.unionByName(_visits(selected).agg(*_customer_counts()), allowMissingColumns=True)
+    customers = _visits(selected).groupBy("customer_id").count().agg(*_customer_counts())
+    parts = takings.unionByName(customers, allowMissingColumns=True)
     return parts.agg(*_added_up(*_TAKINGS, *_CUSTOMER_COUNTS)).select(*_measures())
 
 
 def measures_for_every_choice(transactions: DataFrame, stores: DataFrame, as_of: AsOf = None) -> DataFrame:
     """The core measures for each choice of one or all regions and one or all categories; null means all."""
-    takings = _per_choice(_takings(transactions, resolve_as_of(transactions, as_of)), stores, _added_up(*_TAKINGS))
-    customers = _per_choice(_visits(transactions), stores, _customer_counts())
+    per_store = _takings(transactions, resolve_as_of(transactions, as_of)).join(stores, "store_id", "left")
+    takings = _per_choice(per_store, _added_up(*_TAKINGS))
+    visits = _visits(transactions).join(stores, "store_id", "left")
+    customers = _per_choice(visits.groupBy("customer_id", "region", "category").count(), _customer_counts())
     return (
         takings.unionByName(customers, allowMissingColumns=True)
         .groupBy("region", "category")
@@ -114,17 +117,18 @@ def _visits(transactions: DataFrame) -> DataFrame:
 
 
 def _customer_counts() -> list[Column]:
-    return [F.count_distinct("customer_id").alias("distinct_customers"), F.count("*").alias("active_customers")]
+    """Aggregates over rows with a customer and the ``count`` of their visits."""
+    return [F.count_distinct("customer_id").alias("distinct_customers"), F.sum("count").alias("active_customers")]
 
 
 def _added_up(*totals: str) -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in totals]
 
 
-def _per_choice(rows: DataFrame, stores: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+def _per_choice(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     # Unknown stores and missing categories count towards "all", but nobody can select them.
     region, category = ((F.grouping(name) == 1) | F.col(name).isNotNull() for name in ("region", "category"))
-    choices = rows.join(stores, "store_id", "left").cube("region", "category")
+    choices = rows.cube("region", "category")
     return choices.agg(*aggregates, (region & category).alias("is_choice")).where("is_choice")
 
 

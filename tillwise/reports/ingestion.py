@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions import clock
-from tillwise.functions.arithmetic import cents, sum_if
+from tillwise.functions.arithmetic import cents, pooled_mean, sum_if
 from tillwise.operators.joins import look_up
 from tillwise.operators.ordering import ladder_value_at, value_ladder, with_totals_before
 from tillwise.operators.recency import AsOf, recent, resolve_as_of
@@ -35,21 +35,27 @@ def latency_status(average_seconds: Column) -> Column:
 
 def health_buckets(transactions: DataFrame, period: timedelta = clock.DAY, as_of: AsOf = None) -> DataFrame:
     """Throughput, absolute latency and status in five-minute buckets over the recent period."""
-    latency = F.abs(_LAG)
-    return (
-        recent(transactions, period, as_of)
-        .groupBy(clock.window_start("event_time", clock.FIVE_MINUTES).alias("time_bucket"))
-        .agg(
-            F.count("*").alias("events_processed"),
-            F.avg(latency).alias("avg_latency_seconds"),
-            F.max(latency).alias("max_latency_seconds"),
-            F.min(latency).alias("min_latency_seconds"),
-            F.count_distinct("store_id").alias("active_stores"),
-            F.count_distinct("product_id").alias("active_products"),
-            F.count_distinct("category").alias("active_categories"),
-            F.sum("revenue").alias("total_revenue"),
-            latency_status(F.avg(latency)).alias("health_status"),
-        )
+    latency, bucket = F.abs(_LAG), clock.window_start("event_time", clock.FIVE_MINUTES).alias("time_bucket")
+    # Each distinct count copies its input, so they see totals per store and product rather than single sales.
+    totals = recent(transactions, period, as_of).groupBy(bucket, "store_id", "product_id", "category").agg(
+        F.count("*").alias("events"),
+        F.sum(latency).alias("latency_total"),
+        F.count(latency).alias("timed"),
+        F.max(latency).alias("longest"),
+        F.min(latency).alias("shortest"),
+        F.sum("revenue").alias("revenue"),
+    )
+    average = pooled_mean("latency_total", "timed")
+    return totals.groupBy("time_bucket").agg(
+        F.sum("events").alias("events_processed"),
+        average.alias("avg_latency_seconds"),
+        F.max("longest").alias("max_latency_seconds"),
+        F.min("shortest").alias("min_latency_seconds"),
+        F.count_distinct("store_id").alias("active_stores"),
+        F.count_distinct("product_id").alias("active_products"),
+        F.count_distinct("category").alias("active_categories"),
+        F.sum("revenue").alias("total_revenue"),
+        latency_status(average).alias("health_status"),
     )
 
 

@@ -76,7 +76,8 @@ def overview_for_every_choice(transactions: DataFrame, stores: DataFrame) -> Dat
 
     purchases = _in_regions(transactions.dropna(subset="customer_id"), stores)
     spending = _revenue_by(purchases, "customer_id", "region", "category", _periods(day, latest).alias("periods"))
-    leaders = _top_customers(_spread(spending, "region", "category").withColumn("period", F.explode("periods")), _CHOICE)
+    by_choice = _spread(spending, "region", "category").withColumn("period", F.explode("periods"))
+    leaders = _top_customers(by_choice, _CHOICE)
     return join_null_safe(measured, leaders, _CHOICE, "left").fillna({"top_customer_revenue": 0})
 
 
