@@ -28,9 +28,9 @@ PACKAGES = ("streaming", "service", "plans", "reports", "gold", "access", "monit
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
-def commands() -> dict[str, Command]:
+def commands(packages: Sequence[str] = PACKAGES) -> dict[str, Command]:
     """All commands by name, package by package."""
-    modules = [import_module(f"tillwise.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"tillwise.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules
@@ -47,11 +47,11 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: float(match[1])})
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = PACKAGES) -> argparse.ArgumentParser:
     """The parser for all commands. A parameter that is a dataclass gives one option per field."""
     parser = argparse.ArgumentParser(prog="tillwise", description="Sales analytics for a retail chain, on Spark.")
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, command in commands().items():
+    for name, command in commands(packages).items():
         about, conventions = _about(command), _about(inspect.getmodule(command)).partition("\n\n")[2]
         summary = about.splitlines()[0].replace("%", "%%")
         subparser = subparsers.add_parser(name, help=summary, description=about, epilog=conventions)
@@ -69,11 +69,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> int:
     """Run one command. The exit code is 1 if its input is missing or fails its checks."""
-    parser = build_parser()
+    parser = build_parser(packages)
     options = parser.parse_args(argv)
-    command = commands()[options.command]
+    command = commands(packages)[options.command]
     arguments = {name: _value(parser, options, name, kind, default) for name, kind, default in _parameters(command)}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
