@@ -7,7 +7,7 @@ from collections import Counter
 from tests.llm.texts import bag, cluttered, odd_documents, prose
 from tillwise.llm import corpus, decontamination, queries
 
-RACE = "{} runs {} {} each morning while {} walks to school. If {} rests for {} minutes, how far ahead of {} is {} then?"
+RACE = "{} runs {} {} each morning while {} walks to school. If {} rests for {} minutes, how far ahead of {} is {}?"
 ITEM = RACE.format("Alma", 12, "miles", "Boris", "Alma", 5, "Boris", "Alma")
 BENCHMARK = [(1, ITEM), (1, ITEM), (2, prose(77, 40)), (3, "Which river flows through old Vell?"), (4, "Yes or no?")]
 ODD_ITEMS = [(5, None), (6, ""), (None, prose(78, 30))]

@@ -53,7 +53,8 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language(spark, model):
-    assert bag(language.identify(cluttered(spark, [(1, "даре bace")]), model), "lang_pred", "score") == {("aa", 0.5): 1}
+    found = language.identify(cluttered(spark, [(1, "даре bace")]), model)
+    assert bag(found, "lang_pred", "score") == {("aa", 0.5): 1}
 
 
 def test_held_out_documents_are_identified(spark, medium_folder):

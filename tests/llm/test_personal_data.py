@@ -29,7 +29,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     def passes(kind: str, match: str) -> bool:
         digits = [int(digit) for digit in reversed(re.findall("[0-9]", match))]
         if kind == "card":
-            return 13 <= len(digits) <= 19 and sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
+            doubled = [sum(divmod(2 * digit, 10)) for digit in digits[1::2]]
+            return 13 <= len(digits) <= 19 and sum(digits[::2] + doubled) % 10 == 0
         if kind == "ip":
             return all(int(part) <= 255 for part in match.split("."))
         return kind == "email" or 9 <= len(digits) <= 15
@@ -53,17 +54,18 @@ def test_counts_and_digest(spark, folder_of):
     listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text))
     expected = Counter((doc_id, 0, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0) for doc_id, _ in odd_documents())
     expected[None, 2, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed, 0] = 3
-    assert bag(queries.personal_data_spans(spark, folder_of(documents=odd_documents() + [(None, text)] * 3))) == expected
+    folder = folder_of(documents=odd_documents() + [(None, text)] * 3)
+    assert bag(queries.personal_data_spans(spark, folder)) == expected
 
 
 def test_revealing_terms_are_generalised_or_removed(spark):
     # "Bacewick" and "Quorzel" occur only beside the address, but other words begin with "bac".
-    secret = [(n, f"Née Quorzel of Bacewick, q@clinic.example, wrote {word}") for n, word in enumerate(["x", "y", "z"])]
+    secret = [(n, f"Née Quorzel of Bacewick, q@clinic.example, wrote {word}") for n, word in enumerate("xyz")]
     others = [(10 + n, f"Née of bacon wrote {prose(n, 5)}") for n in range(60)]
     once = [(None, "Lonely Zyx, +1 555 010 1234@fax.example."), (1, None), (2, "")]
     docs = cluttered(spark, secret + others + once)
     clean = personal_data.sanitise(docs)
-    masked = [(n, f"Née [REDACTED] of bac*, [EMAIL], wrote {word}") for n, word in enumerate(["x", "y", "z"])]
+    masked = [(n, f"Née [REDACTED] of bac*, [EMAIL], wrote {word}") for n, word in enumerate("xyz")]
     assert clean.columns == docs.columns
     assert bag(clean, "doc_id", "text") == Counter([*masked, *others, (None, "Lonely Zyx, [PHONE]."), *once[1:]])
 

@@ -59,7 +59,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str, matching: Matching = Matching()) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
     docs, benchmark = corpus.read(spark, folder), corpus.read(spark, folder, "benchmark")
-    return decontamination.contamination(docs, benchmark, matching).withColumn("item_ids", F.array_join("item_ids", ","))
+    verdicts = decontamination.contamination(docs, benchmark, matching)
+    return verdicts.withColumn("item_ids", F.array_join("item_ids", ","))
 
 
 def line_quality(spark: SparkSession, folder: str, limits: Limits = Limits()) -> DataFrame:
