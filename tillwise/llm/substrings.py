@@ -51,14 +51,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     text = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(corpus.row_key(docs).alias("key"), text.alias("text"))
     runs = _repeated_runs(texts.withColumn("copies", F.lit(1)), min_bytes, max(min_bytes // 3, 1), shard_bytes)
-    by_text = runs.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("runs"))
-    marked = texts.join(corpus.materialised(by_text, "repeats"), "key", "left").select("key.doc_id", "text", "runs")
+    marked = texts.join(corpus.materialised(runs, "repeats"), "key", "left").select("key.doc_id", "text", "runs")
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     return batches.map_slices(marked, lambda rows: _cut_out(rows, min_bytes), schema)
 
 
 def _repeated_runs(texts: DataFrame, min_bytes: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
-    """The runs (``key``, ``start``, ``windows``) of repeated windows in texts that each occur ``copies`` times."""
+    """For texts that each occur ``copies`` times, the maximal ``runs`` of places at which a repeated window starts."""
     pieces = corpus.materialised(_shared_pieces(texts, min_bytes, anchor_bytes), "pieces")
     counted = pieces.groupBy("anchor", F.col("piece").alias("key"), "text").agg(F.sum("copies").alias("copies"))
     if anchor_bytes == min_bytes:
@@ -70,9 +69,14 @@ def _repeated_runs(texts: DataFrame, min_bytes: int, anchor_bytes: int, shard_by
         found = _sort_and_compare(counted.join(crowded, "anchor", "left_anti"), min_bytes)
         if not crowded.isEmpty():
             dealt_again = counted.join(crowded, "anchor", "left_semi").select("key", "text", "copies")
-            found = found.unionByName(_repeated_runs(dealt_again, min_bytes, min_bytes, shard_bytes))
-    in_pieces = corpus.materialised(found.toDF("piece", "offset", "windows"), "repeats-in-pieces")
-    return pieces.join(in_pieces, "piece").select("key", (F.col("start") + F.col("offset")).alias("start"), "windows")
+            again = _repeated_runs(dealt_again, min_bytes, min_bytes, shard_bytes)
+            found = found.union(again.select("key", F.inline("runs")))
+    in_pieces = corpus.materialised(found.toDF("piece", "first", "end"), "repeats-in-pieces")
+    starts, ends = (F.collect_set(F.col("start") + F.col(edge)) for edge in ("first", "end"))
+    # Where one run ends and the next starts, both edges vanish.
+    edges = [F.sort_array(F.array_except(*sides)) for sides in ((starts, ends), (ends, starts))]
+    runs = F.zip_with(*edges, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return pieces.join(in_pieces, "piece").groupBy("key").agg(runs.alias("runs"))
 
 
 def _shared_pieces(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
@@ -107,7 +111,7 @@ def _sort_and_compare(pieces: DataFrame, min_bytes: int) -> DataFrame:
             yield _repeats_in_shard(shard, min_bytes)
 
     sharded = pieces.select("anchor", "key", "text", "copies").repartition("anchor").sortWithinPartitions("anchor")
-    return batches.map_partitions(sharded, work, "key binary, start int, windows int")
+    return batches.map_partitions(sharded, work, "key binary, start int, end int")
 
 
 def _text_sizes(rows: pa.RecordBatch) -> np.ndarray:
@@ -125,7 +129,7 @@ def _repeats_in_shard(shard: pa.RecordBatch, min_bytes: int) -> Columns:
     repeated[suffixes] = difference_cover.has_equal_neighbour(data, suffixes, min_bytes) | stands_for_several
     starts = batches.run_starts(repeated, piece)
     starts, windows = starts[repeated[starts]], np.diff(starts, append=len(data))[repeated[starts]]
-    return [shard["key"].take(piece[starts]), offset[starts], windows]
+    return [shard["key"].take(piece[starts]), offset[starts], offset[starts] + windows]
 
 
 def _cut_out(rows: pa.RecordBatch, min_bytes: int) -> Columns:
@@ -133,7 +137,7 @@ def _cut_out(rows: pa.RecordBatch, min_bytes: int) -> Columns:
     runs = rows["runs"].flatten()
     origins = np.repeat(bounds[:-1], rows["runs"].value_lengths().fill_null(0).to_numpy())
     starts = origins + runs.field("start").to_numpy()
-    reach = np.maximum.accumulate(starts + runs.field("windows").to_numpy() + (min_bytes - 1))
+    reach = np.maximum.accumulate(origins + runs.field("end").to_numpy() + (min_bytes - 1))
     gaps_so_far = np.cumsum(starts > np.concatenate([[0], reach])[:-1])
     firsts = batches.run_starts(origins, gaps_so_far)
     origins, starts, ends = origins[firsts], starts[firsts], np.maximum.reduceat(reach, firsts)
