@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.ml import demand, evaluation, features, model_store, retraining, scoring, store_sales
-from tillwise.ml.learners import Boosting, NotEnoughDataError
+from tillwise.ml.learners import Boosting, Forest, NotEnoughDataError
 from tillwise.ml.model_store import ModelBundle
 from tillwise.session import scratch_folder
 from tillwise.sources import schemas
@@ -111,10 +111,17 @@ def roll_back_models(spark: SparkSession, models: str, version: int) -> None:
     model_store.roll_back(spark, models, version)
 
 
-def model_comparison(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    boosting: Boosting = evaluation.CANDIDATES["boosting"],
+    forest_trees: int = Forest.trees,
+) -> DataFrame:
     """Rank six kinds of revenue model and write the ranking with the best one named."""
     data = demand.DemandData.of(_training_source(spark, folder))
-    ranking = evaluation.compare_learners(data.training, data.held_out, features.INPUTS, "revenue")
+    learners = evaluation.resized(evaluation.CANDIDATES, boosting, forest_trees)
+    ranking = evaluation.compare_learners(data.training, data.held_out, features.INPUTS, "revenue", learners)
     return _write_ranking(ranking, output or scratch_folder(spark, "model-comparison"))
 
 
@@ -182,10 +189,17 @@ def store_sales_scoring_job(
     "model_name string, test_rows bigint, mae double, rmse double, r2 double, mape double, mae_rank int, "
     "mae_score double"
 )
-def store_sales_model_comparison(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def store_sales_model_comparison(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    boosting: Boosting = store_sales.BOOSTING,
+    forest_trees: int = Forest.trees,
+) -> DataFrame:
     """Rank six kinds of store-takings model on the latest year."""
     tables = Tables(spark, folder)
-    ranking = store_sales.compare(store_sales.StoreData.of(tables.store_days, tables.stores))
+    learners = evaluation.resized(store_sales.STORE_CANDIDATES, boosting, forest_trees)
+    ranking = store_sales.compare(store_sales.StoreData.of(tables.store_days, tables.stores), learners)
     return _write_ranking(ranking, output or scratch_folder(spark, "store-model-comparison"))
 
 

@@ -73,7 +73,7 @@ class _FiledByTime:
         _require_turn(self._loads, batch_id)
         if not self._loads.has(batch_id):
             changed = [] if withdrawn is None else withdrawn.select(self._period()).distinct().collect()
-            superseded = self._files_of(period for (period,) in changed)
+            superseded = self._paths_of(period for (period,) in changed)
             rows = rows.select(*column_names(self.schema))
             if superseded:
                 same = [(scope or {}).get(name, F.col(name)) == F.col(f"_{name}") for name in withdrawn.columns]
@@ -90,10 +90,11 @@ class _FiledByTime:
         start = clock.window_start(self.time_column, self._span).cast("string")
         return F.translate(F.substring_index(start, ":", 1), " ", "T").alias(_PERIOD)
 
-    def _files_of(self, periods: Iterable[str]) -> list[str]:
+    def _paths_of(self, periods: Iterable[str], name: str = "part-*") -> list[str]:
+        """The files of these periods or, given an empty ``name``, their folders."""
         choices = ",".join(periods)
-        found = folders.matches(self.spark, self.path, self._prefix(f"{{{choices}}}") + "part-*") if choices else []
-        return [f"{self.path}/{name}" for name in found]
+        pattern = (self._prefix(f"{{{choices}}}") + name).rstrip("/")
+        return [f"{self.path}/{found}" for found in folders.matches(self.spark, self.path, pattern)] if choices else []
 
     def _open(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -150,7 +151,7 @@ class BatchLog(_FiledByTime):
         moment = F.col(self.time_column)
         start = F.unix_micros(clock.window_start(moment, length))
         periods = moments.toDF(self.time_column).groupBy(self._period()).agg(F.min(start), F.max(start)).collect()
-        facts = self._open(self._files_of(period for period, _, _ in periods))
+        facts = self._open(self._paths_of((period for period, _, _ in periods), name=""))
         if not 0 < len(periods) <= _MOST_TIME_RANGES:
             return facts
         ranges = [
