@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,13 +29,22 @@ def test_logistic_regression_recovers_the_odds():
     assert [*fitted.weights, fitted.intercept] == pytest.approx([2, -1, 0.5], abs=0.1)
 
 
-def test_hidden_labels_are_predicted(spark, medium_folder):
-    labels, is_hidden = corpus.read(spark, medium_folder, "labels"), F.col("doc_id") % 4 == 0
-    scored = quality_classifier.classify(corpus.read(spark, medium_folder), labels.where(~is_hidden))
-    hidden = scored.join(labels.where(is_hidden), "doc_id").toPandas()
+def with_hidden_labels(spark, folder: str) -> pd.DataFrame:
+    labels, is_hidden = corpus.read(spark, folder, "labels"), F.col("doc_id") % 4 == 0
+    scored = quality_classifier.classify(corpus.read(spark, folder), labels.where(~is_hidden))
+    return scored.join(labels.where(is_hidden), "doc_id").toPandas()
+
+
+def test_quality_is_learnt_from_a_few_hundred_labels(spark, medium_folder):
+    hidden = with_hidden_labels(spark, medium_folder)
     assert ((hidden.quality_score >= 0.5) == hidden.quality).mean() > 0.97
     assert ((hidden.quality_score - hidden.quality) ** 2).mean() < 0.02
     assert hidden.query("quality == 1 and toxic == 0").kept.mean() > 0.97
+
+
+def test_abuse_is_learnt_once_each_language_has_some_dozen_examples(spark):
+    hidden = with_hidden_labels(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.1")))
+    assert hidden.query("quality == 1 and toxic == 0").kept.mean() > 0.99
     assert hidden.query("toxic == 1").kept.mean() < 0.2
 
 

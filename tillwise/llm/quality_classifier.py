@@ -72,14 +72,14 @@ def classify(
     and other columns are ignored. Labels that are null, lack an id or contradict each other are not used. An id
     with several texts lends its label to one of them. Without labels all is kept. No documents give no rows.
     """
-    sample = label_sample(labels, training)
-    features = corpus.materialised(views(docs, _abusive_words(docs, sample, training)), "views")
-    return score(features, co_train(features, labels, sample, training), min_score)
+    return _judged(docs, labels, training, min_score, with_rows=False)
 
 
-def drop_rejected(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining()) -> DataFrame:
-    """The documents that ``classify`` keeps, with all of their columns. Rows of one id and text go together."""
-    return corpus.without(docs, classify(docs, labels, training).where(~F.col("kept")))
+def drop_rejected(
+    docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining(), min_score: float = 0.5
+) -> DataFrame:
+    """The documents that ``classify`` keeps, with all of their columns. No text is shuffled for this."""
+    return _judged(docs, labels, training, min_score, with_rows=True).where("kept").select("row.*")
 
 
 def co_train(features: DataFrame, labels: DataFrame, sample: DataFrame, training: CoTraining) -> QualityModel:
@@ -127,6 +127,7 @@ def score(features: DataFrame, model: QualityModel, min_score: float = 0.5) -> D
         *(logistic.probability(view).alias(f"{view}_score") for view in opinions),
         logistic.probability(model.combined.column(F.array(*opinions))).alias("quality_score"),
         logistic.probability(model.abuse.column(abuse)).alias("toxic_score"),
+        *features.drop("key", "abusive_words", *WIDTHS).columns,
     )
     return scored.withColumn("kept", (F.col("quality_score") >= min_score) & (F.col("toxic_score") < 0.5))
 
@@ -143,6 +144,12 @@ def label_sample(labels: DataFrame, training: CoTraining) -> DataFrame:
     return corpus.materialised(drawn.withColumn("held_out", held_out), "label-sample")
 
 
+def _judged(docs: DataFrame, labels: DataFrame, training: CoTraining, min_score: float, with_rows: bool) -> DataFrame:
+    sample = label_sample(labels, training)
+    features = corpus.materialised(views(docs, _abusive_words(docs, sample, training), with_rows), "views")
+    return score(features, co_train(features.drop("row"), labels, sample, training), min_score)
+
+
 def _abusive_words(docs: DataFrame, sample: DataFrame, training: CoTraining) -> list[str]:
     lessons = sample.where(~F.col("held_out") & F.col("toxic").isNotNull())
     counted = (

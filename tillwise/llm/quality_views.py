@@ -41,26 +41,38 @@ def words_and_stems(text: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.transform(bare, forms)))
 
 
-def views(docs: DataFrame, abusive_words: list[str]) -> DataFrame:
-    """Each row's ``key``, its ``content`` and ``metadata`` features, and how many ``abusive_words`` it uses."""
+def views(docs: DataFrame, abusive_words: list[str], with_rows: bool = False) -> DataFrame:
+    """Each row's ``key``, its ``content`` and ``metadata`` features, and how many ``abusive_words`` it uses.
+
+    ``with_rows`` adds the whole document as ``row``, so that a verdict needs no join to find it again.
+    """
+    batches.ship_package(docs.sparkSession)
     lexicon = docs.sparkSession.sparkContext.broadcast(pa.array(abusive_words, pa.string()))
 
-    def measure(rows: pa.RecordBatch) -> batches.Columns:
-        words = split_words(rows["text"])
-        bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _EDGE_MARKS).cast(pa.string())
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS), " ", "")
-        is_abusive = values(pc.is_in(bare, lexicon.value)) | values(pc.is_in(stems, lexicon.value))
-        tables = (_content(words), _metadata(rows))
-        lists = [batches.lists_of(t.astype(np.float32).ravel(), np.full(len(t), t.shape[1])) for t in tables]
-        return [rows["key"], *lists, words.sum_by_text(is_abusive[words.codes])]
+    @F.arrow_udf(f"{CONTENT} array<float>, {METADATA} array<float>, abusive_words bigint")
+    def measure(pages: pa.Array) -> pa.Array:
+        slices = batches.text_slices([pa.RecordBatch.from_struct_array(pages)])
+        return pa.concat_arrays([_measured(rows, lexicon.value) for rows in slices])
 
     buckets = [
         F.pmod(F.xxhash64(F.lit(name), corpus.optional(docs, name, "string")), F.lit(_NAME_BUCKETS)).alias(name)
         for name in ("source", "lang")
     ]
-    pages = corpus.keyed_texts(docs, *buckets, corpus.optional(docs, "n_chars", "bigint"))
-    schema = f"{corpus.KEY_FIELD}, {CONTENT} array<float>, {METADATA} array<float>, abusive_words bigint"
-    return batches.map_slices(pages, measure, schema)
+    page = F.struct(corpus.readable("text").alias("text"), *buckets, corpus.optional(docs, "n_chars", "bigint"))
+    measured = docs.select(corpus.row_key(docs).alias("key"), measure(page).alias("views"), F.struct("*").alias("row"))
+    return measured.select("key", "views.*", *["row"] * with_rows)
+
+
+def _measured(rows: pa.RecordBatch, lexicon: pa.Array) -> pa.StructArray:
+    words = split_words(rows["text"])
+    bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _EDGE_MARKS).cast(pa.string())
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS), " ", "")
+    is_abusive = values(pc.is_in(bare, lexicon)) | values(pc.is_in(stems, lexicon))
+    lists = [
+        batches.lists_of(table.astype(np.float32).ravel(), np.full(len(table), table.shape[1]))
+        for table in (_content(words), _metadata(rows))
+    ]
+    return pa.StructArray.from_arrays([*lists, words.sum_by_text(is_abusive[words.codes])], [*WIDTHS, "abusive_words"])
 
 
 def _content(words: Words) -> np.ndarray:
