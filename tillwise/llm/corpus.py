@@ -15,7 +15,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-KEY_FIELD = "key struct<doc_id: bigint, text_hash: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+KEY_FIELD = f"key {_KEY_TYPE}"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,8 +27,11 @@ def read(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame
 
 
 def row_key(docs: DataFrame) -> Column:
-    """A document's id and the hash of its text. It is never null, and equal only for repeated rows."""
-    return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
+    """A document's id and the hash of its text. It is never null, and equal only for repeated rows.
+
+    It has exactly the type of a stored key, since a join that had to convert it could not reuse its partitioning.
+    """
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"])).cast(_KEY_TYPE)
 
 
 def readable(text: Column | str) -> Column:
