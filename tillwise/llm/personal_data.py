@@ -9,7 +9,7 @@ that form is above the limit too.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -69,6 +69,25 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     text, and ids play no part. An entity that every document holds has no information to give away.
     No rows give no rows, and other columns are ignored.
     """
+    found, terms = _identifiers_and_terms(docs, disclosure)
+    spans = F.concat("spans", F.coalesce("terms", F.array())).alias("spans")
+    return found.join(terms, "text_hash", "left").select("key", "key.doc_id", spans)
+
+
+def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+    """The documents with all of their columns, and every span of ``find_personal_data`` replaced in ``text``.
+
+    Overlapping spans become the replacement of the first. Texts without spans, null ones too, stay as they are.
+    Identifiers are simply found again, so only the few texts' terms have to be joined to the documents.
+    """
+    _, terms = _identifiers_and_terms(docs, disclosure)
+    clean = F.coalesce(_rewritten(corpus.readable(docs["text"]), terms["terms"]), docs["text"])
+    joined = docs.join(terms, corpus.row_key(docs)["text_hash"] == terms["text_hash"], "left")
+    return joined.withColumn("text", clean).drop(terms["text_hash"], terms["terms"])
+
+
+def _identifiers_and_terms(docs: DataFrame, disclosure: Disclosure) -> tuple[DataFrame, DataFrame]:
+    """Every row's identifier ``spans``, and the revealing ``terms`` of the texts that have any, by ``text_hash``."""
     texts = corpus.keyed_texts(docs)
     schema = f"{corpus.KEY_FIELD}, spans {_SPANS}, entities array<string>, text string"
     found = corpus.materialised(batches.map_slices(texts, _with_identifiers, schema), "identifiers")
@@ -83,32 +102,26 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
         lambda rows: _term_spans(rows, disclosure),
         f"text_hash bigint, terms {_SPANS}",
     )
-    spans = F.concat("spans", F.coalesce("terms", F.array())).alias("spans")
-    return found.join(corpus.materialised(terms, "terms"), "text_hash", "left").select("key", "key.doc_id", spans)
+    return found, corpus.materialised(terms, "terms")
 
 
-def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """The documents with all of their columns, and every span of ``find_personal_data`` replaced in ``text``.
+def _texts_with_identifiers(texts: pa.Array) -> Iterator[tuple[int, str, list[identifiers.Identifier]]]:
+    for row in np.flatnonzero(values(pc.match_substring_regex(texts, identifiers.TELLTALE))):
+        text = texts[row].as_py()
+        if found := list(identifiers.find_identifiers(text)):
+            yield row, text, found
 
-    Overlapping spans become the replacement of the first. Texts without spans, null ones too, stay as they are.
-    """
-    found = find_personal_data(docs, disclosure).where(F.size("spans") > 0).select("key", "spans")
-    edits = corpus.materialised(found.dropDuplicates(["key"]), "edits")
-    text = F.when(edits["spans"].isNotNull(), corpus.readable(docs["text"]))
-    clean = F.coalesce(_rewritten(text, edits["spans"]), docs["text"])
-    joined = docs.join(edits, corpus.row_key(docs) == edits["key"], "left")
-    return joined.withColumn("text", clean).drop(edits["key"], edits["spans"])
+
+def _masks(found: Iterable[identifiers.Identifier]) -> list[dict]:
+    return [dict(kind=kind, start=start, end=end, replacement=f"[{kind.upper()}]") for kind, start, end, _ in found]
 
 
 def _with_identifiers(rows: pa.RecordBatch) -> Columns:
     """Each text's identifiers and, only if it has any, the text with spaces in their place."""
     spans, entities, blanked = [[]] * len(rows), [[]] * len(rows), [None] * len(rows)
-    for row in np.flatnonzero(values(pc.match_substring_regex(rows["text"], identifiers.TELLTALE))):
-        text = rows["text"][row].as_py()
-        if found := list(identifiers.find_identifiers(text)):
-            spans[row] = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in found]
-            entities[row] = sorted({f"{kind}:{value}" for kind, _, _, value in found})
-            blanked[row] = _blanked(text, found)
+    for row, text, found in _texts_with_identifiers(rows["text"]):
+        spans[row], blanked[row] = _masks(found), _blanked(text, found)
+        entities[row] = sorted({f"{kind}:{value}" for kind, _, _, value in found})
     span_type = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
     return [rows["key"], pa.array(spans, pa.list_(span_type)), entities, blanked]
 
@@ -197,13 +210,17 @@ def _term_spans(rows: pa.RecordBatch, disclosure: Disclosure) -> Columns:
     return [rows["text_hash"], batches.lists_of(spans, words.sum_by_text(reveals))]
 
 
-def _rewritten(text: Column, spans: Column) -> Column:
+def _rewritten(text: Column, terms: Column) -> Column:
+    """The text without its identifiers and terms; null if it has none."""
+
     @F.arrow_udf("string")
-    def rewrite(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        pairs = zip(texts, span_lists)
-        return pa.array((_replaced(a.as_py(), b.as_py()) if b.is_valid else None for a, b in pairs), pa.string())
+    def rewrite(texts: pa.Array, term_lists: pa.Array) -> pa.Array:
+        rewritten = [None] * len(texts)
+        for row, original, found in _texts_with_identifiers(texts):
+            rewritten[row] = _replaced(original, _masks(found) + (term_lists[row].as_py() or []))
+        return pa.array(rewritten, pa.string())
 
-    return rewrite(text, spans)
+    return rewrite(text, terms)
 
 
 def _replaced(text: str, spans: list[dict]) -> str:
