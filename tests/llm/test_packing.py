@@ -57,6 +57,7 @@ def test_remembering_words_changes_no_id(name):
 
 def test_every_token_gets_one_place_in_as_few_sequences_as_best_fit_needs(spark, folder_of):
     rows = [(n, prose(n, 37 * n)) for n in range(60)] + [(60, "a " * 4095), (61, "a " * 4096), *odd_documents()]
+    rows += [(100 + n, "a frequent length") for n in range(700)]
     tokenizer, expected = Tokenizer.from_file(tokens.tokenizer_file()), Counter()
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")

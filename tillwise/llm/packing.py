@@ -7,17 +7,21 @@ ranges of sequences, and each piece finds its slot by its rank among the pieces
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import corpus
 from tillwise.llm.tokens import SEQUENCE_TOKENS
-from tillwise.operators.ordering import with_position
+
+# There is at most one share per length plus this many, which bounds the broadcast of their starts.
+_MOST_EXTRA_SHARES = 1 << 18
+_LEAST_SHARE_ROWS = 128
 
 
 class Slots(NamedTuple):
@@ -65,26 +69,18 @@ def best_fit_plan(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to pieces with a ``doc_id``, ``piece`` number and ``length``.
 
-    Pieces of one length are ranked by id, nulls first, and number; pieces that tie take neighbouring ranks in
-    any order. Other columns are carried along, except that the two new ones replace their namesakes.
-    No rows give no rows.
+    Pieces of one length are ranked in an order that follows from their id and number, which may be null; pieces
+    that tie in both take neighbouring ranks in any order. Other columns are carried along, through one shuffle,
+    except that the two new ones replace their namesakes. No rows give no rows.
     """
     pieces = corpus.materialised(pieces.drop("sequence_id", "offset"), "token-pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
-    shorter, before = {}, 0
-    for length in sorted(filter(None, histogram)):
-        shorter[length], before = before, before + histogram[length]
-    rows = [{**slots._asdict(), "shorter": shorter[slots.length]} for slots in best_fit_plan(histogram, capacity)]
-    layout = pa.schema([(name, pa.int64()) for name in (*Slots._fields, "shorter")])
-    plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(rows, layout))
-
-    # Positions come from ranges of even size, so a length that most pieces have is still ranked by many tasks.
-    ordered = with_position(pieces.select(F.struct("*").alias("row")), ["row.length", "row.doc_id", "row.piece"])
-    slot = F.col("position") - F.col("shorter") - F.col("first_rank")
-    fits = (F.col("row.length") == F.col("length")) & (slot >= 0) & (slot < F.col("pieces"))
+    plan = _small_table(pieces.sparkSession, Slots._fields, best_fit_plan(histogram, capacity))
     return (
-        ordered.join(F.broadcast(plan), fits)
-        .withColumn("slot", slot)
+        _ranked_by_length(pieces, histogram)
+        .join(plan, "length")
+        .withColumn("slot", F.col("rank") - F.col("first_rank"))
+        .where(F.col("slot").between(0, F.col("pieces") - 1))
         .select(
             "row.*",
             F.expr("first_sequence + slot div per_sequence").alias("sequence_id"),
@@ -103,3 +99,29 @@ def sequences(packed: DataFrame) -> DataFrame:
         .select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
         .toDF("sequence_id", "ids", "doc_ids", "offsets")
     )
+
+
+def _ranked_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each piece as a ``row`` with its ``length`` and ``rank`` from 0.
+
+    A frequent length is dealt into shares by a hash. Each share is numbered on its own and starts where the
+    shares before it end, so no task ranks all pieces of a length.
+    """
+    share_rows = max(math.ceil(sum(histogram.values()) / _MOST_EXTRA_SHARES), _LEAST_SHARE_ROWS)
+    counts = [(length, math.ceil(count / share_rows)) for length, count in histogram.items()]
+    dealt = (
+        pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("lot"))
+        .join(_small_table(pieces.sparkSession, ["length", "shares"], counts), "length")
+        .select("row", "length", F.pmod("lot", "shares").alias("share"))
+    )
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
+    starts = dealt.groupBy("length", "share").count().select("length", "share", earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy("length", "share").orderBy("row.doc_id", "row.piece")) - 1
+    ranked = dealt.join(F.broadcast(starts), ["length", "share"])
+    return ranked.select("row", "length", (F.col("earlier") + place).alias("rank"))
+
+
+def _small_table(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
+    """Integer rows whose number the capacity bounds, marked for broadcast."""
+    columns = {name: pa.array([row[at] for row in rows], pa.int64()) for at, name in enumerate(names)}
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))
