@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.functions import clock
 from tillwise.operators.ordering import BLOCK_ROWS, in_overlapping_blocks
 from tillwise.session import across_cores
 from tillwise.streaming import detectors
@@ -75,6 +76,7 @@ SPIKE_DIP_ALERTS = View(
     time_column="alert_time",
     compute=spike_dip_alerts,
     look_back=timedelta(minutes=detectors.HISTORY_MINUTES),
+    span=clock.DAY,
 )
 
 SPECTRAL_SCORES = View(

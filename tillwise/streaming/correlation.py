@@ -160,6 +160,7 @@ MULTIPLIED = View(
     look_back=REACH,
     look_ahead=REACH,
     shared_facts=True,
+    span=clock.DAY,
 )
 
 SINGLE_COUNT = View(
@@ -172,6 +173,7 @@ SINGLE_COUNT = View(
     compute=single_count_correlation,
     look_back=REACH,
     shared_facts=True,
+    span=clock.DAY,
 )
 
 REGIONAL_WEATHER = View(
