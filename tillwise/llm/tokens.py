@@ -22,7 +22,7 @@ ID_BYTES = 4
 
 _SPACING_PROBE = " It's\ta  word,\nthen 12 more. "
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_000_000, 32
-_STRINGS_AT_ONCE = 2_048
+_STRINGS_AT_ONCE = 64
 
 
 class Encoder:
