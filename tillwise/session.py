@@ -37,6 +37,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The default INT96 timestamps carry no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No job adds classes to its session. Isolation would make the code generator ask over the network for every
+    # class name that it tries, and would keep the sessions of streams from sharing compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One micro-batch generates more classes than the default 100, so each batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # How finely one input partition may be split, so that a small batch does not become a task per core of a cluster.
