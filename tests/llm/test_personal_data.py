@@ -70,6 +70,14 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert bag(clean, "doc_id", "text") == Counter([*masked, *others, (None, "Lonely Zyx, [PHONE]."), *once[1:]])
 
 
+def test_typographic_marks_do_not_hide_a_term(spark):
+    frames = ["«{}»", "😀{}’s", "¿{}…", "—{}\N{NO-BREAK SPACE}"]
+    secret = [(n, f"{frame.format('Quörzel')} q@clinic.example") for n, frame in enumerate(frames)]
+    others = [(10 + n, f"It’s {prose(n, 5)}") for n in range(60)]
+    masked = [(n, f"{frame.format('[REDACTED]')} [EMAIL]") for n, frame in enumerate(frames)]
+    assert bag(personal_data.sanitise(cluttered(spark, secret + others)), "doc_id", "text") == Counter(masked + others)
+
+
 def test_the_limit_is_a_share_of_the_entitys_information(spark):
     # The entity is in 4 of 64 documents and the term in twice as many: it tells 3 of 4 bits.
     rows = [(n, f"w{n} {'harbour' * (n < 8)} {'192.0.2.1' * (n < 4)} all@all.example") for n in range(64)]

@@ -29,7 +29,9 @@ TERM = "term"
 REMOVED = "[REDACTED]"
 
 _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
+# A term is a run of letters, their marks and digits. Whatever else stands beside it must not hide it.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
 
 
 @dataclass(frozen=True)
@@ -185,7 +187,7 @@ def _revealing_forms(
 
 
 def _terms(texts: pa.Array, disclosure: Disclosure) -> _Terms:
-    words = split_words(texts, _SEPARATORS)
+    words = split_words(pc.replace_substring_regex(texts, _WIDE_SEPARATOR, " "), _SEPARATORS)
     own = pc.utf8_lower(words.vocabulary).cast(pa.string())
     general = pc.binary_join_element_wise(pc.utf8_slice_codeunits(own, 0, disclosure.kept_characters), "*", "")
     forms = pa.concat_arrays([own, general]).dictionary_encode()
