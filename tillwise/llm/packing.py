@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import corpus
 from tillwise.llm.tokens import SEQUENCE_TOKENS
 
-# There is at most one share per length plus this many, which bounds the broadcast of their starts.
+# There is at most one share per length plus this many, which bounds the broadcasts of their starts and slots.
 _MOST_EXTRA_SHARES = 1 << 18
 _LEAST_SHARE_ROWS = 128
 
@@ -34,6 +34,10 @@ class Slots(NamedTuple):
     per_sequence: int
     first_offset: int
 
+    def stretches(self, width: int) -> range:
+        """Which stretches of ``width`` consecutive ranks hold any of these pieces."""
+        return range(self.first_rank // width, (self.first_rank + self.pieces - 1) // width + 1)
+
 
 class _Sequences(NamedTuple):
     """Consecutive sequences with the same content so far."""
@@ -75,10 +79,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     pieces = corpus.materialised(pieces.drop("sequence_id", "offset"), "token-pieces")
     histogram = dict(pieces.groupBy("length").count().collect())
-    plan = _small_table(pieces.sparkSession, Slots._fields, best_fit_plan(histogram, capacity))
+    share_rows = max(math.ceil(sum(histogram.values()) / _MOST_EXTRA_SHARES), _LEAST_SHARE_ROWS)
+    # A short length can fill thousands of gaps. With the stretch of ranks in the key, a piece meets only a few.
+    plan = [(nth, *slots) for slots in best_fit_plan(histogram, capacity) for nth in slots.stretches(share_rows)]
     return (
-        _ranked_by_length(pieces, histogram)
-        .join(plan, "length")
+        _ranked_by_length(pieces, histogram, share_rows)
+        .withColumn("stretch", F.expr(f"rank div {share_rows}"))
+        .join(_small_table(pieces.sparkSession, ["stretch", *Slots._fields], plan), ["length", "stretch"])
         .withColumn("slot", F.col("rank") - F.col("first_rank"))
         .where(F.col("slot").between(0, F.col("pieces") - 1))
         .select(
@@ -101,13 +108,12 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+def _ranked_by_length(pieces: DataFrame, histogram: Mapping[int, int], share_rows: int) -> DataFrame:
     """Each piece as a ``row`` with its ``length`` and ``rank`` from 0.
 
     A frequent length is dealt into shares by a hash. Each share is numbered on its own and starts where the
     shares before it end, so no task ranks all pieces of a length.
     """
-    share_rows = max(math.ceil(sum(histogram.values()) / _MOST_EXTRA_SHARES), _LEAST_SHARE_ROWS)
     counts = [(length, math.ceil(count / share_rows)) for length, count in histogram.items()]
     dealt = (
         pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("lot"))
