@@ -59,6 +59,27 @@ def test_each_view_learns_from_the_others_verdicts(spark):
     assert bag(scored) == {(True, True, True): 200, (False, False, False): 100}
 
 
+def test_copies_give_one_pseudo_label(spark):
+    seeds = [(n, prose(n, 120) if n % 3 else spam(n)) for n in range(45)]
+    docs = cluttered(spark, seeds + [(n, spam(99)) for n in range(100, 200)])
+    labels = cluttered(spark, [(n, int(n % 3 > 0)) for n in range(45)], "labels")
+    features, training = corpus.materialised(views(docs, []), "views"), CoTraining(min_confidence=0.9)
+    model = quality_classifier.co_train(features, labels, quality_classifier.label_sample(labels, training), training)
+    assert model.pseudo_labels == {"content": 1, "metadata": 1}
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    # The two insults are made up for the test.
+    insults, harmless = "zlorp wexnik", "quince orchard thimble lantern meadow"
+    clean = [(n, prose(n, 120)) for n in range(80)]
+    toxic = [(n, f"{prose(n, 120)} {insults}") for n in range(80, 120)]
+    copies = [(n, f"{harmless} {prose(500, 120)} {insults} {n}") for n in range(120, 200)]
+    docs = cluttered(spark, [*clean, *toxic, *copies, (-1, f"{prose(600, 120)} {harmless}"), (-2, f"Go, {insults}!")])
+    labels = cluttered(spark, [(n, 1, int(n >= 80)) for n in range(200)], "labels")
+    judged = quality_classifier.classify(docs, labels, CoTraining(exchanges=0)).where("doc_id < 0")
+    assert bag(judged, "doc_id", "kept") == {(-1, True): 1, (-2, False): 1}
+
+
 def test_odd_rows_and_odd_labels(spark):
     usual = [(n, prose(n, 120) if n % 3 else spam(n), "en", "a", -n) for n in range(60)]
     docs = cluttered(spark, [*usual, *odd_documents(), (9007, spam(1)), (None, spam(2))])

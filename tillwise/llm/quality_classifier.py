@@ -6,6 +6,9 @@ has seen then calibrate the two and weigh them against each other.
 
 Metadata cannot show abuse, so the ``toxic`` labels take no part in the exchange. They teach the content view a
 list of abusive words and stems, whose number in a document is calibrated on the held-out labels and can veto it.
+
+Copies bring no new evidence. A text is offered as a pseudo-label only once, and near copies share one vote on
+which words are abusive, so a large group of them can neither fill an exchange nor taint its harmless words.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import corpus, logistic
@@ -31,6 +34,8 @@ _BENEFIT_OF_DOUBT = 2.0
 # An abusive word occurs in this many labelled texts or more, and this share of them is toxic.
 _MIN_ABUSIVE_TEXTS, _MIN_ABUSIVE_SHARE = 5, 0.95
 _ABUSE_STEPS = (1, 2, 3, 5)
+# Near copies agree in most of their sketch, the few shingles with the least hashes.
+_SHINGLE_WORDS, _SKETCH_SHINGLES = 5, 9
 
 
 @dataclass(frozen=True)
@@ -84,10 +89,11 @@ def drop_rejected(
 
 def co_train(features: DataFrame, labels: DataFrame, sample: DataFrame, training: CoTraining) -> QualityModel:
     """Fit both views on the ``sample`` of the labels, let them teach each other, and calibrate them."""
+    first_row = F.min(F.struct(*features.columns)).alias("row")
     labelled = (
         features.join(F.broadcast(sample), F.col("key.doc_id") == F.col("doc_id"))
         .groupBy(*sample.columns)
-        .agg(F.min(F.struct(*features.columns)).alias("row"))
+        .agg(first_row)
         .select(*sample.columns, "row.*")
         .toArrow()
         .sort_by("doc_id")
@@ -98,7 +104,8 @@ def co_train(features: DataFrame, labels: DataFrame, sample: DataFrame, training
     models = {view: _fit_view(examples[view], view) for view in WIDTHS}
 
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id")
-    pool = corpus.materialised(features.join(known, F.col("key.doc_id") == F.col("doc_id"), "left_anti"), "unlabelled")
+    unlabelled = features.join(known, F.col("key.doc_id") == F.col("doc_id"), "left_anti")
+    pool = corpus.materialised(unlabelled.groupBy("key.text_hash").agg(first_row).select("row.*"), "unlabelled")
     for _ in range(training.exchanges):
         picks = _surest_verdicts(pool, models, training)
         if not len(picks):
@@ -151,21 +158,36 @@ def _judged(docs: DataFrame, labels: DataFrame, training: CoTraining, min_score:
 
 
 def _abusive_words(docs: DataFrame, sample: DataFrame, training: CoTraining) -> list[str]:
-    lessons = sample.where(~F.col("held_out") & F.col("toxic").isNotNull())
+    taught = sample.where(~F.col("held_out") & F.col("toxic").isNotNull())
+    texts = docs.select("doc_id", "text").join(F.broadcast(taught), "doc_id")
+    lessons = corpus.materialised(texts.select(corpus.readable("text").alias("text"), "toxic").distinct(), "lessons")
     counted = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(lessons), "doc_id")
-        .select("text", "toxic")
-        .distinct()
-        .select(F.explode(words_and_stems(corpus.readable("text"))).alias("word"), "toxic")
+        lessons.join(corpus.materialised(_votes(lessons), "votes"), F.xxhash64("text") == F.col("text_hash"))
+        .select(F.explode(words_and_stems("text")).alias("word"), "toxic", "vote")
         .groupBy("word")
-        .agg(F.count("*").alias("texts"), F.avg("toxic").alias("share"))
+        .agg(F.sum("vote").alias("texts"), F.sum(F.col("vote") * F.col("toxic")).alias("toxic_texts"))
     )
-    telling = (F.col("texts") >= _MIN_ABUSIVE_TEXTS) & (F.col("share") >= _MIN_ABUSIVE_SHARE)
+    telling = (F.col("texts") >= _MIN_ABUSIVE_TEXTS) & (F.col("toxic_texts") >= _MIN_ABUSIVE_SHARE * F.col("texts"))
     commonest = counted.where(telling).orderBy(F.desc("texts"), "word").limit(training.max_abusive_words)
     return commonest.toArrow()["word"].to_pylist()
 
 
+def _votes(lessons: DataFrame) -> DataFrame:
+    """Each ``text_hash`` with its ``vote``: one over the number of texts that hold a typical shingle of its sketch.
+
+    Votes are decimals, so that their sums do not depend on the order of the rows.
+    """
+    shingles = F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, _SHINGLE_WORDS)))
+    sketch = F.slice(F.sort_array(F.array_distinct(shingles)), 1, _SKETCH_SHINGLES)
+    return (
+        lessons.select(F.xxhash64("text").alias("text_hash"), F.split("text", r"\s+").alias("words"))
+        .select("text_hash", F.explode(sketch).alias("shingle"))
+        .withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
+        .groupBy("text_hash")
+        .agg((1 / F.median("holders")).cast("decimal(7,6)").alias("vote"))
+    )
+
+
 def _surest_verdicts(pool: DataFrame, models: dict[str, Logistic], training: CoTraining) -> pa.Table:
     """Each view's surest good and bad documents of the whole pool, but for those that the other is sure are not."""
     bar = math.log(training.min_confidence / (1 - training.min_confidence))
