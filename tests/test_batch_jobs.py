@@ -15,7 +15,7 @@ from tests.rows import NOW, PRODUCTS, STORES, at, column, message, records, sale
 from tillwise.ml import demand
 from tillwise.ml.learners import Boosting
 from tillwise.ml.model_store import ModelBundle
-from tillwise.plans import audit, conversion, maintenance, nightly, queries, replay, zscore_alerts
+from tillwise.plans import audit, conversion, facts, maintenance, nightly, queries, replay, zscore_alerts
 from tillwise.sources import schemas, text_files
 from tillwise.sources.outputs import OutputTable, column_names
 from tillwise.sources.tables import MissingColumnError, MissingTableError, Tables, read_table
@@ -134,6 +134,30 @@ def test_purges_keep_everything_else_and_find_nothing_the_second_time(spark, odd
         assert purge(first.kept).rows_deleted == 0
 
 
+def test_a_warehouse_is_purged_in_place_without_a_shuffle(spark, tmp_path):
+    def shuffling_jobs(folder: str, output: str) -> int:
+        context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", output)
+        try:
+            queries.outlier_purge(spark, folder, output)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return sum(len(tracker.getJobInfo(job).stageIds) > 1 for job in tracker.getJobIdsForGroup(output))
+
+    sales = [sale(event_time=at(days=-day), revenue=revenue) for day in range(3) for revenue in (2.0, 4.0 + day)]
+    for name in ("export", "warehouse"):
+        (tmp_path / name).mkdir()
+    export = write_tables(tmp_path / "export", sales_transactions=sales, products=PRODUCTS)
+    warehouse = write_tables(tmp_path / "warehouse", products=PRODUCTS)
+    stored = facts.fact_table(spark, warehouse)
+    before = stored.replace(Tables(spark, export).transactions)
+
+    # Counting the deleted rows takes one job with a shuffle, of one number per task.
+    assert (shuffling_jobs(export, f"{tmp_path}/copy"), shuffling_jobs(warehouse, stored.path)) == (2, 1)
+    assert_same_rows(stored.read(), before.where("revenue < 5"))
+    assert len(list(Path(stored.folder()).glob("day=*/*.parquet"))) == 3
+
+
 def test_monitoring_retention_keeps_the_cutoff_and_undated_events(spark, tmp_path):
     times = [NOW, at(days=-10), at(days=-10, microseconds=-1), None]
     folder = write_tables(tmp_path, monitoring_events=[{"event_time": moment, "event_type": "x"} for moment in times])

@@ -57,12 +57,16 @@ def purge_outliers(
     output: str,
     least_revenue: float = OUTLIER_REVENUE,
     cheap_up_to: float = CHEAP_PRICE,
+    filed_by_day: bool = False,
 ) -> Purge:
-    """Delete single-unit sales of at least ``least_revenue`` whose product is cheap or not listed."""
+    """Delete single-unit sales of at least ``least_revenue`` whose product is cheap or not listed.
+
+    Transactions that come from a table ``filed_by_day`` go from file to file without being gathered by day again.
+    """
     dear = products.where(F.col("base_price") > cheap_up_to).select("product_id", F.lit(True).alias("is_dear"))
     is_outlier = (F.col("units_sold") == 1) & (F.col("revenue") >= least_revenue) & F.col("is_dear").isNull()
     priced = transactions.join(dear, "product_id", "left")
-    return _purge(priced, is_outlier, output, transactions.columns, by_day("event_time"))
+    return _purge(priced, is_outlier, output, transactions.columns, by_day("event_time"), filed_by_day)
 
 
 def is_store_like(store_pattern: str) -> Column:
@@ -90,10 +94,11 @@ def _purge(
     output: str,
     columns: list[str] | None = None,
     partition_by: Mapping[str, Column] | None = None,
+    already_filed: bool = False,
 ) -> Purge:
     columns = columns or rows.columns
     deleted = rows.where(is_doomed).select(*columns)
     kept = rows.where(~is_doomed.eqNullSafe(True)).select(*columns)
-    purge = Purge(replace_table(kept, output, partition_by), deleted, deleted.count())
+    purge = Purge(replace_table(kept, output, partition_by, already_filed), deleted, deleted.count())
     logger.info("Left %d rows out of %s", purge.rows_deleted, output)
     return purge

@@ -28,8 +28,8 @@ from tillwise.plans import (
 from tillwise.reports import kpis
 from tillwise.reports.forecasts import forecast_time
 from tillwise.session import scratch_folder
-from tillwise.sources.outputs import OutputTable, replace_table
-from tillwise.sources.tables import Tables, read_table
+from tillwise.sources.outputs import OutputTable, filed_days, replace_table
+from tillwise.sources.tables import FACT_TABLE, Tables, read_table
 from tillwise.sources.text_files import replace_json
 from tillwise.streaming.correlation import MULTIPLIED
 
@@ -228,7 +228,8 @@ def outlier_purge(
 ) -> DataFrame:
     """Delete the single-unit sales that are too dear for a cheap or unlisted product, and return them."""
     tables, output = Tables(spark, folder), output or scratch_folder(spark, "transactions")
-    purge = maintenance.purge_outliers(tables.transactions, tables.products, output, least_revenue, cheap_up_to)
+    filed = bool(filed_days(spark, tables.path(FACT_TABLE)))
+    purge = maintenance.purge_outliers(tables.transactions, tables.products, output, least_revenue, cheap_up_to, filed)
     return purge.deleted.select("txn_id", "event_time", "store_id", "product_id", "revenue")
 
 

@@ -148,7 +148,13 @@ def by_month(time_column: str) -> dict[str, Column]:
     return {"month": F.trunc(time_column, "month").cast("string")}
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Mapping[str, Column] | None = None) -> DataFrame:
-    """Make ``rows`` the whole content of the Parquet table at ``path`` and return it as stored."""
-    table = OutputTable(rows.sparkSession, path, rows.schema.toDDL(), partition_by or {}, rebalance=bool(partition_by))
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Mapping[str, Column] | None = None, already_filed: bool = False
+) -> DataFrame:
+    """Make ``rows`` the whole content of the Parquet table at ``path`` and return it as stored.
+
+    Rows that are ``already_filed`` in the same folders at their source are written without a shuffle.
+    """
+    rebalance = bool(partition_by) and not already_filed
+    table = OutputTable(rows.sparkSession, path, rows.schema.toDDL(), partition_by or {}, rebalance=rebalance)
     return table.replace(rows)
