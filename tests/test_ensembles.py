@@ -79,3 +79,10 @@ def test_subsampled_trees_do_not_depend_on_the_number_of_tasks(rows, monkeypatch
 def test_a_missing_target_is_refused(rows):
     with pytest.raises(Exception, match="revenue must not be null"):
         SMALL.fit(rows.withColumn("revenue", F.nullif("flag", F.lit(0))), "revenue", "predicted")
+
+
+def test_both_demand_models_share_one_pass_per_tree_level(rows, jobs_of):
+    data = demand.DemandData(rows, None, 4000)
+    few = jobs_of(lambda: demand.fit_and_measure(data, replace(SMALL, trees=2)))
+    more = jobs_of(lambda: demand.fit_and_measure(data, replace(SMALL, trees=4)))
+    assert more - few == 2 * SMALL.depth
