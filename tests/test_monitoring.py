@@ -12,7 +12,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.rows import NOW, at, column, records, request, sale, table, write_tables
-from tillwise.ml import demand, retraining
+from tillwise.ml import demand, ensembles, retraining
 from tillwise.ml.learners import Boosting, Ridge
 from tillwise.ml.model_store import ModelBundle
 from tillwise.ml.queries import batch_scoring_job
@@ -289,3 +289,12 @@ def test_distribution_drift_flags_only_the_shifted_feature(spark):
         "revenue": (False, False),
         "temperature": (None, None),
     }
+
+
+def test_retraining_after_drift_grows_both_models_together(spark, missed_demand, monkeypatch):
+    def report(table, models, trees, depth, *settings):
+        raise InterruptedError(f"{models} models of {trees} trees and depth {depth}")
+
+    monkeypatch.setattr(ensembles, "boost", report)
+    with pytest.raises(InterruptedError, match="2 models of 300 trees and depth 6"):
+        queries.drift_retrain_job(spark, missed_demand)
