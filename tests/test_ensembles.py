@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tillwise.ml import demand, ensembles, evaluation, learners
@@ -86,3 +86,26 @@ def test_both_demand_models_share_one_pass_per_tree_level(rows, jobs_of):
     few = jobs_of(lambda: demand.fit_and_measure(data, replace(SMALL, trees=2)))
     more = jobs_of(lambda: demand.fit_and_measure(data, replace(SMALL, trees=4)))
     assert more - few == 2 * SMALL.depth
+
+
+def test_every_leaf_of_a_deep_bagged_tree_holds_the_mean_of_its_drawn_rows(rows):
+    table = ensembles.BinnedRows.of(rows.coalesce(1), learners.FEATURES, [F.col("revenue")], 32, 7)
+    sales = rows.select(*INPUTS, "revenue").toPandas()
+
+    def leaves_below(node, inside) -> int:
+        assert (node.rows, node.value) == (len(inside), pytest.approx(inside[:, -1].mean()))
+        low = inside[:, node.feature] <= node.threshold
+        return sum(map(leaves_below, node.children, (inside[low], inside[~low]))) or 1
+
+    for number, root in enumerate(ensembles.bag(table, trees=2, depth=10, least_rows=1, seed=7)):
+        times_drawn = np.random.default_rng([7, number, 0]).poisson(size=len(sales))
+        assert leaves_below(root, sales.to_numpy().repeat(times_drawn, axis=0)) > 256
+
+
+def test_a_forest_is_as_accurate_as_mllibs(rows):
+    data = demand.DemandData(rows, None, 4000)
+    plain = RandomForestRegressor(labelCol="revenue", numTrees=20, maxDepth=6, featureSubsetStrategy="all", seed=1)
+    models = learners.Forest(trees=20, depth=6).fit(data.training, "revenue", "prediction"), plain.fit(data.training)
+    error = F.expr("avg(abs(prediction - revenue))")
+    found, expected = (model.transform(data.held_out).select(error).first()[0] for model in models)
+    assert found == pytest.approx(expected, rel=0.05)
