@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import STORES, sale, table
 from tillwise.cli import commands
 from tillwise.operators.joins import look_up
+from tillwise.reports import selections
 
 
 @pytest.fixture
@@ -66,3 +70,10 @@ def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(spark, configure,
     assert len(joined.collect()) == 20_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_customers_are_spread_over_their_choices_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(selections, "PURCHASES_PER_TASK", 2)
+    purchases = table(spark, "sales_transactions", [sale(customer_id=f"C{number}") for number in range(74)])
+    selections.overview_for_every_choice(purchases, table(spark, "stores", STORES)).explain()
+    assert re.findall(r"Exchange hashpartitioning\(.*customer_id.*, (\d+)\), ", capsys.readouterr().out) == ["37", "37"]

@@ -19,7 +19,7 @@ from tillwise.gold.sales import product_summary, similarity_bins
 from tillwise.operators.joins import join_null_safe, look_up
 from tillwise.operators.recency import resolve_as_of
 from tillwise.reports.dashboard import Filters
-from tillwise.session import checkpoint
+from tillwise.session import checkpoint, tasks_for
 from tillwise.sources.schemas import UNLISTED_CATEGORY
 from tillwise.sources.tables import Tables
 
@@ -27,6 +27,9 @@ LAST_WEEK = "last_7_days"
 TOP_CUSTOMERS = 5
 HIGH_VALUE_ALERT = 1000
 
+# A purchase belongs to as many as twelve choices.
+PURCHASES_PER_TASK = 100_000
+
 _CHOICE = ["region", "category", "period"]
 
 
@@ -74,8 +77,11 @@ def overview_for_every_choice(transactions: DataFrame, stores: DataFrame) -> Dat
     # Both sides are bounded by the calendar: a row per month meets a row per day of its region and category.
     measured = join_null_safe(choices, daily, ["region", "category"]).groupBy(*choices.columns).agg(*_time_measures())
 
-    purchases = _in_regions(transactions.dropna(subset="customer_id"), stores)
-    spending = _revenue_by(purchases, "customer_id", "region", "category", _periods(day, latest).alias("periods"))
+    purchases, keys = transactions.dropna(subset="customer_id"), ["customer_id", "region", "category", "periods"]
+    tasks = tasks_for(purchases, PURCHASES_PER_TASK)
+    purchases = _in_regions(purchases, stores).withColumn("periods", _periods(day, latest))
+    # Even the busiest customer has few totals. With these in one task, their many choices need no shuffle.
+    spending = _revenue_by(purchases.repartition(tasks, *keys), *keys).repartition(tasks, "customer_id")
     by_choice = _spread(spending, "region", "category").withColumn("period", F.explode("periods"))
     leaders = _top_customers(by_choice, _CHOICE)
     return join_null_safe(measured, leaders, _CHOICE, "left").fillna({"top_customer_revenue": 0})

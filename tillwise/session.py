@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -105,6 +106,15 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, partitions * _MOST_PIECES)) if 0 < partitions < cores else rows
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks to give each about ``rows_per_task`` rows at most. Counts the rows.
+
+    Spark sizes tasks by compressed bytes, which says little about an aggregation with nearly a group per row.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows.count() / rows_per_task), min(cores, _MOST_PIECES))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory while several outputs are made from them. Lineage is kept too."""
