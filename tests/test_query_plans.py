@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.rows import STORES, sale, table
 from tillwise.cli import commands
 from tillwise.operators.joins import look_up
-from tillwise.reports import selections
+from tillwise.reports import sales, selections
 
 
 @pytest.fixture
@@ -77,3 +77,11 @@ def test_customers_are_spread_over_their_choices_in_tasks_of_bounded_size(spark,
     purchases = table(spark, "sales_transactions", [sale(customer_id=f"C{number}") for number in range(74)])
     selections.overview_for_every_choice(purchases, table(spark, "stores", STORES)).explain()
     assert re.findall(r"Exchange hashpartitioning\(.*customer_id.*, (\d+)\), ", capsys.readouterr().out) == ["37", "37"]
+
+
+def test_store_hours_are_totalled_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sales, "SALES_PER_TASK", 2)
+    sales.store_comparison(table(spark, "sales_transactions", [sale()] * 74)).explain()
+    plan = capsys.readouterr().out
+    assert "Expand" not in plan
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan) == ["37"]

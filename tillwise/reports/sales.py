@@ -12,10 +12,12 @@ from tillwise.functions.arithmetic import cents, or_zero, pooled_mean, relative_
 from tillwise.functions.weather import temperature_band
 from tillwise.operators.ordering import top_rows, with_rank
 from tillwise.operators.recency import AsOf, on_dates, recent, resolve_as_of, time_span
-from tillwise.session import checkpoint
+from tillwise.session import checkpoint, tasks_for
 
 TREND_PERIOD = 3 * clock.DAY
 
+SALES_PER_TASK = 250_000
+
 
 def sales_totals(transactions: DataFrame) -> DataFrame:
     """One row of headline figures over everything that was sold."""
@@ -91,17 +93,24 @@ def product_performance(transactions: DataFrame, period: timedelta = clock.DAY,
 
 
 def store_comparison(transactions: DataFrame, period: timedelta = clock.WEEK, as_of: AsOf = None) -> DataFrame:
-    """Stores side by side, hour by hour, over the recent period."""
+    """Stores side by side, hour by hour, over the recent period.
+
+    An hour has few sales per store, so totals before the shuffle would save little. Sets, which the catalog
+    bounds, give the two distinct counts without tripling the rows.
+    """
+    keys = ["store_id", "sale_date", "sale_hour"]
+    sold = recent(transactions, period, as_of)
     return (
-        recent(transactions, period, as_of)
-        .groupBy("store_id", F.to_date("event_time").alias("sale_date"), F.hour("event_time").alias("sale_hour"))
+        sold.withColumns({"sale_date": F.to_date("event_time"), "sale_hour": F.hour("event_time")})
+        .repartition(tasks_for(sold, SALES_PER_TASK), *keys)
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("transactions"),
             F.sum("units_sold").alias("units_sold"),
             F.sum("revenue").alias("revenue"),
             F.avg("unit_price").alias("avg_price"),
-            F.count_distinct("product_id").alias("unique_products"),
-            F.count_distinct("category").alias("unique_categories"),
+            F.size(F.collect_set("product_id")).cast("bigint").alias("unique_products"),
+            F.size(F.collect_set("category")).cast("bigint").alias("unique_categories"),
             F.avg("temperature").alias("avg_temperature"),
             F.count_if(F.col("holiday") == 1).alias("holiday_transactions"),
         )
