@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tillwise.ml import demand, ensembles, evaluation, learners
+from tillwise.ml import demand, ensembles, evaluation, histograms, learners
 
 INPUTS = ["wide", "narrow", "flag", "level", "constant"]
 SMALL = learners.Boosting(trees=4, depth=3, rate=0.3, subsample=1.0, least_leaf_rows=40)
@@ -109,3 +109,24 @@ def test_a_forest_is_as_accurate_as_mllibs(rows):
     error = F.expr("avg(abs(prediction - revenue))")
     found, expected = (model.transform(data.held_out).select(error).first()[0] for model in models)
     assert found == pytest.approx(expected, rel=0.05)
+
+
+def counted_plainly(bins, targets, boxes) -> np.ndarray:
+    inside = ((boxes[:, 0, :, None] <= bins) & (bins <= boxes[:, 1, :, None])).all(axis=1)
+    return np.hstack([(inside * (targets + 1j)) @ (own[:, None] == np.arange(own.max() + 1)) for own in bins])
+
+
+@pytest.mark.parametrize(("depth", "bundles"), [(6, 2), (10, 4)])
+def test_blocks_share_their_bundles_and_lose_no_row(spark, monkeypatch, depth, bundles):
+    monkeypatch.setattr(histograms, "_BLOCKS_PER_LAYOUT", 2)
+    monkeypatch.setattr(histograms, "_ROWS_TO_SUGGEST", 50)
+    random, widths = np.random.default_rng(3), [200, 150, 20, 20]
+    bins = np.array([random.integers(width, size=30_000) for width in widths], np.uint8)
+    targets = random.normal(size=(1, 30_000))
+    pieces = spark.sparkContext.parallelize(zip(range(3), np.hsplit(bins, 3), np.hsplit(targets, 3)), 1)
+    blocks = ensembles.BinnedRows(pieces, []).blocks(depth).collect()
+    assert [block.layout is not None for block in blocks] == [True, False, True]
+    assert {len(block.codes) for block in blocks} == {bundles}
+    boxes = np.array([[[low, 0, 5, 0], [low + 1, 99, 255, 255]] for low in range(0, 140, 2)], np.uint8)
+    [[found]] = histograms.totals(histograms.boosted(blocks, [], 1.0, [0]), [boxes], np.cumsum([0, *widths]))
+    assert np.allclose(found, counted_plainly(bins, targets, boxes), rtol=0, atol=1e-9)
