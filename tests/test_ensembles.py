@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import importlib
 import uuid
 from dataclasses import replace
 
@@ -130,3 +132,12 @@ def test_blocks_share_their_bundles_and_lose_no_row(spark, monkeypatch, depth, b
     boxes = np.array([[[low, 0, 5, 0], [low + 1, 99, 255, 255]] for low in range(0, 140, 2)], np.uint8)
     [[found]] = histograms.totals(histograms.boosted(blocks, [], 1.0, [0]), [boxes], np.cumsum([0, *widths]))
     assert np.allclose(found, counted_plainly(bins, targets, boxes), rtol=0, atol=1e-9)
+
+
+def test_a_pass_leaves_little_for_the_garbage_collection_after_each_task(spark):
+    def tracked_after_a_pass(blocks):
+        importlib.import_module("pandas")
+        list(histograms.totals(blocks, [], np.array([0])))
+        yield len(gc.get_objects())
+
+    assert spark.sparkContext.parallelize([], 1).mapPartitions(tracked_after_a_pass).sum() < 25_000

@@ -8,6 +8,7 @@ A *layout* says what the codes stand for. It comes with the first block of a run
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import cycle, groupby, islice
@@ -23,6 +24,7 @@ MOST_BINS = 256
 _BLOCKS_PER_LAYOUT = 32
 _BOXES_AT_ONCE = 64
 _ROWS_IN_CACHE, _ROWS_TO_SUGGEST = 8192, 16_384
+_MOST_TRACKED_OBJECTS = 20_000
 
 
 def matrix(lists: pa.ListArray) -> np.ndarray:
@@ -242,6 +244,10 @@ def _bit_number(bits: np.ndarray) -> np.ndarray:
 
 
 def _prepare_worker() -> None:
-    """Spare a Python process that runs thousands of short tasks a cost that it would pay for each."""
+    """Spare a Python process that runs thousands of short tasks two costs that it would pay for each."""
     # After one large array is freed, glibc reuses the memory of smaller ones instead of mapping it anew each time.
     np.empty(30 << 20, np.uint8)
+    # Garbage is collected after every task, and a walk through the imported modules takes longer than a small pass.
+    if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:
+        gc.collect()
+        gc.freeze()
