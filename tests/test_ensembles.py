@@ -141,3 +141,17 @@ def test_a_pass_leaves_little_for_the_garbage_collection_after_each_task(spark):
         yield len(gc.get_objects())
 
     assert spark.sparkContext.parallelize([], 1).mapPartitions(tracked_after_a_pass).sum() < 25_000
+
+
+def test_no_tree_is_taken_off_the_residuals_more_than_twice(spark, rows, monkeypatch):
+    monkeypatch.setattr(ensembles, "_TREES_PER_LINEAGE", 2)
+    taken, boosted = spark.sparkContext.accumulator(0), histograms.boosted
+
+    def counting(blocks, steps, **draw):
+        taken.add(len(steps))
+        return boosted(blocks, steps, **draw)
+
+    monkeypatch.setattr(histograms, "boosted", counting)
+    table = ensembles.BinnedRows.of(rows, learners.FEATURES, [F.col("revenue")], 32, 7)
+    ensembles.boost(table, models=1, trees=10, depth=1, rate=0.3, subsample=0.8, least_rows=1, seed=7)
+    assert 9 <= taken.value <= 2 * 9
