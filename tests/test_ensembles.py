@@ -155,3 +155,14 @@ def test_no_tree_is_taken_off_the_residuals_more_than_twice(spark, rows, monkeyp
     table = ensembles.BinnedRows.of(rows, learners.FEATURES, [F.col("revenue")], 32, 7)
     ensembles.boost(table, models=1, trees=10, depth=1, rate=0.3, subsample=0.8, least_rows=1, seed=7)
     assert 9 <= taken.value <= 2 * 9
+
+
+def test_both_demand_models_are_measured_in_one_pass(rows, jobs_of, monkeypatch):
+    data = demand.DemandData(rows, None, 4000)
+    models, metrics = demand.fit_and_measure(data, replace(SMALL, trees=1))
+    for target, model in models.items():
+        actual = data.held_out.orderBy("txn_id").select(target).toPandas()[target]
+        assert metrics[target]["mae"] == pytest.approx((actual - predictions(model, data.held_out)).abs().mean())
+    monkeypatch.setattr(demand, "fit_all", lambda learner, rows, goals, *_: [models[goal.target] for goal in goals])
+    for_one = jobs_of(lambda: demand.fit_and_measure(data, SMALL, ["revenue"]))
+    assert jobs_of(lambda: demand.fit_and_measure(data, SMALL)) == for_one
