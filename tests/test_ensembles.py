@@ -166,3 +166,18 @@ def test_both_demand_models_are_measured_in_one_pass(rows, jobs_of, monkeypatch)
     monkeypatch.setattr(demand, "fit_all", lambda learner, rows, goals, *_: [models[goal.target] for goal in goals])
     for_one = jobs_of(lambda: demand.fit_and_measure(data, SMALL, ["revenue"]))
     assert jobs_of(lambda: demand.fit_and_measure(data, SMALL)) == for_one
+
+
+@pytest.mark.parametrize("lengths", [(2, 4), (4, 2)])
+def test_models_that_share_their_first_trees_equal_those_grown_alone(rows, lengths):
+    goals = [learners.Goal("revenue", "predicted")]
+    table = learners.boosting_table(rows, goals)
+    for boosting in (replace(SMALL, trees=trees, depth=2, subsample=0.8) for trees in lengths):
+        [shared], [alone] = boosting.fit_all(rows, goals, table), boosting.fit_all(rows, goals)
+        assert predictions(shared, rows).tolist() == predictions(alone, rows).tolist()
+
+
+def test_a_shorter_model_beside_a_longer_one_takes_no_passes_of_its_own(rows, jobs_of):
+    data, longer = demand.DemandData(rows, None, 4000), replace(SMALL, trees=3)
+    few = jobs_of(lambda: demand.train_each(data, [replace(SMALL, trees=1), longer]))
+    assert jobs_of(lambda: demand.train_each(data, [replace(SMALL, trees=2), longer])) == few

@@ -156,7 +156,7 @@ def drift_retrain_job(
     Without a folder of saved ``models``, the linear baseline is trained first and counts as live.
     """
     tables, output = Tables(spark, folder), output or scratch_folder(spark, "model-upkeep")
-    models = models or _trained(tables, Ridge())
+    models = models or _saved(demand.train(demand.DemandData.of(tables.transactions), Ridge()))
     return model_upkeep.keep_models_current(tables, models, output, policy, boosting, dry_run, as_of)
 
 
@@ -212,11 +212,14 @@ def shadow_scoring_job(
     folders, the live models are first trained as usual and the trial models as in a retraining.
     """
     tables, output = Tables(spark, folder), output or scratch_folder(spark, "shadow-trial")
+    sources = [(models, Boosting()), (shadow_models, RETRAINING)]
+    missing = [boosting for saved, boosting in sources if not saved]
+    trained = demand.train_each(demand.DemandData.of(tables.transactions), missing) if missing else []
 
     def load(saved: str | None, boosting: Boosting) -> model_store.ModelBundle:
-        return model_store.ModelBundle.load(spark, saved or _trained(tables, boosting))
+        return model_store.ModelBundle.load(spark, saved or _saved(trained[missing.index(boosting)]))
 
-    live, trial = run_together(spark, [partial(load, models, Boosting()), partial(load, shadow_models, RETRAINING)])
+    live, trial = run_together(spark, [partial(load, *source) for source in sources])
     return shadow.run_trial(tables.requests, tables.products, live, trial, output, percent).select(
         "request_id",
         "inputs.category",
@@ -239,10 +242,10 @@ def shadow_evaluation_job(
     return replace_json(verdict, output or scratch_folder(spark, "shadow-evaluation"))
 
 
-def _trained(tables: Tables, learner: Boosting | Ridge) -> str:
-    """A new folder whose only version is fitted by ``learner``."""
-    models = scratch_folder(tables.spark, "models")
-    demand.train(demand.DemandData.of(tables.transactions), learner).save(models)
+def _saved(bundle: model_store.ModelBundle) -> str:
+    """A new folder whose only version is ``bundle``."""
+    models = scratch_folder(bundle.codebook.sparkSession, "models")
+    bundle.save(models)
     return models
 
 
