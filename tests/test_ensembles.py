@@ -9,6 +9,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -181,3 +182,16 @@ def test_a_shorter_model_beside_a_longer_one_takes_no_passes_of_its_own(rows, jo
     data, longer = demand.DemandData(rows, None, 4000), replace(SMALL, trees=3)
     few = jobs_of(lambda: demand.train_each(data, [replace(SMALL, trees=1), longer]))
     assert jobs_of(lambda: demand.train_each(data, [replace(SMALL, trees=2), longer])) == few
+
+
+def test_inputs_become_a_dense_vector_even_if_most_are_zero(spark):
+    inputs = spark.range(1).withColumns({name: F.lit(3 * (name == "flag")) for name in INPUTS})
+    vector = learners.with_vector(inputs, INPUTS).first().features
+    assert isinstance(vector, DenseVector) and vector.values.tolist() == [0, 0, 3, 0, 0]
+
+
+@pytest.mark.parametrize("value", [None, float("nan")])
+def test_a_missing_input_is_refused(spark, value):
+    inputs = spark.range(2).withColumn("level", F.when(F.col("id") == 0, 1.0).otherwise(F.lit(value)))
+    with pytest.raises(Exception, match="inputs must not be null or NaN"):
+        learners.with_vector(inputs, ["id", "level"]).collect()

@@ -13,7 +13,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.ml import Model
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,8 +205,14 @@ def fit_all(
 
 
 def with_vector(rows: DataFrame, inputs: Sequence[str], name: str = FEATURES) -> DataFrame:
-    """Add the inputs, in this order, as one vector."""
-    return VectorAssembler(inputCols=list(inputs), outputCol=name).transform(rows)
+    """Add the inputs, in this order, as one dense vector. Fails on an input that is null or NaN.
+
+    Every pass of a fit builds the vectors anew, and ``VectorAssembler`` would take each through a sparse one.
+    """
+    values = F.array(*(F.coalesce(F.col(column).cast("double"), F.lit(math.nan)) for column in inputs))
+    refusal = F.raise_error("Model inputs must not be null or NaN.")
+    vector = array_to_vector(F.when(F.isnan(F.array_max(values)), refusal).otherwise(values))
+    return rows.withColumn(name, vector).withMetadata(name, {"ml_attr": {"num_attrs": len(inputs)}})
 
 
 def learning_table(rows: DataFrame, inputs: Sequence[str], key: str, row_count: int) -> DataFrame:
