@@ -195,3 +195,12 @@ def test_a_missing_input_is_refused(spark, value):
     inputs = spark.range(2).withColumn("level", F.when(F.col("id") == 0, 1.0).otherwise(F.lit(value)))
     with pytest.raises(Exception, match="inputs must not be null or NaN"):
         learners.with_vector(inputs, ["id", "level"]).collect()
+
+
+def test_a_forest_reads_its_rows_once_for_all_of_its_trees(spark, rows, monkeypatch):
+    monkeypatch.setattr(ensembles, "_TREES_AT_ONCE", 1)
+    read = spark.sparkContext.accumulator(0)
+    table = ensembles.BinnedRows.of(rows, learners.FEATURES, [F.col("revenue")], 32, 7)
+    counting = ensembles.BinnedRows(table.pieces.map(lambda piece: read.add(1) or piece), table.points)
+    assert len(ensembles.bag(counting, trees=3, depth=2, least_rows=1, seed=7)) == 3
+    assert read.value == table.pieces.count()
