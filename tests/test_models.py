@@ -233,3 +233,17 @@ def test_store_models_are_compared_on_the_validation_year(spark, odd_folder):
     ranking = records(store_sales.compare(days, {"lasso": learners.Lasso(), "boosting": TINY}), "mae")
     assert [row["mae_rank"] for row in ranking] == [1, 2]
     assert {row["test_rows"] for row in ranking} == {days.validation.count()}
+
+
+def test_planned_days_are_scored_without_grouping_the_history_again(spark, odd_folder, store_model, validated_days):
+    tables = Tables(spark, odd_folder)
+    predicted = store_sales.predict_planned_days(tables.store_days, tables.stores, ModelBundle.load(spark, store_model))
+    steps = predicted._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert len([step for step in steps if "Relation" in step and "daily_sales" in step]) == 1
+
+
+def test_a_stores_level_counts_each_of_its_last_eight_weeks_days_once(spark):
+    sales = [("A", 0, 10), ("A", 0, 30), ("A", 55, 40), ("A", 56, 900), ("B", 400, 7)]
+    days = spark.createDataFrame(sales, "store_id string, age int, daily_sales bigint")
+    levels = store_sales._recent_levels(days.withColumn("sale_date", F.expr("DATE '2025-06-30' - age")))
+    assert dict(levels.collect()) == {"A": 30.0, "B": 7.0}

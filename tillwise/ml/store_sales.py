@@ -15,7 +15,7 @@ from tillwise.ml.learners import Boosting, Forest, Learner, NotEnoughDataError,
 from tillwise.ml.model_store import ModelBundle
 from tillwise.operators.codebook import encode, fit_codebook
 from tillwise.operators.ordering import with_lags
-from tillwise.session import checkpoint
+from tillwise.session import checkpoint, stored
 from tillwise.sources.text_files import replace_csv
 
 TARGET, PREDICTION = "daily_sales", "predicted_sales"
@@ -124,14 +124,17 @@ def _trading_days(store_days: DataFrame) -> DataFrame:
 
 
 def _recent_levels(trading_days: DataFrame) -> DataFrame:
-    daily = trading_days.groupBy("store_id", "sale_date").agg(F.avg(TARGET).alias(TARGET))
-    last_days = daily.groupBy("store_id").agg(F.max("sale_date").alias("last_date"))
-    return (
-        daily.join(last_days, "store_id")
+    """Each store's mean over its latest days. Older days are left out before any are grouped by date."""
+    last_days = trading_days.groupBy("store_id").agg(F.max("sale_date").alias("last_date"))
+    levels = (
+        trading_days.join(stored(last_days, "last-days"), "store_id")
         .where(F.datediff("last_date", "sale_date") < _LEVEL_DAYS)
+        .groupBy("store_id", "sale_date")
+        .agg(F.avg(TARGET).alias(TARGET))
         .groupBy("store_id")
         .agg(F.avg(TARGET).alias("level"))
     )
+    return stored(levels, "store-levels")
 
 
 def _with_profiles(days: DataFrame, stores: DataFrame) -> DataFrame:
