@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import functions as F
 
 from tests.rows import sale, table
 from tests.test_ensembles import counted_plainly
 from tillwise.ml import demand, histograms, learners
+from tillwise.ml.features import INPUTS
+from tillwise.ml.model_store import ModelBundle
 
 WIDTHS, ROWS = [200, 150, 20, 20], 5000
 STARTS = np.cumsum([0, *WIDTHS])
@@ -34,6 +39,13 @@ def data(spark) -> demand.DemandData:
     return demand.DemandData.of(table(spark, "sales_transactions", sales))
 
 
+@pytest.fixture(scope="module")
+def saved(spark, data, tmp_path_factory) -> ModelBundle:
+    folder = str(tmp_path_factory.mktemp("deep_models"))
+    demand.train(data, learners.Boosting(trees=3, depth=8, rate=0.3, least_leaf_rows=1)).save(folder)
+    return ModelBundle.load(spark, folder)
+
+
 def test_small_blocks_draw_the_rows_that_their_whole_piece_would(blocks):
     assert [len(block.codes[0]) for block in blocks] == [1001] * 4 + [996]
     boosted = histograms.boosted(blocks, [], 0.8, [7, 1])
@@ -77,3 +89,24 @@ def test_sales_are_binned_alike_without_their_vectors(data):
     from_columns = learners.boosting_table(data.training.drop(learners.FEATURES), goals, data.inputs)
     np.testing.assert_equal(from_columns.points, from_vectors.points)
     np.testing.assert_equal(from_columns.pieces.collect(), from_vectors.pieces.collect())
+
+
+def test_saved_models_predict_what_mllib_does_without_walking_their_trees(data, saved, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    # Temperatures on, between and beyond the split points, and stores that the models have not seen.
+    temperature = F.when(F.col("txn_id") % 97 == 0, np.inf).otherwise(F.col("txn_id") % 71 / 2 - 2)
+    unusual = {"temperature": temperature, "store_code": F.col("txn_id") % 11 - 1}
+    rows, columns = data.rows.drop(learners.FEATURES).withColumns(unusual), ["predicted_revenue", "predicted_quantity"]
+    expected = PipelineModel(list(saved.regressors.values())).transform(learners.with_vector(rows, INPUTS))
+    assert saved.regressors["revenue"].trees[0].numNodes > 2 * 64
+    monkeypatch.setattr(GBTRegressionModel, "transform", None)
+    found, expected = (sorted(own.select("txn_id", *columns).collect()) for own in (saved.predict(rows), expected))
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-10)
+    assert saved.predict(rows.where("txn_id < 0")).collect() == []
+
+
+@pytest.mark.parametrize("value", [None, float("nan")])
+def test_saved_models_refuse_a_missing_input(data, saved, value):
+    rows = data.held_out.drop(learners.FEATURES).withColumn("temperature", F.lit(value).cast("double"))
+    with pytest.raises(Exception, match="inputs must not be null or NaN"):
+        saved.predict(rows).collect()

@@ -1,4 +1,4 @@
-"""What a task does with its blocks of rows while trees grow.
+"""What a task does with its blocks of rows while trees grow, and when they predict.
 
 A *bin* is an input's position among its split points. A tree node is a *box*: the first and the last bin of
 every input. A *block* holds, per tree that is growing, each row's residual and weight, and the rows' bins in
@@ -25,6 +25,7 @@ Codes = Sequence[np.ndarray]
 MOST_BINS = 256
 _BLOCKS_PER_LAYOUT = 32
 _BOXES_AT_ONCE = 64
+_MOST_CODES_TO_PREDICT = 4096
 _ROWS_IN_CACHE, _ROWS_TO_SUGGEST = 26_000, 16_384
 _MOST_TRACKED_OBJECTS = 20_000
 
@@ -39,7 +40,7 @@ def binned(batch: pa.RecordBatch, points: Sequence[np.ndarray]) -> tuple[np.ndar
     inputs = matrix(batch["inputs"])
     if not np.isfinite(inputs).all():
         raise ValueError("Trees cannot learn from inputs that are NaN or infinite.")
-    return np.array(list(map(np.searchsorted, points, inputs)), np.uint8), matrix(batch["targets"]).copy()
+    return _bins(inputs, points), matrix(batch["targets"]).copy()
 
 
 def bundled(pieces: Iterable[tuple[int, np.ndarray, np.ndarray]], most_codes: int) -> Iterator[Block]:
@@ -111,6 +112,23 @@ def totals(blocks: Iterable[Block], boxes: Sequence[np.ndarray], starts: np.ndar
     yield [result[first:end] for first, end in pairwise(np.cumsum([0, *sizes]))]
 
 
+def predicted(
+    inputs: np.ndarray, points: Sequence[np.ndarray], trees: Sequence[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
+    """For ``inputs`` (inputs by rows), the sum of each row's leaves. A tree is its leaves' boxes and values."""
+    layout, codes = _bundle(_bins(inputs, points), _MOST_CODES_TO_PREDICT)
+    sums, trees = np.zeros(inputs.shape[1]), [_leaves(layout, *tree) for tree in trees]
+    for part in _parts(len(sums)):
+        places = [code[part].astype(np.intp) for code in codes]
+        for leaves in trees:
+            sums[part] += _leaf_values(leaves, places)
+    return sums
+
+
+def _bins(inputs: np.ndarray, points: Sequence[np.ndarray]) -> np.ndarray:
+    return np.array(list(map(np.searchsorted, points, inputs)), np.uint8)
+
+
 def _bundle(bins: np.ndarray, most_codes: int) -> tuple[Layout, np.ndarray]:
     """Bundle the ``bins`` (inputs by rows) without loss. A bundle gives each of its inputs' bin per code.
 

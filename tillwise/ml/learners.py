@@ -12,14 +12,14 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import is_constant
-from tillwise.ml import ensembles, tree_models
+from tillwise.ml import ensembles, tree_models, tree_scoring
 from tillwise.session import checkpoint, run_together
 
 FEATURES, SCALED_FEATURES = "features", "scaled_features"
@@ -220,6 +220,15 @@ def with_vector(rows: DataFrame, inputs: Sequence[str], name: str = FEATURES) ->
     return rows.withColumn(name, vector).withMetadata(name, {"ml_attr": {"num_attrs": len(inputs)}})
 
 
+def with_predictions(rows: DataFrame, models: Sequence[Model], inputs: Sequence[str]) -> DataFrame:
+    """Add each model's prediction: from its leaves and the ``inputs`` if both are known, else from the vectors."""
+    if not (inputs and all(hasattr(model, "leaves") for model in models)):
+        return PipelineModel(list(models)).transform(rows if FEATURES in rows.columns else with_vector(rows, inputs))
+    found = tree_scoring.predictions([model.leaves for model in models], _input_array(inputs))
+    named = {model.getPredictionCol(): F.col("_predictions")[number] for number, model in enumerate(models)}
+    return rows.withColumn("_predictions", found).withColumns(named).drop("_predictions")
+
+
 def learning_table(rows: DataFrame, inputs: Sequence[str], key: str, row_count: int) -> DataFrame:
     """Checkpoint about ``row_count`` rows for the many passes of fitting, and add their vectors.
 

@@ -11,7 +11,8 @@ from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.ml.learners import FEATURES, with_vector
+from tillwise.ml.learners import with_predictions
+from tillwise.ml.tree_scoring import load_model
 from tillwise.operators import codebook
 from tillwise.session import run_together
 from tillwise.sources import folders
@@ -45,10 +46,7 @@ class ModelBundle:
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``predicted_<target>`` for every target to rows that hold the inputs."""
-        rows = encoded if FEATURES in encoded.columns else with_vector(encoded, self.metadata["inputs"])
-        for regressor in self.regressors.values():
-            rows = regressor.transform(rows)
-        return rows
+        return with_predictions(encoded, list(self.regressors.values()), self.metadata["inputs"])
 
     def splits(self, target: str) -> DataFrame:
         """Each split of a saved regressor: its ``tree``, its ``input_number`` and the squared error it removes."""
@@ -79,8 +77,9 @@ class ModelBundle:
         if not folders.exists(spark, path):
             raise FileNotFoundError(f"There are no saved models at {path if version else folder}")
         metadata = json.loads(spark.read.text(f"{path}/metadata").first().value)
-        loaders = [partial(_REGRESSORS[kind].load, f"{path}/{target}") for target, kind in metadata["targets"].items()]
-        regressors = dict(zip(metadata["targets"], run_together(spark, loaders)))
+        kinds = metadata["targets"]
+        loaders = [partial(load_model, spark, _REGRESSORS[kind], f"{path}/{target}") for target, kind in kinds.items()]
+        regressors = dict(zip(kinds, run_together(spark, loaders)))
         return cls(regressors, spark.read.schema(codebook.SCHEMA).parquet(f"{path}/codebook"), metadata, version, path)
 
     def _write(self, path: str) -> None:
