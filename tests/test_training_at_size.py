@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -110,3 +112,12 @@ def test_saved_models_refuse_a_missing_input(data, saved, value):
     rows = data.held_out.drop(learners.FEATURES).withColumn("temperature", F.lit(value).cast("double"))
     with pytest.raises(Exception, match="inputs must not be null or NaN"):
         saved.predict(rows).collect()
+
+
+def test_a_new_model_is_measured_without_vectors_or_walking_its_trees(data):
+    plain = replace(data, rows=data.rows.drop(learners.FEATURES))
+    models, metrics = demand.fit_and_measure(plain, learners.Boosting(trees=3, depth=3), ["revenue"])
+    scored = models["revenue"].transform(data.held_out).select(F.col("revenue") - F.col("predicted_revenue"))
+    residuals = np.array(scored.collect())
+    expected = np.abs(residuals).mean(), np.sqrt((residuals**2).mean())
+    assert (metrics["revenue"]["mae"], metrics["revenue"]["rmse"]) == pytest.approx(expected, rel=1e-12)
